@@ -14,6 +14,10 @@ TRIP_KEY = ("medallion", "hack_license", "vendor_id", "pickup_datetime")
 # A trip only meets the fares that were delivered under the same month.
 RIDE_KEY = ("month", *TRIP_KEY)
 
+# The same key in the order to join and group by. Spark's sorts are fastest when the first column
+# alone tells most rows apart.
+SHUFFLE_KEY = ("pickup_datetime", "month", "medallion", "hack_license", "vendor_id")
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.feeds import FARES, RIDE_COLUMNS, RIDE_KEY, TRIPS
+from cabledger.feeds import FARES, RIDE_COLUMNS, RIDE_KEY, SHUFFLE_KEY, TRIPS
 from cabledger.functions.slots import pickup_slot
 from cabledger.operators.cleaning import complete_rows, prune
 from cabledger.operators.skew import skew_join
@@ -19,7 +19,8 @@ from cabledger.operators.tally import matched_keys
 
 def join_fares(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """Each trip with each fare of its month and key, with all columns of both."""
-    return skew_join(trips, fares, RIDE_KEY)
+    joined = skew_join(trips, fares, SHUFFLE_KEY)
+    return joined.select(*RIDE_KEY, *joined.columns[len(RIDE_KEY) :])
 
 
 def project_merged(joined: DataFrame) -> DataFrame:

@@ -10,80 +10,106 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import floor_to
 from cabledger.operators.skew import spread_hot_keys
 from cabledger.workspace import cut_lineage
 
-# Cells find their neighbours in blocks of this many cells per axis. Larger blocks mean fewer
-# copies of each cell and more boxes to compare; a block can never be hot.
-_BLOCK_CELLS = 4
+# Each axis, a column of whole numbers, and the greatest distance along it that is still close.
+Reach = Mapping[str, int]
 
+# Cells find their neighbours in blocks of so many cells per axis, so no block can be hot. Wide
+# blocks need fewer copies of each cell, and pay off while they hold few cells to compare.
+_NARROW_BLOCKS = 4
+_WIDE_BLOCKS = 8
+_FEW_CELLS = 50
 
-def _on_every_axis(reach: Mapping[str, int], condition: str) -> str:
-    return " AND ".join(condition.format(axis=a, reach=r) for a, r in reach.items())
 
+def _cell_columns(reach: Reach) -> list[str]:
+    return [f"{axis}_cell" for axis in reach]
 
-def _summarise_cells(points: DataFrame, reach: Mapping[str, int], owner: str) -> DataFrame:
+
+def _on_every_axis(reach: Reach, condition: str) -> str:
+    return " AND ".join(condition.format(axis=axis, reach=reach[axis]) for axis in reach)
+
+
+def _block_of_cell(reach: Reach, width: int) -> Column:
+    return F.xxhash64(*(floor_to(f"{axis}_min", width * (reach[axis] + 1)) for axis in reach))
+
+
+def _summarise_cells(points: DataFrame, reach: Reach, owner: str) -> DataFrame:
     """Each cell's bounding box, and its ``sole_owner`` unless it has several."""
-    box = ", ".join(f"min({a}) AS {a}_min, max({a}) AS {a}_max" for a in reach)
-    return points.groupBy("_cell").agg(
-        F.expr(f"struct({box})").alias("box"),
-        F.expr(f"if(min({owner}) = max({owner}), min({owner}), NULL)").alias("sole_owner"),
+    return points.groupBy(*_cell_columns(reach)).agg(
+        *(F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in reach for end in ("min", "max")),
+        F.expr(f"if(min({owner}) = max({owner}), min({owner}), NULL) AS sole_owner"),
     )
 
 
-def _compare_boxes(cells: DataFrame, reach: Mapping[str, int]) -> DataFrame:
-    """For cells of one owner: whether all points surely have a neighbour, or where to look."""
-    lone = cells.where("sole_owner IS NOT NULL")
-    near = cells.selectExpr("_cell AS near_cell", "box AS near", "sole_owner AS near_owner")
+def _block_width(cells: DataFrame, reach: Reach) -> int:
+    wide_blocks = F.approx_count_distinct(_block_of_cell(reach, _WIDE_BLOCKS))
+    occupied, blocks = cells.agg(F.count("*"), wide_blocks).first()
+    return _WIDE_BLOCKS if occupied <= _FEW_CELLS * blocks else _NARROW_BLOCKS
+
+
+def _in_every_block_nearby(cells: DataFrame, reach: Reach, width: int) -> DataFrame:
+    """A copy of each cell for every ``block`` that lies within reach of its box."""
+    copies = cells
     for axis, distance in reach.items():
-        side = _BLOCK_CELLS * (distance + 1)
-        first = floor_to(F.col(f"box.{axis}_min") - distance, side)
-        last = floor_to(F.col(f"box.{axis}_max") + distance, side)
-        lone = lone.withColumn(f"{axis}_block", F.explode(F.sequence(first, last, F.lit(side))))
-        near = near.withColumn(f"{axis}_block", floor_to(f"near.{axis}_min", side))
+        side = width * (distance + 1)
+        first = floor_to(F.col(f"{axis}_min") - distance, side)
+        last = floor_to(F.col(f"{axis}_max") + distance, side)
+        copies = copies.withColumn(f"{axis}_at", F.explode(F.sequence(first, last, F.lit(side))))
+    return copies.select(*cells.columns, F.xxhash64(*(f"{a}_at" for a in reach)).alias("block"))
 
+
+def _compare_boxes(cells: DataFrame, reach: Reach) -> DataFrame:
+    """For cells of one owner: whether all points surely have a neighbour, or where to look."""
+    width = _block_width(cells, reach)
+    lone = _in_every_block_nearby(cells.where("sole_owner IS NOT NULL"), reach, width)
+    near = cells.select(
+        *(F.col(name).alias(f"near_{name}") for name in cells.columns),
+        _block_of_cell(reach, width).alias("block"),
+    )
     some_close = _on_every_axis(
-        reach,
-        "near.{axis}_min - box.{axis}_max <= {reach} AND "
-        "box.{axis}_min - near.{axis}_max <= {reach}",
+        reach, "near_{axis}_min - {axis}_max <= {reach} AND {axis}_min - near_{axis}_max <= {reach}"
     )
     all_close = _on_every_axis(
-        reach,
-        "near.{axis}_max - box.{axis}_min <= {reach} AND "
-        "box.{axis}_max - near.{axis}_min <= {reach}",
-    )
-    pairs = lone.join(near, [f"{axis}_block" for axis in reach]).where(
-        f"{some_close} AND sole_owner IS DISTINCT FROM near_owner"
+        reach, "near_{axis}_max - {axis}_min <= {reach} AND {axis}_max - near_{axis}_min <= {reach}"
     )
+    pairs = lone.join(near, "block").where(f"{some_close} AND NOT (sole_owner <=> near_sole_owner)")
+
+    def cell_of(prefix: str) -> list[Column]:
+        """A cell follows from its box, and so needn't be shuffled with it."""
+        return [floor_to(f"{prefix}{a}_min", r + 1).alias(f"{a}_cell") for a, r in reach.items()]
+
     # Only adjoining cells are left, so the list has fewer than 3 ** axes entries.
-    return pairs.groupBy("_cell").agg(
+    return pairs.groupBy(*cell_of("")).agg(
         F.expr(f"bool_or({all_close})").alias("_settled"),
-        F.collect_list("near_cell").alias("_near_cells"),
+        F.collect_list(F.struct(*cell_of("near_"))).alias("_near_cells"),
     )
 
 
-def points_with_neighbour(points: DataFrame, reach: Mapping[str, int], owner: str) -> DataFrame:
+def points_with_neighbour(points: DataFrame, reach: Reach, owner: str) -> DataFrame:
     """The points that have a point of another ``owner`` within ``reach`` on every axis.
 
-    ``reach`` maps each axis, a column of whole numbers, to its greatest distance. The rows of
-    ``points`` are distinct and have no null owner or coordinate. They are read several times,
-    so pass stored ones.
+    The rows of ``points`` are distinct and have no null owner or coordinate. They are read several
+    times, so pass stored ones.
     """
     columns = points.columns
-    cell = F.struct(*(floor_to(axis, reach[axis] + 1).alias(axis) for axis in reach))
-    points = points.withColumn("_cell", cell)
+    cell = _cell_columns(reach)
+    points = points.withColumns({f"{a}_cell": floor_to(a, r + 1) for a, r in reach.items()})
     cells = cut_lineage(_summarise_cells(points, reach, owner))
-    crowded = cells.where("sole_owner IS NULL").selectExpr("_cell", "true AS _settled")
+    crowded = cells.where("sole_owner IS NULL").selectExpr(*cell, "true AS _settled")
     verdicts = crowded.unionByName(_compare_boxes(cells, reach), allowMissingColumns=True)
-    judged = cut_lineage(points.join(verdicts, "_cell"))
+    judged = cut_lineage(points.join(verdicts, cell))
 
-    doubtful = judged.where("NOT _settled").select(*columns, F.explode("_near_cells").alias("_cell"))
-    others = points.selectExpr("_cell", *(f"{name} AS other_{name}" for name in (*reach, owner)))
-    doubtful, others, keys = spread_hot_keys(doubtful, others, ["_cell"])
+    doubtful, others, keys = spread_hot_keys(
+        judged.where("NOT _settled").select(*columns, F.inline("_near_cells")),
+        points.selectExpr(*cell, *(f"{name} AS other_{name}" for name in (*reach, owner))),
+        cell,
+    )
     is_neighbour = [
         *(f"own.{key} = other.{key}" for key in keys),
         _on_every_axis(reach, "abs({axis} - other_{axis}) <= {reach}"),

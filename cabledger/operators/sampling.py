@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabledger.operators.copies import expand_copies
 from cabledger.operators.quantiles import running_totals
+from cabledger.workspace import store
 
 _BAND_BITS = 16
 
@@ -20,19 +21,22 @@ def stratified_sample(
 
     Every row, and every copy of a repeated row, draws a ticket by hashing, and the lowest
     tickets win. Tickets are counted in bands first, so that only the winning bands are ranked,
-    each on its own. ``strata`` must not be null.
+    each on its own. Tickets beyond twice the winning share form one last band, which only a
+    small stratum ever has to draw on. ``strata`` must not be null.
     """
+    last_band = 2 * 2**_BAND_BITS // one_in + 1
+    band = F.least(F.shiftrightunsigned("_ticket", 64 - _BAND_BITS), F.lit(last_band))
     columns = rows.columns
     distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
     tickets = (
         expand_copies(distinct, "_copies", number="_number")
         .withColumn("_ticket", F.xxhash64(F.lit(seed), *columns, "_number"))
-        .withColumn("_band", F.shiftright("_ticket", 64 - _BAND_BITS))
+        .withColumn("_band", band)
     )
     banded = [*strata, "_band"]
     bands = tickets.groupBy(*banded).agg(F.count("*").alias("_in_band"))
     quota = f"((total + {one_in - 1}) div {one_in})"
-    winning = (
+    winning = store(
         running_totals(bands, strata, "_band", "_in_band")
         .selectExpr(
             *banded, f"{quota} - (through - _in_band) AS _places", f"total / {quota} AS weight"

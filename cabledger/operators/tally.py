@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.feeds import FARES, RIDE_KEY, TRIPS
+from cabledger.feeds import FARES, RIDE_KEY, SHUFFLE_KEY, TRIPS
 from cabledger.functions import ColumnOrName, as_column, named
 from cabledger.operators.cleaning import complete_rows
 
@@ -35,7 +35,7 @@ def tally_keys(trips: DataFrame, fares: DataFrame, /, **aggregates: Column) -> D
     ``aggregates`` add columns, computed over the key's rows of ``side_by_side``.
     """
     rows = side_by_side(complete_rows(trips, TRIPS), complete_rows(fares, FARES))
-    return rows.groupBy(*RIDE_KEY).agg(
+    return rows.groupBy(*SHUFFLE_KEY).agg(
         F.expr("count_if(is_trip) AS trip_rows"),
         F.expr("count_if(NOT is_trip) AS fare_rows"),
         *named(aggregates),
@@ -65,10 +65,11 @@ def ride_groups(
     trip_totals = {name: F.sum(as_column(value)) for name, value in (trip_sums or {}).items()}
     fare_totals = {name: F.sum(as_column(value)) for name, value in (fare_sums or {}).items()}
     if trip_by or fare_by:
-        trip_groups = complete_rows(trips, TRIPS).groupBy(*RIDE_KEY, *trip_by)
-        fare_groups = complete_rows(fares, FARES).groupBy(*RIDE_KEY, *fare_by)
+        trip_groups = complete_rows(trips, TRIPS).groupBy(*SHUFFLE_KEY, *trip_by)
+        fare_groups = complete_rows(fares, FARES).groupBy(*SHUFFLE_KEY, *fare_by)
         groups = trip_groups.agg(F.count("*").alias("trip_rows"), *named(trip_totals)).join(
-            fare_groups.agg(F.count("*").alias("fare_rows"), *named(fare_totals)), list(RIDE_KEY)
+            fare_groups.agg(F.count("*").alias("fare_rows"), *named(fare_totals)),
+            list(SHUFFLE_KEY),
         )
     else:
         groups = matched_keys(trips, fares, **trip_totals, **fare_totals)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabledger.functions import named
@@ -22,6 +22,11 @@ def _blocks_touched(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(floor_to(first, BLOCK), floor_to(last, BLOCK), F.lit(BLOCK)))
 
 
+def _per_block(by: Sequence[str]) -> WindowSpec:
+    """The leading hash lets Spark sort the blocks apart without comparing their keys' text."""
+    return Window.partitionBy(F.xxhash64(*by, "_block"), *by, "_block")
+
+
 def with_busy_until(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``busy_until``: the latest ``end`` of the key's earlier spans, if after this ``start``.
 
@@ -29,11 +34,7 @@ def with_busy_until(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     ``start``, and no span ends before it starts.
     """
     copies = spans.withColumn("_block", _blocks_touched(F.col("start"), F.col("end")))
-    earlier = (
-        Window.partitionBy(*by, "_block")
-        .orderBy("start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = _per_block(by).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     return (
         copies.withColumn("busy_until", F.max("end").over(earlier))
         .where("start >= _block")
@@ -63,7 +64,7 @@ def with_nearest_events(
         allowMissingColumns=True,
     )
     rows = rows.withColumn("_is_probe", F.col("_event").isNull())
-    block = Window.partitionBy(*by, "_block").rowsBetween(Window.unboundedPreceding, 0)
+    block = _per_block(by).rowsBetween(Window.unboundedPreceding, 0)
     last_event = F.last("_event", ignorenulls=True)
     seen = rows.select(
         "*",

@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.feeds import FARES, RIDE_KEY, TRIPS, Feed
+from cabledger.feeds import FARES, SHUFFLE_KEY, TRIPS, Feed
 from cabledger.operators.audit import tag_feed
 from cabledger.operators.cleaning import complete_rows, prune
 from cabledger.plans.layout import Output
 from cabledger.plans.publish import publish_audited
 from cabledger.sources.monthly import in_months, months_in, read_months, write_months
+from cabledger.workspace import scratch_folder, store
 
 CURRENT_FARE_SCHEMA = f"{FARES.schema_of(FARES.required)}, resent boolean, month int"
 
@@ -81,10 +82,12 @@ def upsert_fares(resent: DataFrame, output: Output) -> list[int]:
     changes = _current_fares(resent, resent=True)
     months = months_in(changes)
     if months:
-        stored = read_months(resent.sparkSession, output.current_fares, CURRENT_FARE_SCHEMA, months)
-        changed_keys = changes.select(*RIDE_KEY).distinct()
-        untouched = stored.join(changed_keys, list(RIDE_KEY), "left_anti")
-        write_months(untouched.unionByName(changes), output.current_fares, months)
+        spark = resent.sparkSession
+        stored = read_months(spark, output.current_fares, CURRENT_FARE_SCHEMA, months)
+        with scratch_folder(spark, "changed-keys") as scratch:
+            changed_keys = store(changes.select(*SHUFFLE_KEY).distinct(), scratch)
+            untouched = stored.join(changed_keys, list(SHUFFLE_KEY), "left_anti")
+            write_months(untouched.unionByName(changes), output.current_fares, months)
     return months
 
 

@@ -67,7 +67,7 @@ def unmatched_rows(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """
     keyed = [rows.where(~lacks_any(TRIP_KEY)) for rows in (trips, fares)]
     # A trip key has at most one tally per file.
-    any_month = Window.partitionBy(*TRIP_KEY)
+    any_month = Window.partitionBy("pickup_datetime", *_IDS)
     tallies = _tally_with_rejects(*keyed).withColumns(
         {f"{own}_anywhere": F.max(f"{own}_rows").over(any_month) for _, own, _ in _SIDES}
     )

@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.grid import BLOCK_GRID, LONGITUDE_SCALE, cell_of, is_valid_point
 from cabledger.sources.tables import local_table
-from cabledger.workspace import cut_lineage
+from cabledger.workspace import store
 
 GAZETTEER_SCHEMA = "place string, borough string, longitude double, latitude double"
 
 MAX_KM = 3.0
 KM_PER_DEGREE = 111.2
 
-# A gazetteer whose grid index has more entries than this is shuffled, not broadcast.
-MAX_BROADCAST_ENTRIES = 500_000
-
 
 def neighbourhoods(spark: SparkSession) -> DataFrame:
     """The bundled gazetteer: rough centres of the city's neighbourhoods, not their borders."""
@@ -62,10 +59,7 @@ def name_pickups(rides: DataFrame, gazetteer: DataFrame, max_km: float = MAX_KM)
     gazetteer has the columns of ``GAZETTEER_SCHEMA`` and may be as fine as street addresses, given
     a ``max_km`` to match. Each ride looks up one grid cell, and no ride is added or lost.
     """
-    index = cut_lineage(_index_by_cell(gazetteer, max_km))
-    entries = index.agg(F.sum(F.size("nearby"))).first()[0] or 0
-    if entries <= MAX_BROADCAST_ENTRIES:
-        index = F.broadcast(index)
+    index = store(_index_by_cell(gazetteer, max_km))
     km = _km("double(pickup_longitude)", "double(pickup_latitude)", "p.")
     nearest = F.expr(
         f"array_min(transform(nearby, p -> struct({km} AS distance_km, p.place, p.borough)))"

@@ -13,7 +13,7 @@ from cabledger.operators.graph import connected_components
 from cabledger.operators.quantiles import running_totals
 from cabledger.operators.tally import matched_keys, ride_groups
 from cabledger.operators.timeline import spells, with_busy_until, with_session_start
-from cabledger.workspace import cut_lineage
+from cabledger.workspace import cut_lineage, store
 
 SHIFT_BREAK = 4 * HOUR
 
@@ -133,8 +133,7 @@ def fleets(trips: DataFrame) -> DataFrame:
         "substring(node, 2) AS member",
         "component",
     )
-    # Stored, the totals reach the join by a plain shuffle, which Spark splits for a giant fleet.
-    totals = cut_lineage(
+    totals = store(
         members.groupBy("component").agg(
             F.expr("min(if(kind = 'cab', member, NULL)) AS fleet"),
             F.expr("count_if(kind = 'cab') AS cabs"),

@@ -14,6 +14,8 @@ from cabledger.plans.layout import Output
 from cabledger.streaming.runner import cached, start
 from cabledger.streaming.tables import BATCH, AppendTable
 
+_FARE_IDENTITY = ("pickup_datetime", "medallion", "hack_license", "vendor_id", *FARES.measures)
+
 
 def start_clean_trips(
     trips: DataFrame, output_dir: str, interval: str | None = None
@@ -39,7 +41,7 @@ def append_new_fares(output_dir: str, fares: DataFrame, batch_id: int) -> None:
     """Append those of a batch's complete fares that no earlier batch had."""
     table = _distinct_fares(output_dir)
     pickup_month = F.expr("100 * year(pickup_datetime) + month(pickup_datetime) AS pickup_month")
-    arrived = complete_rows(fares, FARES).select(*FARES.required, pickup_month).distinct()
+    arrived = complete_rows(fares, FARES).select(*_FARE_IDENTITY, pickup_month).distinct()
     with cached(arrived):
         months = [row.pickup_month for row in arrived.select("pickup_month").distinct().collect()]
         passed_on = table.read(fares.sparkSession, months).where(f"{BATCH} < {batch_id}")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabledger.feeds import FARES, RIDE_KEY, RIDE_SCHEMA, TRIP_KEY, TRIPS
+from cabledger.feeds import FARES, RIDE_KEY, RIDE_SCHEMA, SHUFFLE_KEY, TRIP_KEY, TRIPS
 from cabledger.operators.cleaning import complete_rows, prune
 from cabledger.operators.merge import merge_rides
 from cabledger.operators.tally import side_by_side
@@ -69,15 +69,15 @@ def update_awaiting(output_dir: str, arrived: DataFrame, batch_id: int) -> None:
     """List the batch's trip keys that have no fare yet, and strike those that now have one."""
     schema = f"{_KEY_SCHEMA}, trips bigint, fares bigint, month int"
     tallies = AppendTable(f"{output_dir}/tallies", schema)
-    counted = arrived.groupBy(*RIDE_KEY).agg(
+    counted = arrived.groupBy(*SHUFFLE_KEY).agg(
         F.expr("count_if(is_trip) AS trips"), F.expr("count_if(NOT is_trip) AS fares")
     )
     known = tallies.read(arrived.sparkSession, tallies.append(counted, batch_id))
     new = known.where(f"{BATCH} = {batch_id}")
-    earlier = known.where(f"{BATCH} < {batch_id}").join(new, list(RIDE_KEY), "left_semi")
+    earlier = known.where(f"{BATCH} < {batch_id}").join(new, list(SHUFFLE_KEY), "left_semi")
     keys = (
         new.unionByName(earlier)
-        .groupBy(*RIDE_KEY)
+        .groupBy(*SHUFFLE_KEY)
         .agg(
             F.sum("trips").alias("trips"),
             F.expr(f"sum(fares) > 0 AS {DELETED}"),

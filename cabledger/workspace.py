@@ -54,10 +54,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet table and read that instead.
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new Parquet table, by default in the shared folder, and read that.
 
-    Unlike a checkpoint, the table can be read column by column and tells Spark its true size.
+    Unlike a checkpoint, the table can be read column by column and tells Spark its true size. As
+    one side of a join it is therefore broadcast while it is small; beyond that it is shuffled, and
+    adaptive execution can split the other side's hot keys.
     """
+    path = path or new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
