@@ -13,8 +13,8 @@ from cabledger.catalog import all_queries
 from cabledger.feeds import FARES, FEEDS, TRIPS
 from cabledger.plans.ingest import import_tables
 from cabledger.plans.layout import Output
-from cabledger.plans.monthly_job import MONTHS_PER_STEP, run_monthly_job
-from cabledger.plans.publish import month_status
+from cabledger.plans.monthly_job import run_monthly_job
+from cabledger.plans.publish import LossError, month_status
 from cabledger.session import build_session
 from cabledger.sources.csv_feed import watch_feed
 from cabledger.sources.landing import LandingError
@@ -46,6 +46,7 @@ def _run(options: argparse.Namespace) -> None:
         options.input_dir,
         options.output_dir,
         incremental=options.incremental,
+        max_removed_pct=options.max_removed_pct,
         months_per_step=options.months_per_step,
     )
     print(f"Published months: {', '.join(map(str, months))}" if months else "Nothing new.")
@@ -95,7 +96,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input_dir", help=_INPUT_HELP)
     run.add_argument("output_dir", help="folder of the merged table and the audit log")
     run.add_argument("--incremental", action="store_true", help="do only the unfinished months")
-    run.add_argument("--months-per-step", type=int, default=MONTHS_PER_STEP, metavar="N")
+    run.add_argument(
+        "--max-removed-pct", type=float, metavar="P", help="stop at a file that would lose more"
+    )
+    run.add_argument("--months-per-step", type=int, metavar="N", help="do at most N at once")
     run.set_defaults(handle=_run)
 
     status = commands.add_parser("status", help="show the finished months and their sizes")
@@ -130,7 +134,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.handle(options)
-    except LandingError as error:
-        print(f"Nothing was written: {error}", file=sys.stderr)
+    except (LandingError, LossError) as error:
+        print(f"Stopped: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,17 +8,15 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.feeds import FARES, FEEDS, TRIPS, Feed
-from cabledger.operators.audit import null_audit
 from cabledger.operators.cleaning import prune
 from cabledger.plans.layout import Output
-from cabledger.plans.publish import publish_rides
-from cabledger.sources.audit_log import clear_audit, finished_months, write_audit
+from cabledger.plans.pacing import CSV_BYTES_PER_STEP, in_steps
+from cabledger.plans.publish import audit_files, publish_months
+from cabledger.sources.audit_log import clear_audit, finished_months, update_audit
 from cabledger.sources.csv_feed import read_feed
 from cabledger.sources.landing import Deliveries, LandingError, find_deliveries, months_due
 from cabledger.workspace import scratch_folder, store
 
-MONTHS_PER_STEP = 24
-
 log = logging.getLogger(__name__)
 
 
@@ -28,7 +26,9 @@ def run_monthly_job(
     output_dir: str,
     *,
     incremental: bool = False,
-    months_per_step: int = MONTHS_PER_STEP,
+    max_removed_pct: float | None = None,
+    bytes_per_step: int = CSV_BYTES_PER_STEP,
+    months_per_step: int | None = None,
     on_published: Callable[[list[int]], None] | None = None,
 ) -> list[int]:
     """Clean, merge, publish and audit the deliveries in ``input_dir``; return the months done.
@@ -41,32 +41,31 @@ def run_monthly_job(
     months that the log doesn't list, which also resumes a run of either kind that was stopped:
     a month is audited last, and publishing it again replaces its rows.
 
-    ``months_per_step`` months are processed together. Fewer need less scratch and shuffle space
-    and lose less work in a stop. ``on_published`` is called with a step's months before they are
-    audited; by raising, it stops the run and leaves them unfinished.
+    Months are done in steps of at most ``bytes_per_step`` and ``months_per_step``; a larger month
+    is a step of its own. A file that would lose more than ``max_removed_pct`` of its rows raises
+    ``LossError`` before its step is published. ``on_published`` is called with a step's months
+    before they are audited; by raising, it stops the run and leaves them unfinished.
     """
-    if months_per_step < 1:
-        raise ValueError("months_per_step must be at least 1")
     output = Output(output_dir)
-    deliveries = {
-        feed: find_deliveries(spark, f"{input_dir}/{feed.name}", feed) for feed in FEEDS
+    deliveries = {feed: find_deliveries(spark, f"{input_dir}/{feed.name}", feed) for feed in FEEDS}
+    if not incremental and not deliveries[TRIPS]:
+        raise LandingError(f"no {TRIPS.name} files in {input_dir}/{TRIPS.name}")
+    months = months_due(deliveries, finished_months(spark, output.audit) if incremental else ())
+    sizes = {
+        month: sum(delivery.size_bytes for feed in FEEDS for delivery in deliveries[feed][month])
+        for month in months
     }
-    if incremental:
-        months = months_due(deliveries, finished_months(spark, output.audit))
-    else:
-        months = months_due(deliveries)
-        if not months:
-            raise LandingError(f"no {TRIPS.name} files in {input_dir}/{TRIPS.name}")
-        clear_audit(spark, output.audit)
 
-    for start in range(0, len(months), months_per_step):
-        step = months[start : start + months_per_step]
+    for step in in_steps(sizes, bytes_per_step, months_per_step):
         with scratch_folder(spark, "staged") as scratch:
             feeds = _stage(spark, deliveries, step, scratch)
-            publish_rides(feeds[TRIPS], feeds[FARES], output, step)
+            entries = audit_files(feeds, step, max_removed_pct)
+            if not incremental and step[0] == months[0]:
+                clear_audit(spark, output.audit)
+            publish_months(feeds[TRIPS], feeds[FARES], output, step)
             if on_published:
                 on_published(step)
-            write_audit(null_audit(feeds, step), output.audit)
+        update_audit(spark, entries, output.audit)
         log.info("finished months %s", step)
     return months
 

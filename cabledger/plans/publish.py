@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.feeds import (
@@ -19,39 +20,78 @@ from cabledger.operators.audit import null_audit
 from cabledger.operators.cleaning import clean_fares, clean_trips
 from cabledger.operators.merge import merge_rides
 from cabledger.plans.layout import Output
+from cabledger.plans.pacing import ROWS_PER_STEP, in_steps
 from cabledger.sources.audit_log import read_audit, update_audit
-from cabledger.sources.monthly import in_months, months_in, read_months, write_months
+from cabledger.sources.monthly import in_months, read_months, rows_per_month, write_months
 
 _CLEANING = {TRIPS: (clean_trips, CLEAN_TRIP_SCHEMA), FARES: (clean_fares, CLEAN_FARE_SCHEMA)}
 
 
+class LossError(Exception):
+    """Cleaning would remove more of a file than the run allows."""
+
+
+def audit_files(
+    feeds: Mapping[Feed, DataFrame],
+    months: Collection[int] = (),
+    max_removed_pct: float | None = None,
+) -> list[Row]:
+    """The entries for the audit log, one per feed and month, before anything is published.
+
+    Raises ``LossError``, naming the files, if any would lose more than ``max_removed_pct``.
+    """
+    entries = null_audit(feeds, months).collect()
+    faults = [
+        f"{entry.file} file {entry.file_number} would lose {entry.removed_pct:.1f} % of its rows"
+        for entry in entries
+        if max_removed_pct is not None and entry.removed_pct > max_removed_pct
+    ]
+    if faults:
+        raise LossError("; ".join(sorted(faults)))
+    return entries
+
+
 def publish_clean(rows: DataFrame, feed: Feed, output: Output) -> DataFrame:
     """Store a feed's complete rows by month, log the loss, and return the stored table."""
+    spark = rows.sparkSession
     clean, schema = _CLEANING[feed]
-    write_months(clean(rows), output.clean(feed), months_in(rows))
-    update_audit(null_audit({feed: rows}), output.audit)
-    return read_months(rows.sparkSession, output.clean(feed), schema)
+    entries = audit_files({feed: rows})
+    write_months(clean(rows), output.clean(feed), [int(entry.file_number) for entry in entries])
+    update_audit(spark, entries, output.audit)
+    return read_months(spark, output.clean(feed), schema)
 
 
-def publish_rides(
-    trips: DataFrame, fares: DataFrame, output: Output, months: Collection[int] | None = None
+def publish_months(
+    trips: DataFrame, fares: DataFrame, output: Output, months: Collection[int]
 ) -> None:
-    """Replace ``months`` of the merged table; by default all that either feed has."""
-    if months is None:
-        months = months_in(trips, fares)
+    """Replace ``months`` of the merged table, in one join and one write."""
     rides = merge_rides(in_months(trips, months), in_months(fares, months))
     write_months(rides, output.merged, months)
 
 
-def publish_audited(
-    trips: DataFrame, fares: DataFrame, output: Output, months: Collection[int] | None = None
+def publish_rides(
+    trips: DataFrame, fares: DataFrame, output: Output, rows_per_step: int = ROWS_PER_STEP
 ) -> None:
-    """Replace ``months`` of the merged table and then their rows in the audit log."""
-    if months is None:
-        months = months_in(trips, fares)
-    publish_rides(trips, fares, output, months)
-    feeds = {TRIPS: in_months(trips, months), FARES: in_months(fares, months)}
-    update_audit(null_audit(feeds, months), output.audit)
+    """Replace all months of the merged table that either feed has, large ones one by one."""
+    for step in in_steps(rows_per_month(trips, fares), rows_per_step):
+        publish_months(trips, fares, output, step)
+
+
+def publish_audited(
+    feeds: Mapping[Feed, DataFrame], output: Output, max_removed_pct: float | None = None
+) -> list[int]:
+    """Like ``publish_rides``, and then replace the months' entries in the log; return the months.
+
+    Nothing is written if a file would lose more than ``max_removed_pct``.
+    """
+    entries = audit_files(feeds, max_removed_pct=max_removed_pct)
+    sizes = Counter()
+    for entry in entries:
+        sizes[int(entry.file_number)] += entry.total_rows
+    for step in in_steps(sizes, ROWS_PER_STEP):
+        publish_months(feeds[TRIPS], feeds[FARES], output, step)
+    update_audit(feeds[TRIPS].sparkSession, entries, output.audit)
+    return sorted(sizes)
 
 
 def read_rides(

@@ -11,12 +11,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.feeds import FARES, FEEDS, TRIPS
-from cabledger.operators import audit
+from cabledger.operators.audit import stack
 from cabledger.operators.merge import merge_rides
 from cabledger.plans import publish, resend
 from cabledger.plans.layout import Output
 from cabledger.sources.audit_log import read_audit, update_audit
-from cabledger.sources.tables import load_both, load_fares, load_feed, load_resent, load_trips
+from cabledger.sources.tables import load_both, load_fares, load_feeds, load_resent, load_trips
 
 DEFAULT_REQUESTED_MONTHS = (6, 7, 8, 40)
 
@@ -34,8 +34,7 @@ def clean_fares(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def null_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log how many rows each monthly file of each feed loses to missing values."""
     output = Output.at(spark, output_dir)
-    feeds = {feed: load_feed(spark, data_dir, feed) for feed in FEEDS}
-    update_audit(audit.null_audit(feeds), output.audit)
+    update_audit(spark, publish.audit_files(load_feeds(spark, data_dir)), output.audit)
     return read_audit(spark, output.audit)
 
 
@@ -71,12 +70,8 @@ def refile_by_pickup_month(
 
 def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each resent file keeps, drops and adds."""
-    return audit.stack(
-        resend.compare_deliveries(
-            load_feed(spark, data_dir, feed), load_resent(spark, data_dir, feed), feed
-        )
-        for feed in FEEDS
-    )
+    first, resent = load_feeds(spark, data_dir), load_resent(spark, data_dir)
+    return stack(resend.compare_deliveries(first[feed], resent[feed], feed) for feed in FEEDS)
 
 
 def republish_resent_months(
@@ -84,10 +79,9 @@ def republish_resent_months(
 ) -> DataFrame:
     """Publish the first deliveries, then replace the months that were resent."""
     output = Output.at(spark, output_dir)
-    first = {feed: load_feed(spark, data_dir, feed) for feed in FEEDS}
-    resent = {feed: load_resent(spark, data_dir, feed) for feed in FEEDS}
-    publish.publish_audited(first[TRIPS], first[FARES], output)
-    resend.republish_resent(first, resent, output)
+    first = load_feeds(spark, data_dir)
+    publish.publish_audited(first, output)
+    resend.republish_resent(first, load_resent(spark, data_dir), output)
     return publish.read_rides(spark, output)
 
 
@@ -97,5 +91,5 @@ def upsert_resent_fares(
     """Store the complete fares, then apply the resent ones key by key."""
     output = Output.at(spark, output_dir)
     resend.store_fares(load_fares(spark, data_dir), output)
-    resend.upsert_fares(load_resent(spark, data_dir, FARES), output)
+    resend.upsert_fares(load_resent(spark, data_dir)[FARES], output)
     return resend.read_current_fares(spark, output)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.feeds import FARES, SHUFFLE_KEY, TRIPS, Feed
+from cabledger.feeds import FARES, FEEDS, SHUFFLE_KEY, Feed
 from cabledger.operators.audit import tag_feed
 from cabledger.operators.cleaning import complete_rows, prune
 from cabledger.plans.layout import Output
@@ -46,11 +46,15 @@ def compare_deliveries(first: DataFrame, resent: DataFrame, feed: Feed) -> DataF
 
 
 def republish_resent(
-    first: Mapping[Feed, DataFrame], resent: Mapping[Feed, DataFrame], output: Output
+    first: Mapping[Feed, DataFrame],
+    resent: Mapping[Feed, DataFrame],
+    output: Output,
+    max_removed_pct: float | None = None,
 ) -> list[int]:
     """Publish and audit again the months for which either feed was resent; return them.
 
     The feed that wasn't resent keeps its first file. Other months are neither read nor written.
+    A broken export empties its month, unless ``max_removed_pct`` stops the job first.
     """
     replaced = {feed: set(months_in(rows)) for feed, rows in resent.items()}
     months = set().union(*replaced.values())
@@ -59,9 +63,9 @@ def republish_resent(
         standing = in_months(first[feed], months - replaced.get(feed, set()))
         return standing.unionByName(resent[feed]) if feed in resent else standing
 
-    if months:
-        publish_audited(latest(TRIPS), latest(FARES), output, months)
-    return sorted(months)
+    if not months:
+        return []
+    return publish_audited({feed: latest(feed) for feed in FEEDS}, output, max_removed_pct)
 
 
 def _current_fares(fares: DataFrame, resent: bool) -> DataFrame:

@@ -18,22 +18,26 @@ from cabledger.sources import manifest
 from cabledger.sources.audit_log import read_audit, write_audit
 from cabledger.sources.landing import month_of
 from cabledger.sources.monthly import months_in, read_months, write_months
-from cabledger.sources.tables import load_both, load_fares, load_feed, load_listing, load_trips
+from cabledger.sources.tables import (
+    load_both,
+    load_fares,
+    load_feed,
+    load_feeds,
+    load_lines,
+    load_listing,
+    load_trips,
+)
 
 PICKUP = "pickup_datetime"
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
-    return {feed: load_feed(spark, data_dir, feed) for feed in FEEDS}
-
-
 def _flagged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     pruned = cleaning.prune(load_feed(spark, data_dir, feed), feed)
     return cleaning.flag_nulls(pruned, feed.required)
 
 
 def _per_file(spark: SparkSession, data_dir: str, *counts: Column) -> DataFrame:
-    return audit.flag_feeds(_feeds(spark, data_dir)).groupBy("file", "month").agg(*counts)
+    return audit.flag_feeds(load_feeds(spark, data_dir)).groupBy("file", "month").agg(*counts)
 
 
 def _per_pickup(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
@@ -41,10 +45,14 @@ def _per_pickup(spark: SparkSession, data_dir: str, **columns: Column) -> DataFr
 
 
 def month_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every listed file the month that its name stands for, null for a stray."""
-    name = F.substring_index("file_path", "/", -1)
-    month = F.coalesce(*(month_of(name, feed) for feed in FEEDS))
-    return load_listing(spark, data_dir).select("file_path", month.alias("month"))
+    """Count each landed file's lines, and give the month of its name, null for a stray."""
+
+    def files_of(feed: Feed) -> DataFrame:
+        lines = audit.tag_feed(load_lines(spark, data_dir, feed), feed)
+        counted = lines.groupBy("file", "file_name").agg(F.count("*").alias("lines"))
+        return counted.withColumn("month", month_of("file_name", feed))
+
+    return audit.stack(map(files_of, FEEDS))
 
 
 def month_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +88,7 @@ def filter_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each row of both feeds with the audit row that it belongs to."""
-    tagged = audit.tag_provenance(audit.flag_feeds(_feeds(spark, data_dir)))
+    tagged = audit.tag_provenance(audit.flag_feeds(load_feeds(spark, data_dir)))
     return tagged.select("file", "file_number", *TRIP_KEY, cleaning.REJECT_FLAG)
 
 
@@ -106,7 +114,7 @@ def guarded_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the audit rows of both feeds in one table."""
-    return audit.audit_delivered(_feeds(spark, data_dir))
+    return audit.audit_delivered(load_feeds(spark, data_dir))
 
 
 def minute_of_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +193,7 @@ def sink_audit_append(
 ) -> DataFrame:
     """Append each feed's audit rows to the log in turn."""
     path = Output.at(spark, output_dir).audit
-    for feed, rows in _feeds(spark, data_dir).items():
+    for feed, rows in load_feeds(spark, data_dir).items():
         write_audit(audit.null_audit({feed: rows}), path)
     return read_audit(spark, path)
 
@@ -195,7 +203,7 @@ def sink_audit_reset(
 ) -> DataFrame:
     """Log the trips' losses, then start the log anew with those of both feeds."""
     path = Output.at(spark, output_dir).audit
-    feeds = _feeds(spark, data_dir)
+    feeds = load_feeds(spark, data_dir)
     write_audit(audit.null_audit({TRIPS: feeds[TRIPS]}), path)
     write_audit(audit.null_audit(feeds), path, reset=True)
     return read_audit(spark, path)
@@ -207,5 +215,5 @@ def merge_month(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     trips, fares = load_both(spark, data_dir)
     months = months_in(trips, fares)
     for step in (months[:-1], months[-1:]):
-        publish.publish_rides(trips, fares, output, step)
+        publish.publish_months(trips, fares, output, step)
     return publish.read_rides(spark, output)

@@ -8,8 +8,16 @@ from cabledger.feeds import FEEDS
 from cabledger.operators import merge
 from cabledger.operators.audit import stack
 from cabledger.plans.layout import Output
-from cabledger.quality import csv_checks, matching, nulls, plausibility
-from cabledger.sources.tables import load_both, load_fares, load_feed, load_lines, load_trips
+from cabledger.quality import csv_checks, drift, matching, nulls, plausibility
+from cabledger.sources.tables import (
+    load_both,
+    load_fares,
+    load_feed,
+    load_feeds,
+    load_lines,
+    load_resent,
+    load_trips,
+)
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +52,16 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(nulls.null_profile(load_feed(spark, data_dir, feed), feed) for feed in FEEDS)
 
 
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the files, first or resent, that lose many rows or are far from their usual size."""
+    return drift.judge_deliveries(load_feeds(spark, data_dir), load_resent(spark, data_dir))
+
+
+def measure_drift_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far a vendor's durations, distances and prices in a month are from usual."""
+    return stack(drift.measure_drift(load_feed(spark, data_dir, feed), feed) for feed in FEEDS)
+
+
 def merge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row on its way to the merged table."""
     return matching.reconcile(*load_both(spark, data_dir))

@@ -109,8 +109,8 @@ def trips_under_way(trips: DataFrame) -> DataFrame:
         .where("first_instant < end")
     )
     # A plausible trip lasts six hours at most, and so crosses no more than 24 instants.
-    instants = crossing.selectExpr(
-        "medallion", "hack_license", f"explode(sequence(first_instant, end - 1, {step}L)) AS instant"
+    instants = crossing.withColumn(
+        "instant", F.expr(f"explode(sequence(first_instant, end - 1, {step}L))")
     )
     load = instants.groupBy("instant").agg(
         F.count("*").alias("trips"),

@@ -58,6 +58,11 @@ def tips_by_payment_and_distance(spark: SparkSession, data_dir: str) -> DataFram
     return revenue.tipping(*load_both(spark, data_dir))
 
 
+def refunds_with_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each refund beside the charge that it takes back, and flag those that don't fit."""
+    return revenue.refunds(load_fares(spark, data_dir))
+
+
 def driver_monthly_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each driver's monthly rides, takings and earnings per hour with a passenger."""
     return workforce.monthly_earnings(*load_both(spark, data_dir))

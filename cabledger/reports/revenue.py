@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.feeds import FARES
+from cabledger.feeds import FARES, TRIP_KEY
 from cabledger.functions.clock import date_of, minute_label
 from cabledger.functions.slots import slot_minute
 from cabledger.functions.values import is_finite, percentage
+from cabledger.operators.cleaning import complete_rows
 from cabledger.operators.quantiles import percentile, value_positions
 from cabledger.operators.tally import ride_groups
+from cabledger.workspace import store
 
 PRICE_PERCENTILES = (10, 50, 90, 99)
 
@@ -93,3 +95,31 @@ def tipping(trips: DataFrame, fares: DataFrame) -> DataFrame:
         F.sum("tipped").alias("tipped_rides"),
         percentage(F.sum("tips"), F.sum("fares")).alias("tip_pct"),
     )
+
+
+def refunds(fares: DataFrame) -> DataFrame:
+    """Each trip key with a negative total, beside its charge from whichever file.
+
+    Of several refunds or charges the largest counts, with its earliest month, so repeated rows
+    change nothing. ``status`` is ``full``, ``partial``, ``excess`` or ``no_charge``.
+    """
+
+    def largest(rows: DataFrame, kind: str) -> DataFrame:
+        best = F.expr("min(struct(-abs(total_amount) AS negated, month)) AS best")
+        return (
+            rows.groupBy(*TRIP_KEY)
+            .agg(best)
+            .selectExpr(*TRIP_KEY, f"-best.negated AS {kind}", f"best.month AS {kind}_month")
+        )
+
+    key = list(TRIP_KEY)
+    finite = complete_rows(fares, FARES).where(is_finite("total_amount"))
+    refunded = store(largest(finite.where("total_amount < 0"), "refund"))
+    charged = largest(finite.where("total_amount > 0").join(refunded, key, "left_semi"), "charge")
+    status = (
+        F.when(F.expr("charge IS NULL"), "no_charge")
+        .when(F.expr("refund < charge"), "partial")
+        .when(F.expr("refund > charge"), "excess")
+        .otherwise("full")
+    )
+    return refunded.join(charged, key, "left").withColumn("status", status)

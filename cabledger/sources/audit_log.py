@@ -7,8 +7,9 @@ assumes one writer at a time.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cabledger.feeds import AUDIT_SCHEMA, FEEDS
 from cabledger.sources.files import exists
@@ -35,26 +36,21 @@ def clear_audit(spark: SparkSession, path: str) -> None:
         write_audit(local_table(spark, [], AUDIT_SCHEMA), path, reset=True)
 
 
-def update_audit(audit: DataFrame, path: str) -> None:
-    """Append rows to the log, dropping its earlier rows for the same feeds and months."""
-    spark = audit.sparkSession
+def update_audit(spark: SparkSession, entries: Sequence[Row], path: str) -> None:
+    """Append entries to the log. Only if it has some for the same files is it rewritten."""
     logged = read_audit(spark, path).collect()
-    if not logged:
-        write_audit(audit, path)
-        return
-    fresh = audit.collect()
-    redone = {(row.file, row.file_number) for row in fresh}
-    kept = [row for row in logged if (row.file, row.file_number) not in redone]
+    redone = {(entry.file, entry.file_number) for entry in entries}
+    kept = [entry for entry in logged if (entry.file, entry.file_number) not in redone]
     if len(kept) == len(logged):
-        write_audit(local_table(spark, fresh, AUDIT_SCHEMA), path)
+        write_audit(local_table(spark, entries, AUDIT_SCHEMA), path)
     else:
-        write_audit(local_table(spark, kept + fresh, AUDIT_SCHEMA), path, reset=True)
+        write_audit(local_table(spark, [*kept, *entries], AUDIT_SCHEMA), path, reset=True)
 
 
 def finished_months(spark: SparkSession, path: str) -> set[int]:
     """The months for which every feed has been audited."""
     audited = defaultdict(set)
-    for row in read_audit(spark, path).select("file", "file_number").collect():
-        audited[int(row.file_number)].add(row.file)
+    for entry in read_audit(spark, path).select("file", "file_number").collect():
+        audited[int(entry.file_number)].add(entry.file)
     every_feed = {feed.name for feed in FEEDS}
     return {month for month, feeds in audited.items() if feeds >= every_feed}

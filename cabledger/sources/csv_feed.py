@@ -30,7 +30,7 @@ def read_feed(
 ) -> DataFrame:
     """All columns of the given deliveries, and their ``month``; ``months`` picks some."""
     chosen = deliveries if months is None else months
-    paths = [path for month in chosen for path in deliveries.get(month, ())]
+    paths = [delivery.path for month in chosen for delivery in deliveries.get(month, ())]
     if not paths:
         return local_table(spark, [], f"{feed.schema}, month int")
     return _with_month(spark.read.schema(feed.schema).options(**_READ_OPTIONS).csv(paths), feed)

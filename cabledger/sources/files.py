@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -21,25 +21,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-class Entry(NamedTuple):
-    name: str
-    is_empty_file: bool
+def _entries(file_system: JavaObject, folder: JavaObject) -> dict[str, JavaObject]:
+    """The path of all that lies directly in ``folder``, by name; nothing if it doesn't exist."""
+    statuses = file_system.listStatus(folder) if file_system.exists(folder) else ()
+    paths = (status.getPath() for status in statuses)
+    return {path.getName(): path for path in paths}
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """What lies directly in ``folder``; nothing if it doesn't exist."""
+def sizes_in(spark: SparkSession, folder: str, pattern: re.Pattern) -> dict[str, int]:
+    """The bytes in each file or subfolder of ``folder`` whose whole name matches ``pattern``."""
     file_system, path = resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [
-        Entry(status.getPath().getName(), status.getLen() == 0 and status.isFile())
-        for status in file_system.listStatus(path)
-    ]
+    return {
+        name: file_system.getContentSummary(entry).getLength()
+        for name, entry in _entries(file_system, path).items()
+        if pattern.fullmatch(name)
+    }
 
 
 def partition_numbers(spark: SparkSession, table: str, column: str) -> list[int]:
     """The N of each folder ``<column>=N`` in a table, ascending."""
-    names = (entry.name.partition("=") for entry in list_folder(spark, table))
+    names = (name.partition("=") for name in _entries(*resolve(spark, table)))
     return sorted(int(value) for name, _, value in names if name == column)
 
 

@@ -10,16 +10,14 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.feeds import TRIPS, Feed
 from cabledger.functions import ColumnOrName
-from cabledger.sources.files import list_folder
-
-# The paths delivered for each month.
-Deliveries = Mapping[int, list[str]]
+from cabledger.sources.files import sizes_in
 
 # What follows the feed in a delivery's name. Nine digits always fit an int.
 MONTH_SUFFIX = r"_([0-9]{1,9})\.csv"
@@ -27,6 +25,15 @@ MONTH_SUFFIX = r"_([0-9]{1,9})\.csv"
 _FAULTS_TO_NAME = 10
 
 
+class Delivery(NamedTuple):
+    path: str
+    size_bytes: int
+
+
+# What has been delivered of one feed, by month.
+Deliveries = Mapping[int, list[Delivery]]
+
+
 class LandingError(Exception):
     """The landing folder doesn't hold exactly one delivery per feed for every month."""
 
@@ -37,12 +44,13 @@ def month_of(file_name: ColumnOrName, feed: Feed) -> Column:
 
 
 def find_deliveries(spark: SparkSession, folder: str, feed: Feed) -> Deliveries:
-    """A feed's deliveries in ``folder``. A file of zero bytes has not been delivered yet."""
+    """A feed's deliveries in ``folder``. One of zero bytes has not been delivered yet."""
+    pattern = re.compile(feed.name + MONTH_SUFFIX)
     deliveries = defaultdict(list)
-    for entry in list_folder(spark, folder):
-        match = re.fullmatch(feed.name + MONTH_SUFFIX, entry.name)
-        if match and not entry.is_empty_file:
-            deliveries[int(match.group(1))].append(f"{folder}/{entry.name}")
+    for name, size_bytes in sizes_in(spark, folder, pattern).items():
+        if size_bytes:
+            month = int(pattern.fullmatch(name).group(1))
+            deliveries[month].append(Delivery(f"{folder}/{name}", size_bytes))
     return dict(deliveries)
 
 

@@ -15,6 +15,14 @@ LANDING_FOLDER = "original_dataset"
 _FEED_FILE = rf"(?s)\A(.+)/{LANDING_FOLDER}/({TRIPS.name}|{FARES.name})/\2{MONTH_SUFFIX}\z"
 
 
+def fold_parts(listing: DataFrame) -> DataFrame:
+    """The listing, with each delivery that came as a folder of parts shown as one file."""
+    delivery = F.regexp_replace("file_path", rf"({MONTH_SUFFIX})/[^/]+\z", "$1")
+    return listing.groupBy(delivery.alias("file_path")).agg(
+        F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at")
+    )
+
+
 def feed_manifest(listing: DataFrame) -> DataFrame:
     """The usable feed files of a listing, with the base, feed and month of each.
 

@@ -12,10 +12,14 @@ from cabledger.sources.files import partition_numbers
 from cabledger.sources.tables import local_table
 
 
-def months_in(*tables: DataFrame) -> list[int]:
-    """The months that occur in any of the tables: one number per delivered file."""
+def rows_per_month(*tables: DataFrame) -> dict[int, int]:
+    """The rows that the tables have together in each month: one entry per delivered file."""
     months = reduce(DataFrame.union, (table.select("month") for table in tables))
-    return sorted(row.month for row in months.distinct().collect())
+    return dict(months.groupBy("month").count().collect())
+
+
+def months_in(*tables: DataFrame) -> list[int]:
+    return sorted(rows_per_month(*tables))
 
 
 def in_months(rows: DataFrame, months: Collection[int], column: str = "month") -> DataFrame:

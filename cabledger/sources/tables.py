@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabledger.feeds import FARES, TRIPS, Feed
+from cabledger.feeds import FARES, FEEDS, TRIPS, Feed
 
 RESENT_TABLES = {TRIPS: "trip_resent", FARES: "fare_resent"}
 LINE_TABLES = {TRIPS: "trip_csv", FARES: "fare_csv"}
@@ -51,8 +51,14 @@ def load_both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return load_trips(spark, data_dir), load_fares(spark, data_dir)
 
 
-def load_resent(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return load_feed(spark, data_dir, feed, RESENT_TABLES[feed])
+def load_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """The first deliveries, by feed."""
+    return {feed: load_feed(spark, data_dir, feed) for feed in FEEDS}
+
+
+def load_resent(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """The second deliveries, by feed."""
+    return {feed: load_feed(spark, data_dir, feed, RESENT_TABLES[feed]) for feed in FEEDS}
 
 
 def load_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

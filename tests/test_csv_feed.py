@@ -11,7 +11,7 @@ from cabledger.plans.ingest import import_tables, ingest_feed
 from cabledger.sources.csv_feed import read_feed
 from cabledger.sources.files import list_files
 from cabledger.sources.landing import LandingError, find_deliveries, months_due
-from cabledger.sources.manifest import check_month_range, feed_manifest
+from cabledger.sources.manifest import check_month_range, feed_manifest, fold_parts
 from cabledger.sources.tables import load_both
 from tests.compare import assert_same_rows
 from tests.rows import NOON, bag, csv_line, deliver, fare, fares_of, files_under, trip, trips_of
@@ -148,3 +148,12 @@ def test_range_check_of_a_real_folder_tree(spark, tmp_path):
         (2, "ambiguous", False),
         (3, "missing", False),
     }
+
+
+def test_a_folder_of_parts_is_listed_as_one_delivery(spark, tmp_path):
+    folder = tmp_path / "depot" / "original_dataset" / "trip_data" / "trip_data_7.csv"
+    folder.mkdir(parents=True)
+    for part in ("a", "b"):
+        (folder / f"{part}.csv").write_text("header\n")
+    manifest = feed_manifest(fold_parts(list_files(spark, str(tmp_path))))
+    assert bag(manifest, "feed", "month", "size_bytes") == {("trip_data", 7, 14): 1}

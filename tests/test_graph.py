@@ -27,7 +27,8 @@ def solve_walk(edges, damping=0.85):
 def test_components_of_a_chain_a_hub_and_loners(spark):
     chain = [(i, i + 1) for i in range(300)]
     hub = [(1000, leaf) for leaf in range(1001, 1200)]
-    edges = local_table(spark, [*chain, *hub, (2000, 2000), (3001, 3000), (3000, 3001)], "a int, b int")
+    loners = [(2000, 2000), (3001, 3000), (3000, 3001)]
+    edges = local_table(spark, [*chain, *hub, *loners], "a int, b int")
     members = defaultdict(list)
     for row in connected_components(edges).collect():
         members[row.component].append(row.node)
@@ -73,7 +74,8 @@ def test_cell_flow_rank_solves_the_walk(spark, request, folder):
 def test_shortest_paths_equal_dijkstra(spark):
     chance = random.Random(3)
     edges = [(i, i + 1, 1) for i in range(20)] + [(99, 0, 1)]
-    edges += [(chance.randrange(40), chance.randrange(15, 40), chance.randint(8, 20)) for _ in range(90)]
+    for _ in range(90):
+        edges.append((chance.randrange(40), chance.randrange(15, 40), chance.randint(8, 20)))
     expected, queue = {}, [(0, 0, 0)]
     while queue:
         cost, hops, node = heapq.heappop(queue)

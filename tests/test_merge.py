@@ -93,6 +93,8 @@ def test_no_task_joins_most_of_a_hot_key(spark, trip_copies, fare_copies):
 def test_keys_beyond_the_limit_are_joined_as_usual(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
     left = spark.range(20_000).selectExpr("nullif(if(id < 19000, id % 5, id), 4) AS key", "id AS l")
-    right = spark.range(30).selectExpr("nullif(if(id < 15, id % 5, 19000 + id), 4) AS key", "id AS r")
+    right = spark.range(30).selectExpr(
+        "nullif(if(id < 15, id % 5, 19000 + id), 4) AS key", "id AS r"
+    )
     assert skew.find_hot_keys(left, right, ["key"]).count() == 2
     assert_same_rows(skew.skew_join(left, right, ["key"]), left.join(right, "key"))

@@ -17,7 +17,9 @@ from tests.rows import at, bag, fare, fares_of, trip, trips_of
 
 FOLDERS = pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 KEY = ", ".join(RIDE_KEY)
-ORDINARY = "FROM timed_trips WHERE isfinite(trip_distance) AND trip_distance > 0 AND trip_distance <= 100"
+ORDINARY = (
+    "FROM timed_trips WHERE isfinite(trip_distance) AND trip_distance > 0 AND trip_distance <= 100"
+)
 
 
 def sql(statement, data_dir):
@@ -52,7 +54,9 @@ def test_a_tariff_is_recovered_unless_the_rides_leave_it_open(spark):
 def test_durations_of_later_months_are_predicted(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     found = queries.trip_duration_model(spark, data_dir).toArrow()
-    later = sql(f"SELECT {KEY}, trip_distance, trip_time_in_secs {ORDINARY} AND month > 10", data_dir)
+    later = sql(
+        f"SELECT {KEY}, trip_distance, trip_time_in_secs {ORDINARY} AND month > 10", data_dir
+    )
     assert_same_rows(found.drop_columns("predicted_secs"), later)
     predicted, actual = found["predicted_secs"].to_numpy(), found["trip_time_in_secs"].to_numpy()
     assert np.isfinite(predicted).all() and (predicted > 0).all()
@@ -77,8 +81,8 @@ def test_models_learn_from_a_single_ride_but_not_from_none(spark):
     trips, fares = trips_of(spark, trip()), fares_of(spark, fare())
     predicted = duration.predict_duration(duration.fit_duration(trips), trips).first()
     assert predicted.predicted_secs == pytest.approx(600)
-    model = tipping.fit_tipping(trips, fares)
-    assert 0.5 < tipping.predict_tipping(model, merge_rides(trips, fares)).first().tip_probability <= 1
+    tipped = tipping.predict_tipping(tipping.fit_tipping(trips, fares), merge_rides(trips, fares))
+    assert 0.5 < tipped.first().tip_probability <= 1
     with pytest.raises(ValueError, match="no rows"):
         duration.fit_duration(trips.where("month = 2"))
 
@@ -112,7 +116,8 @@ def test_the_forecast_covers_the_horizon_and_beats_naive_ones(spark, request, fo
     trips = sql("SELECT slot_start, pickup_datetime FROM trips", data_dir).to_pandas()
     start = trips.pickup_datetime.max().normalize() - timedelta(days=27)
     slots = pd.date_range(start - timedelta(days=7), periods=35 * 96, freq="15min")
-    last_week, actual = np.split(trips.slot_start.value_counts().reindex(slots, fill_value=0).values, [672])
+    counts = trips.slot_start.value_counts().reindex(slots, fill_value=0)
+    last_week, actual = np.split(counts.values, [672])
     assert found.slot_start.tolist() == slots[672:].tolist()
     assert found.trips.tolist() == actual.tolist()
     assert np.isfinite(found.forecast).all() and (found.forecast >= 0).all()
@@ -157,7 +162,8 @@ def assert_settled(found, points):
 @FOLDERS
 def test_stands_are_a_good_and_settled_clustering(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    pickups = f"SELECT pickup_longitude::DOUBLE, pickup_latitude::DOUBLE FROM trips WHERE {stands.CITY}"
+    position = "pickup_longitude::DOUBLE, pickup_latitude::DOUBLE"
+    pickups = f"SELECT {position} FROM trips WHERE {stands.CITY}"
     found = sorted(queries.pickup_stands(spark, data_dir).collect())
     assert len(found) == 20
     assert_settled(found, np.column_stack(sql(pickups, data_dir).columns))
@@ -194,5 +200,6 @@ def test_planted_faults_stand_out_among_unseen_rides(spark, large_dir, reason, f
 
 def test_every_ride_gets_a_finite_score(spark, awkward_dir):
     scored = queries.unusual_ride_scores(spark, awkward_dir).toArrow()
-    assert_same_rows(scored.drop_columns(["score", "reason"]), sql("FROM merged_table", awkward_dir))
+    rides = sql("FROM merged_table", awkward_dir)
+    assert_same_rows(scored.drop_columns(["score", "reason"]), rides)
     assert all(0 <= score < math.inf for score in scored["score"].to_pylist())

@@ -2,11 +2,10 @@ from pathlib import Path
 
 import pytest
 
-from cabledger import FARES, TRIPS, run_monthly_job
+from cabledger import FARES, TRIPS, LandingError, LossError, run_monthly_job
 from cabledger.plans.layout import Output
 from cabledger.plans.publish import month_status, read_rides
 from cabledger.sources.audit_log import read_audit
-from cabledger.sources.landing import LandingError
 from cabledger.workspace import shared_folder
 from tests.compare import assert_same_rows
 from tests.rows import at, bag, deliver, fare, files_under, trip
@@ -98,6 +97,25 @@ def test_a_missing_file_stops_the_run_before_any_write(run, input_dir, output, i
     assert files_under(output.root) == published
 
 
+def test_a_file_that_loses_too_much_stops_the_run_before_it_is_published(run, input_dir, output):
+    deliver_months(input_dir, 1, 2)
+    run(max_removed_pct=50)
+    published = files_under(output.root)
+    deliver(input_dir, FARES, 2, [fare(total_amount=None)])
+    with pytest.raises(LossError, match="^trip_fare file 2 would lose 100.0 % of its rows$"):
+        run(max_removed_pct=50)
+    assert files_under(output.root) == published
+
+
+def test_large_months_are_done_one_at_a_time(spark, run, input_dir, output, unbroken):
+    deliver_months(input_dir, 1, 2, 3)
+    steps = []
+    all_bytes = sum(path.stat().st_size for path in input_dir.rglob("*.csv"))
+    run(bytes_per_step=all_bytes - 1, on_published=steps.append)
+    assert steps == [[1, 2], [3]]
+    assert_same_output(spark, output, unbroken)
+
+
 def test_a_full_run_needs_some_input(run, output):
     with pytest.raises(LandingError, match="no trip_data files"):
         run()

@@ -28,7 +28,8 @@ def chance():
 
 
 def test_copies_are_numbered_and_large_counts_spread(spark):
-    counts = local_table(spark, [("none", 0), ("two", 2), ("many", 450_001)], "name string, n bigint")
+    wanted = [("none", 0), ("two", 2), ("many", 450_001)]
+    counts = local_table(spark, wanted, "name string, n bigint")
     copies = expand_copies(counts, "n", number="i").withColumn("task", F.spark_partition_id())
     summary = copies.groupBy("name").agg(
         F.count("*"), F.count_distinct("i"), F.max("i"), F.count_distinct("task") > 1
@@ -42,7 +43,8 @@ def test_copies_are_numbered_and_large_counts_spread(spark):
 @pytest.mark.parametrize("few_values", [False, True])
 def test_weighted_quantiles_are_exact(spark, chance, few_values):
     def value():
-        return chance.choice([0.0, -0.0, 1.0, None, 5e-324, chance.gauss(0, 10 ** chance.randint(-3, 9))])
+        of_any_size = chance.gauss(0, 10 ** chance.randint(-3, 9))
+        return chance.choice([0.0, -0.0, 1.0, None, 5e-324, of_any_size])
 
     rows = [(chance.choice("ab"), value(), chance.randint(1, 4)) for _ in range(1500)]
     rows += [("single", 3.0, 1), ("unknown", None, 2)]
@@ -131,7 +133,8 @@ def test_neighbours_equal_a_comparison_of_all_pairs(spark, chance, monkeypatch,
 
     table = local_table(spark, points, "owner string, x bigint, y bigint, z bigint")
     found = proximity.points_with_neighbour(table, reach, "owner")
-    assert bag(found, *table.columns) == Counter(p for p, near in zip(points, has_neighbour) if near)
+    expected = Counter(point for point, near in zip(points, has_neighbour) if near)
+    assert bag(found, *table.columns) == expected
 
 
 def test_neighbours_in_a_hot_cell(spark):

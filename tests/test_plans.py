@@ -22,7 +22,10 @@ def plan_of(spark, capsys):
         rows.explain()
         return capsys.readouterr().out
 
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "9999",
+    }
     with settings(spark, large):
         yield explain
 

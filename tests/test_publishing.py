@@ -6,6 +6,7 @@ import pytest
 from cabledger.feeds import FARES, TRIPS
 from cabledger.plans import publish, resend
 from cabledger.plans.layout import Output
+from cabledger.plans.pacing import in_steps
 from cabledger.sources.audit_log import read_audit
 from cabledger.sources.monthly import read_months, write_months
 from cabledger.sources.tables import local_table
@@ -61,20 +62,42 @@ def test_reading_months_touches_only_their_files(spark, output, first):
 
 
 def test_one_month_can_be_published_alone(spark, output, first):
-    publish.publish_rides(first[TRIPS], first[FARES], output, [1])
+    publish.publish_months(first[TRIPS], first[FARES], output, [1])
     published = files_under(f"{output.merged}/month=1")
-    publish.publish_rides(first[TRIPS], first[FARES], output, [3])
+    publish.publish_months(first[TRIPS], first[FARES], output, [3])
     assert bag(publish.read_rides(spark, output), "month") == {1: 1, 3: 1}
     assert files_under(f"{output.merged}/month=1") == published
 
 
+def test_small_months_share_a_step_and_large_ones_go_alone():
+    sizes = {5: 1, 1: 4, 2: 6, 3: 99, 4: 0, 6: 1}
+    assert list(in_steps(sizes, 10)) == [[1, 2], [3], [4, 5, 6]]
+    assert list(in_steps(sizes, 1000, max_months=4)) == [[1, 2, 3, 4], [5, 6]]
+    assert list(in_steps({}, 10)) == []
+
+
+def test_publishing_in_steps_gives_the_same_table(spark, output, first):
+    publish.publish_rides(first[TRIPS], first[FARES], output, rows_per_step=4)
+    assert bag(publish.read_rides(spark, output), "month") == {1: 1, 2: 1, 3: 1}
+
+
+def test_a_limit_on_the_loss_keeps_a_broken_resend_out(spark, output, first):
+    publish.publish_audited(first, output, max_removed_pct=0)
+    published = files_under(output.root)
+    broken = {FARES: fares_of(spark, fare(month=3, total_amount=None))}
+    with pytest.raises(publish.LossError, match="trip_fare file 3 would lose 100.0 %"):
+        resend.republish_resent(first, broken, output, max_removed_pct=50)
+    assert files_under(output.root) == published
+
+
 def test_resent_months_are_replaced_and_audited_once(spark, output, first):
-    publish.publish_audited(first[TRIPS], first[FARES], output)
+    publish.publish_audited(first, output)
     spared = files_under(f"{output.merged}/month=1")
     resent = {FARES: fares_of(spark, fare(month=2, tip_amount=5), fare(month=3, total_amount=None))}
     for _ in range(2):
         assert resend.republish_resent(first, resent, output) == [2, 3]
-        assert bag(publish.read_rides(spark, output), "month", "tip_amount") == {(1, 2): 1, (2, 5): 1}
+        rides = publish.read_rides(spark, output)
+        assert bag(rides, "month", "tip_amount") == {(1, 2): 1, (2, 5): 1}
         audit = bag(read_audit(spark, output.audit), "file", "file_number", "rows_removed")
         assert audit == {
             (feed.name, str(month), int((feed, month) == (FARES, 3))): 1

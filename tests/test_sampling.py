@@ -22,7 +22,8 @@ def test_every_stratum_gives_its_share_of_real_rides(spark, request, folder):
         return ride["month"], ride["pickup_time"]
 
     def as_bag(rows):
-        return Counter(str([row[name] for name in RIDE_COLUMNS]).replace("-0.0", "0.0") for row in rows)
+        texts = (str([row[name] for name in RIDE_COLUMNS]) for row in rows)
+        return Counter(text.replace("-0.0", "0.0") for text in texts)
 
     sizes, drawn = Counter(map(stratum, rides)), Counter(map(stratum, sample))
     assert drawn == {key: math.ceil(size / 100) for key, size in sizes.items()}

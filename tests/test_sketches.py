@@ -12,7 +12,8 @@ FOLDERS = pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 
 
 def exact(statement, data_dir):
-    return [tuple(row.values()) for row in run_sql(with_shared_views(statement), data_dir).to_pylist()]
+    found = run_sql(with_shared_views(statement), data_dir)
+    return [tuple(row.values()) for row in found.to_pylist()]
 
 
 @FOLDERS
