@@ -7,8 +7,7 @@ column that is never null, to count every row instead.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +16,12 @@ from cabledger.feeds import Feed
 from cabledger.functions import ColumnOrName, as_column
 from cabledger.functions.values import percentage
 from cabledger.operators.cleaning import REJECT_FLAG, flag_nulls
+from cabledger.operators.stacking import stack, tag_feed
 from cabledger.sources.tables import local_table
 
 AUDITED_COLUMN = "medallion"
 
 
-def tag_feed(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Put the feed's name before the other columns, as ``file``."""
-    return rows.select(F.lit(feed.name).alias("file"), "*")
-
-
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all tables. A column is null in the rows of a table that lacks it."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
 def total_rows(counted: ColumnOrName = AUDITED_COLUMN) -> Column:
     return F.count(counted).alias("total_rows")
 

@@ -15,20 +15,11 @@ from pyspark.sql import functions as F
 from cabledger.feeds import FARES, RIDE_KEY, SHUFFLE_KEY, TRIPS
 from cabledger.functions import ColumnOrName, as_column, named
 from cabledger.operators.cleaning import complete_rows
+from cabledger.operators.stacking import side_by_side
 
 Sums = Mapping[str, ColumnOrName]
 
 
-def side_by_side(trips: DataFrame, fares: DataFrame) -> DataFrame:
-    """Both feeds in one table, told apart by ``is_trip``.
-
-    A feed's own columns are null in the other's rows, where aggregates skip them.
-    """
-    return trips.selectExpr("*", "true AS is_trip").unionByName(
-        fares.selectExpr("*", "false AS is_trip"), allowMissingColumns=True
-    )
-
-
 def tally_keys(trips: DataFrame, fares: DataFrame, /, **aggregates: Column) -> DataFrame:
     """For each month and trip key: its complete ``trip_rows`` and ``fare_rows``.
 

@@ -11,8 +11,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.feeds import FARES, FEEDS, TRIPS
-from cabledger.operators.audit import stack
 from cabledger.operators.merge import merge_rides
+from cabledger.operators.stacking import stack
 from cabledger.plans import publish, resend
 from cabledger.plans.layout import Output
 from cabledger.sources.audit_log import read_audit, update_audit

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.feeds import FARES, FEEDS, SHUFFLE_KEY, Feed
-from cabledger.operators.audit import tag_feed
 from cabledger.operators.cleaning import complete_rows, prune
+from cabledger.operators.stacking import tag_feed
 from cabledger.plans.layout import Output
 from cabledger.plans.publish import publish_audited
 from cabledger.sources.monthly import in_months, months_in, read_months, write_months
-from cabledger.workspace import scratch_folder, store
+from cabledger.workspace import stored_briefly
 
 CURRENT_FARE_SCHEMA = f"{FARES.schema_of(FARES.required)}, resent boolean, month int"
 
@@ -86,10 +86,8 @@ def upsert_fares(resent: DataFrame, output: Output) -> list[int]:
     changes = _current_fares(resent, resent=True)
     months = months_in(changes)
     if months:
-        spark = resent.sparkSession
-        stored = read_months(spark, output.current_fares, CURRENT_FARE_SCHEMA, months)
-        with scratch_folder(spark, "changed-keys") as scratch:
-            changed_keys = store(changes.select(*SHUFFLE_KEY).distinct(), scratch)
+        stored = read_months(resent.sparkSession, output.current_fares, CURRENT_FARE_SCHEMA, months)
+        with stored_briefly(changes.select(*SHUFFLE_KEY).distinct()) as changed_keys:
             untouched = stored.join(changed_keys, list(SHUFFLE_KEY), "left_anti")
             write_months(untouched.unionByName(changes), output.current_fares, months)
     return months

@@ -12,6 +12,7 @@ from cabledger.feeds import CLEAN_FARE_SCHEMA, FARES, FEEDS, TRIP_KEY, TRIPS, Fe
 from cabledger.functions import clock, named, slots
 from cabledger.functions.values import percentage
 from cabledger.operators import audit, cleaning, merge
+from cabledger.operators.stacking import stack, tag_feed
 from cabledger.plans import publish
 from cabledger.plans.layout import Output
 from cabledger.sources import manifest
@@ -48,11 +49,11 @@ def month_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each landed file's lines, and give the month of its name, null for a stray."""
 
     def files_of(feed: Feed) -> DataFrame:
-        lines = audit.tag_feed(load_lines(spark, data_dir, feed), feed)
+        lines = tag_feed(load_lines(spark, data_dir, feed), feed)
         counted = lines.groupBy("file", "file_name").agg(F.count("*").alias("lines"))
         return counted.withColumn("month", month_of("file_name", feed))
 
-    return audit.stack(map(files_of, FEEDS))
+    return stack(map(files_of, FEEDS))
 
 
 def month_range(spark: SparkSession, data_dir: str) -> DataFrame:

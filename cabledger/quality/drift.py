@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.feeds import FARES, TRIPS, Feed
-from cabledger.operators.audit import audit_delivered, tag_feed
+from cabledger.operators.audit import audit_delivered
 from cabledger.operators.cleaning import complete_rows
+from cabledger.operators.stacking import tag_feed
 
 HEAVY_LOSS_PCT = 10
 

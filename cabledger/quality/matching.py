@@ -13,7 +13,8 @@ from cabledger.functions.clock import SECOND, to_micros
 from cabledger.operators.audit import AUDITED_COLUMN
 from cabledger.operators.cleaning import REJECT_FLAG, complete_rows, flag_nulls, lacks_any
 from cabledger.operators.copies import expand_copies
-from cabledger.operators.tally import side_by_side, tally_keys
+from cabledger.operators.stacking import side_by_side
+from cabledger.operators.tally import tally_keys
 from cabledger.operators.timeline import with_nearest_events
 from cabledger.workspace import cut_lineage
 

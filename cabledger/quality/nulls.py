@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.feeds import TRIP_KEY, Feed
-from cabledger.operators.audit import AUDITED_COLUMN, tag_feed
+from cabledger.operators.audit import AUDITED_COLUMN
 from cabledger.operators.cleaning import incomplete_rows
+from cabledger.operators.stacking import tag_feed
 from cabledger.sources.monthly import months_in, read_months, write_months
 
 

@@ -14,10 +14,10 @@ from cabledger.functions.values import (
     is_positive_up_to,
     percentage,
 )
-from cabledger.operators.audit import tag_feed
 from cabledger.operators.cleaning import complete_rows, timed_trips
 from cabledger.operators.copies import expand_copies
 from cabledger.operators.quantiles import lower_quantile, value_positions
+from cabledger.operators.stacking import tag_feed
 from cabledger.operators.tally import ride_groups
 from cabledger.operators.timeline import with_busy_until
 from cabledger.workspace import cut_lineage

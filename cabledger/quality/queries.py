@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.feeds import FEEDS
 from cabledger.operators import merge
-from cabledger.operators.audit import stack
+from cabledger.operators.stacking import stack
 from cabledger.plans.layout import Output
 from cabledger.quality import csv_checks, drift, matching, nulls, plausibility
 from cabledger.sources.tables import (

@@ -89,8 +89,10 @@ def frequent_medallions(trips: DataFrame, share: float = FREQUENT_SHARE) -> Data
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_trips"
+    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("rows").alias("total_trips"),
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_trips")

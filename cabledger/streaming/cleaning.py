@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cabledger.feeds import CLEAN_TRIP_SCHEMA, FARES, TRIPS
 from cabledger.operators.cleaning import clean_trips, complete_rows
 from cabledger.plans.layout import Output
-from cabledger.streaming.runner import cached, start
+from cabledger.streaming.runner import start
 from cabledger.streaming.tables import BATCH, AppendTable
+from cabledger.workspace import stored_briefly
 
 _FARE_IDENTITY = ("pickup_datetime", "medallion", "hack_license", "vendor_id", *FARES.measures)
 
@@ -41,8 +42,8 @@ def append_new_fares(output_dir: str, fares: DataFrame, batch_id: int) -> None:
     """Append those of a batch's complete fares that no earlier batch had."""
     table = _distinct_fares(output_dir)
     pickup_month = F.expr("100 * year(pickup_datetime) + month(pickup_datetime) AS pickup_month")
-    arrived = complete_rows(fares, FARES).select(*_FARE_IDENTITY, pickup_month).distinct()
-    with cached(arrived):
+    distinct = complete_rows(fares, FARES).select(*_FARE_IDENTITY, pickup_month).distinct()
+    with stored_briefly(distinct) as arrived:
         months = [row.pickup_month for row in arrived.select("pickup_month").distinct().collect()]
         passed_on = table.read(fares.sparkSession, months).where(f"{BATCH} < {batch_id}")
         table.append(arrived.join(passed_on, arrived.columns, "left_anti"), batch_id)

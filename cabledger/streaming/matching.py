@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabledger.feeds import FARES, RIDE_KEY, RIDE_SCHEMA, SHUFFLE_KEY, TRIP_KEY, TRIPS
 from cabledger.operators.cleaning import complete_rows, prune
 from cabledger.operators.merge import merge_rides
-from cabledger.operators.tally import side_by_side
+from cabledger.operators.stacking import side_by_side
 from cabledger.plans.layout import Output
 from cabledger.streaming.runner import start
 from cabledger.streaming.tables import BATCH, DELETED, AppendTable, KeyedTable

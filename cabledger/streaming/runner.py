@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -17,13 +13,3 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     resumable = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
     return resumable.trigger(**trigger).start()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows of the current batch for a second use; lost ones are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -16,8 +16,9 @@ from cabledger.feeds import TRIPS
 from cabledger.functions.clock import MINUTE, from_micros, to_micros
 from cabledger.operators.cleaning import complete_rows
 from cabledger.operators.timeline import spells, with_session_start
-from cabledger.streaming.runner import cached, start
+from cabledger.streaming.runner import start
 from cabledger.streaming.tables import DELETED, KeyedTable
+from cabledger.workspace import stored_briefly
 
 # A pickup more than this after the driver's previous one begins a new session.
 SESSION_GAP = 90 * MINUTE
@@ -72,15 +73,22 @@ def update_sessions(output_dir: str, trips: DataFrame, batch_id: int) -> None:
     """Merge a batch's complete trips into the stored sessions of their drivers."""
     table = _sessions(output_dir)
     time = to_micros("pickup_datetime")
-    arrived = spells(
+    folded = spells(
         complete_rows(trips, TRIPS).withColumns({"start": time, "end": time}),
         _LICENCE,
         SESSION_GAP,
         trips=F.count("*"),
         metered_secs=F.sum("trip_time_in_secs"),
-    ).drop("spell")
-    with cached(arrived):
-        stored = table.read(trips.sparkSession, before=batch_id)
+    )
+    with stored_briefly(folded.drop("spell")) as arrived:
+        earliest, latest = arrived.agg(F.min("start"), F.max("end")).first()
+        if earliest is None:
+            return
+        # Sessions only ever grow, so one within reach of the batch stays within reach.
+        within_reach = (to_micros("last_pickup") >= earliest - SESSION_GAP) & (
+            to_micros("first_pickup") <= latest + SESSION_GAP
+        )
+        stored = table.read(trips.sparkSession, before=batch_id, where=within_reach)
         theirs = stored.join(arrived.select(*_LICENCE).distinct(), _LICENCE, "left_semi")
         table.apply(_changes(arrived, theirs), batch_id)
 

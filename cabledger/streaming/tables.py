@@ -7,10 +7,11 @@ applied twice replaces its own output and counts once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.sources.files import partition_numbers
@@ -86,8 +87,14 @@ class KeyedTable:
             whole = self.read(spark, before=batch_id + 1)
             overwrite_partitions(_numbered(whole, batch_id), self._snapshots, BATCH)
 
-    def read(self, spark: SparkSession, before: float = float("inf")) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a batch."""
+    def read(
+        self, spark: SparkSession, before: float = math.inf, where: Column | str = "true"
+    ) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` a batch.
+
+        ``where`` picks rows before their versions are compared, and so saves shuffling the rest.
+        Once it holds for a version of a row, it must hold for all later ones.
+        """
         schema = f"{self.schema}, {DELETED} boolean, {BATCH} bigint"
         snapshot, changes = self._live_batches(spark, before)
         versions = read_months(spark, self._snapshots, schema, snapshot, BATCH).union(
@@ -95,7 +102,8 @@ class KeyedTable:
         )
         values = [name for name in versions.columns if name not in (*self.key, BATCH)]
         return (
-            versions.groupBy(*self.key)
+            versions.where(where)
+            .groupBy(*self.key)
             .agg(F.max_by(F.struct(*values), BATCH).alias("latest"))
             .select(*self.key, "latest.*")
             .where(f"{DELETED} IS NOT TRUE")

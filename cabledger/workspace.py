@@ -64,3 +64,14 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """``store`` rows in a table that is removed when the block ends.
+
+    A cache would do the same, but keeps adaptive execution from merging small partitions, and so
+    makes later writes leave a multitude of tiny files.
+    """
+    with scratch_folder(rows.sparkSession, "table") as folder:
+        yield store(rows, folder)

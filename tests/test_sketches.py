@@ -89,3 +89,8 @@ def test_frequent_medallions_among_more_cabs_than_the_sketch_holds(spark):
     trips = spark.range(400_000, numPartitions=70).selectExpr(medallion)
     counts = Counter(trips.toArrow()["medallion"].to_pylist())
     assert_frequent(sketches.frequent_medallions(trips).collect(), counts)
+
+
+def test_no_medallion_is_frequent_where_there_is_none(spark):
+    trips = spark.range(3).selectExpr("string(NULL) AS medallion")
+    assert sketches.frequent_medallions(trips).collect() == []

@@ -1,5 +1,6 @@
 """Streams are fed in several deliveries, stopped after each, and made to repeat a batch."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from cabledger.streaming import cleaning, matching, sessions, totals
 from cabledger.streaming.tables import KeyedTable
 from tests.awkward import awkward_feeds
 from tests.compare import assert_same_rows
-from tests.rows import at, bag, deliver, fare, feed_rows, to_arrow, trip
+from tests.rows import at, bag, deliver, fare, feed_rows, settings, to_arrow, trip
 
 AWKWARD = dict(zip(FEEDS, awkward_feeds(seed=5, keys=400)))
 
@@ -133,6 +134,19 @@ def test_a_late_trip_bridges_two_sessions(spark, play):
 
     assert deliver_trips(0, 180) == {(at(), at(), 1), (at(minutes=180), at(minutes=180), 1)}
     assert deliver_trips(90, -30) == {(at(minutes=-30), at(minutes=180), 4)}
+    assert deliver_trips(270) == {(at(minutes=-30), at(minutes=270), 5)}
+    assert len(deliver_trips(361)) == 2
+
+
+@pytest.mark.parametrize(
+    ("apply_batch", "feed"),
+    [(cleaning.append_new_fares, FARES), (sessions.update_sessions, TRIPS)],
+    ids=["fares", "sessions"],
+)
+def test_a_small_batch_leaves_one_file_per_folder(spark, tmp_path, apply_batch, feed):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        apply_batch(str(tmp_path), feed_rows(spark, feed, AWKWARD[feed]), 0)
+    assert set(Counter(path.parent for path in tmp_path.rglob("*.parquet")).values()) == {1}
 
 
 def test_a_fare_settles_trips_before_and_after_it(spark, play):
