@@ -45,7 +45,8 @@ def _run(options: argparse.Namespace) -> None:
         _session(options),
         options.input_dir,
         options.output_dir,
-        incremental=options.incremental,
+        incremental=options.incremental or bool(options.redo),
+        redo=options.redo,
         max_removed_pct=options.max_removed_pct,
         months_per_step=options.months_per_step,
     )
@@ -96,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input_dir", help=_INPUT_HELP)
     run.add_argument("output_dir", help="folder of the merged table and the audit log")
     run.add_argument("--incremental", action="store_true", help="do only the unfinished months")
+    run.add_argument(
+        "--redo", type=int, nargs="+", default=(), metavar="N", help="do these months again too"
+    )
     run.add_argument(
         "--max-removed-pct", type=float, metavar="P", help="stop at a file that would lose more"
     )

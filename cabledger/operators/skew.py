@@ -19,38 +19,49 @@ from cabledger.workspace import cut_lineage
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
 
-_SAMPLE_FRACTION = 0.01
+_SAMPLE_ONE_IN = 100
 _ROWS_PER_PIECE = 500
-_MAX_PIECES = 1_024
 _PIECE_COLUMNS = ("left_piece", "right_piece")
 
+# Pairs of pieces are hashed to partitions, and it takes several for each to fill them evenly.
+_PAIRS_PER_PARTITION = 8
+
+
+def count_pieces(left_rows: int, right_rows: int, max_pairs: int) -> tuple[int, int]:
+    """Into how many pieces to cut each side of a key, for at most ``max_pairs`` pairs of pieces.
+
+    A side is copied once for every piece of the other, so the larger side is cut the most.
+    """
+    left, right = (max(math.ceil(rows / _ROWS_PER_PIECE), 1) for rows in (left_rows, right_rows))
+    shrink = min(math.sqrt(max_pairs / (left * right)), 1)
+    return tuple(min(max(int(pieces * shrink), 1), max_pairs) for pieces in (left, right))
+
 
 def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The heaviest keys, with the number of pieces to cut each side into; None if there are none.
 
     They are found in a sample. That only decides where rows are joined, never whether.
     """
+    spark = left.sparkSession
     sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
     heaviest = (
-        sides.sample(_SAMPLE_FRACTION, seed=0)
+        sides.sample(1 / _SAMPLE_ONE_IN, seed=0)
         .groupBy(*keys)
-        .agg(F.count_if("is_left").alias("left_rows"), F.count("*").alias("all_rows"))
-        .where(f"all_rows >= {HOT_KEY_ROWS * _SAMPLE_FRACTION}")
-        .orderBy(F.desc("all_rows"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
+        .agg(
+            F.expr(f"count_if(is_left) * {_SAMPLE_ONE_IN} AS left_rows"),
+            F.expr(f"count_if(NOT is_left) * {_SAMPLE_ONE_IN} AS right_rows"),
+        )
+        .where(f"left_rows + right_rows >= {HOT_KEY_ROWS}")
+        .orderBy(F.expr("left_rows + right_rows").desc())
+        .take(MAX_HOT_KEYS)
     )
     if not heaviest:
         return None
-
-    def pieces(sampled_rows: int) -> int:
-        needed = math.ceil(sampled_rows / _SAMPLE_FRACTION / _ROWS_PER_PIECE)
-        return min(max(needed, 1), _MAX_PIECES)
-
+    max_pairs = _PAIRS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = [StructField(name, IntegerType()) for name in ("left_pieces", "right_pieces")]
     return local_table(
-        left.sparkSession,
-        [(*key, pieces(on_left), pieces(both - on_left)) for *key, on_left, both in heaviest],
+        spark,
+        [(*key, *count_pieces(m, n, max_pairs)) for *key, m, n in heaviest],
         StructType([*left.select(*keys).schema, *counts]),
     )
 

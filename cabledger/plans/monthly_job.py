@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ def run_monthly_job(
     output_dir: str,
     *,
     incremental: bool = False,
+    redo: Collection[int] = (),
     max_removed_pct: float | None = None,
     bytes_per_step: int = CSV_BYTES_PER_STEP,
     months_per_step: int | None = None,
@@ -39,7 +40,8 @@ def run_monthly_job(
 
     A full run starts a new audit log and does every month. An ``incremental`` run does only the
     months that the log doesn't list, which also resumes a run of either kind that was stopped:
-    a month is audited last, and publishing it again replaces its rows.
+    a month is audited last, and publishing it again replaces its rows. It also does the months in
+    ``redo``, for files that were corrected after they had been published.
 
     Months are done in steps of at most ``bytes_per_step`` and ``months_per_step``; a larger month
     is a step of its own. A file that would lose more than ``max_removed_pct`` of its rows raises
@@ -50,7 +52,8 @@ def run_monthly_job(
     deliveries = {feed: find_deliveries(spark, f"{input_dir}/{feed.name}", feed) for feed in FEEDS}
     if not incremental and not deliveries[TRIPS]:
         raise LandingError(f"no {TRIPS.name} files in {input_dir}/{TRIPS.name}")
-    months = months_due(deliveries, finished_months(spark, output.audit) if incremental else ())
+    finished = finished_months(spark, output.audit) if incremental else set()
+    months = months_due(deliveries, finished.difference(redo))
     sizes = {
         month: sum(delivery.size_bytes for feed in FEEDS for delivery in deliveries[feed][month])
         for month in months

@@ -41,13 +41,14 @@ def audit_files(
     Raises ``LossError``, naming the files, if any would lose more than ``max_removed_pct``.
     """
     entries = null_audit(feeds, months).collect()
+    entries.sort(key=lambda entry: (int(entry.file_number), entry.file))
     faults = [
         f"{entry.file} file {entry.file_number} would lose {entry.removed_pct:.1f} % of its rows"
         for entry in entries
         if max_removed_pct is not None and entry.removed_pct > max_removed_pct
     ]
     if faults:
-        raise LossError("; ".join(sorted(faults)))
+        raise LossError("\n".join(faults))
     return entries
 
 

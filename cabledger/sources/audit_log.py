@@ -1,7 +1,8 @@
 """The audit log: one small Parquet table with a row per feed and month.
 
 It is written after the data it describes, so it is also the record of finished months. It
-assumes one writer at a time.
+assumes one writer at a time. Should a stop during a rewrite lose it, the next run does every
+month again.
 """
 
 from __future__ import annotations

@@ -98,3 +98,16 @@ def test_keys_beyond_the_limit_are_joined_as_usual(spark, monkeypatch):
     )
     assert skew.find_hot_keys(left, right, ["key"]).count() == 2
     assert_same_rows(skew.skew_join(left, right, ["key"]), left.join(right, "key"))
+
+
+@pytest.mark.parametrize(
+    ("sizes", "pieces"),
+    [
+        ((1_000, 0), (2, 1)),
+        ((2_500, 2_500), (5, 5)),
+        ((10**11, 1_000), (1_600, 1)),
+        ((10**6, 4 * 10**6), (20, 80)),
+    ],
+)
+def test_a_hot_key_is_cut_no_finer_than_the_cluster_needs(sizes, pieces):
+    assert skew.count_pieces(*sizes, max_pairs=1_600) == pieces

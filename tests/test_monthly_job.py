@@ -140,6 +140,17 @@ def test_incremental_runs_do_only_what_is_new(spark, run, input_dir, output, unb
     assert files_under(output.root) == complete
 
 
+def test_a_corrected_month_can_be_done_again_alone(spark, run, input_dir, output, unbroken):
+    deliver_months(input_dir, 1, 2, 3)
+    deliver(input_dir, FARES, 2, [fare(total_amount=None)])
+    run()
+    spared = files_under(f"{output.merged}/month=1")
+    deliver_months(input_dir, 2)
+    assert run(incremental=True, redo=[2]) == [2]
+    assert_same_output(spark, output, unbroken)
+    assert files_under(f"{output.merged}/month=1") == spared
+
+
 def test_a_stopped_run_is_resumed_without_loss_or_doubling(spark, run, input_dir, output, unbroken):
     def stop_at_month_two(months):
         if months == [2]:
