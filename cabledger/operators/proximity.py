@@ -20,11 +20,9 @@ from cabledger.workspace import cut_lineage
 # Each axis, a column of whole numbers, and the greatest distance along it that is still close.
 Reach = Mapping[str, int]
 
-# Cells find their neighbours in blocks of so many cells per axis, so no block can be hot. Wide
-# blocks need fewer copies of each cell, and pay off while they hold few cells to compare.
-_NARROW_BLOCKS = 4
-_WIDE_BLOCKS = 8
-_FEW_CELLS = 50
+# Cells find their neighbours in blocks of so many cells per axis, so no block can be hot. Wider
+# blocks would need fewer copies of each cell, but hold far more cells to compare in dense data.
+_BLOCK_CELLS = 4
 
 
 def _cell_columns(reach: Reach) -> list[str]:
@@ -35,8 +33,8 @@ def _on_every_axis(reach: Reach, condition: str) -> str:
     return " AND ".join(condition.format(axis=axis, reach=reach[axis]) for axis in reach)
 
 
-def _block_of_cell(reach: Reach, width: int) -> Column:
-    return F.xxhash64(*(floor_to(f"{axis}_min", width * (reach[axis] + 1)) for axis in reach))
+def _block_sides(reach: Reach) -> dict[str, int]:
+    return {axis: _BLOCK_CELLS * (distance + 1) for axis, distance in reach.items()}
 
 
 def _summarise_cells(points: DataFrame, reach: Reach, owner: str) -> DataFrame:
@@ -47,30 +45,23 @@ def _summarise_cells(points: DataFrame, reach: Reach, owner: str) -> DataFrame:
     )
 
 
-def _block_width(cells: DataFrame, reach: Reach) -> int:
-    wide_blocks = F.approx_count_distinct(_block_of_cell(reach, _WIDE_BLOCKS))
-    occupied, blocks = cells.agg(F.count("*"), wide_blocks).first()
-    return _WIDE_BLOCKS if occupied <= _FEW_CELLS * blocks else _NARROW_BLOCKS
-
-
-def _in_every_block_nearby(cells: DataFrame, reach: Reach, width: int) -> DataFrame:
+def _in_every_block_nearby(cells: DataFrame, reach: Reach) -> DataFrame:
     """A copy of each cell for every ``block`` that lies within reach of its box."""
     copies = cells
-    for axis, distance in reach.items():
-        side = width * (distance + 1)
-        first = floor_to(F.col(f"{axis}_min") - distance, side)
-        last = floor_to(F.col(f"{axis}_max") + distance, side)
+    for axis, side in _block_sides(reach).items():
+        first = floor_to(F.col(f"{axis}_min") - reach[axis], side)
+        last = floor_to(F.col(f"{axis}_max") + reach[axis], side)
         copies = copies.withColumn(f"{axis}_at", F.explode(F.sequence(first, last, F.lit(side))))
     return copies.select(*cells.columns, F.xxhash64(*(f"{a}_at" for a in reach)).alias("block"))
 
 
 def _compare_boxes(cells: DataFrame, reach: Reach) -> DataFrame:
     """For cells of one owner: whether all points surely have a neighbour, or where to look."""
-    width = _block_width(cells, reach)
-    lone = _in_every_block_nearby(cells.where("sole_owner IS NOT NULL"), reach, width)
+    lone = _in_every_block_nearby(cells.where("sole_owner IS NOT NULL"), reach)
+    own_block = (floor_to(f"{axis}_min", side) for axis, side in _block_sides(reach).items())
     near = cells.select(
         *(F.col(name).alias(f"near_{name}") for name in cells.columns),
-        _block_of_cell(reach, width).alias("block"),
+        F.xxhash64(*own_block).alias("block"),
     )
     some_close = _on_every_axis(
         reach, "near_{axis}_min - {axis}_max <= {reach} AND {axis}_min - near_{axis}_max <= {reach}"

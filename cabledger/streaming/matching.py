@@ -39,12 +39,16 @@ def append_new_rides(output_dir: str, arrived: DataFrame, batch_id: int) -> None
     """Append the rides whose trip or fare, whichever came later, is in this batch."""
     schema = f"{TRIPS.schema_of(TRIPS.required)}, {FARES.schema_of(FARES.measures)}"
     received = AppendTable(f"{output_dir}/received", f"{schema}, is_trip boolean, month int")
-    known = received.read(arrived.sparkSession, received.append(arrived, batch_id))
-    trips, fares = known.where("is_trip"), known.where("NOT is_trip")
-    new, earlier, so_far = (f"{BATCH} {relation} {batch_id}" for relation in ("=", "<", "<="))
-    rides = merge_rides(trips.where(new), fares.where(so_far)).union(
-        merge_rides(trips.where(earlier), fares.where(new))
-    )
+    months = received.append(arrived, batch_id)
+    if not months:
+        return
+    new = received.read_batch(arrived.sparkSession, months, batch_id)
+    known = received.read(arrived.sparkSession, months)
+    fares_so_far = known.where(f"NOT is_trip AND {BATCH} <= {batch_id}")
+    rides = merge_rides(new.where("is_trip"), fares_so_far)
+    if batch_id:
+        earlier_trips = known.where(f"is_trip AND {BATCH} < {batch_id}")
+        rides = rides.union(merge_rides(earlier_trips, new.where("NOT is_trip")))
     _rides(output_dir).append(rides, batch_id)
 
 
@@ -72,11 +76,13 @@ def update_awaiting(output_dir: str, arrived: DataFrame, batch_id: int) -> None:
     counted = arrived.groupBy(*SHUFFLE_KEY).agg(
         F.expr("count_if(is_trip) AS trips"), F.expr("count_if(NOT is_trip) AS fares")
     )
-    known = tallies.read(arrived.sparkSession, tallies.append(counted, batch_id))
-    new = known.where(f"{BATCH} = {batch_id}")
-    earlier = known.where(f"{BATCH} < {batch_id}").join(new, list(SHUFFLE_KEY), "left_semi")
+    months = tallies.append(counted, batch_id)
+    if not months:
+        return
+    new = tallies.read_batch(arrived.sparkSession, months, batch_id)
+    earlier = tallies.read(arrived.sparkSession, months).where(f"{BATCH} < {batch_id}")
     keys = (
-        new.unionByName(earlier)
+        new.unionByName(earlier.join(new, list(SHUFFLE_KEY), "left_semi"))
         .groupBy(*SHUFFLE_KEY)
         .agg(
             F.sum("trips").alias("trips"),

@@ -36,6 +36,10 @@ class AppendTable:
     schema: str
     month_column: str = "month"
 
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {BATCH} bigint"
+
     def append(self, rows: DataFrame, batch_id: int) -> list[int]:
         """Store a batch's rows, and return the months that they fall in."""
         written = Observation()
@@ -45,8 +49,17 @@ class AppendTable:
 
     def read(self, spark: SparkSession, months: Collection[int] | None = None) -> DataFrame:
         """The rows of some months, or all, each with its ``batch``."""
-        schema = f"{self.schema}, {BATCH} bigint"
-        return read_months(spark, self.path, schema, months, self.month_column)
+        return read_months(spark, self.path, self._stored_schema, months, self.month_column)
+
+    def read_batch(self, spark: SparkSession, months: Collection[int], batch_id: int) -> DataFrame:
+        """One batch's rows, given the months that ``append`` returned.
+
+        Spark sees the size of these files alone, and so joins a small batch with a large table
+        without shuffling the table.
+        """
+        folders = (f"{self.path}/{self.month_column}={n}/{BATCH}={batch_id}" for n in months)
+        reader = spark.read.schema(self._stored_schema).option("basePath", self.path)
+        return reader.parquet(*folders)
 
 
 @dataclass(frozen=True)

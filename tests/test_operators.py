@@ -116,9 +116,9 @@ def test_nearest_events_in_both_directions(spark, chance):
     )
 
 
-@pytest.mark.parametrize(("extent", "few_cells"), [(25, 0), (60, 0), (60, 10**6)])
-def test_neighbours_equal_a_comparison_of_all_pairs(spark, chance, monkeypatch, extent, few_cells):
-    monkeypatch.setattr(proximity, "_FEW_CELLS", few_cells)
+@pytest.mark.parametrize(("extent", "width"), [(25, 4), (60, 4), (60, 8)])
+def test_neighbours_equal_a_comparison_of_all_pairs(spark, chance, monkeypatch, extent, width):
+    monkeypatch.setattr(proximity, "_BLOCK_CELLS", width)
     points = sorted(
         {
             (chance.choice("aaaaaaaabc"), *(chance.randint(-extent, extent) for _ in "xyz"))

@@ -16,7 +16,7 @@ from cabledger.operators.tally import tally_keys
 from cabledger.sources.csv_feed import watch_feed
 from cabledger.sources.tables import local_table
 from cabledger.streaming import cleaning, matching, sessions, totals
-from cabledger.streaming.tables import KeyedTable
+from cabledger.streaming.tables import AppendTable, KeyedTable
 from tests.awkward import awkward_feeds
 from tests.compare import assert_same_rows
 from tests.rows import at, bag, deliver, fare, feed_rows, settings, to_arrow, trip
@@ -174,6 +174,15 @@ def test_arriving_csv_files_are_cleaned_once(spark, tmp_path):
     assert (tmp_path / "out" / "trip_data" / "month=1").is_dir()
 
 
+def test_a_batch_is_read_back_from_its_own_files(spark, tmp_path):
+    table = AppendTable(str(tmp_path), "note string, month int")
+    table.append(local_table(spark, [("old", 1), ("old", 2)], table.schema), 0)
+    months = table.append(local_table(spark, [("new", 2)], table.schema), 1)
+    batch = table.read_batch(spark, months, 1)
+    assert bag(batch, "note", "month", "batch") == {("new", 2, 1): 1}
+    assert {Path(name).parent.parts[-2:] for name in batch.inputFiles()} == {("month=2", "batch=1")}
+
+
 def test_a_keyed_table_reads_from_its_latest_snapshot(spark, tmp_path):
     table = KeyedTable(str(tmp_path), "key string, value int", ("key",), snapshot_every=2)
     batches = [
