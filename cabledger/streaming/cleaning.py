@@ -46,7 +46,9 @@ def append_new_fares(output_dir: str, fares: DataFrame, batch_id: int) -> None:
     with stored_briefly(distinct) as arrived:
         months = [row.pickup_month for row in arrived.select("pickup_month").distinct().collect()]
         passed_on = table.read(fares.sparkSession, months).where(f"{BATCH} < {batch_id}")
-        table.append(arrived.join(passed_on, arrived.columns, "left_anti"), batch_id)
+        # An anti join alone can't broadcast its left side, and would shuffle all stored fares.
+        repeats = passed_on.join(arrived, arrived.columns, "left_semi")
+        table.append(arrived.join(repeats, arrived.columns, "left_anti"), batch_id)
 
 
 def start_distinct_fares(
