@@ -11,6 +11,7 @@ from cabledger.functions.slots import slot_minute
 from cabledger.functions.values import is_finite, percentage
 from cabledger.operators.cleaning import complete_rows
 from cabledger.operators.quantiles import percentile, value_positions
+from cabledger.operators.stacking import stack
 from cabledger.operators.tally import ride_groups
 from cabledger.workspace import store
 
@@ -63,9 +64,13 @@ def vendor_totals(trips: DataFrame, fares: DataFrame) -> DataFrame:
     # The cube copies each row four times, so rides are folded per cab first.
     cabs = groups.groupBy("month", "vendor_id", "medallion").agg(*sums.values())
     level = F.expr("array('month_vendor', 'month', 'vendor', 'total')")[F.grouping_id().cast("int")]
+    # A cube of no rows has no grand total either, so it is given a blank one.
+    blank = trips.sparkSession.range(1).selectExpr("0L AS rides")
     return (
-        cabs.cube("month", "vendor_id")
+        stack([cabs, blank])
+        .cube("month", "vendor_id")
         .agg(level.alias("level"), F.count_distinct("medallion").alias("cabs"), *sums.values())
+        .where("rides > 0 OR level = 'total'")
         .select("level", "month", "vendor_id", "rides", "cabs", "revenue", "tips")
     )
 

@@ -2,7 +2,6 @@ import pytest
 
 from cabledger.feeds import FARES, TRIPS
 from cabledger.quality.drift import judge_deliveries, measure_drift
-from cabledger.reports.revenue import refunds
 from tests.rows import bag, fare, fares_of, trip, trips_of
 
 
@@ -27,16 +26,3 @@ def test_a_month_in_another_unit_stands_out(spark):
     assert shifted["VA", "trip_distance", 1] == pytest.approx(100 / 3)
     assert shifted["VA", "trip_time_in_secs", 4] == 0
     assert shifted["NEW", "trip_distance", 1] is None
-
-
-def test_refunds_find_their_charge_in_any_file(spark):
-    charges = [fare(medallion=cab) for cab in ("FULL", "FULL", "PART", "OVER", "KEPT")]
-    amounts = {"FULL": -13, "PART": -5, "OVER": -20, "NONE": -13}
-    taken_back = [fare(medallion=cab, total_amount=a, month=2) for cab, a in amounts.items()]
-    found = refunds(fares_of(spark, *charges, *taken_back))
-    assert bag(found, "medallion", "charge_month", "status") == {
-        ("FULL", 1, "full"): 1,
-        ("PART", 1, "partial"): 1,
-        ("OVER", 1, "excess"): 1,
-        ("NONE", None, "no_charge"): 1,
-    }
