@@ -40,6 +40,7 @@ MEASUREMENTS = (
     "n_letters",
     "n_lettered_words",
     "n_repeat_words",
+    "n_echo_words",
     "n_lines",
     "n_dup_lines",
     "dup_line_words",
@@ -58,6 +59,7 @@ RULES = {
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines AND 100 * dup_line_words > 20 * n_words",
     "mostly_bullets": "100 * n_bullet_lines > 90 * n_lines",
     "many_ellipses": "100 * n_ellipsis_lines > 30 * n_lines",
+    "stuttering": "100 * n_echo_words > 30 * n_words",
 }
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
@@ -126,8 +128,10 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
     repeated = words.room >= REPEAT_WINDOW
     windows = pair_up(hash_windows(words.hashes, REPEAT_WINDOW), words.owner.astype(np.uint64))
     repeated[repeated] = occurs_twice(windows[repeated])
+    echoed = (words.hashes == np.roll(words.hashes, -1)) & (words.room > 1)
     measured = {
         "n_words": words.counts,
+        "n_echo_words": sum_between(echoed, words.first),
         "n_repeat_words": sum_between(covered(repeated, REPEAT_WINDOW), words.first),
         **_measure_characters(words),
         **_measure_lines(words),
@@ -140,7 +144,8 @@ def write_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     Words are the runs between ASCII white space, and ``word_chars`` their code points. Lines end
     at line feeds and count only if they have a word; a duplicate equals an earlier line exactly.
-    ``n_repeat_words`` lie in a window of eight words that the text has twice or more.
+    ``n_repeat_words`` lie in a window of eight words that the text has twice or more, and
+    ``n_echo_words`` equal the word before them.
 
     A null or empty text measures zero throughout and fails only ``too_short``; a long one is
     measured whole. A value that ties with a rule's limit passes. Every row gets an entry, repeated
