@@ -24,7 +24,7 @@ from cabledger.llm.vocabulary import PieceMemo, Vocabulary, id_lists
 from cabledger.llm.words import blobs, flatten
 
 # Stands for the end of a word inside the automaton. No byte is spelled with this character.
-_WORD_END = "￿"
+_WORD_END = chr(0xFFFF)
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 upwards.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -46,7 +46,7 @@ def _lay_out_columns(
     columns = dict(zip(symbols, np.cumsum([0, *(family[s] for s in symbols)]).tolist()))
     for left, right in merges:
         if left not in columns or right not in columns or left + right in columns:
-            raise ValueError(f"The merge {left!r} {right!r} doesn't make a new token of known ones.")
+            raise ValueError(f"The merge {left!r} {right!r} makes no new token of known ones.")
         columns[left + right] = columns[left] + distance[left + right]
     return columns, widths[::-1]
 
@@ -57,7 +57,8 @@ def _without(row: array, low: int, high: int) -> array:
     A row lists the columns at which its arcs cease and resume, by turns.
     """
     below, above = bisect_left(row, low), bisect_right(row, high)
-    return row[:below] + array("i", [low] * (1 - below % 2) + [high] * (1 - above % 2)) + row[above:]
+    turns = [low] * (1 - below % 2) + [high] * (1 - above % 2)
+    return row[:below] + array("i", turns) + row[above:]
 
 
 class TokenAutomaton:
@@ -138,7 +139,7 @@ class AutomatonEncoder:
             yield ids.tobytes()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return id_lists(*self._memo.ids(texts))
+        return id_lists(*self._memo(texts))
 
 
 class LabelDecoder:
@@ -168,7 +169,8 @@ class LabelDecoder:
         spelled = blobs(data, offsets[firsts])
         if self._spaced:
             return pc.binary_slice(spelled, 0, -1).cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
+        texts = [text.decode(errors="replace") for text in spelled.to_pylist()]
+        return pa.array(texts, pa.string())
 
 
 def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
@@ -191,7 +193,8 @@ def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataF
         return [ids, decoder(ids)] if decoder else [ids]
 
     schema = "ids array<int>, decoded string" if decoded else "ids array<int>"
-    return with_text_columns(docs, schema, compute).withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = with_text_columns(docs, schema, compute)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:

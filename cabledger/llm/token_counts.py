@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -59,12 +60,11 @@ class TokenCounter:
             return 1
         return len(word) - count_merges([*word[:-1], word[-1] + self._word_end], self._ranks)
 
-    def _count_pieces(self, pieces: list[str]) -> Iterator[int]:
-        return (sum(map(self._count_word, self._split(piece))) for piece in pieces)
+    def _count_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        return (pack("i", sum(map(self._count_word, self._split(piece)))) for piece in pieces)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        counts, first = self._memo.apply(texts, pa.int64())
-        return sum_between(counts.to_numpy(), first)
+        return sum_between(*self._memo(texts))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:

@@ -11,6 +11,8 @@ search for some documents skips stripes and row groups by their ranges and Bloom
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -36,7 +38,8 @@ class LibraryEncoder:
         self._fence = next(((i, token.content) for i, token in added if token.special), None)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.frombuffer(array("i", encoding.ids), np.int32)
 
     def _encode_together(self, pieces: list[str]) -> list[bytes]:
         """A call costs more than a piece does, so pieces share one, parted by a special token."""
@@ -54,7 +57,7 @@ class LibraryEncoder:
             yield from self._encode_together(pieces[start : start + _PIECES_PER_CALL])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._memo.ids(texts)
+        return self._memo(texts)
 
 
 def _encode_in_order(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -64,6 +67,8 @@ def _encode_in_order(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
     encoder = spark.sparkContext.broadcast(LibraryEncoder(load_tokenizer(tokenizer_path)))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, where the library's own threads would only cost time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         written = 0
         for batch in batches:
             row = 0

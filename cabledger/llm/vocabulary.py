@@ -12,13 +12,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cabledger.llm.words import blobs, flatten, is_blank, offsets_of
+from cabledger.llm.words import blobs, flatten, hash_spans, is_blank, offsets_of
 
 _UNSUPPORTED_SETTINGS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
+_UNSUPPORTED_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
 _PROBE = "It's  two Words,\n\nthen 3.5 more!? \t Zoë:  end. "
 
 
@@ -42,38 +43,71 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return blobs(data, bounds).view(pa.large_string()), np.searchsorted(bounds, offsets)
 
 
+class _Shelf:
+    """Blobs that are only ever appended, in buffers that double when they are full."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = np.zeros(1 << 16, np.uint8), np.zeros(1 << 12, np.int64)
+        self.count = 0
+
+    @property
+    def size(self) -> int:
+        return int(self._offsets[self.count])
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = flatten(values)
+        start, first = self.size, self.count
+        while len(self._data) < start + len(data):
+            self._data = np.concatenate([self._data, np.empty_like(self._data)])
+        while len(self._offsets) < first + len(offsets):
+            self._offsets = np.concatenate([self._offsets, np.empty_like(self._offsets)])
+        self._data[start : start + len(data)] = data
+        self._offsets[first : first + len(offsets)] = start + offsets
+        self.count += len(values)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return blobs(self._data, self._offsets[: self.count + 1]).take(numbers)
+
+
 class PieceMemo:
-    """The results of ``compute`` for short pieces, in bounded memory."""
+    """The results of ``compute``, packed 32-bit integers, for the pieces that it has been given.
+
+    A piece's hash picks a slot, which names the last piece that went there. The two are compared
+    in full, so a clash costs only a computation. Beyond ``MAX_BYTES`` the memo starts afresh.
+    """
 
-    MAX_PIECES = 500_000
-    MAX_LENGTH = 40
+    MAX_BYTES = 60 << 20
+    _SLOT_BITS = 23
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]):
         self._compute = compute
-        self._known: dict[str, object] = {}
-
-    def apply(self, texts: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
-        """The result of every piece of the texts, and the first piece of each text."""
+        self._slots: np.ndarray | None = None
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(1 << self._SLOT_BITS, np.int32)
+        self._pieces, self._results = _Shelf(), _Shelf()
+        for shelf in (self._pieces, self._results):
+            shelf.extend(pa.array([b""]))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The integers of all pieces of the texts in a row, and where those of each text begin."""
+        if self._slots is None or self._pieces.size + self._results.size > self.MAX_BYTES:
+            self._forget()
         pieces, first = cut_pieces(texts)
-        encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, distinct))
-        places = [place for place, result in enumerate(results) if result is None]
-        unknown = [distinct[place] for place in places]
-        # Common pieces are met early, so it is the latest entries that make room.
-        for _ in range(min(len(self._known) + len(unknown) - self.MAX_PIECES, len(self._known))):
-            self._known.popitem()
-        for place, piece, result in zip(places, unknown, self._compute(unknown), strict=True):
-            results[place] = result
-            if len(piece) <= self.MAX_LENGTH:
-                self._known[piece] = result
-        return pa.array(results, kind).take(encoded.indices), first
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their offsets, where results are packed 32-bit integers."""
-        packed, first = self.apply(texts, pa.large_binary())
-        data, offsets = flatten(packed)
-        return data.view(np.int32), offsets[first] // 4
+        data, bounds = flatten(pieces)
+        hashes = hash_spans(data, bounds[:-1], bounds[1:])
+        slots = (hashes >> np.uint64(64 - self._SLOT_BITS)).view(np.int64)
+        numbers = self._slots.take(slots)
+        differs = pc.not_equal(self._pieces.take(numbers), blobs(data, bounds))
+        places = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+        unknown = pieces.take(places).dictionary_encode()
+        results = self._compute(unknown.dictionary.to_numpy(zero_copy_only=False).tolist())
+        numbers[places] = self._pieces.count + unknown.indices.to_numpy()
+        self._results.extend(pa.array(results, pa.large_binary()))
+        self._pieces.extend(unknown.dictionary)
+        self._slots[slots[places]] = numbers[places]
+        packed, offsets = flatten(self._results.take(numbers))
+        return packed.view(np.int32), offsets[first] // 4
 
 
 def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -137,7 +171,7 @@ class Vocabulary:
         if (
             model["type"] != "BPE"
             or any(model.get(name) for name in _UNSUPPORTED_SETTINGS)
-            or any(token[flag] for token in spec["added_tokens"] for flag in _UNSUPPORTED_TOKEN_FLAGS)
+            or any(token[flag] for token in spec["added_tokens"] for flag in _UNSUPPORTED_FLAGS)
             or "ByteLevel" not in json.dumps(spec["pre_tokenizer"])
             or not set(ByteLevel.alphabet()) <= model["vocab"].keys()
         ):
