@@ -84,7 +84,7 @@ def _analysed(items: DataFrame) -> DataFrame:
 
 def _postings(items: DataFrame, count: int, mean_length: float) -> DataFrame:
     """For each item, its terms with their BM25 weights, scaled as ``FULL_MATCH_TERMS`` says."""
-    occurrences = items.select("item", F.size("terms").alias("length"), F.explode("terms").alias("term"))
+    occurrences = items.selectExpr("item", "size(terms) AS length", "explode(terms) AS term")
     counts = occurrences.groupBy("item", "length", "term").agg(F.count("*").alias("repeats"))
     spread = counts.groupBy("term").agg(F.count("*").alias("holders"))
     rarity = F.log1p((count - F.col("holders") + 0.5) / (F.col("holders") + 0.5))

@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 _GRAM_BITS = 16
 _TEXTS_PER_PRODUCT = 32
+_MAX_TRAINING_TASKS = 16
 
 
 def has_letter(text: Column | str = "text") -> Column:
@@ -91,7 +92,9 @@ def _choose_landmarks(sample: DataFrame, count: int) -> list[bytes]:
     return sorted(bytes(row.bits) for row in chosen.select("bits").collect())
 
 
-def _normal_equations(sample: DataFrame, landmarks: list[bytes], languages: list[str]) -> np.ndarray:
+def _normal_equations(
+    sample: DataFrame, landmarks: list[bytes], languages: list[str]
+) -> np.ndarray:
     """K'K beside K'Y, for the kernel K of texts and landmarks and the one-hot languages Y."""
     spark = sample.sparkSession
     shared = spark.sparkContext.broadcast(landmarks)
@@ -105,8 +108,9 @@ def _normal_equations(sample: DataFrame, landmarks: list[bytes], languages: list
             sums += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
-    cores = min(spark.sparkContext.defaultParallelism, 16)
-    parts = sample.select("text", "label").repartition(cores).mapInArrow(add_up, "cell long, part double")
+    tasks = min(spark.sparkContext.defaultParallelism, _MAX_TRAINING_TASKS)
+    dealt = sample.select("text", "label").repartition(tasks)
+    parts = dealt.mapInArrow(add_up, "cell long, part double")
     totals = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
     shared.unpersist()
     return totals["total"].to_numpy().reshape(shape)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -45,7 +45,7 @@ def _constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value worked out once however often it is needed."""
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
 
@@ -66,7 +66,8 @@ def _pairs(words: Column) -> Column:
 
 def _grams(text: Column | str) -> Column:
     """The distinct words and word pairs of a text."""
-    return _once(F.array_remove(_words(text), ""), lambda words: F.array_union(words, _pairs(words)))
+    words = F.array_remove(_words(text), "")
+    return _once(words, lambda bound: F.array_union(bound, _pairs(bound)))
 
 
 def _softmax(margins: Column) -> Column:
@@ -119,7 +120,7 @@ class LicenceModel:
 
 
 def _listed(spark: SparkSession, examples: list[tuple[str, str]]) -> DataFrame:
-    rows = [{"number": i, "family": family, "text": text} for i, (family, text) in enumerate(examples)]
+    rows = [dict(zip(("number", "family", "text"), (i, *row))) for i, row in enumerate(examples)]
     return spark.range(0, 1, 1, 1).select(
         F.inline(_constant(rows, "array<struct<number: long, family: string, text: string>>"))
     )
@@ -156,11 +157,11 @@ def _examples(background: DataFrame) -> DataFrame:
         "family", amid_prose.alias("text"), lot.alias("lot")
     )
     prose = background.select(F.lit(NO_LICENCE), "prose", F.xxhash64("slot"))
-    return examples.union(prose).select(
+    # The examples are few, and one fixed order makes every fit come out the same.
+    return examples.union(prose).repartition(1).sortWithinPartitions("lot").select(
         (F.array_position(F.array(*map(F.lit, CLASSES)), F.col("family")) - 1).alias("label"),
         _grams("text").alias("grams"),
         (F.pmod("lot", F.lit(5)) == 0).alias("calibrating"),
-        "lot",
     )
 
 
@@ -193,11 +194,11 @@ def fit_licences(
 ) -> LicenceModel:
     """Learn from the bundled notices, set against prose from ``max_background_rows`` documents.
 
-    The model has weights for at most ``max_grams`` n-grams, and the L1 ``penalty`` leaves far fewer.
+    The model has weights for at most ``max_grams`` n-grams, and the ``penalty`` leaves far fewer.
     """
     with (
         stored_briefly(_background(docs, max_background_rows)) as background,
-        stored_briefly(_examples(background).repartition(1).sortWithinPartitions("lot")) as examples,
+        stored_briefly(_examples(background)) as examples,
     ):
         counter = CountVectorizer(
             inputCol="grams", outputCol="features", vocabSize=max_grams, minDF=4, binary=True

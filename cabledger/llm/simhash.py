@@ -172,11 +172,12 @@ def _shards(fingerprints: DataFrame, radius: int, max_size: int, scratch: str) -
         settled.append(members.join(crowded, "shard", "left_anti"))
         members = store(_deal(members.join(crowded, "shard")), f"{scratch}/members-{level}")
     shards = reduce(DataFrame.union, settled, members).groupBy("shard")
-    return shards.agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes")).where(F.size("nodes") > 1)
+    gathered = shards.agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes"))
+    return gathered.where(F.size("nodes") > 1)
 
 
 def _links(shards: DataFrame, radius: int, max_broadcast: int, scratch: str) -> DataFrame:
-    """Enough links (``a``, ``b``) between fingerprints to connect all that are within the radius."""
+    """Enough links (``a``, ``b``) to connect all fingerprints that are within the radius."""
     grow = F.arrow_udf(_grow_trees, "array<int>")
     trees = store(shards.withColumn("parents", grow("nodes")), f"{scratch}/trees")
     size = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0

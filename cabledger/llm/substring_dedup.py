@@ -38,7 +38,7 @@ from cabledger.llm.words import (
 )
 from cabledger.sources.tables import local_table
 
-_MAIL_SCHEMA = "block long, length int, bucket long, entry_bytes int, entries binary"
+_MAIL_SCHEMA = "block long, length long, bucket long, entry_bytes long, entries binary"
 _ADDED = {
     "text": "string",
     "n_words": "long",
@@ -122,9 +122,9 @@ def _ask(levels: _Levels, length: int, rows: pa.Table, answers: pa.Table) -> pa.
     return pa.table(
         {
             "block": pa.repeat(rows["block"][0], len(buckets)),
-            "length": pa.repeat(pa.scalar(length, pa.int32()), len(buckets)),
+            "length": np.full(len(buckets), length, np.int64),
             "bucket": pa.array(buckets, pa.int64()),
-            "entry_bytes": pa.repeat(pa.scalar(levels.entry_bytes(length), pa.int32()), len(buckets)),
+            "entry_bytes": np.full(len(buckets), levels.entry_bytes(length), np.int64),
             "entries": pa.array(entries, pa.binary()),
         }
     )

@@ -37,7 +37,7 @@ def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test items. The last of several sentences is the ``answer`` to the ``question`` before."""
+    """The test items. Of several sentences the last is the ``answer``, the rest ``question``."""
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
     question, answer = (F.regexp_extract("text", _BEFORE_LAST_SENTENCE, part) for part in (1, 2))
     return items.select(

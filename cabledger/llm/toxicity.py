@@ -33,7 +33,7 @@ _SHARD_BYTES = 12 << 20
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A weight's rate is ``alpha / (beta + root of its squared gradients)``. ``l1`` is per epoch."""
+    """A weight's rate is ``alpha / (beta + norm of its gradients)``. ``l1`` is per epoch."""
 
     alpha: float = 3.0
     beta: float = 1.0

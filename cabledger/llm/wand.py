@@ -34,7 +34,8 @@ class Postings:
         if item > self.items[-1]:
             return math.inf, 0.0
         block = bisect_left(self.items, item) // BLOCK_SIZE
-        return self.items[min((block + 1) * BLOCK_SIZE, len(self.items)) - 1], self.block_bests[block]
+        end = min((block + 1) * BLOCK_SIZE, len(self.items))
+        return self.items[end - 1], self.block_bests[block]
 
 
 def search(lists: Iterable[Postings], threshold: float) -> Iterator[tuple[int, float]]:
