@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "x",
     "  two  spaces \n\n and a tail  ",
     "It's they'll WE'VE 'd don't, won't. Stop!!! 3.14,15",
-    "no break    em 　 wide\u0085 next\x1c sep\x00 nul",
-    "İstanbul ΟΔΟΣ Straße école ́mark ﬁne",
+    "no break    em \u3000 wide\u0085 next\x1c sep\x00 nul",
+    "İstanbul ΟΔΟΣ Straße école \u0301mark ﬁne",
     "日本語のテキスト、そして 😀👍🏽 emoji",
     "<|endoftext|>a <|endoftext|>  <|startoftext|> <|ENDOFTEXT|> <|endoftext| </w> a</w>",
     "a" * 5_001 + " " + "!" * 777 + " " * 300 + "ab" * 2_000,

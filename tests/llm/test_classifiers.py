@@ -31,7 +31,7 @@ def spoken(spark, seeds):
 
 def insulting(seed):
     """By turns: harmless, with a rude word, and with a rude word in capitals at the very end."""
-    ending = ("", " blorp " + prose(-seed, 5), " SNARF!")[seed % 3]
+    ending = ("", " blorp " + prose(50_000 + seed, 5), " SNARF!")[seed % 3]
     return prose(seed, 30) + ending
 
 
@@ -47,7 +47,7 @@ def insults(spark):
 
 
 def test_a_draw_is_bounded_even_and_independent_of_the_layout(spark):
-    rows = spark.range(9_000).selectExpr("id AS doc_id", "nullif(int(id < 20) + int(id < 5), 2) AS label")
+    rows = spark.range(9_000).selectExpr("id AS doc_id", "if(id < 5, NULL, int(id < 20)) AS label")
     drawn, shares = draw_evenly(rows, 200)
     assert bag(drawn, "label") == {0: 100, 1: 15}
     assert shares == {0: 100 / 8_980, 1: 1}
@@ -61,7 +61,8 @@ def test_presence_vectors_give_the_blended_spectrum_kernel():
 
     texts = ["Abab abab", "babé", "", "xyz"]
     vectors = language.presence(pa.array(texts))
-    assert (vectors @ vectors.T).tolist() == [[len(grams(a) & grams(b)) for b in texts] for a in texts]
+    shared = [[len(grams(a) & grams(b)) for b in texts] for a in texts]
+    assert (vectors @ vectors.T).tolist() == shared
 
 
 def test_with_every_text_a_landmark_the_model_is_kernel_ridge_regression(spark):
@@ -133,7 +134,7 @@ def test_unseen_insults_are_caught_by_a_few_weights(spark, insults):
 def test_shards_are_averaged_and_words_apart_can_be_toxic_together(spark, monkeypatch):
     def text(seed):
         first, second = (("go", "away"), ("go", "home"), ("run", "away"), ("run", "home"))[seed % 4]
-        return f"{prose(seed, 5)} {first} {prose(-seed, 1)} {second}"
+        return f"{prose(seed, 5)} {first} {prose(50_000 + seed, 1)} {second}"
 
     monkeypatch.setattr(toxicity, "_SHARD_BYTES", 80_000)
     docs = corpus(spark, map(text, range(4_000)))
@@ -145,7 +146,8 @@ def test_shards_are_averaged_and_words_apart_can_be_toxic_together(spark, monkey
 
 def test_the_toxicity_of_odd_rows(spark, insults):
     late = "calm " * 300_000 + "blorp"
-    docs = with_clashes(rows_of(spark, [(None, None), (1, ""), (2, late), (2, late)]), "score", "row")
+    rows = [(None, None), (1, ""), (2, late), (2, late)]
+    docs = with_clashes(rows_of(spark, rows), "score", "row")
     scored = toxicity.score_toxicity(docs, insults)
     assert bag(scored, "doc_id", "predicted") == {(None, 0): 1, (1, 0): 1, (2, 1): 2}
     kept = toxicity.drop_toxic(docs, insults)

@@ -2,8 +2,15 @@ import random
 
 import pytest
 
-from cabledger.llm import quality_ledger
-from cabledger.llm.quality_ledger import BITS, CURRENT_POLICY, Policy, ablate, apply_policy, write_ledger
+from cabledger.llm.quality_ledger import (
+    BITS,
+    CURRENT_POLICY,
+    MEASUREMENTS,
+    Policy,
+    ablate,
+    apply_policy,
+    write_ledger,
+)
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, corpus, no_documents, prose, rows_of, with_clashes
 from tests.rows import bag
@@ -61,12 +68,13 @@ def test_ablations_equal_applying_the_policy_without_each_rule(ledger):
         assert row.only_reason == sum(reasons == [rule] for reasons in CASES.values())
         assert row.kept_without == sum(set(reasons) <= {rule} for reasons in CASES.values())
     short = found["too_short"]
-    assert (short.words_regained, short.always_with, short.ever_with) == (19, 0, BITS["mostly_capitals"])
+    assert short.words_regained == 19
+    assert (short.always_with, short.ever_with) == (0, BITS["mostly_capitals"])
 
 
 def test_nulls_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = with_clashes(rows_of(spark, [(1, None), (1, None), (None, "")]), "failures", "n_words")
     found = write_ledger(docs)
     assert bag(found, "doc_id", "failures") == {(1, 1): 2, (None, 1): 1}
-    assert set(bag(found, *quality_ledger.MEASUREMENTS)) == {(0,) * len(quality_ledger.MEASUREMENTS)}
+    assert set(bag(found, *MEASUREMENTS)) == {(0,) * len(MEASUREMENTS)}
     assert ablate(write_ledger(no_documents(spark))).isEmpty()
