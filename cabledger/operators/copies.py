@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cabledger.workspace import cut_lineage
-
 _COPIES_PER_RUN = 100_000
 
 
@@ -13,9 +11,10 @@ def expand_copies(rows: DataFrame, count: str, number: str | None = None) -> Dat
     """Repeat each row as often as its column ``count`` says, and drop that column.
 
     ``number`` names a new column that numbers a row's copies from 0. A large count is cut into
-    runs that are spread over the cluster; all other rows are expanded where they are.
+    runs that are spread over the cluster; all other rows are expanded where they are. ``rows`` is
+    read twice, once for each kind.
     """
-    rows = cut_lineage(rows.where(f"{count} > 0"))
+    rows = rows.where(f"{count} > 0")
     few = rows.where(f"{count} <= {_COPIES_PER_RUN}").selectExpr("*", "0L AS _first_copy")
     many = (
         rows.where(f"{count} > {_COPIES_PER_RUN}")

@@ -14,7 +14,7 @@ from cabledger.feeds import FARES, RIDE_COLUMNS, RIDE_KEY, SHUFFLE_KEY, TRIPS
 from cabledger.functions.slots import pickup_slot
 from cabledger.operators.cleaning import complete_rows, prune
 from cabledger.operators.skew import skew_join
-from cabledger.operators.tally import matched_keys
+from cabledger.operators.tally import matched_keys, ride_groups
 
 
 def join_fares(trips: DataFrame, fares: DataFrame) -> DataFrame:
@@ -35,6 +35,13 @@ def merge_rides(trips: DataFrame, fares: DataFrame) -> DataFrame:
     return project_merged(join_fares(trips, fares))
 
 
+def distinct_rides(trips: DataFrame, fares: DataFrame) -> DataFrame:
+    """Each distinct row of the merged table, and as ``rides`` how often it is there."""
+    groups = ride_groups(trips, fares, trip_by=TRIPS.measures, fare_by=FARES.measures)
+    slotted = groups.withColumn("pickup_time", pickup_slot("pickup_datetime"))
+    return slotted.select(*RIDE_COLUMNS, "rides")
+
+
 def merge_one_row_per_key(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """The merged table without multiplication: one ride for each month and trip key.
 

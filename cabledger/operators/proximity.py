@@ -9,13 +9,14 @@ the answer open.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import floor_to
 from cabledger.operators.skew import spread_hot_keys
-from cabledger.workspace import cut_lineage
+from cabledger.workspace import store, stored_briefly
 
 # Each axis, a column of whole numbers, and the greatest distance along it that is still close.
 Reach = Mapping[str, int]
@@ -91,22 +92,27 @@ def points_with_neighbour(points: DataFrame, reach: Reach, owner: str) -> DataFr
     columns = points.columns
     cell = _cell_columns(reach)
     points = points.withColumns({f"{a}_cell": floor_to(a, r + 1) for a, r in reach.items()})
-    cells = cut_lineage(_summarise_cells(points, reach, owner))
-    crowded = cells.where("sole_owner IS NULL").selectExpr(*cell, "true AS _settled")
-    verdicts = crowded.unionByName(_compare_boxes(cells, reach), allowMissingColumns=True)
-    judged = cut_lineage(points.join(verdicts, cell))
-
-    doubtful, others, keys = spread_hot_keys(
+    with stored_briefly(_summarise_cells(points, reach, owner)) as cells:
+        crowded = cells.where("sole_owner IS NULL").selectExpr(*cell, "true AS _settled")
+        verdicts = crowded.unionByName(_compare_boxes(cells, reach), allowMissingColumns=True)
+        # Only points with a cell of another owner nearby are left from here on.
+        judged = store(points.join(verdicts, cell))
+
+    def confirm(doubtful: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+        is_neighbour = [
+            *(f"own.{key} = other.{key}" for key in keys),
+            _on_every_axis(reach, "abs({axis} - other_{axis}) <= {reach}"),
+            f"{owner} <> other_{owner}",
+        ]
+        condition = F.expr(" AND ".join(is_neighbour))
+        matched = doubtful.alias("own").join(others.alias("other"), condition, "left_semi")
+        return matched.select(*columns)
+
+    # Closeness is mutual, so a point's neighbour is among the judged points too.
+    joins = spread_hot_keys(
         judged.where("NOT _settled").select(*columns, F.inline("_near_cells")),
-        points.selectExpr(*cell, *(f"{name} AS other_{name}" for name in (*reach, owner))),
+        judged.selectExpr(*cell, *(f"{name} AS other_{name}" for name in (*reach, owner))),
         cell,
     )
-    is_neighbour = [
-        *(f"own.{key} = other.{key}" for key in keys),
-        _on_every_axis(reach, "abs({axis} - other_{axis}) <= {reach}"),
-        f"{owner} <> other_{owner}",
-    ]
-    confirmed = doubtful.alias("own").join(
-        others.alias("other"), F.expr(" AND ".join(is_neighbour)), "left_semi"
-    )
-    return judged.where("_settled").select(*columns).union(confirmed.select(*columns).distinct())
+    confirmed = reduce(DataFrame.union, (confirm(*join) for join in joins))
+    return judged.where("_settled").select(*columns).union(confirmed.distinct())

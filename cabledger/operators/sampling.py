@@ -9,44 +9,59 @@ from pyspark.sql import functions as F
 
 from cabledger.operators.copies import expand_copies
 from cabledger.operators.quantiles import running_totals
-from cabledger.workspace import store
+from cabledger.workspace import cut_lineage, scratch_folder, store
 
 _BAND_BITS = 16
+# Standard deviations by which a stratum's candidates are expected to exceed its quota.
+_SPARE_DEVIATIONS = 5
 
 
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0
 ) -> DataFrame:
-    """ceil(n / ``one_in``) rows of each stratum of n rows, and the ``weight`` each stands for.
+    """ceil(n / ``one_in``) rows of each stratum of n rows, and the ``weight`` each stands for."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return sample_counted(counted, "_copies", strata, one_in, seed)
 
-    Every row, and every copy of a repeated row, draws a ticket by hashing, and the lowest
-    tickets win. Tickets are counted in bands first, so that only the winning bands are ranked,
-    each on its own. Tickets beyond twice the winning share form one last band, which only a
-    small stratum ever has to draw on. ``strata`` must not be null.
+
+def sample_counted(
+    counted: DataFrame, copies: str, strata: Sequence[str], one_in: int, seed: int = 0
+) -> DataFrame:
+    """``stratified_sample`` of distinct rows that each stand for a number of ``copies``.
+
+    Every copy draws a ticket by hashing, and the lowest tickets win. A stratum's size says how low
+    a ticket must be to have a chance, and only those candidates are stored. Should they be too
+    few, the draw is repeated with a wider margin, which gives the same winners. Candidates are
+    counted in bands, so that each band is ranked on its own. ``strata`` must not be null.
     """
-    last_band = 2 * 2**_BAND_BITS // one_in + 1
-    band = F.least(F.shiftrightunsigned("_ticket", 64 - _BAND_BITS), F.lit(last_band))
-    columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    columns = [name for name in counted.columns if name != copies]
+    banded = [*strata, "_band"]
     tickets = (
-        expand_copies(distinct, "_copies", number="_number")
+        expand_copies(counted, copies, number="_number")
         .withColumn("_ticket", F.xxhash64(F.lit(seed), *columns, "_number"))
-        .withColumn("_band", band)
-    )
-    banded = [*strata, "_band"]
-    bands = tickets.groupBy(*banded).agg(F.count("*").alias("_in_band"))
-    quota = f"((total + {one_in - 1}) div {one_in})"
-    winning = store(
-        running_totals(bands, strata, "_band", "_in_band")
-        .selectExpr(
-            *banded, f"{quota} - (through - _in_band) AS _places", f"total / {quota} AS weight"
-        )
-        .where("_places > 0")
-    )
-    place = F.row_number().over(Window.partitionBy(*banded).orderBy("_ticket", *columns))
-    return (
-        tickets.join(winning, banded)
-        .withColumn("_place", place)
-        .where("_place <= _places")
-        .select(*columns, "weight")
+        .withColumn("_band", F.shiftrightunsigned("_ticket", 64 - _BAND_BITS))
     )
+    sizes = counted.groupBy(*strata).agg(F.sum(copies).alias("_size"))
+    quota = F.expr(f"(_size + {one_in - 1}) div {one_in}")
+    with scratch_folder(counted.sparkSession, "sample") as scratch:
+        quotas = store(sizes.withColumn("_quota", quota), f"{scratch}/quotas")
+        wanted = quotas.agg(F.sum("_quota")).first()[0] or 0
+        margin = _SPARE_DEVIATIONS
+        while True:
+            share = f"(_quota + {margin} * sqrt(_quota) + {2 * margin}) / _size"
+            hopeful = tickets.join(quotas, list(strata)).where(f"_band < {share} * {2**_BAND_BITS}")
+            candidates = store(hopeful, f"{scratch}/candidates-{margin}")
+            bands = candidates.groupBy(*banded).agg(F.count("*").alias("_in_band"))
+            before = running_totals(bands, strata, "_band", "_in_band").selectExpr(
+                *banded, "through - _in_band AS _before"
+            )
+            place = F.row_number().over(Window.partitionBy(*banded).orderBy("_ticket", *columns))
+            winners = cut_lineage(
+                candidates.join(before, banded)
+                .withColumn("_place", place)
+                .where("_before + _place <= _quota")
+                .select(*columns, F.expr("_size / _quota AS weight"))
+            )
+            if winners.count() == wanted:
+                return winners
+            margin = 2 * margin + 1

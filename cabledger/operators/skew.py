@@ -6,18 +6,17 @@ few thousand rows on both sides, whose input is small and whose output is millio
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from cabledger.sources.tables import local_table
-from cabledger.workspace import cut_lineage
+from cabledger.workspace import broadcast_if_few, cut_lineage
 
+# A key is hot from so many rows on both sides together, so none that isn't gives 250,000 pairs.
 HOT_KEY_ROWS = 1_000
-MAX_HOT_KEYS = 1_000
 
 _SAMPLE_ONE_IN = 100
 _ROWS_PER_PIECE = 500
@@ -27,84 +26,98 @@ _PIECE_COLUMNS = ("left_piece", "right_piece")
 _PAIRS_PER_PARTITION = 8
 
 
-def count_pieces(left_rows: int, right_rows: int, max_pairs: int) -> tuple[int, int]:
+def count_pieces(left_rows: Column, right_rows: Column, max_pairs: int) -> list[Column]:
     """Into how many pieces to cut each side of a key, for at most ``max_pairs`` pairs of pieces.
 
-    A side is copied once for every piece of the other, so the larger side is cut the most.
+    The pairs follow the work, which is the product of the sides. A side is copied once for every
+    piece of the other, so the larger side is cut the most.
     """
-    left, right = (max(math.ceil(rows / _ROWS_PER_PIECE), 1) for rows in (left_rows, right_rows))
-    shrink = min(math.sqrt(max_pairs / (left * right)), 1)
-    return tuple(min(max(int(pieces * shrink), 1), max_pairs) for pieces in (left, right))
+    one = F.lit(1)
+    left, right = (F.greatest(F.ceil(n / _ROWS_PER_PIECE), one) for n in (left_rows, right_rows))
+    shrink = F.least(F.sqrt(max_pairs / (left.cast("double") * right)), one)
+    return [
+        F.least(F.greatest(F.floor(pieces * shrink), one), F.lit(max_pairs)).cast("int")
+        for pieces in (left, right)
+    ]
 
 
-def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The heaviest keys, with the number of pieces to cut each side into; None if there are none.
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """A table of ``count`` keys, each with its ``left_pieces`` and ``right_pieces``."""
+
+    table: DataFrame
+    count: int
+    keys: list[str]
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return rows.join(broadcast_if_few(self.table, self.count), self.keys, "left_anti")
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The rows of these keys, with the numbers of pieces."""
+        return rows.join(broadcast_if_few(self.table, self.count), self.keys)
+
+
+def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """All hot keys, however many; None if there are none.
 
     They are found in a sample. That only decides where rows are joined, never whether.
     """
-    spark = left.sparkSession
     sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    heaviest = (
+    sizes = (F.count_if(F.expr(side)) * _SAMPLE_ONE_IN for side in ("is_left", "NOT is_left"))
+    lefts, rights = count_pieces(*sizes, _PAIRS_PER_PARTITION * _partitions(left))
+    table = cut_lineage(
         sides.sample(1 / _SAMPLE_ONE_IN, seed=0)
         .groupBy(*keys)
-        .agg(
-            F.expr(f"count_if(is_left) * {_SAMPLE_ONE_IN} AS left_rows"),
-            F.expr(f"count_if(NOT is_left) * {_SAMPLE_ONE_IN} AS right_rows"),
-        )
-        .where(f"left_rows + right_rows >= {HOT_KEY_ROWS}")
-        .orderBy(F.expr("left_rows + right_rows").desc())
-        .take(MAX_HOT_KEYS)
-    )
-    if not heaviest:
-        return None
-    max_pairs = _PAIRS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = [StructField(name, IntegerType()) for name in ("left_pieces", "right_pieces")]
-    return local_table(
-        spark,
-        [(*key, *count_pieces(m, n, max_pairs)) for *key, m, n in heaviest],
-        StructType([*left.select(*keys).schema, *counts]),
+        .agg(F.count("*").alias("seen"), lefts.alias("left_pieces"), rights.alias("right_pieces"))
+        .where(F.col("seen") * _SAMPLE_ONE_IN >= HOT_KEY_ROWS)
+        .drop("seen")
     )
+    count = table.count()
+    return HotKeys(table, count, list(keys)) if count else None
 
 
-def _cut_into_pieces(
-    rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], own: str, other: str
-) -> DataFrame:
-    """Give a hot row one piece of its own side and a copy for every piece of the other."""
-    hot_keys = F.broadcast(hot_keys)
-    ordinary = rows.join(hot_keys, list(keys), "left_anti").selectExpr(
-        "*", f"0 AS {own}_piece", f"0 AS {other}_piece"
-    )
-    drawn = rows.join(hot_keys, list(keys)).selectExpr(
-        "*", f"int(rand(0) * {own}_pieces) AS {own}_piece"
-    )
+def _cut_into_pieces(rows: DataFrame, hot: HotKeys, own: str, other: str) -> DataFrame:
+    """Give each hot row one piece of its own side and a copy for every piece of the other."""
+    drawn = hot.within(rows).selectExpr("*", f"int(rand(0) * {own}_pieces) AS {own}_piece")
     # The draw is stored, since a task that is run again must send its rows the same way.
-    hot = cut_lineage(drawn).selectExpr(
+    copies = cut_lineage(drawn).selectExpr(
         "*", f"explode(sequence(0, {other}_pieces - 1)) AS {other}_piece"
     )
-    return ordinary.unionByName(hot.drop("left_pieces", "right_pieces"))
+    # Unless their number is given, adaptive execution merges these small partitions again.
+    return copies.drop("left_pieces", "right_pieces").repartition(
+        _partitions(rows), *hot.keys, *_PIECE_COLUMNS
+    )
 
 
 def spread_hot_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """The two sides and the columns to join them on, such that no task gets a whole hot key.
+) -> list[tuple[DataFrame, DataFrame, list[str]]]:
+    """Joins, each as two sides and their columns, in which no task gets a whole hot key.
 
-    Both sides of a hot key are cut into pieces, and each pair of pieces meets on its own. Every
-    left row still meets every right row of its key exactly once. All other keys, including any
-    beyond ``MAX_HOT_KEYS``, are left as they are.
+    The first has the ordinary keys, and is left to Spark. In the second, if there is one, both
+    sides of each hot key are cut into pieces, and each pair of pieces meets on its own. Every left
+    row still meets every right row of its key exactly once.
     """
-    hot_keys = find_hot_keys(left, right, keys)
-    if hot_keys is None:
-        return left, right, list(keys)
-    # Broadcasting one side would leave the other side's hot rows in the tasks that read them.
-    return (
-        _cut_into_pieces(left, hot_keys, keys, "left", "right").hint("merge"),
-        _cut_into_pieces(right, hot_keys, keys, "right", "left"),
-        [*keys, *_PIECE_COLUMNS],
-    )
+    hot = find_hot_keys(left, right, keys)
+    if hot is None:
+        return [(left, right, list(keys))]
+    return [
+        (hot.without(left), hot.without(right), list(keys)),
+        (
+            _cut_into_pieces(left, hot, "left", "right").hint("merge"),
+            _cut_into_pieces(right, hot, "right", "left"),
+            [*keys, *_PIECE_COLUMNS],
+        ),
+    ]
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``left.join(right, keys)``, with hot keys spread over many tasks."""
-    left, right, spread_keys = spread_hot_keys(left, right, keys)
-    return left.join(right, spread_keys).drop(*_PIECE_COLUMNS)
+    joins = spread_hot_keys(left, right, keys)
+    joined = (one.join(other, on).drop(*_PIECE_COLUMNS) for one, other, on in joins)
+    return reduce(DataFrame.unionByName, joined)

@@ -8,6 +8,7 @@ n fares then stand for m * n rides in a single row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from cabledger.feeds import FARES, RIDE_KEY, SHUFFLE_KEY, TRIPS
 from cabledger.functions import ColumnOrName, as_column, named
 from cabledger.operators.cleaning import complete_rows
+from cabledger.operators.skew import find_hot_keys, skew_join
 from cabledger.operators.stacking import side_by_side
+from cabledger.workspace import cut_lineage
 
 Sums = Mapping[str, ColumnOrName]
 
@@ -39,6 +42,33 @@ def matched_keys(trips: DataFrame, fares: DataFrame, /, **aggregates: Column) ->
     return matched.selectExpr("*", "trip_rows * fare_rows AS rides")
 
 
+class _Side(NamedTuple):
+    rows: DataFrame
+    by: Sequence[str]
+    totals: Mapping[str, Column]
+
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SHUFFLE_KEY, *self.by).agg(*named(self.totals))
+
+
+def _paired_groups(*sides: _Side) -> DataFrame:
+    """Each group of a key's trips with each group of its fares.
+
+    An ordinary key has too few rows to shrink, so they are shuffled once, for both the grouping and
+    the join. A hot key is reduced before its shuffle, and what is left of it is joined in pieces.
+    """
+    hot = find_hot_keys(*(side.rows for side in sides), SHUFFLE_KEY)
+    trips, fares = (
+        side.grouped((hot.without(side.rows) if hot else side.rows).repartition(*SHUFFLE_KEY))
+        for side in sides
+    )
+    ordinary = trips.join(fares, list(SHUFFLE_KEY))
+    if not hot:
+        return ordinary
+    reduced = (cut_lineage(side.grouped(hot.within(side.rows))) for side in sides)
+    return ordinary.unionByName(skew_join(*reduced, SHUFFLE_KEY))
+
+
 def ride_groups(
     trips: DataFrame,
     fares: DataFrame,
@@ -56,11 +86,9 @@ def ride_groups(
     trip_totals = {name: F.sum(as_column(value)) for name, value in (trip_sums or {}).items()}
     fare_totals = {name: F.sum(as_column(value)) for name, value in (fare_sums or {}).items()}
     if trip_by or fare_by:
-        trip_groups = complete_rows(trips, TRIPS).groupBy(*SHUFFLE_KEY, *trip_by)
-        fare_groups = complete_rows(fares, FARES).groupBy(*SHUFFLE_KEY, *fare_by)
-        groups = trip_groups.agg(F.count("*").alias("trip_rows"), *named(trip_totals)).join(
-            fare_groups.agg(F.count("*").alias("fare_rows"), *named(fare_totals)),
-            list(SHUFFLE_KEY),
+        groups = _paired_groups(
+            _Side(complete_rows(trips, TRIPS), trip_by, {"trip_rows": F.count("*"), **trip_totals}),
+            _Side(complete_rows(fares, FARES), fare_by, {"fare_rows": F.count("*"), **fare_totals}),
         )
     else:
         groups = matched_keys(trips, fares, **trip_totals, **fare_totals)

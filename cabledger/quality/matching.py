@@ -84,7 +84,7 @@ def unmatched_rows(trips: DataFrame, fares: DataFrame) -> DataFrame:
     unmatched = tallies.withColumn("found", F.expr(f"CASE {findings} END")).select(
         "found.file", *RIDE_KEY, "found.reason", "found.copies"
     )
-    return expand_copies(unmatched, "copies")
+    return expand_copies(cut_lineage(unmatched), "copies")
 
 
 def repeated_keys(trips: DataFrame, fares: DataFrame) -> DataFrame:

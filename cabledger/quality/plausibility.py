@@ -20,7 +20,7 @@ from cabledger.operators.quantiles import lower_quantile, value_positions
 from cabledger.operators.stacking import tag_feed
 from cabledger.operators.tally import ride_groups
 from cabledger.operators.timeline import with_busy_until
-from cabledger.workspace import cut_lineage
+from cabledger.workspace import cut_lineage, store
 
 MAX_MILES = 200
 MAX_MILES_PER_HOUR = 80
@@ -118,7 +118,7 @@ def fare_outliers(trips: DataFrame, fares: DataFrame) -> DataFrame:
         fare_by=["fare_amount"],
     )
     band = F.expr(f"int(least(trip_distance, {LAST_MILE_BAND}))")
-    banded = cut_lineage(groups.withColumn("mile_band", band))
+    banded = store(groups.withColumn("mile_band", band))
     quartiles = (
         value_positions(banded, ["mile_band"], "fare_amount", "rides")
         .groupBy("mile_band")
@@ -133,4 +133,4 @@ def fare_outliers(trips: DataFrame, fares: DataFrame) -> DataFrame:
         f"fare_amount < q1 - {margin} OR fare_amount > q3 + {margin}"
     )
     columns = [*RIDE_KEY, "trip_distance", "fare_amount", "mile_band", "q1", "q3"]
-    return expand_copies(outliers.select(*columns, "rides"), "rides")
+    return expand_copies(cut_lineage(outliers.select(*columns, "rides")), "rides")

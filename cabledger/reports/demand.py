@@ -30,7 +30,7 @@ from cabledger.functions.values import is_finite, percentage
 from cabledger.operators.cleaning import complete_rows, timed_trips
 from cabledger.operators.proximity import points_with_neighbour
 from cabledger.operators.tally import ride_groups
-from cabledger.workspace import cut_lineage
+from cabledger.workspace import store
 
 POOLING_SECS = 300
 POOLING_MICRO_DEGREES = 10_000
@@ -129,7 +129,7 @@ def poolable_share(
     than ``max_micro_degrees``. Trips with a missing or zero coordinate are left out.
     """
     located = complete_rows(trips, TRIPS).where(" AND ".join(f"{c} <> 0" for c in _COORDINATES))
-    points = cut_lineage(
+    points = store(
         located.groupBy(
             "month",
             "hack_license",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabledger.feeds import FARES, TRIPS
 from cabledger.operators.copies import expand_copies
 from cabledger.sources.landing import MONTH_SUFFIX
+from cabledger.workspace import cut_lineage
 
 # The folder under a site's base that holds one subfolder per feed.
 LANDING_FOLDER = "original_dataset"
@@ -57,7 +58,7 @@ def month_range(manifest: DataFrame) -> DataFrame:
         F.expr("count_if(trip_files = 1 AND fare_files = 1)").alias("good_months"),
     )
     ready = spans.withColumn("base_ready", F.expr("good_months = months"))
-    return expand_copies(ready, "months", number="offset").selectExpr(
+    return expand_copies(cut_lineage(ready), "months", number="offset").selectExpr(
         "base", "int(first_month + offset) AS month", "base_ready"
     )
 

@@ -10,11 +10,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cabledger.sources.files import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +68,18 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_counted(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
+    """``store`` rows, and count them on the way."""
+    written = Observation()
+    table = store(rows.observe(written, F.count("*").alias("rows")), path)
+    return table, written.get["rows"]
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcast if they are few. Otherwise a join shuffles them."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 @contextmanager
 def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """``store`` rows in a table that is removed when the block ends.

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cabledger import workspace
 from cabledger.feeds import RIDE_COLUMNS, RIDE_KEY
 from cabledger.operators import skew
 from cabledger.operators.merge import merge_rides
@@ -26,6 +27,10 @@ def repeated(frame, times):
     return frame.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).drop("copy")
 
 
+def rows_per_task(frame):
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.mark.parametrize(
     "difference",
     [
@@ -82,21 +87,38 @@ def test_totals_over_a_stuck_meter_form_no_pairs(spark):
 def test_no_task_joins_most_of_a_hot_key(spark, trip_copies, fare_copies):
     trips = repeated(trips_of(spark, trip()), trip_copies)
     fares = repeated(fares_of(spark, fare()), fare_copies)
-    # At this size adaptive execution would put the pieces back into one task.
-    with rows.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        per_task = merge_rides(trips, fares).groupBy(F.spark_partition_id()).count().collect()
-    sizes = [row["count"] for row in per_task]
+    sizes = rows_per_task(merge_rides(trips, fares))
     assert sum(sizes) == trip_copies * fare_copies
     assert max(sizes) < sum(sizes) / 3
 
 
-def test_keys_beyond_the_limit_are_joined_as_usual(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+def test_no_task_pairs_most_of_a_key_with_many_different_values(spark):
+    def varied(frame, name):
+        return frame.withColumn(name, F.explode(F.expr("CAST(sequence(1, 2000) AS array<float>)")))
+
+    trips = varied(trips_of(spark, trip()), "trip_distance")
+    fares = varied(fares_of(spark, fare()), "fare_amount")
+    with rows.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        groups = ride_groups(trips, fares, trip_by=["trip_distance"], fare_by=["fare_amount"])
+        sizes = rows_per_task(groups)
+    assert sum(sizes) == 2_000 * 2_000
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_every_one_of_many_hot_keys_is_split(spark):
+    left = spark.range(2_000 * 3_000).selectExpr("id % 2000 AS key")
+    hot = skew.find_hot_keys(left, spark.range(2_000).selectExpr("id AS key"), ["key"])
+    assert hot.count == hot.table.where("left_pieces > 1").count() == 2_000
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000])
+def test_hot_null_and_ordinary_keys_join_as_usual(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     left = spark.range(20_000).selectExpr("nullif(if(id < 19000, id % 5, id), 4) AS key", "id AS l")
     right = spark.range(30).selectExpr(
         "nullif(if(id < 15, id % 5, 19000 + id), 4) AS key", "id AS r"
     )
-    assert skew.find_hot_keys(left, right, ["key"]).count() == 2
+    assert skew.find_hot_keys(left, right, ["key"]).count == 5
     assert_same_rows(skew.skew_join(left, right, ["key"]), left.join(right, "key"))
 
 
@@ -109,5 +131,6 @@ def test_keys_beyond_the_limit_are_joined_as_usual(spark, monkeypatch):
         ((10**6, 4 * 10**6), (20, 80)),
     ],
 )
-def test_a_hot_key_is_cut_no_finer_than_the_cluster_needs(sizes, pieces):
-    assert skew.count_pieces(*sizes, max_pairs=1_600) == pieces
+def test_a_hot_key_is_cut_no_finer_than_the_cluster_needs(spark, sizes, pieces):
+    counts = skew.count_pieces(*map(F.lit, sizes), max_pairs=1_600)
+    assert tuple(spark.range(1).select(*counts).first()) == pieces

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabledger.feeds import RIDE_COLUMNS
+from cabledger.operators import sampling
 from cabledger.operators.sampling import stratified_sample
 from cabledger.reports.queries import stratified_ride_sample
 from cabledger.sql import with_shared_views
@@ -53,3 +54,10 @@ def test_each_row_of_a_small_stratum_is_as_likely_as_another(spark):
     rows = spark.range(12_000).selectExpr("id div 4 AS stratum", "id % 4 AS value")
     drawn = bag(stratified_sample(rows, ["stratum"], 100), "value")
     assert all(650 < drawn[value] < 850 for value in range(4))
+
+
+def test_too_few_candidates_mean_another_draw_with_the_same_winners(spark, monkeypatch):
+    rows = spark.range(6_000).selectExpr("id % 40 AS stratum", "id AS value")
+    expected = stratified_sample(rows, ["stratum"], 50).toArrow()
+    monkeypatch.setattr(sampling, "_SPARE_DEVIATIONS", 0)
+    assert_same_rows(stratified_sample(rows, ["stratum"], 50), expected)
