@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,11 @@ from cabledger.workspace import cut_lineage
 # Months up to this one train a model, and later ones try it out.
 LAST_TRAINING_MONTH = 10
 
-# Only so many category values, the most frequent, get an effect of their own.
-_MAX_EFFECTS = 400
-
-# Each effect is pulled towards zero as if this many more rows had shown none.
+# Each effect is pulled towards zero, about as if this many more rows had shown none.
 _PRIOR_ROWS = 5.0
 
+_LEARNERS = {"gaussian": LinearRegression, "binomial": LogisticRegression}
+
 
 def pickup_context() -> dict[str, Column]:
     """When and where a trip began, as the categories ``hour_of_week`` and ``zone``.
@@ -44,30 +45,24 @@ def stepped_log(value: ColumnOrName, steps: int = 8) -> Column:
 def fit_additive(
     summary: DataFrame, numbers: Sequence[str], categories: Sequence[str], family: str
 ) -> PipelineModel:
-    """Fit a generalised linear model to groups of rows with equal features.
+    """Fit a linear (``gaussian``) or logistic (``binomial``) model to groups of equal rows.
 
-    Each group has its mean ``label`` and, as ``weight``, its number of rows. The fit solves
-    normal equations, so it doesn't depend on how the rows are ordered or partitioned. The model
-    adds the column ``prediction``, and can be saved and loaded like any ``PipelineModel``.
+    Each group has a ``label`` and, as ``weight``, its number of rows. Every category value gets
+    an effect of its own; the features are sparse, so a row costs the same however many there are.
+    The model can be saved and loaded like any ``PipelineModel``.
     """
     summary = cut_lineage(summary)
-    values = ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in categories)
-    tokenise = SQLTransformer(statement=f"SELECT *, array({values}) AS tokens FROM __THIS__")
-    commonest = (
-        tokenise.transform(summary)
-        .select(F.explode("tokens").alias("token"), "weight")
-        .groupBy("token")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "token")
-        .take(_MAX_EFFECTS)
-    )
-    if not commonest:
+    moments = (F.sum(F.col("weight") * F.col("label") ** power) for power in range(3))
+    rows, total, squares = summary.agg(*moments).first()
+    if not rows:
         raise ValueError("There are no rows to train on.")
-    rows = sum(row.weight for row in commonest) / len(categories)
+    # Spark's least squares divide the penalty by the label's standard deviation.
+    penalty = _PRIOR_ROWS / rows * math.sqrt(max(squares / rows - (total / rows) ** 2, 1e-6))
+    values = ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in categories)
     stages = [
-        tokenise,
-        CountVectorizerModel.from_vocabulary([row.token for row in commonest], "tokens", "effects"),
+        SQLTransformer(statement=f"SELECT *, array({values}) AS tokens FROM __THIS__"),
+        CountVectorizer(inputCol="tokens", outputCol="effects", vocabSize=2**31 - 1),
         VectorAssembler(inputCols=[*numbers, "effects"], outputCol="features"),
-        GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_PRIOR_ROWS / rows),
+        _LEARNERS[family](weightCol="weight", regParam=penalty, standardization=False),
     ]
     return Pipeline(stages=stages).fit(summary)

@@ -5,22 +5,24 @@ price among rides of that distance, say. Its surprise is the number of times tha
 commonest bin must be halved to be as rare as this one. Counting needs no assumption about
 distributions, and isn't thrown by the very outliers it looks for (compare Goldstein and Dengel,
 "Histogram-based outlier score", 2012).
+
+A context with few rides has no common bin, and so can't make any bin surprising. A ride of an
+absurd distance is therefore blamed for that distance, and not for its price or duration.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.grid import zone_of
-from cabledger.workspace import cut_lineage
+from cabledger.workspace import broadcast_if_few, store
 
-# A bin with less than one ride in so many isn't kept, and gets the highest surprise. This also
-# limits each aspect to that many bins.
-RAREST_ONE_IN = 100_000
-MAX_SURPRISE = math.log2(RAREST_ONE_IN)
+# Every bin is taken to hold this many more rides, so that an empty one is finitely surprising.
+SMOOTHING = 0.5
 
 
 def _size_bin(value: str, per_doubling: int) -> Column:
@@ -46,43 +48,58 @@ def _aspects() -> dict[str, tuple[Column, Column]]:
     }
 
 
-def _bin_id(aspect: str, context: Column, value: Column) -> Column:
-    return F.xxhash64(F.lit(aspect), context, value)
+@dataclass(frozen=True)
+class Surprises:
+    """The ``rides`` of every occupied ``aspect``, ``context`` and ``bin``, as a stored table.
+
+    ``commonest`` has the rides of each context's fullest bin. A context is a band of floats, so
+    an aspect has under 600. ``bins`` is the number of each aspect's rows in the table.
+    """
+
+    counts: DataFrame
+    commonest: Mapping[str, Mapping[int, int]]
+    bins: Mapping[str, int]
 
 
-def fit_surprises(rides: DataFrame) -> DataFrame:
-    """The ``surprise`` of each ``bin`` that isn't among the rarest."""
+def fit_surprises(rides: DataFrame) -> Surprises:
+    """Count all rides in their bins."""
     aspects = _aspects()
-    bins = [
+    bins = (
         F.struct(
-            F.xxhash64(F.lit(aspect), context).alias("context"),
-            _bin_id(aspect, context, value).alias("bin"),
+            F.lit(aspect).alias("aspect"),
+            context.cast("long").alias("context"),
+            value.cast("long").alias("bin"),
         )
         for aspect, (context, value) in aspects.items()
-    ]
-    counts = cut_lineage(rides.select(F.inline(F.array(*bins))).groupBy("context", "bin").count())
-    all_rides = (counts.agg(F.sum("count")).first()[0] or 0) // len(aspects)
-    commonest = F.max("count").over(Window.partitionBy("context"))
-    return counts.where(F.col("count") >= all_rides / RAREST_ONE_IN).select(
-        "bin", F.log2(commonest / F.col("count")).alias("surprise")
     )
+    binned = rides.select(F.inline(F.array(*bins)))
+    counts = store(binned.groupBy("aspect", "context", "bin").agg(F.count("*").alias("rides")))
+    commonest, sizes = {aspect: {} for aspect in aspects}, dict.fromkeys(aspects, 0)
+    contexts = counts.groupBy("aspect", "context").agg(F.max("rides"), F.count("*"))
+    for aspect, context, most, size in contexts.collect():
+        commonest[aspect][context] = most
+        sizes[aspect] += size
+    return Surprises(counts, commonest, sizes)
 
 
-def score_rides(surprises: DataFrame, rides: DataFrame) -> DataFrame:
+def score_rides(surprises: Surprises, rides: DataFrame) -> DataFrame:
     """Add ``score``, from 0 upwards, and ``reason``, the most surprising aspect.
 
     Surprises combine as a root sum of squares, so that one gross fault outweighs several traits
     that are merely uncommon.
     """
     aspects = _aspects()
-    lookup = F.broadcast(surprises)
     scored = rides
     for aspect, (context, value) in aspects.items():
+        counts = surprises.counts.where(F.col("aspect") == aspect).drop("aspect")
+        entries = ", ".join(f"{key}L, {n}L" for key, n in surprises.commonest[aspect].items())
+        fullest = f"CAST(map({entries}) AS map<long, long>)[context]"
+        most, own = (F.expr(f"coalesce({count}, 0)") + SMOOTHING for count in (fullest, "rides"))
         scored = (
-            scored.withColumn("bin", _bin_id(aspect, context, value))
-            .join(lookup, "bin", "left")
-            .withColumn(f"{aspect}_surprise", F.coalesce("surprise", F.lit(MAX_SURPRISE)))
-            .drop("bin", "surprise")
+            scored.withColumns({"context": context.cast("long"), "bin": value.cast("long")})
+            .join(broadcast_if_few(counts, surprises.bins[aspect]), ["context", "bin"], "left")
+            .withColumn(f"{aspect}_surprise", F.log2(most / own))
+            .drop("context", "bin", "rides")
         )
     squares = " + ".join(f"{aspect}_surprise * {aspect}_surprise" for aspect in aspects)
     ranked = ", ".join(f"struct({a}_surprise AS surprise, '{a}' AS aspect)" for a in aspects)

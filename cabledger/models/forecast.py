@@ -12,8 +12,12 @@ from cabledger.operators.cleaning import complete_rows
 from cabledger.workspace import cut_lineage
 
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 52
 RECENT_WEEKS = 8
+# All history counts, and a week counts half as much as one that is so many weeks younger.
+HALF_LIFE_WEEKS = 52
+# A slot counts as no more than this multiple of its median, plus some trips for quiet slots.
+EVENT_FACTOR = 2.0
+EVENT_TRIPS = 5.0
 
 # A slot's own history is blended with this many weeks of the shape that all days share.
 _PRIOR_WEEKS = 4
@@ -30,17 +34,24 @@ def _series(counts: DataFrame, start: int, stop: int) -> DataFrame:
     )
 
 
-def _expected_week(history: DataFrame, recent_from: int) -> DataFrame:
-    """The ``forecast`` for each ``slot_of_week`` that the history has."""
-    # A single event or stuck meter is capped, so that it isn't expected back every week.
-    typical = F.percentile_approx("trips", 0.5).over(Window.partitionBy("slot_of_week"))
+def _expected_week(
+    history: DataFrame, start: int, half_life_weeks: float, event_factor: float, event_trips: float
+) -> DataFrame:
+    """The ``forecast`` for each ``slot_of_week`` that the history before slot ``start`` has."""
+    age = F.expr(f"({start} - 1 - slot) div {_WEEK}")
+    alike = Window.partitionBy("slot_of_week")
+    in_upper_half = 2 * F.sum("weight").over(alike.orderBy("trips")) >= F.sum("weight").over(alike)
+    median = F.min(F.when(F.col("in_upper_half"), F.col("trips"))).over(alike)
     week = (
-        history.withColumn("trips", F.least("trips", typical * 2 + 5))
+        history.withColumn("weight", F.pow(0.5, age / half_life_weeks))
+        .withColumn("in_upper_half", in_upper_half)
+        # A single event or stuck meter is damped, so that it isn't expected back every week.
+        .withColumn("trips", F.least("trips", median * event_factor + event_trips))
         .groupBy("slot_of_week")
         .agg(
-            F.count("*").alias("weeks"),
-            F.avg("trips").alias("usual"),
-            F.expr(f"avg(trips) FILTER (WHERE slot >= {recent_from}) AS recent"),
+            F.sum("weight").alias("weeks"),
+            F.expr("sum(weight * trips) / sum(weight) AS usual"),
+            F.avg(F.when(age < RECENT_WEEKS, F.col("trips"))).alias("recent"),
         )
     )
     # These windows hold one week's slots at most.
@@ -52,7 +63,13 @@ def _expected_week(history: DataFrame, recent_from: int) -> DataFrame:
     return week.selectExpr("slot_of_week", f"{level} * {blended} AS forecast")
 
 
-def backtest_forecast(trips: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+def backtest_forecast(
+    trips: DataFrame,
+    days: int = HORIZON_DAYS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
+    event_factor: float = EVENT_FACTOR,
+    event_trips: float = EVENT_TRIPS,
+) -> DataFrame:
     """The ``trips`` of each slot of the last ``days`` dates, beside a ``forecast`` for it.
 
     The forecast knows only the slots before these dates, and is 0 where they tell nothing.
@@ -69,8 +86,8 @@ def backtest_forecast(trips: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     else:
         stop = (last_day + 1) * SLOTS_PER_DAY
         start = stop - days * SLOTS_PER_DAY
-    history = _series(counts, max(first_slot, start - HISTORY_WEEKS * _WEEK), start)
-    expected = _expected_week(history, recent_from=start - RECENT_WEEKS * _WEEK)
+    history = _series(counts, first_slot, start)
+    expected = _expected_week(history, start, half_life_weeks, event_factor, event_trips)
     return (
         _series(counts, start, stop)
         .join(expected, "slot_of_week", "left")

@@ -9,7 +9,7 @@ from cabledger.models import anomalies, duration, forecast, stands, tariff, tipp
 from cabledger.models.additive import LAST_TRAINING_MONTH
 from cabledger.operators.merge import merge_rides
 from cabledger.sources.tables import load_both, load_trips
-from cabledger.workspace import cut_lineage
+from cabledger.workspace import store
 
 
 def fare_formula_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +59,5 @@ def pickup_stands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_ride_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every ride by how unusual its time, place, distance, duration and price are."""
-    rides = cut_lineage(merge_rides(*load_both(spark, data_dir)))
+    rides = store(merge_rides(*load_both(spark, data_dir)))
     return anomalies.score_rides(anomalies.fit_surprises(rides), rides)

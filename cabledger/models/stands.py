@@ -1,21 +1,24 @@
 """Proposing cab stands by k-means over all pickups in the city.
 
-Good starting positions are searched on a grid summary of the pickups, whose size the city's
-extent limits. Lloyd's steps over the pickups themselves then settle the stands and give their
-exact counts and errors, usually in a single pass.
+The pickups are counted per distinct position, and Spark's weighted k-means finds centres among
+these. Exact steps of Lloyd's algorithm then settle the stands and give their counts and errors,
+usually in a single pass. Only one row per stand reaches the driver.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabledger.feeds import TRIPS
-from cabledger.functions.clock import floor_to
 from cabledger.functions.grid import LONGITUDE_SCALE, micro_degrees
 from cabledger.operators.cleaning import complete_rows
 from cabledger.sources.tables import local_table
+from cabledger.workspace import scratch_folder, store_counted
 
 STANDS = 20
 CITY = "pickup_longitude BETWEEN -74.3 AND -73.6 AND pickup_latitude BETWEEN 40.4 AND 41.0"
@@ -24,83 +27,56 @@ STAND_SCHEMA = "stand int, longitude double, latitude double, pickups bigint, sq
 # A stand has settled when it is this close, in degrees, to the mean of its pickups.
 SETTLED_DEGREES = 0.0005
 
-# Sides of the summary's cells in micro-degrees. The first gives at most 101,000 cells. A finer
-# one is tried only while there are too few, and cuts each into no more than 256.
-_CELL_SIDES = (2048, 128, 8, 1)
-_MIN_CELLS_PER_STAND = 20
-
-_ATTEMPTS = 5
-_STEPS_PER_ATTEMPT = 200
-_SCALE = np.array([LONGITUDE_SCALE, 1.0])
-
-
-def _summarise(pickups: DataFrame, stands: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean position and the number of pickups of each occupied cell, in a fixed order."""
-    for side in _CELL_SIDES:
-        cells = (
-            pickups.groupBy(floor_to("micro_x", side), floor_to("micro_y", side))
-            .agg(F.avg("micro_x").alias("x"), F.avg("micro_y").alias("y"), F.count("*").alias("n"))
-            .select("x", "y", "n")
-            .toArrow()
-            .sort_by([("x", "ascending"), ("y", "ascending")])
-        )
-        if cells.num_rows >= stands * _MIN_CELLS_PER_STAND:
-            break
-    return np.column_stack([cells["x"], cells["y"]]) / 1e6, cells["n"].to_numpy()
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    east, north = (np.subtract.outer(points[:, i], centres[:, i]) * _SCALE[i] for i in (0, 1))
-    return east * east + north * north
-
-
-def _attempt(
-    points: np.ndarray, weights: np.ndarray, stands: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The error and the centres of weighted k-means from a k-means++ start."""
-    centres = np.empty((0, 2))
-    odds = weights.astype(float)
-    for _ in range(stands):
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-    owners = None
-    for _ in range(_STEPS_PER_ATTEMPT):
-        distances = _squared_distances(points, centres)
-        previous, owners = owners, distances.argmin(axis=1)
-        if np.array_equal(previous, owners):
-            break
-        mass = np.bincount(owners, weights, stands)
-        for axis in (0, 1):
-            moment = np.bincount(owners, weights * points[:, axis], stands)
-            np.divide(moment, mass, out=centres[:, axis], where=mass > 0)
-    return float(weights @ distances.min(axis=1)), centres
-
-
-def _assign(pickups: DataFrame, centres: list[tuple[float, float]]) -> dict[int, Row]:
+Point = tuple[float, float]
+
+# Positions are measured from here for k-means, whose distances lose precision far from zero.
+_ORIGIN = (-74.0, 40.7)
+
+
+def _rough_centres(positions: DataFrame, stands: int, seed: int) -> list[Point]:
+    east, north = (F.col("x") - _ORIGIN[0]) * LONGITUDE_SCALE, F.col("y") - _ORIGIN[1]
+    points = positions.select(array_to_vector(F.array(east, north)).alias("features"), "pickups")
+    search = KMeans(k=max(stands, 2), weightCol="pickups", initSteps=4, seed=seed, tol=2e-4)
+    centres = (centre.tolist() for centre in search.fit(points).clusterCenters()[:stands])
+    return [(x / LONGITUDE_SCALE + _ORIGIN[0], y + _ORIGIN[1]) for x, y in centres]
+
+
+def _assign(positions: DataFrame, centres: list[Point]) -> list[Row]:
     """Give each pickup to its nearest centre, the first on ties, and total them per centre."""
     east = f"({LONGITUDE_SCALE}D * (x - {{0!r}}D))"
     squared = f"{east} * {east} + (y - {{1!r}}D) * (y - {{1!r}}D)"
     distances = ", ".join(squared.format(*centre) for centre in centres)
     totals = (
-        pickups.selectExpr("micro_x / 1e6 AS x", "micro_y / 1e6 AS y")
-        .selectExpr("x", "y", f"array({distances}) AS distances")
-        .selectExpr("x", "y", "distances", "array_min(distances) AS error")
+        positions.selectExpr("*", f"array({distances}) AS distances")
+        .selectExpr("*", "array_min(distances) AS error")
         .groupBy(F.expr("array_position(distances, error) - 1").alias("centre"))
         .agg(
-            F.count("*").alias("pickups"),
-            F.avg("x").alias("x"),
-            F.avg("y").alias("y"),
-            F.sum("error").alias("error"),
+            F.sum("pickups").alias("pickups"),
+            F.expr("sum(pickups * x) / sum(pickups) AS x"),
+            F.expr("sum(pickups * y) / sum(pickups) AS y"),
+            F.expr("sum(pickups * error) AS error"),
+            F.expr("max(struct(error, x, y)) FILTER (WHERE error > 0) AS worst_served"),
+            F.count("*").alias("positions"),
         )
     )
-    return {row.centre: row for row in totals.collect()}
+    return sorted(totals.collect())
 
 
-def _worst_served(
-    points: np.ndarray, centres: list[tuple[float, float]]
-) -> tuple[float, float]:
-    farthest = _squared_distances(points, np.array(centres)).min(axis=1).argmax()
-    return tuple(points[farthest].tolist())
+def _settle(positions: DataFrame, centres: list[Point], stands: int) -> list[tuple]:
+    """Move the centres to their means, adding missing ones at the worst served positions."""
+    least_error = math.inf
+    while True:
+        centres = sorted(centres)
+        served = _assign(positions, centres)
+        means = [(row.x, row.y) for row in served]
+        if len(means) == stands and max(map(math.dist, means, centres)) <= SETTLED_DEGREES:
+            return [(i + 1, *centres[i], row.pickups, row.error) for i, row in enumerate(served)]
+        error = sum(row.error for row in served)
+        if error >= least_error:
+            raise RuntimeError("The stands no longer improve, yet they haven't settled.")
+        least_error = error
+        worst = sorted((row.worst_served for row in served if row.positions > 1), reverse=True)
+        centres = means + [(far.x, far.y) for far in worst[: stands - len(means)]]
 
 
 def propose_stands(trips: DataFrame, stands: int = STANDS, seed: int = 0) -> DataFrame:
@@ -108,29 +84,17 @@ def propose_stands(trips: DataFrame, stands: int = STANDS, seed: int = 0) -> Dat
 
     There are fewer only if there are fewer distinct pickup points.
     """
-    pickups = (
+    spark = trips.sparkSession
+    x, y = (micro_degrees(f"pickup_{name}") / 1e6 for name in ("longitude", "latitude"))
+    counted = (
         complete_rows(trips, TRIPS)
         .where(CITY)
-        .select(
-            micro_degrees("pickup_longitude").alias("micro_x"),
-            micro_degrees("pickup_latitude").alias("micro_y"),
-        )
+        .groupBy(x.alias("x"), y.alias("y"))
+        .agg(F.count("*").alias("pickups"))
+        .sortWithinPartitions("x", "y")
     )
-    points, weights = _summarise(pickups, stands)
-    stands = min(stands, len(points))
-    if not stands:
-        return local_table(trips.sparkSession, [], STAND_SCHEMA)
-    random = np.random.default_rng(seed)
-    attempts = (_attempt(points, weights, stands, random) for _ in range(_ATTEMPTS))
-    centres = sorted(map(tuple, min(attempts, key=lambda attempt: attempt[0])[1].tolist()))
-
-    while True:
-        served = _assign(pickups, centres)
-        means = [(served[i].x, served[i].y) for i in sorted(served)]
-        if len(means) == stands and np.abs(np.subtract(means, centres)).max() <= SETTLED_DEGREES:
-            break
-        while len(means) < stands:
-            means.append(_worst_served(points, means))
-        centres = sorted(means)
-    rows = [(i + 1, *at, served[i].pickups, served[i].error) for i, at in enumerate(centres)]
-    return local_table(trips.sparkSession, rows, STAND_SCHEMA)
+    with scratch_folder(spark, "positions") as scratch:
+        positions, distinct = store_counted(counted, scratch)
+        stands = min(stands, distinct)
+        rows = _settle(positions, _rough_centres(positions, stands, seed), stands) if stands else []
+    return local_table(spark, rows, STAND_SCHEMA)

@@ -6,6 +6,7 @@ The payment type and the total are left out on purpose: both give the answer awa
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +40,15 @@ def fit_tipping(trips: DataFrame, fares: DataFrame) -> PipelineModel:
         trips.withColumns(categories),
         paid_fares(fares).withColumn("log_fare", stepped_log(_fare(), steps=4)),
         trip_by=list(categories),
-        fare_by=["log_fare"],
-        fare_sums={"tipped": F.col("tipped").cast("int")},
-    )
-    summary = groups.groupBy("log_fare", *categories).agg(
-        F.expr("sum(tipped) / sum(rides) AS label"), F.sum("rides").alias("weight")
+        fare_by=["log_fare", "tipped"],
     )
+    label = F.col("tipped").cast("double").alias("label")
+    summary = groups.groupBy("log_fare", *categories, label).agg(F.sum("rides").alias("weight"))
     return fit_additive(summary, ["log_fare"], list(categories), "binomial")
 
 
 def predict_tipping(model: PipelineModel, rides: DataFrame) -> DataFrame:
     """Add ``tip_probability`` to rides; their tip and total aren't read."""
     features = rides.withColumns({"log_fare": F.log2(_fare()), **_trip_categories()})
-    return model.transform(features).selectExpr(*rides.columns, "prediction AS tip_probability")
+    chance = vector_to_array("probability")[1]
+    return model.transform(features).select(*rides.columns, chance.alias("tip_probability"))

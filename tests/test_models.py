@@ -77,6 +77,19 @@ def test_a_saved_duration_model_predicts_alike_without_the_answer(spark, small_d
     )
 
 
+def test_a_rare_zone_among_many_gets_its_own_effect(spark):
+    def zone(number, **changes):
+        return trip(pickup_longitude=-80.01 + 0.02 * number, **changes)
+
+    common = [zone(n, trip_time_in_secs=500 + 4 * copy) for n in range(500) for copy in range(50)]
+    trips = trips_of(spark, *common, *[zone(500, trip_time_in_secs=6_000)] * 45)
+    asked = trips_of(spark, zone(0), zone(500))
+    predicted = duration.predict_duration(duration.fit_duration(trips), asked)
+    usual, rare = sorted(bag(predicted, "predicted_secs"))
+    assert usual == pytest.approx(600, rel=0.05)
+    assert rare > 4 * usual
+
+
 def test_models_learn_from_a_single_ride_but_not_from_none(spark):
     trips, fares = trips_of(spark, trip()), fares_of(spark, fare())
     predicted = duration.predict_duration(duration.fit_duration(trips), trips).first()
@@ -141,6 +154,16 @@ def test_the_forecast_repeats_habits_but_not_events_and_ignores_the_horizon(spar
         assert expected == pytest.approx(3 if (slot.hour, slot.minute) == (8, 0) else 0, abs=0.6)
 
 
+def test_history_older_than_a_year_still_counts(spark):
+    def noon_forecast(old_trips):
+        weeks = {week: old_trips if week < 20 else 2 for week in range(80)}
+        rows = [trip(pickup_datetime=at(weeks=w)) for w, n in weeks.items() for _ in range(n)]
+        rows += [trip(pickup_datetime=at(weeks=week, hours=1)) for week in weeks]
+        return max(bag(forecast.backtest_forecast(trips_of(spark, *rows)), "forecast"))
+
+    assert noon_forecast(6) > noon_forecast(2) + 0.05
+
+
 def test_a_forecast_without_history_is_zero(spark):
     assert bag(forecast.backtest_forecast(trips_of(spark, trip())), "forecast") == {0.0: 2688}
 
@@ -184,6 +207,7 @@ def test_stands_among_few_and_very_close_positions(spark, positions, expected):
         ("price", {"fare_amount": "fare_amount * 6", "total_amount": "total_amount * 6"}),
         ("duration", {"trip_time_in_secs": "trip_time_in_secs * 12"}),
         ("place", {"pickup_latitude": "pickup_latitude + 2"}),
+        ("distance", {"trip_distance": "trip_distance * 1000"}),
         ("extras", {"total_amount": "total_amount * 4"}),
     ],
 )
@@ -198,6 +222,24 @@ def test_planted_faults_stand_out_among_unseen_rides(spark, large_dir, reason, f
     assert (scored.reason[scored.planted] == reason).mean() >= 0.9
 
 
+def test_a_planted_ride_scores_alike_among_fewer_and_more_rides(spark, large_dir):
+    rides = merge_rides(*load_both(spark, large_dir)).orderBy(F.xxhash64(*RIDE_KEY))
+    planted = merge_rides(trips_of(spark, trip(trip_distance=1e9)), fares_of(spark, fare()))
+    fitted = (anomalies.fit_surprises(rides.limit(n).union(planted)) for n in (90_000, 120_000))
+    fewer, more = (anomalies.score_rides(surprises, planted).first() for surprises in fitted)
+    assert fewer.reason == more.reason == "distance"
+    assert fewer.score == pytest.approx(more.score, abs=1)
+
+
+def test_a_ride_at_an_hour_when_the_fleet_rests_is_blamed_for_its_time(spark):
+    times = [at(days=7 * week, minutes=minute) for week in range(4) for minute in range(50)]
+    keys = [{"pickup_datetime": time} for time in [*times, at(hours=15)]]
+    feeds = trips_of(spark, *(trip(**k) for k in keys)), fares_of(spark, *(fare(**k) for k in keys))
+    rides = merge_rides(*feeds)
+    scored = anomalies.score_rides(anomalies.fit_surprises(rides), rides).where("score > 0")
+    assert bag(scored, "pickup_datetime", "reason") == {(at(hours=15), "time"): 1}
+
+
 def test_every_ride_gets_a_finite_score(spark, awkward_dir):
     scored = queries.unusual_ride_scores(spark, awkward_dir).toArrow()
     rides = sql("FROM merged_table", awkward_dir)
