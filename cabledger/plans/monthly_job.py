@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cabledger.feeds import FARES, FEEDS, TRIPS, Feed
 from cabledger.operators.cleaning import prune
 from cabledger.plans.layout import Output
 from cabledger.plans.pacing import CSV_BYTES_PER_STEP, in_steps
 from cabledger.plans.publish import audit_files, publish_months
-from cabledger.sources.audit_log import clear_audit, finished_months, update_audit
+from cabledger.sources.audit_log import append_entries, finished_months, withdraw_entries
 from cabledger.sources.csv_feed import read_feed
 from cabledger.sources.landing import Deliveries, LandingError, find_deliveries, months_due
 from cabledger.workspace import scratch_folder, store
@@ -41,7 +41,8 @@ def run_monthly_job(
     A full run starts a new audit log and does every month. An ``incremental`` run does only the
     months that the log doesn't list, which also resumes a run of either kind that was stopped:
     a month is audited last, and publishing it again replaces its rows. It also does the months in
-    ``redo``, for files that were corrected after they had been published.
+    ``redo``, for files that were corrected after they had been published. These leave the log
+    before any is published, so a plain incremental run resumes a stopped redo as well.
 
     Months are done in steps of at most ``bytes_per_step`` and ``months_per_step``; a larger month
     is a step of its own. A file that would lose more than ``max_removed_pct`` of its rows raises
@@ -59,16 +60,19 @@ def run_monthly_job(
         for month in months
     }
 
+    def is_stale(entry: Row) -> bool:
+        return not incremental or int(entry.file_number) in sizes
+
     for step in in_steps(sizes, bytes_per_step, months_per_step):
         with scratch_folder(spark, "staged") as scratch:
             feeds = _stage(spark, deliveries, step, scratch)
             entries = audit_files(feeds, step, max_removed_pct)
-            if not incremental and step[0] == months[0]:
-                clear_audit(spark, output.audit)
+            if step[0] == months[0]:
+                withdraw_entries(spark, output.audit, is_stale)
             publish_months(feeds[TRIPS], feeds[FARES], output, step)
             if on_published:
                 on_published(step)
-        update_audit(spark, entries, output.audit)
+        append_entries(spark, entries, output.audit)
         log.info("finished months %s", step)
     return months
 

@@ -21,7 +21,7 @@ from cabledger.operators.cleaning import clean_fares, clean_trips
 from cabledger.operators.merge import merge_rides
 from cabledger.plans.layout import Output
 from cabledger.plans.pacing import ROWS_PER_STEP, in_steps
-from cabledger.sources.audit_log import read_audit, update_audit
+from cabledger.sources.audit_log import append_entries, read_audit, withdraw_files
 from cabledger.sources.monthly import in_months, read_months, rows_per_month, write_months
 
 _CLEANING = {TRIPS: (clean_trips, CLEAN_TRIP_SCHEMA), FARES: (clean_fares, CLEAN_FARE_SCHEMA)}
@@ -57,8 +57,9 @@ def publish_clean(rows: DataFrame, feed: Feed, output: Output) -> DataFrame:
     spark = rows.sparkSession
     clean, schema = _CLEANING[feed]
     entries = audit_files({feed: rows})
+    withdraw_files(spark, entries, output.audit)
     write_months(clean(rows), output.clean(feed), [int(entry.file_number) for entry in entries])
-    update_audit(spark, entries, output.audit)
+    append_entries(spark, entries, output.audit)
     return read_months(spark, output.clean(feed), schema)
 
 
@@ -81,17 +82,20 @@ def publish_rides(
 def publish_audited(
     feeds: Mapping[Feed, DataFrame], output: Output, max_removed_pct: float | None = None
 ) -> list[int]:
-    """Like ``publish_rides``, and then replace the months' entries in the log; return the months.
+    """Like ``publish_rides``, and replace the months' entries in the log; return the months.
 
-    Nothing is written if a file would lose more than ``max_removed_pct``.
+    Nothing is written if a file would lose more than ``max_removed_pct``. A stop leaves the months
+    out of the log, never with the entries of their old files.
     """
+    spark = feeds[TRIPS].sparkSession
     entries = audit_files(feeds, max_removed_pct=max_removed_pct)
+    withdraw_files(spark, entries, output.audit)
     sizes = Counter()
     for entry in entries:
         sizes[int(entry.file_number)] += entry.total_rows
     for step in in_steps(sizes, ROWS_PER_STEP):
         publish_months(feeds[TRIPS], feeds[FARES], output, step)
-    update_audit(feeds[TRIPS].sparkSession, entries, output.audit)
+    append_entries(spark, entries, output.audit)
     return sorted(sizes)
 
 

@@ -1,51 +1,86 @@
 """The audit log: one small Parquet table with a row per feed and month.
 
-It is written after the data it describes, so it is also the record of finished months. It
-assumes one writer at a time. Should a stop during a rewrite lose it, the next run does every
-month again.
+A month's entries are withdrawn before its data is touched, and written after it is complete, so
+the log is also the record of finished months. It assumes one writer at a time.
+
+Spark removes a table before it overwrites it. The log's new content is therefore first written
+to a spare table beside it, which stands in for the log if a stop leaves that without a file.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cabledger.feeds import AUDIT_SCHEMA, FEEDS
-from cabledger.sources.files import exists
+from cabledger.sources.files import sizes_in
 from cabledger.sources.tables import local_table
 
+_DATA_FILE = re.compile(r"[^_.].*\.parquet")
+
+
+def _spare(path: str) -> str:
+    return f"{path.rstrip('/')}_spare"
+
+
+def _current_copy(spark: SparkSession, path: str) -> str | None:
+    return next((at for at in (path, _spare(path)) if sizes_in(spark, at, _DATA_FILE)), None)
+
+
+def _save(audit: DataFrame, path: str, mode: str) -> None:
+    """The rows go into a single file, so that all of them appear or none."""
+    audit.coalesce(1).write.mode(mode).parquet(path)
+
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
     """The log; empty if none has been written."""
-    if not exists(spark, path):
+    copy = _current_copy(spark, path)
+    if copy is None:
         return local_table(spark, [], AUDIT_SCHEMA)
-    return spark.read.schema(AUDIT_SCHEMA).parquet(path)
+    return spark.read.schema(AUDIT_SCHEMA).parquet(copy)
 
 
 def write_audit(audit: DataFrame, path: str, reset: bool = False) -> None:
-    """Append rows to the log or, with ``reset``, replace the log with them.
+    """Append rows to the log or, with ``reset``, replace the log with them."""
+    spark = audit.sparkSession
+    copy = _current_copy(spark, path)
+    if copy == _spare(path):
+        _save(read_audit(spark, path), path, "overwrite")
+    if copy and reset:
+        _save(audit, _spare(path), "overwrite")
+        _save(spark.read.schema(AUDIT_SCHEMA).parquet(_spare(path)), path, "overwrite")
+    else:
+        _save(audit, path, "append")
+    if copy == _spare(path) or (copy and reset):
+        # A spare with content would bring back old entries if someone removed the log.
+        _save(local_table(spark, [], AUDIT_SCHEMA), _spare(path), "overwrite")
+
 
-    The rows go into a single file, so that all of them appear or none.
-    """
-    audit.coalesce(1).write.mode("overwrite" if reset else "append").parquet(path)
+def withdraw_entries(spark: SparkSession, path: str, is_stale: Callable[[Row], bool]) -> None:
+    """Take entries out of the log, which is rewritten only if it has any of them."""
+    logged = read_audit(spark, path).collect() if _current_copy(spark, path) else []
+    kept = [entry for entry in logged if not is_stale(entry)]
+    if len(kept) < len(logged):
+        write_audit(local_table(spark, kept, AUDIT_SCHEMA), path, reset=True)
 
 
-def clear_audit(spark: SparkSession, path: str) -> None:
-    if exists(spark, path):
-        write_audit(local_table(spark, [], AUDIT_SCHEMA), path, reset=True)
+def withdraw_files(spark: SparkSession, entries: Sequence[Row], path: str) -> None:
+    """Take out what the log says about the files of these new entries."""
+    redone = {(entry.file, entry.file_number) for entry in entries}
+    withdraw_entries(spark, path, lambda entry: (entry.file, entry.file_number) in redone)
+
+
+def append_entries(spark: SparkSession, entries: Sequence[Row], path: str) -> None:
+    write_audit(local_table(spark, entries, AUDIT_SCHEMA), path)
 
 
 def update_audit(spark: SparkSession, entries: Sequence[Row], path: str) -> None:
-    """Append entries to the log. Only if it has some for the same files is it rewritten."""
-    logged = read_audit(spark, path).collect()
-    redone = {(entry.file, entry.file_number) for entry in entries}
-    kept = [entry for entry in logged if (entry.file, entry.file_number) not in redone]
-    if len(kept) == len(logged):
-        write_audit(local_table(spark, entries, AUDIT_SCHEMA), path)
-    else:
-        write_audit(local_table(spark, [*kept, *entries], AUDIT_SCHEMA), path, reset=True)
+    """Log entries in place of any earlier ones for the same files."""
+    withdraw_files(spark, entries, path)
+    append_entries(spark, entries, path)
 
 
 def finished_months(spark: SparkSession, path: str) -> set[int]:

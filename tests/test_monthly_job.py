@@ -5,6 +5,7 @@ import pytest
 from cabledger import FARES, TRIPS, LandingError, LossError, run_monthly_job
 from cabledger.plans.layout import Output
 from cabledger.plans.publish import month_status, read_rides
+from cabledger.sources import audit_log
 from cabledger.sources.audit_log import read_audit
 from cabledger.workspace import shared_folder
 from tests.compare import assert_same_rows
@@ -166,6 +167,37 @@ def test_a_stopped_run_is_resumed_without_loss_or_doubling(spark, run, input_dir
     assert_same_output(spark, output, unbroken)
 
 
+@pytest.mark.parametrize("moment", ["after publishing", "while the log is rewritten"])
+def test_a_stopped_redo_is_resumed_by_a_plain_incremental_run(
+    spark, run, input_dir, output, unbroken, monkeypatch, moment
+):
+    def stop(*_):
+        raise Stop
+
+    def stop_with_the_log_emptied(audit, path, mode):
+        if path != output.audit:
+            return save(audit, path, mode)
+        for file in Path(path).glob("*.parquet"):
+            file.unlink()
+        raise Stop
+
+    deliver_months(input_dir, 1, 2, 3)
+    for month in (2, 3):
+        deliver(input_dir, FARES, month, [fare(total_amount=None)])
+    run()
+    deliver_months(input_dir, 2, 3)
+    save = audit_log._save
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        if moment == "while the log is rewritten":
+            patch.setattr(audit_log, "_save", stop_with_the_log_emptied)
+        run(incremental=True, redo=[2, 3], months_per_step=1, on_published=stop)
+    assert bag(read_audit(spark, output.audit), "file_number") == {"1": 2}
+
+    assert run(incremental=True) == [2, 3]
+    assert_same_output(spark, output, unbroken)
+    assert spark.read.parquet(output.audit).count() == 6
+
+
 def test_a_run_leaves_no_staged_rows_behind(spark, run, input_dir):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     before = set(shared.glob("staged-*"))
