@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.feeds import Feed
+from cabledger.sources.csv_feed import CELL_OPTIONS, NOT_BLANK
 from cabledger.sources.landing import month_of
 
-_NOT_BLANK = r"[^\x00-\x20]"
-
 # A cell in double quotes, up to its closing quote or, failing that, the end of the line.
 _QUOTED_CELL = r'(\A|,)(?:"[^"]*(?:"|\z))+'
 
@@ -35,12 +34,12 @@ def damaged_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     complains about are parsed again, as text, to see which cells weren't simply empty.
     """
     data = _feed_lines(lines, feed).where(
-        (F.col("line_no") > 1) & F.col("line_text").rlike(_NOT_BLANK)
-    )
-    typed = F.from_csv(
-        "line_text", f"{feed.schema}, complaint string", {"columnNameOfCorruptRecord": "complaint"}
+        (F.col("line_no") > 1) & F.col("line_text").rlike(NOT_BLANK)
     )
-    as_text = F.from_csv("line_text", ", ".join(f"{name} string" for name in feed.columns))
+    complaining = {**CELL_OPTIONS, "columnNameOfCorruptRecord": "complaint"}
+    typed = F.from_csv("line_text", f"{feed.schema}, complaint string", complaining)
+    all_text = ", ".join(f"{name} string" for name in feed.columns)
+    as_text = F.from_csv("line_text", all_text, CELL_OPTIONS)
     damaged = data.where(typed["complaint"].isNotNull()).withColumns(
         {"typed": typed, "as_text": as_text}
     )

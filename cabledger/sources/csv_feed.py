@@ -1,28 +1,38 @@
 """Reading a feed's CSV deliveries into typed rows.
 
-Cells bind to the feed's columns by position, whatever the header says. An empty, missing or
-unparseable cell is null and affects no other cell, extra cells are ignored, and blank lines
-aren't rows. Files are split by size, so a large month is read by many tasks.
+Line 1 of a file is its header, whatever it says and even if it is blank. Cells bind to the feed's
+columns by position. An empty, missing or unparseable cell is null and affects no other cell, extra
+cells are ignored, and blank lines aren't rows. Files are split by size, so a large month is read
+by many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.feeds import Feed
+from cabledger.sources.files import file_openings
 from cabledger.sources.landing import MONTH_SUFFIX, Deliveries
 from cabledger.sources.tables import local_table
 
-_READ_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "enforceSchema": "true"}
+# Inside quotes, a doubled quote stands for one, and a backslash is a character like any other.
+CELL_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
+NOT_BLANK = r"[^\x00-\x20]"
 
+_BLANK_FIRST_LINE = re.compile(rb"(?:\xef\xbb\xbf)?[\x00-\x20]*?[\r\n]")
 
-def _with_month(rows: DataFrame, feed: Feed) -> DataFrame:
+
+def _month(feed: Feed) -> Column:
     pattern = rf"/{feed.name}{MONTH_SUFFIX}(?:/[^/]+)?\z"
-    month = F.regexp_extract("_metadata.file_path", pattern, 1).try_cast("int")
-    return rows.withColumn("month", month)
+    return F.regexp_extract("_metadata.file_path", pattern, 1).try_cast("int").alias("month")
 
 
 def read_feed(
@@ -31,9 +41,33 @@ def read_feed(
     """All columns of the given deliveries, and their ``month``; ``months`` picks some."""
     chosen = deliveries if months is None else months
     paths = [delivery.path for month in chosen for delivery in deliveries.get(month, ())]
-    if not paths:
+    # Spark takes the first line that isn't blank for the header, even if that is a row.
+    by_header = defaultdict(list)
+    for path, opening in file_openings(spark, paths):
+        by_header[not _BLANK_FIRST_LINE.match(opening)].append(path)
+    if not by_header:
         return local_table(spark, [], f"{feed.schema}, month int")
-    return _with_month(spark.read.schema(feed.schema).options(**_READ_OPTIONS).csv(paths), feed)
+    scans = (
+        spark.read.schema(feed.schema).options(**CELL_OPTIONS, header=header).csv(files)
+        for header, files in by_header.items()
+    )
+    return reduce(DataFrame.union, (scan.select("*", _month(feed)) for scan in scans))
+
+
+def _after_line_one(lines: DataFrame) -> DataFrame:
+    """Drop the first line of each ``opened`` file, which is null in the later splits of a file.
+
+    A stream has no row numbers, and its files can't be looked at beforehand.
+    """
+
+    def drop_openers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            files = np.append(previous, batch["opened"].fill_null(0).to_numpy())
+            previous = files[-1]
+            yield batch.filter((files[1:] == 0) | (files[1:] == files[:-1]))
+
+    return lines.mapInArrow(drop_openers, lines.schema).drop("opened")
 
 
 def watch_feed(
@@ -43,9 +77,14 @@ def watch_feed(
 
     Each file is read once, so it must be complete when it appears under its name.
     """
-    reader = spark.readStream.schema(feed.schema).options(**_READ_OPTIONS)
+    # By default Spark overlooks a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # By default Spark overlooks a file that is a week older than the newest one it has seen.
-    arriving = reader.option("maxFileAge", "36500d").csv(f"{folder}/{feed.name}_*.csv")
-    return _with_month(arriving, feed).where("month IS NOT NULL")
+    opened = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), NULL)")
+    lines = reader.text(f"{folder}/{feed.name}_*.csv").select(
+        "value", _month(feed), opened.alias("opened")
+    )
+    rows = _after_line_one(lines.where("month IS NOT NULL")).where(F.col("value").rlike(NOT_BLANK))
+    cells = F.from_csv("value", feed.schema, CELL_OPTIONS)
+    return rows.select(F.inline(F.array(cells)), "month")

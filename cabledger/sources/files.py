@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,27 @@ def sizes_in(spark: SparkSession, folder: str, pattern: re.Pattern) -> dict[str,
     }
 
 
+def file_openings(
+    spark: SparkSession, paths: Sequence[str], length: int = 4096
+) -> Iterator[tuple[str, bytes]]:
+    """Each of these files, or of the visible files in these folders, and its first bytes.
+
+    The paths lie on one file system.
+    """
+    if not paths:
+        return
+    file_system, _ = resolve(spark, paths[0])
+    to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for status in (found for path in paths for found in file_system.listStatus(to_path(path))):
+        file = status.getPath()
+        if status.isFile() and not file.getName().startswith(("_", ".")):
+            stream = file_system.open(file)
+            try:
+                yield file.toString(), bytes(stream.readNBytes(length))
+            finally:
+                stream.close()
+
+
 def partition_numbers(spark: SparkSession, table: str, column: str) -> list[int]:
     """The N of each folder ``<column>=N`` in a table, ascending."""
     names = (name.partition("=") for name in _entries(*resolve(spark, table)))

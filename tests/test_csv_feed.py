@@ -8,19 +8,33 @@ import pytest
 
 from cabledger.feeds import FARES, TRIPS
 from cabledger.plans.ingest import import_tables, ingest_feed
-from cabledger.sources.csv_feed import read_feed
+from cabledger.sources.csv_feed import read_feed, watch_feed
 from cabledger.sources.files import list_files
 from cabledger.sources.landing import LandingError, find_deliveries, months_due
 from cabledger.sources.manifest import check_month_range, feed_manifest, fold_parts
 from cabledger.sources.tables import load_both
+from cabledger.streaming.runner import start
 from tests.compare import assert_same_rows
-from tests.rows import NOON, bag, csv_line, deliver, fare, fares_of, files_under, trip, trips_of
+from tests.rows import (
+    NOON,
+    bag,
+    csv_line,
+    deliver,
+    fare,
+    fares_of,
+    files_under,
+    settings,
+    trip,
+    trips_of,
+)
 
 CELLS = [
     ("hack_license", "", None),
     ("hack_license", '""', None),
     ("hack_license", " ", " "),
     ("hack_license", '"A,B"', "A,B"),
+    ("medallion", '"ab\\"', "ab\\"),
+    ("medallion", '"a""b,c"', 'a"b,c'),
     ("medallion", "#1", "#1"),
     ("trip_time_in_secs", "600.5", None),
     ("trip_time_in_secs", "99999999999", None),
@@ -38,10 +52,20 @@ def read_trips(spark, input_dir):
     return read_feed(spark, find_deliveries(spark, f"{input_dir}/trip_data", TRIPS), TRIPS)
 
 
-def test_a_cell_is_parsed_or_null_and_affects_no_other(spark, tmp_path):
+def stream_trips(spark, input_dir):
+    writer = watch_feed(spark, f"{input_dir}/trip_data", TRIPS).writeStream
+    start(writer.option("path", f"{input_dir}/rows"), f"{input_dir}/job", None).awaitTermination()
+    return spark.read.parquet(f"{input_dir}/rows")
+
+
+READERS = pytest.mark.parametrize("read", [read_trips, stream_trips])
+
+
+@READERS
+def test_a_cell_is_parsed_or_null_and_affects_no_other(spark, tmp_path, read):
     rows = [trip(rate_code=i, **{name: text}) for i, (name, text, _) in enumerate(CELLS)]
     deliver(tmp_path, TRIPS, 1, rows)
-    parsed = {row.rate_code: row.asDict() for row in read_trips(spark, tmp_path).collect()}
+    parsed = {row.rate_code: row.asDict() for row in read(spark, tmp_path).collect()}
     intact = trips_of(spark, trip()).first().asDict()
     assert parsed == {
         i: {**intact, "rate_code": i, name: value} for i, (name, _, value) in enumerate(CELLS)
@@ -53,10 +77,22 @@ def test_nan_is_a_value(spark, tmp_path):
     assert math.isnan(read_trips(spark, tmp_path).first().trip_distance)
 
 
-def test_short_long_blank_and_repeated_header_lines(spark, tmp_path):
+@READERS
+def test_line_one_is_the_header_even_if_blank_or_like_a_row(spark, tmp_path, read):
+    rows = [csv_line(trip(rate_code=number), TRIPS) for number in range(40)]
+    openings = ["\n", "  \r\n\n", "\ufeff\n", f"{rows[0]}\n", "header\n\n"]
+    for month, opening in enumerate(openings):
+        deliver(tmp_path, TRIPS, month, []).write_bytes((opening + "\n".join(rows)).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = bag(read(spark, tmp_path), "month", "rate_code")
+    assert found == {(month, number): 1 for month in range(5) for number in range(40)}
+
+
+@READERS
+def test_short_long_blank_and_repeated_header_lines(spark, tmp_path, read):
     long_line = csv_line(trip(medallion="LONG"), TRIPS) + ",extra,cells"
     deliver(tmp_path, TRIPS, 1, ["SHORT,ANA", "", "  ", long_line, ",,,", ",".join(TRIPS.columns)])
-    assert bag(read_trips(spark, tmp_path), "medallion", "pickup_datetime") == {
+    assert bag(read(spark, tmp_path), "medallion", "pickup_datetime") == {
         ("SHORT", None): 1,
         ("LONG", NOON): 1,
         (None, None): 1,
