@@ -1,8 +1,8 @@
 """Matching trips with fares, whichever arrives first and however late the other is.
 
 A stream-to-stream join without a watermark would hold every row in the state store for ever,
-and each key in one task. Instead, arrived rows are stored by month, and a batch is joined with
-the months that it touches, with all that batch joins can do about skew.
+and each key in one task. Instead, arrived rows are stored by month. A batch picks its partners
+from the months that it touches, and is joined with these by a batch join that spreads hot keys.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.feeds import FARES, RIDE_KEY, RIDE_SCHEMA, SHUFFLE_KEY, TRIP_KEY, TRIPS
+from cabledger.functions.clock import from_micros, to_micros
 from cabledger.operators.cleaning import complete_rows, prune
 from cabledger.operators.merge import merge_rides
 from cabledger.operators.stacking import side_by_side
 from cabledger.plans.layout import Output
 from cabledger.streaming.runner import start
 from cabledger.streaming.tables import BATCH, DELETED, AppendTable, KeyedTable
+from cabledger.workspace import stored_briefly
 
 _KEY_SCHEMA = TRIPS.schema_of(TRIP_KEY)
 
@@ -35,6 +37,18 @@ def _rides(output_dir: str) -> AppendTable:
     return AppendTable(Output(output_dir).merged, RIDE_SCHEMA)
 
 
+def stored_partners(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows of the other feed that share a key with a new row.
+
+    The range of the new pickups reaches the Parquet scan, and a small batch is broadcast, so the
+    stored months aren't shuffled, whatever hot keys they hold.
+    """
+    bounds = new.agg(to_micros(F.min("pickup_datetime")), to_micros(F.max("pickup_datetime")))
+    in_range = F.col("pickup_datetime").between(*(from_micros(F.lit(at)) for at in bounds.first()))
+    wanted = new.select(*SHUFFLE_KEY, (~F.col("is_trip")).alias("is_trip"))
+    return stored.where(in_range).join(wanted, wanted.columns, "left_semi")
+
+
 def append_new_rides(output_dir: str, arrived: DataFrame, batch_id: int) -> None:
     """Append the rides whose trip or fare, whichever came later, is in this batch."""
     schema = f"{TRIPS.schema_of(TRIPS.required)}, {FARES.schema_of(FARES.measures)}"
@@ -43,13 +57,15 @@ def append_new_rides(output_dir: str, arrived: DataFrame, batch_id: int) -> None
     if not months:
         return
     new = received.read_batch(arrived.sparkSession, months, batch_id)
-    known = received.read(arrived.sparkSession, months)
-    fares_so_far = known.where(f"NOT is_trip AND {BATCH} <= {batch_id}")
-    rides = merge_rides(new.where("is_trip"), fares_so_far)
-    if batch_id:
-        earlier_trips = known.where(f"is_trip AND {BATCH} < {batch_id}")
-        rides = rides.union(merge_rides(earlier_trips, new.where("NOT is_trip")))
-    _rides(output_dir).append(rides, batch_id)
+    new_trips, new_fares = new.where("is_trip"), new.where("NOT is_trip")
+    if not batch_id:
+        _rides(output_dir).append(merge_rides(new_trips, new_fares), batch_id)
+        return
+    earlier = received.read(arrived.sparkSession, months).where(f"{BATCH} < {batch_id}")
+    with stored_briefly(stored_partners(earlier, new)) as partners:
+        fares = new_fares.unionByName(partners.where("NOT is_trip"))
+        late_paid = merge_rides(partners.where("is_trip"), new_fares)
+        _rides(output_dir).append(merge_rides(new_trips, fares).union(late_paid), batch_id)
 
 
 def start_live_merge(

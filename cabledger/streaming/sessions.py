@@ -6,9 +6,10 @@ trip extends a stored session or joins two, and the absorbed session is deleted.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,14 +25,20 @@ from cabledger.workspace import stored_briefly
 SESSION_GAP = 90 * MINUTE
 
 _LICENCE = ["hack_license"]
+_MONTHS = ("first_month", "last_month")
 
 
 def _sessions(output_dir: str) -> KeyedTable:
     schema = (
         "hack_license string, first_pickup timestamp_ntz, last_pickup timestamp_ntz, "
-        "trips bigint, metered_secs bigint"
+        "trips bigint, metered_secs bigint, first_month int, last_month int"
     )
-    return KeyedTable(f"{output_dir}/sessions", schema, ("hack_license", "first_pickup"))
+    key = ("hack_license", "first_pickup")
+    return KeyedTable(f"{output_dir}/sessions", schema, key, partition_by=_MONTHS)
+
+
+def _calendar_month(time: Column) -> Column:
+    return 100 * F.year(time) + F.month(time)
 
 
 def _changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,10 +72,29 @@ def _changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         from_micros("end").alias("last_pickup"),
         "trips",
         "metered_secs",
+        _calendar_month(from_micros("start")).alias("first_month"),
+        _calendar_month(from_micros("end")).alias("last_month"),
         F.expr(f"start <> session_start AS {DELETED}"),
     )
 
 
+def sessions_within_reach(
+    spark: SparkSession, output_dir: str, earliest: int, latest: int, before: float = math.inf
+) -> DataFrame:
+    """The sessions that pickups from ``earliest`` to ``latest`` could join; no other month is read.
+
+    Sessions only ever grow, so one that is within reach stays within reach.
+    """
+    since, until = (from_micros(F.lit(at)) for at in (earliest - SESSION_GAP, latest + SESSION_GAP))
+    within_reach = (
+        (F.col("last_pickup") >= since)
+        & (F.col("last_month") >= _calendar_month(since))
+        & (F.col("first_pickup") <= until)
+        & (F.col("first_month") <= _calendar_month(until))
+    )
+    return _sessions(output_dir).read(spark, before, within_reach)
+
+
 def update_sessions(output_dir: str, trips: DataFrame, batch_id: int) -> None:
     """Merge a batch's complete trips into the stored sessions of their drivers."""
     table = _sessions(output_dir)
@@ -84,11 +110,7 @@ def update_sessions(output_dir: str, trips: DataFrame, batch_id: int) -> None:
         earliest, latest = arrived.agg(F.min("start"), F.max("end")).first()
         if earliest is None:
             return
-        # Sessions only ever grow, so one within reach of the batch stays within reach.
-        within_reach = (to_micros("last_pickup") >= earliest - SESSION_GAP) & (
-            to_micros("first_pickup") <= latest + SESSION_GAP
-        )
-        stored = table.read(trips.sparkSession, before=batch_id, where=within_reach)
+        stored = sessions_within_reach(trips.sparkSession, output_dir, earliest, latest, batch_id)
         theirs = stored.join(arrived.select(*_LICENCE).distinct(), _LICENCE, "left_semi")
         table.apply(_changes(arrived, theirs), batch_id)
 
@@ -102,4 +124,4 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _sessions(output_dir).read(spark)
+    return _sessions(output_dir).read(spark).drop(*_MONTHS)

@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.sources.files import partition_numbers
+from cabledger.sources.files import exists, partition_numbers
 from cabledger.sources.monthly import overwrite_partitions, read_months
+from cabledger.sources.tables import local_table
 
 BATCH = "batch"
 DELETED = "deleted"
+_BEFORE = "before_batch"
 
 
 def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -29,27 +31,64 @@ def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
 class AppendTable:
     """A table that only grows, stored as ``<month_column>=N/batch=B``.
 
-    ``schema`` ends with ``month_column``.
+    ``schema`` ends with ``month_column``. Once a month has ``compact_every`` folders to read, its
+    finished batches are written out together, under ``_compacted``, and readers start from there.
+    That copy appears whole or not at all and never holds a batch that may be run again. Nothing is
+    removed, so the month folders remain a plain table for other tools.
     """
 
     path: str
     schema: str
     month_column: str = "month"
+    compact_every: int = 32
 
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, {BATCH} bigint"
 
+    @property
+    def _compacted(self) -> str:
+        return f"{self.path}/_compacted"
+
+    def _live_folders(self, spark: SparkSession, month: int) -> tuple[list[str], list[str]]:
+        """A month's latest compacted copy, if it has one, and the batches from there on."""
+        loose, packed = (f"{at}/{self.month_column}={month}" for at in (self.path, self._compacted))
+        latest = partition_numbers(spark, packed, _BEFORE)[-1:]
+        batches = (n for n in partition_numbers(spark, loose, BATCH) if n >= max(latest, default=0))
+        copies = [f"{packed}/{_BEFORE}={n}" for n in latest]
+        return copies, [f"{loose}/{BATCH}={n}" for n in batches]
+
+    def _scan(self, spark: SparkSession, base: str, folders: list[str]) -> DataFrame:
+        nothing = local_table(spark, [], self._stored_schema)
+        reader = spark.read.schema(self._stored_schema).option("basePath", base)
+        return reader.parquet(*folders).select(*nothing.columns) if folders else nothing
+
     def append(self, rows: DataFrame, batch_id: int) -> list[int]:
         """Store a batch's rows, and return the months that they fall in."""
+        spark = rows.sparkSession
         written = Observation()
         observed = rows.observe(written, F.collect_set(self.month_column).alias("months"))
         overwrite_partitions(_numbered(observed, batch_id), self.path, self.month_column, BATCH)
-        return written.get["months"]
+        months = written.get["months"]
+        if batch_id >= self.compact_every:
+            self._compact(spark, months, batch_id)
+        return months
+
+    def _compact(self, spark: SparkSession, months: Collection[int], before: int) -> None:
+        crowded = [n for n in months if len(self._live_folders(spark, n)[1]) > self.compact_every]
+        if crowded:
+            finished = self.read(spark, crowded).where(f"{BATCH} < {before}")
+            copy = finished.withColumn(_BEFORE, F.lit(before)).hint("rebalance", self.month_column)
+            overwrite_partitions(copy, self._compacted, self.month_column, _BEFORE)
 
     def read(self, spark: SparkSession, months: Collection[int] | None = None) -> DataFrame:
         """The rows of some months, or all, each with its ``batch``."""
-        return read_months(spark, self.path, self._stored_schema, months, self.month_column)
+        if not exists(spark, self._compacted):
+            return read_months(spark, self.path, self._stored_schema, months, self.month_column)
+        stored = partition_numbers(spark, self.path, self.month_column)
+        live = [self._live_folders(spark, n) for n in stored if months is None or n in months]
+        packed = self._scan(spark, self._compacted, [at for own, _ in live for at in own])
+        return packed.union(self._scan(spark, self.path, [at for _, own in live for at in own]))
 
     def read_batch(self, spark: SparkSession, months: Collection[int], batch_id: int) -> DataFrame:
         """One batch's rows, given the months that ``append`` returned.
@@ -57,9 +96,8 @@ class AppendTable:
         Spark sees the size of these files alone, and so joins a small batch with a large table
         without shuffling the table.
         """
-        folders = (f"{self.path}/{self.month_column}={n}/{BATCH}={batch_id}" for n in months)
-        reader = spark.read.schema(self._stored_schema).option("basePath", self.path)
-        return reader.parquet(*folders)
+        folders = [f"{self.path}/{self.month_column}={n}/{BATCH}={batch_id}" for n in months]
+        return self._scan(spark, self.path, folders)
 
 
 @dataclass(frozen=True)
@@ -69,12 +107,14 @@ class KeyedTable:
     A batch writes only its changes, and reading takes each key's latest. After
     ``snapshot_every`` batches with changes the whole table is written out, so that reading never
     goes further back. Folders numbered below the latest snapshot are then free to be expired.
+    Within a batch, rows are stored by ``partition_by``, so that a filter on those skips folders.
     """
 
     path: str
     schema: str
     key: tuple[str, ...]
     snapshot_every: int = 32
+    partition_by: tuple[str, ...] = ()
 
     @property
     def _changes(self) -> str:
@@ -90,15 +130,18 @@ class KeyedTable:
             [n for n in partition_numbers(spark, folder, BATCH) if n < before]
             for folder in (self._snapshots, self._changes)
         )
-        return snapshots[-1:], [n for n in changes if n > max(snapshots, default=-1)]
+        whole = [n for n in snapshots if exists(spark, f"{self._snapshots}/{BATCH}={n}/_SUCCESS")]
+        return whole[-1:], [n for n in changes if n > max(whole, default=-1)]
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or update one row per key; a true column ``deleted`` removes the key instead."""
         spark = changes.sparkSession
-        overwrite_partitions(_numbered(changes, batch_id), self._changes, BATCH)
+        overwrite_partitions(_numbered(changes, batch_id), self._changes, BATCH, *self.partition_by)
         if len(self._live_batches(spark, batch_id + 1)[1]) >= self.snapshot_every:
+            # A snapshot counts only once the marker of a finished write is in its folder.
             whole = self.read(spark, before=batch_id + 1)
-            overwrite_partitions(_numbered(whole, batch_id), self._snapshots, BATCH)
+            writer = whole.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*self.partition_by).parquet(f"{self._snapshots}/{BATCH}={batch_id}")
 
     def read(
         self, spark: SparkSession, before: float = math.inf, where: Column | str = "true"
@@ -110,7 +153,7 @@ class KeyedTable:
         """
         schema = f"{self.schema}, {DELETED} boolean, {BATCH} bigint"
         snapshot, changes = self._live_batches(spark, before)
-        versions = read_months(spark, self._snapshots, schema, snapshot, BATCH).union(
+        versions = read_months(spark, self._snapshots, schema, snapshot, BATCH).unionByName(
             read_months(spark, self._changes, schema, changes, BATCH)
         )
         values = [name for name in versions.columns if name not in (*self.key, BATCH)]

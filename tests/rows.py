@@ -110,6 +110,11 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(row[0] if len(columns) == 1 else tuple(row) for row in found)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands, without the one that adaptive execution began with."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
 def files_under(folder: Path | str) -> dict[str, int]:
     """The files' paths and times of change, to tell whether any was rewritten."""
     return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*") if p.is_file()}

@@ -17,9 +17,10 @@ from cabledger.sources.csv_feed import watch_feed
 from cabledger.sources.tables import local_table
 from cabledger.streaming import cleaning, matching, sessions, totals
 from cabledger.streaming.tables import AppendTable, KeyedTable
+from cabledger.workspace import store
 from tests.awkward import awkward_feeds
 from tests.compare import assert_same_rows
-from tests.rows import at, bag, deliver, fare, feed_rows, settings, to_arrow, trip
+from tests.rows import at, bag, deliver, fare, feed_rows, final_plan, settings, to_arrow, trip
 
 AWKWARD = dict(zip(FEEDS, awkward_feeds(seed=5, keys=400)))
 
@@ -197,3 +198,44 @@ def test_a_keyed_table_reads_from_its_latest_snapshot(spark, tmp_path):
     assert bag(table.read(spark, before=1), "value") == {1: 3}
     folders = {Path(name).parent.parts[-2:] for name in table.read(spark).inputFiles()}
     assert folders == {("snapshots", "batch=1"), ("changes", "batch=2")}
+
+
+def test_compaction_bounds_the_folders_read_and_survives_repeated_batches(spark, tmp_path):
+    table = AppendTable(str(tmp_path), "note int, month int", compact_every=2)
+    for batch_id in range(6):
+        rows = [(batch_id, 1), *[(batch_id, 2)] * (batch_id == 0)]
+        for _ in range(2):
+            table.append(local_table(spark, rows, table.schema), batch_id)
+    expected = {(0, 2, 0): 1, **{(n, 1, n): 1 for n in range(6)}}
+    assert bag(table.read(spark), "note", "month", "batch") == expected
+    assert bag(spark.read.parquet(str(tmp_path)), "note", "month", "batch") == expected
+    folders = {Path(name).parent.name for name in table.read(spark, [1]).inputFiles()}
+    assert folders == {"before_batch=4", "batch=4", "batch=5"}
+
+
+def test_a_small_batch_beside_a_stored_hot_key_shuffles_no_stored_month(spark, tmp_path):
+    def arrived(trips, fares):
+        return matching.arrivals(feed_rows(spark, TRIPS, trips), feed_rows(spark, FARES, fares))
+
+    waiting = [{"pickup_datetime": at(minutes=n), "medallion": "OTHER"} for n in range(50)]
+    old = store(arrived([trip()] * 5_000 + [trip(**key) for key in waiting], [fare()]))
+    new = store(arrived([], [fare(**key) for key in waiting]))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        partners = matching.stored_partners(old, new)
+        assert len(partners.collect()) == 50
+        plan = final_plan(partners)
+    assert "Exchange hashpartitioning" not in plan
+    assert "GreaterThanOrEqual(pickup_datetime" in plan
+
+
+def test_a_session_batch_reads_only_the_months_within_reach(spark, tmp_path):
+    trips = [trip(pickup_datetime=at(days=30 * month)) for month in range(4)]
+    sessions.update_sessions(str(tmp_path), feed_rows(spark, TRIPS, trips), 0)
+    # The files of January and April are spoilt, to show that they aren't opened.
+    for month in (202401, 202404):
+        (file,) = tmp_path.rglob(f"last_month={month}/*.parquet")
+        file.write_bytes(b"spoilt")
+    late = feed_rows(spark, TRIPS, [trip(pickup_datetime=at(days=30, hours=1))])
+    sessions.update_sessions(str(tmp_path), late, 1)
+    changes = spark.read.parquet(f"{tmp_path}/sessions/changes/batch=1")
+    assert bag(changes, "first_pickup", "trips") == {(at(days=30), 2): 1}
