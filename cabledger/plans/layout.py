@@ -39,6 +39,22 @@ class Output:
     def current_fares(self) -> str:
         return f"{self.root}/current_fares"
 
+    @property
+    def repaired(self) -> str:
+        return f"{self.root}/repaired_rides"
+
+    @property
+    def repair_log(self) -> str:
+        return f"{self.root}/repair_log"
+
+    @property
+    def open_rides(self) -> str:
+        return f"{self.root}/open_rides"
+
+    @property
+    def cab_history(self) -> str:
+        return f"{self.root}/cab_history"
+
     @property
     def activity_sketches(self) -> str:
         return f"{self.root}/activity_sketches"

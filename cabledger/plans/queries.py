@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cabledger.feeds import FARES, FEEDS, TRIPS
 from cabledger.operators.merge import merge_rides
 from cabledger.operators.stacking import stack
-from cabledger.plans import publish, resend
+from cabledger.plans import open_data, publish, repair, resend
+from cabledger.plans.cab_history import CabHistory
 from cabledger.plans.layout import Output
 from cabledger.sources.audit_log import read_audit, update_audit
+from cabledger.sources.monthly import in_months, months_in
 from cabledger.sources.tables import load_both, load_fares, load_feeds, load_resent, load_trips
 
 DEFAULT_REQUESTED_MONTHS = (6, 7, 8, 40)
+LAST_INITIAL_MONTH = 10
 
 
 def clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,3 +96,30 @@ def upsert_resent_fares(
     resend.store_fares(load_fares(spark, data_dir), output)
     resend.upsert_fares(load_resent(spark, data_dir)[FARES], output)
     return resend.read_current_fares(spark, output)
+
+
+def repair_and_publish_rides(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill the missing values that follow from others, and publish the rides, repairs marked."""
+    return repair.publish_repaired(*load_both(spark, data_dir), Output.at(spark, output_dir))
+
+
+def publish_open_rides(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Release the rides without ids, time and place coarsened until five drivers share them."""
+    rides = merge_rides(*load_both(spark, data_dir))
+    return open_data.release_rides(rides, Output.at(spark, output_dir).open_rides)
+
+
+def driver_cab_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store which cab each driver used when, from the first ten files, and add each later file."""
+    history = CabHistory(Output.at(spark, output_dir).cab_history)
+    trips = load_trips(spark, data_dir)
+    history.add_files(trips.where(f"month <= {LAST_INITIAL_MONTH}"))
+    for month in months_in(trips.where(f"month > {LAST_INITIAL_MONTH}")):
+        history.add_files(in_months(trips, [month]))
+    return history.read(spark)

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabledger.operators.merge import merge_rides
-from cabledger.operators.sampling import stratified_sample
+from cabledger.operators.merge import distinct_rides, merge_rides
+from cabledger.operators.sampling import sample_counted
 from cabledger.plans.layout import Output
-from cabledger.reports import demand, geocoding, network, places, revenue, sketches, workforce
-from cabledger.sources.tables import load_both, load_fares, load_trips
+from cabledger.reports import (
+    borders,
+    demand,
+    geocoding,
+    network,
+    places,
+    revenue,
+    sketches,
+    workforce,
+)
+from cabledger.sources.tables import load_both, load_fares, load_places, load_trips
 
 SAMPLE_ONE_IN = 100
 
@@ -114,6 +123,12 @@ def reverse_geocode_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.name_pickups(rides, geocoding.neighbourhoods(spark))
 
 
+def pickup_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each ride with the place of the gazetteer whose border encloses its pickup."""
+    rides = merge_rides(*load_both(spark, data_dir))
+    return borders.place_pickups(rides, load_places(spark, data_dir))
+
+
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the matrix of trips and travel times between cells for each quarter of the day."""
     return network.flows(load_trips(spark, data_dir))
@@ -150,5 +165,5 @@ def frequent_medallions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_ride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a weighted one percent of the rides of every month and slot."""
-    rides = merge_rides(*load_both(spark, data_dir))
-    return stratified_sample(rides, ["month", "pickup_time"], SAMPLE_ONE_IN)
+    rides = distinct_rides(*load_both(spark, data_dir))
+    return sample_counted(rides, "rides", ["month", "pickup_time"], SAMPLE_ONE_IN)

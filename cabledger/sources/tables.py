@@ -5,6 +5,7 @@
 ``trip_resent``, ``fare_resent``  second deliveries of whole files, in the same form
 ``trip_csv``, ``fare_csv``        raw lines: ``file_name``, ``line_no``, ``line_text``
 ``feed_files``                    a listing: ``file_path``, ``size_bytes``, ``modified_at``
+``places``                        a gazetteer: ``place_id``, ``place``, ``borough``, ``border``
 ================================  ==============================================================
 """
 
@@ -69,6 +70,10 @@ def load_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LISTING_SCHEMA).parquet(table_path(data_dir, "feed_files"))
 
 
+def load_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "places"))
+
+
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:

@@ -1,10 +1,13 @@
+from decimal import Decimal
+
 import numpy as np
 import pytest
 
 from cabledger.functions.grid import LONGITUDE_SCALE
 from cabledger.reports import geocoding
-from cabledger.reports.queries import reverse_geocode_pickups
-from cabledger.sources.tables import local_table
+from cabledger.reports.borders import place_pickups
+from cabledger.reports.queries import pickup_places, reverse_geocode_pickups
+from cabledger.sources.tables import load_places, local_table
 from cabledger.sql import with_shared_views
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import bag, trip, trips_of
@@ -39,3 +42,60 @@ def test_another_gazetteer_and_radius(spark):
     trips = trips_of(spark, *(trip(pickup_longitude=x, pickup_latitude=y) for x, y in points))
     named = geocoding.name_pickups(trips, gazetteer, max_km=0.2)
     assert bag(named, "place") == {"Pier": 1, "Mill": 1, None: 3}
+
+
+def encloses(ring, x, y):
+    """By the winding of the ring around the point, with points on an edge inside."""
+    ahead = ring - (x, y)
+    following = np.roll(ahead, -1, axis=0)
+    cross = ahead[:, 0] * following[:, 1] - ahead[:, 1] * following[:, 0]
+    dot = (ahead * following).sum(axis=1)
+    turns = round(np.arctan2(cross, dot).sum() / (2 * np.pi))
+    return ((cross == 0) & (dot <= 0)).any() or turns % 2 == 1
+
+
+def test_every_ride_gets_the_first_place_whose_border_encloses_it(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    rings = {}
+    for place in sorted(load_places(spark, data_dir).collect()):
+        whole = (corner for corner in place.border or [] if corner and None not in tuple(corner))
+        corners = [[int(degrees * 10**6) for degrees in corner] for corner in whole]
+        if len(set(map(tuple, corners))) >= 3:
+            rings[place.place_id] = np.array(corners)
+    boxes = {number: (*ring.min(axis=0), *ring.max(axis=0)) for number, ring in rings.items()}
+    placed = pickup_places(spark, data_dir).toArrow()
+    rides = run_sql(with_shared_views("FROM merged_table"), data_dir)
+    assert_same_rows(placed.select(rides.column_names), rides)
+    assert placed["place_id"].null_count < placed.num_rows / 2
+    for ride in placed.to_pylist():
+        x, y = (int(ride[f"pickup_{name}"] * 10**6) for name in ("longitude", "latitude"))
+        near = (n for n, (w, s, e, t) in boxes.items() if w <= x <= e and s <= y <= t)
+        assert ride["place_id"] == next((n for n in near if encloses(rings[n], x, y)), None)
+
+
+def test_edges_notches_overlaps_and_broken_borders(spark):
+    # The places are made up for the test. Corners are in hundredths of a degree from (1, 1).
+    borders = {
+        1: [(1, 0), (2, 0), (2, 1), (1, 1), (1, 0)],
+        2: [(0, 0), (0, 4), (None, 9), (2, 2), (4, 4), (4, 0)],
+        3: [(4, 0), (6, 0), (4, 4)],
+        4: [(7, 7), (8, 8)],
+        5: None,
+    }
+
+    def degrees(hundredths):
+        return None if hundredths is None else 1 + Decimal(str(hundredths)) / 100
+
+    places = spark.createDataFrame(
+        [(n, "", None, b and [tuple(map(degrees, at)) for at in b]) for n, b in borders.items()],
+        "place_id long, place string, borough string, "
+        "border array<struct<longitude: decimal(9,6), latitude: decimal(9,6)>>",
+    )
+    expected = {(1.5, 0.5): 1, (2, 1): 1, (1, 2): 2, (2, 2): 2, (2, 3): None, (4, 1): 2, (5, 2): 3}
+    expected |= {(5.0001, 2): None, (7, 7): None, (-1, 4): None}
+    trips = [
+        trip(rate_code=n, pickup_longitude=degrees(x), pickup_latitude=degrees(y))
+        for n, (x, y) in enumerate(expected)
+    ]
+    found = place_pickups(trips_of(spark, *trips), places)
+    assert set(bag(found, "rate_code", "place_id")) == set(enumerate(expected.values()))
