@@ -5,6 +5,8 @@ When a published figure is in doubt, these show what each step makes of the rows
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from cabledger.sources.tables import (
 
 PICKUP = "pickup_datetime"
 
+FIRST_QUARTER = (1, 2, 3)
+
 
 def _flagged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     pruned = cleaning.prune(load_feed(spark, data_dir, feed), feed)
@@ -179,13 +183,15 @@ def sink_month_overwrite(
 
 
 def scan_month_parquet(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: Collection[int] = FIRST_QUARTER,
 ) -> DataFrame:
-    """Store the clean fares by month, and read them back through their months' folders."""
+    """Store all clean fares by month, and read some months back without listing the others."""
     path = Output.at(spark, output_dir).clean(FARES)
     fares = load_fares(spark, data_dir)
-    months = months_in(fares)
-    write_months(cleaning.clean_fares(fares), path, months)
+    write_months(cleaning.clean_fares(fares), path, months_in(fares))
     return read_months(spark, path, CLEAN_FARE_SCHEMA, months)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from cabledger.catalog import all_queries
 from cabledger.feeds import TRIPS
+from cabledger.operators import tally
 from cabledger.operators.cleaning import clean_trips
 from cabledger.operators.merge import merge_rides
 from cabledger.sources.monthly import in_months
@@ -65,6 +66,34 @@ def test_totals_per_key_need_one_scan_per_feed_and_no_join(spark, small_dir, pla
     assert len(re.findall(r"Exchange hashpartitioning.*pickup_datetime", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fare_percentiles_by_slot",
+        "pickup_cell_heatmap",
+        "busiest_cells_per_slot",
+        "tips_by_payment_and_distance",
+        "fare_outliers",
+    ],
+)
+def test_grouped_rides_shuffle_each_feed_once(spark, small_dir, plan_of, monkeypatch, name):
+    plans = []
+
+    def paired_groups(*sides):
+        plans.append(plan_of(groups := pair(*sides)))
+        return groups
+
+    pair = tally._paired_groups
+    monkeypatch.setattr(tally, "_paired_groups", paired_groups)
+    QUERIES[name](spark, small_dir)
+    assert [plan.count("Exchange") for plan in plans] == [2]
+
+
+def test_reading_some_months_lists_no_other(spark, small_dir):
+    files = QUERIES["scan_month_parquet"](spark, small_dir).inputFiles()
+    assert {re.search(r"month=(\d+)", name).group(1) for name in files} == {"1", "2", "3"}
+
+
 def test_top_cells_are_cut_down_before_their_shuffle(spark, small_dir, plan_of):
     plan = plan_of(QUERIES["busiest_cells_per_slot"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
