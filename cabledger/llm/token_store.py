@@ -12,49 +12,82 @@ search for some documents skips stripes and row groups by their ranges and Bloom
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cabledger.llm.batches import chunks, expose_package, whole_text
 from cabledger.llm.vocabulary import PieceMemo, append_id, id_lists, load_tokenizer
 
 TOKEN_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _PIECES_PER_CALL = 256
+# Latin letters after at most one space, which a byte-level pre-tokenizer leaves as one word.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def _encode_together(tokenizer: Tokenizer, fence: str, pieces: list[str]) -> Iterator[bytes]:
+    """Each piece's packed ids. A call costs more than a piece, so many share one.
+
+    They are parted by ``fence``. Where that doesn't stay a token of its own, each gets a call.
+    """
+
+    def encode(text: str) -> array:
+        return array("i", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    fence_id = encode(fence)[0] if len(encode(fence)) == 1 else -1
+    for start in range(0, len(pieces), _PIECES_PER_CALL):
+        group = pieces[start : start + _PIECES_PER_CALL]
+        ids = encode(fence.join(group))
+        fences = (4 * np.flatnonzero(np.asarray(ids) == fence_id)).tolist()
+        if len(fences) == len(group) - 1:
+            packed = ids.tobytes()
+            yield from [packed[a + 4 : b] for a, b in zip([-4, *fences], [*fences, len(packed)])]
+        else:
+            yield from (encode(piece).tobytes() for piece in group)
+
+
+def _without_splitting(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The same model for input that is a word already, if splitting is all that it would skip."""
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    if (
+        tokenizer.normalizer is not None
+        or not isinstance(tokenizer.pre_tokenizer, ByteLevel)
+        or not isinstance(model, BPE)
+        or any((model.end_of_word_suffix, model.continuing_subword_prefix, model.ignore_merges))
+        or any(_PLAIN_WORD.fullmatch(token.content) for token in added)
+    ):
+        return None
+    bare = Tokenizer(model)
+    bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return bare
 
 
 class LibraryEncoder:
     """Encodes texts with the tokenizers library, which sees each distinct piece once."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
+        fences = (t.content for t in added if not (t.lstrip or t.rstrip or t.single_word))
+        bare = _without_splitting(tokenizer)
+        self._encode_any = partial(_encode_together, tokenizer, next(fences, ""))
+        self._encode_words = partial(_encode_together, bare, "\0") if bare else self._encode_any
         self._memo = PieceMemo(self._encode_pieces)
-        added = tokenizer.get_added_tokens_decoder().items()
-        self._fence = next(((i, token.content) for i, token in added if token.special), None)
-
-    def _encode(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.frombuffer(array("i", encoding.ids), np.int32)
-
-    def _encode_together(self, pieces: list[str]) -> list[bytes]:
-        """A call costs more than a piece does, so pieces share one, parted by a special token."""
-        if self._fence:
-            fence_id, fence = self._fence
-            ids = self._encode(fence.join(pieces))
-            fences = (4 * np.flatnonzero(ids == fence_id)).tolist()
-            if len(fences) == len(pieces) - 1:
-                packed = ids.tobytes()
-                return [packed[a + 4 : b] for a, b in zip([-4, *fences], [*fences, len(packed)])]
-        return [self._encode(piece).tobytes() for piece in pieces]
-
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            yield from self._encode_together(pieces[start : start + _PIECES_PER_CALL])
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        plain = list(map(_PLAIN_WORD.fullmatch, pieces))
+        words = self._encode_words(list(compress(pieces, plain)))
+        others = self._encode_any([piece for piece, match in zip(pieces, plain) if not match])
+        return [next(words if match else others) for match in plain]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._memo(texts)
@@ -88,10 +121,10 @@ def _encode_in_order(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
                 written += len(ids)
 
     return (
-        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .withColumn("shard", F.spark_partition_id())
+        .select("doc_id", whole_text().alias("text"), F.spark_partition_id().alias("shard"))
         .mapInArrow(encode_shard, TOKEN_SCHEMA)
     )
 
