@@ -88,7 +88,9 @@ def _choose_landmarks(sample: DataFrame, count: int) -> list[bytes]:
         rows = (presence(texts[place : place + 1]) for place in range(len(texts)))
         return [[np.packbits(row > 0).tobytes() for row in rows]]
 
-    chosen = with_text_columns(sample.orderBy("turn", "label").limit(count), "bits binary", pack)
+    firsts = sample.groupBy("label").agg(F.min("turn").alias("first_turn"))
+    ranked = sample.join(F.broadcast(firsts), "label").orderBy(F.expr("turn - first_turn"), "label")
+    chosen = with_text_columns(ranked.limit(count), "bits binary", pack)
     return sorted(bytes(row.bits) for row in chosen.select("bits").collect())
 
 
@@ -124,14 +126,12 @@ def fit_languages(
     Rows without a language or a letter are left out. With none left, the model knows only "und".
     """
     expose_package(docs.sparkSession)
-    labelled = docs.where(has_letter()).select(
-        "doc_id", whole_text().alias("text"), F.col("lang").cast("string").alias("label")
-    )
-    drawn, shares = draw_evenly(labelled, max_rows)
-    if not shares:
-        return LanguageModel((UNDETERMINED,), np.zeros((1 << _GRAM_BITS, 1), np.float32))
-    languages = sorted(shares)
-    with stored_briefly(drawn) as sample:
+    label = F.col("lang").cast("string").alias("label")
+    drawn, _ = draw_evenly(docs.select("doc_id", whole_text().alias("text"), label), max_rows)
+    with stored_briefly(drawn.where(has_letter())) as sample:
+        languages = sorted(row.label for row in sample.select("label").distinct().collect())
+        if not languages:
+            return LanguageModel((UNDETERMINED,), np.zeros((1 << _GRAM_BITS, 1), np.float32))
         packed = _choose_landmarks(sample, landmarks)
         gram, moments = np.hsplit(_normal_equations(sample, packed, languages), [len(packed)])
     basis = _landmark_matrix(packed)

@@ -151,8 +151,9 @@ def fit_toxicity(
         if size is None:
             return ToxicityModel(KeyIndex(np.zeros(0, np.uint32)), np.zeros(0), -0.01)
         shards = size // _SHARD_BYTES + 1
+        shard = F.pmod(F.hash("doc_id"), F.lit(shards))
         learned = (
-            sample.select("text", "label", (F.col("turn") % shards).alias("shard"))
+            sample.select("text", "label", shard.alias("shard"))
             .repartitionById(shards, "shard")
             .groupBy("shard")
             .applyInArrow(learn, "feature long, weight double")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import Counter
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
@@ -14,25 +17,33 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0
 
 
+def _by_label(values: Mapping) -> Column:
+    lookup = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return lookup[F.col("label")]
+
+
 def draw_evenly(rows: DataFrame, max_rows: int) -> tuple[DataFrame, dict]:
     """At most ``max_rows`` of the rows with a ``label``, and the share drawn of each label.
 
-    Every label gets the same quota, so that rare ones aren't lost. The lot is a hash of
-    ``doc_id``, hence the same in every run. ``turn`` numbers the rows of a label from 1. Only
-    rows whose lot can win are shuffled.
+    Every label gets the same quota, so that rare ones aren't lost. The lowest lots win, and a lot
+    is a hash of ``doc_id``, hence the same in every run. ``turn`` is about a row's rank within its
+    label. No row is shuffled: only the lots that can win, little more than ``max_rows``, are
+    collected to find each label's highest winning one.
     """
+    lot = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(_TICKETS)) / _TICKETS
     rows = rows.where(F.col("label").isNotNull())
     sizes = dict(rows.groupBy("label").count().limit(max_rows + 1).collect())
     if len(sizes) > max_rows:
         raise ValueError(f"There are more labels than the {max_rows} rows to be drawn.")
     if not sizes:
-        return rows.withColumn("turn", F.lit(1)), {}
+        return rows.withColumn("turn", lot), {}
     quota = max_rows // len(sizes)
-    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("label")]
-    lot = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(_TICKETS)) / _TICKETS
-    drawn = (
-        rows.where(lot * size < 1.1 * quota + 20)
-        .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy(lot)))
-        .where(F.col("turn") <= quota)
-    )
-    return drawn, {label: min(1.0, quota / count) for label, count in sizes.items()}
+    turn = lot * _by_label(sizes)
+    hopeful = rows.where(turn < 1.1 * quota + 20).groupBy("label", lot).count()
+    highest, drawn = dict.fromkeys(sizes, -1.0), Counter()
+    for label, own_lot, count in sorted(hopeful.collect()):
+        if drawn[label] + count <= quota:
+            highest[label] = own_lot
+        drawn[label] += count
+    winners = rows.where(lot <= _by_label(highest)).withColumn("turn", turn)
+    return winners, {label: min(1.0, quota / size) for label, size in sizes.items()}
