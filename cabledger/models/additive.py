@@ -5,16 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Model, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions import ColumnOrName, as_column
 from cabledger.functions.grid import zone_of
-from cabledger.workspace import cut_lineage
+from cabledger.workspace import cut_lineage, scratch_folder
 
 # Months up to this one train a model, and later ones try it out.
 LAST_TRAINING_MONTH = 10
@@ -65,4 +65,18 @@ def fit_additive(
         VectorAssembler(inputCols=[*numbers, "effects"], outputCol="features"),
         _LEARNERS[family](weightCol="weight", regParam=penalty, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(summary)
+    *features, fitted = Pipeline(stages=stages).fit(summary).stages
+    return PipelineModel([*features, _without_summary(summary.sparkSession, fitted)])
+
+
+def _without_summary(spark: SparkSession, model: Model) -> Model:
+    """A model that can be sent to executors.
+
+    A two-class model's training summary holds the session, which can't be serialised once it has
+    observed a query. A model that is saved and loaded has no summary.
+    """
+    if not isinstance(model, LogisticRegressionModel):
+        return model
+    with scratch_folder(spark, "model") as folder:
+        model.save(folder)
+        return LogisticRegressionModel.load(folder)

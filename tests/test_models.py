@@ -12,6 +12,7 @@ from cabledger.models import anomalies, duration, forecast, queries, stands, tar
 from cabledger.operators.merge import merge_rides
 from cabledger.sources.tables import load_both, load_trips
 from cabledger.sql import with_shared_views
+from cabledger.workspace import store_counted
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, bag, fare, fares_of, trip, trips_of
 
@@ -122,6 +123,13 @@ def test_tip_predictions_do_not_read_the_tip_or_the_total(spark, small_dir):
     assert tipping.predict_tipping(tipping.fit_tipping(*feeds), blind).count() == blind.count()
 
 
+def test_tips_are_predicted_in_a_session_that_has_observed_a_query(spark):
+    store_counted(spark.range(1))
+    trips, fares = trips_of(spark, trip()), fares_of(spark, fare(), fare(tip_amount=0))
+    tipped = tipping.predict_tipping(tipping.fit_tipping(trips, fares), merge_rides(trips, fares))
+    assert tipped.first().tip_probability == pytest.approx(0.5)
+
+
 @FOLDERS
 def test_the_forecast_covers_the_horizon_and_beats_naive_ones(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
