@@ -83,21 +83,33 @@ def _softmax(margins: Column) -> Column:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Calibrated margins over ``CLASSES``: those of an empty paragraph, and what n-grams add."""
+    """Calibrated margins over ``CLASSES``: those of an empty paragraph, and what n-grams add.
+
+    ``commonness`` says in how many paragraphs of prose the n-grams' words were seen.
+    """
 
     intercepts: Sequence[float]
     weights: Mapping[str, Sequence[float]]
     templates: Mapping[str, Sequence[Sequence[str]]]
+    commonness: Mapping[str, int]
 
     def cue_words(self) -> list[str]:
-        """Words of which a paragraph must have one, or else "none" is sure to be its likeliest."""
+        """Words of which a paragraph must have one, or else "none" is sure to be its likeliest.
+
+        What an n-gram can gain on "none" is charged to its rarest word. The commonest words are
+        then let off, as long as all their gains together can't make up the lead of "none".
+        """
+        seen = defaultdict(int, self.commonness)
         gains: dict[str, float] = defaultdict(float)
         for gram, weights in self.weights.items():
-            gains[max(gram.split(), key=len)] += max(weights) - weights[0]
+            gains[min(gram.split(), key=seen.__getitem__)] += max(weights) - weights[0]
         lead = self.intercepts[0] - max(self.intercepts[1:])
-        cues = sorted(gains, key=gains.get, reverse=True)
-        while cues and gains[cues[-1]] < lead:
-            lead -= gains[cues.pop()]
+        cues = []
+        for word in sorted(gains, key=lambda word: (-seen[word], gains[word])):
+            if gains[word] < lead:
+                lead -= gains[word]
+            else:
+                cues.append(word)
         return cues
 
     def probabilities(self, grams: Column) -> Column:
@@ -209,12 +221,13 @@ def fit_licences(
         )
         fitted = learner.fit(vectors.where("NOT calibrating"))
         temperature = _best_temperature(fitted.transform(vectors.where("calibrating")))
-    columns = zip(counter.vocabulary, fitted.coefficientMatrix.toArray().T / temperature)
-    return LicenceModel(
-        (fitted.interceptVector.toArray() / temperature).tolist(),
-        {gram: weights.tolist() for gram, weights in sorted(columns) if weights.any()},
-        _templates(docs.sparkSession),
-    )
+        columns = zip(counter.vocabulary, fitted.coefficientMatrix.toArray().T / temperature)
+        weights = {gram: column.tolist() for gram, column in sorted(columns) if column.any()}
+        used = sorted({word for gram in weights for word in gram.split()})
+        words = background.select(F.explode(F.array_distinct(_words("prose"))).alias("word"))
+        commonness = dict(words.where(F.col("word").isin(used)).groupBy("word").count().collect())
+    intercepts = (fitted.interceptVector.toArray() / temperature).tolist()
+    return LicenceModel(intercepts, weights, _templates(docs.sparkSession), commonness)
 
 
 def find_notices(
