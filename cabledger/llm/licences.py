@@ -38,7 +38,7 @@ _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|\s*\n)"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _MIGHT_BE_A_NOTICE = r"(?i)licen[cs]|copyright|rights|permission|public domain|proprietary"
 _VARIANTS = 4
-_TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
+_TEMPERATURES = (0.5, 0.7, 0.85, 1.0, 1.2, 1.4, 2.0)
 
 
 def _constant(value: object, kind: str) -> Column:
@@ -169,11 +169,16 @@ def _examples(background: DataFrame) -> DataFrame:
         "family", amid_prose.alias("text"), lot.alias("lot")
     )
     prose = background.select(F.lit(NO_LICENCE), "prose", F.xxhash64("slot"))
+    # A fifth is kept back to calibrate on. It loses some words, as notices in the wild do.
+    calibrating = F.pmod("lot", F.lit(5)) == 0
+    worn = F.filter(F.split("text", " "), lambda _, place: F.xxhash64("lot", place) % 8 != 0)
+    seen = F.when(calibrating, F.array_join(worn, " ")).otherwise(F.col("text"))
     # The examples are few, and one fixed order makes every fit come out the same.
-    return examples.union(prose).repartition(1).sortWithinPartitions("lot").select(
+    ordered = examples.union(prose).repartition(1).sortWithinPartitions("lot")
+    return ordered.select(
         (F.array_position(F.array(*map(F.lit, CLASSES)), F.col("family")) - 1).alias("label"),
-        _grams("text").alias("grams"),
-        (F.pmod("lot", F.lit(5)) == 0).alias("calibrating"),
+        _grams(seen).alias("grams"),
+        calibrating.alias("calibrating"),
     )
 
 
