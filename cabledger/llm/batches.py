@@ -21,6 +21,8 @@ CHUNK_BYTES = 1 << 20
 # What a row costs besides its text. It bounds the rows of a chunk of tiny texts.
 ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as valid UTF-8, and empty instead of null."""
@@ -35,8 +37,15 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the package even if it isn't installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session fit for sending texts to Python.
+
+    Workers on this machine can then import the package even if it isn't installed. Unless the
+    session has a limit of its own, Arrow batches become smaller: each is held both by the JVM and
+    by Python, outside the heap, and is worked on in far smaller chunks anyway.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 8 * CHUNK_BYTES)
     environment = spark.sparkContext.environment
     root = str(Path(__file__).resolve().parents[2])
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -54,7 +63,7 @@ def with_text_columns(
 
     Only the text travels to Python, and nothing is shuffled.
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

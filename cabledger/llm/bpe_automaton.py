@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.llm.batches import expose_package, with_text_columns
+from cabledger.llm.batches import prepare_workers, with_text_columns
 from cabledger.llm.vocabulary import PieceMemo, Vocabulary, id_lists
 from cabledger.llm.words import blobs, flatten
 
@@ -202,7 +202,7 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null and unknown ids spell nothing, and a null list gives the empty text.
     """
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     decoder = rows.sparkSession.sparkContext.broadcast(LabelDecoder(Vocabulary(tokenizer_path)))
 
     @F.arrow_udf("string")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.llm.batches import expose_package, whole_text, with_text_columns
+from cabledger.llm.batches import prepare_workers, whole_text, with_text_columns
 from cabledger.llm.training import draw_evenly
 from cabledger.llm.words import flatten, is_blank
 from cabledger.workspace import stored_briefly
@@ -125,7 +125,7 @@ def fit_languages(
 
     Rows without a language or a letter are left out. With none left, the model knows only "und".
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     label = F.col("lang").cast("string").alias("label")
     drawn, _ = draw_evenly(docs.select("doc_id", whole_text().alias("text"), label), max_rows)
     with stored_briefly(drawn.where(has_letter())) as sample:

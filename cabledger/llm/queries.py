@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.llm import bpe_automaton, licences, quality_ledger
-from cabledger.llm.batches import expose_package
+from cabledger.llm.batches import prepare_workers
 from cabledger.llm.decontamination import find_leaks
 from cabledger.llm.language import fit_languages, predict_languages
 from cabledger.llm.simhash import group_near_duplicates
@@ -48,7 +48,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token ids, and read back each document's place, length and CRC-32."""
-    expose_package(spark)
+    prepare_workers(spark)
     path = new_folder(spark, "token-store")
     write_token_store(_texts(spark, data_dir), path, tokenizer_file(BYTE_TOKENIZER), END_ID)
     checksum = F.arrow_udf(_checksums, "long")("ids")

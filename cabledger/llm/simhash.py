@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.llm.batches import expose_package, with_text_columns
+from cabledger.llm.batches import prepare_workers, with_text_columns
 from cabledger.llm.words import is_blank, offsets_of, split_words
 from cabledger.operators.graph import connected_components
 from cabledger.workspace import scratch_folder, store
@@ -209,7 +209,7 @@ def group_near_duplicates(
     null ids only has a null ``component_id``. An empty table gives no row, and other columns are
     ignored.
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     prints = store(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
     with scratch_folder(docs.sparkSession, "simhash") as scratch:
         firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabledger.llm.batches import ROW_BYTES, expose_package, whole_text
+from cabledger.llm.batches import ROW_BYTES, prepare_workers, whole_text
 from cabledger.llm.words import (
     Words,
     blobs,
@@ -184,7 +184,7 @@ def remove_repeated_passages(
     Windows are compared by hashes; the chance that one is taken for another is below 1e-12.
     """
     spark = docs.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     size = docs.agg(F.sum(F.octet_length(whole_text()).cast("long") + ROW_BYTES)).first()[0] or 0
     blocks = max(size // block_bytes + 1, 2 * spark.sparkContext.defaultParallelism)
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks // _BLOCKS_PER_TASK)

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cabledger.llm.batches import chunks, expose_package, whole_text
+from cabledger.llm.batches import chunks, prepare_workers, whole_text
 from cabledger.llm.vocabulary import PieceMemo, append_id, id_lists, load_tokenizer
 
 TOKEN_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
@@ -96,7 +96,7 @@ class LibraryEncoder:
 def _encode_in_order(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Sort the texts into shards, then encode them: texts are the smaller thing to shuffle."""
     spark = docs.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(LibraryEncoder(load_tokenizer(tokenizer_path)))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

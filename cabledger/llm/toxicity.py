@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.llm.batches import chunks, expose_package, whole_text, with_text_columns
+from cabledger.llm.batches import chunks, prepare_workers, whole_text, with_text_columns
 from cabledger.llm.training import draw_evenly
 from cabledger.llm.words import KeyIndex, pair_up, split_terms
 from cabledger.workspace import stored_briefly
@@ -138,7 +138,7 @@ def fit_toxicity(
     no example, every text scores just under one half.
     """
     spark = docs.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     marks = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label"))
     drawn, shares = draw_evenly(marks.where("label IN (0, 1)"), max_rows)
     texts = docs.select("doc_id", whole_text().alias("text"))

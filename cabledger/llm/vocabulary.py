@@ -43,11 +43,20 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return blobs(data, bounds).view(pa.large_string()), np.searchsorted(bounds, offsets)
 
 
+def _with_room(buffer: np.ndarray, used: int, needed: int) -> np.ndarray:
+    """The buffer or a larger one. Room that is never written takes no memory."""
+    if needed <= len(buffer):
+        return buffer
+    larger = np.empty(8 * needed, buffer.dtype)
+    larger[:used] = buffer[:used]
+    return larger
+
+
 class _Shelf:
-    """Blobs that are only ever appended, in buffers that double when they are full."""
+    """Blobs that are only ever appended."""
 
     def __init__(self) -> None:
-        self._data, self._offsets = np.zeros(1 << 16, np.uint8), np.zeros(1 << 12, np.int64)
+        self._data, self._offsets = np.zeros(1, np.uint8), np.zeros(1, np.int64)
         self.count = 0
 
     @property
@@ -57,10 +66,8 @@ class _Shelf:
     def extend(self, values: pa.Array) -> None:
         data, offsets = flatten(values)
         start, first = self.size, self.count
-        while len(self._data) < start + len(data):
-            self._data = np.concatenate([self._data, np.empty_like(self._data)])
-        while len(self._offsets) < first + len(offsets):
-            self._offsets = np.concatenate([self._offsets, np.empty_like(self._offsets)])
+        self._data = _with_room(self._data, start, start + len(data))
+        self._offsets = _with_room(self._offsets, first, first + len(offsets))
         self._data[start : start + len(data)] = data
         self._offsets[first : first + len(offsets)] = start + offsets
         self.count += len(values)
