@@ -72,3 +72,15 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     kept = simhash.drop_near_duplicates(with_clashes(docs, "leads"))
     assert bag(kept, "doc_id", "leads") == {(5, "mine"): 1, (None, "mine"): 2}
     assert simhash.group_near_duplicates(no_documents(spark)).isEmpty()
+
+
+def test_a_shared_id_stays_if_one_of_its_texts_leads(spark):
+    one, other, third = prose(3, 30), prose(4, 30), prose(5, 30)
+    rows = [(1, one), (2, one), (2, other), (3, one), (3, one), (None, third), (None, third)]
+    kept = simhash.drop_near_duplicates(with_clashes(rows_of(spark, rows), "stays", "rows"))
+    assert bag(kept, "doc_id", "text", "stays") == {
+        (1, one, "mine"): 1,
+        (2, one, "mine"): 1,
+        (2, other, "mine"): 1,
+        (None, third, "mine"): 1,
+    }
