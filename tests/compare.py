@@ -9,24 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "trip_data",
-    "trip_fare",
-    "trip_resent",
-    "fare_resent",
-    "trip_csv",
-    "fare_csv",
-    "feed_files",
-)
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+    """The statement's result, with a view for each table of the data folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = f"{path}/**/*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = f"{path}/**/*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
