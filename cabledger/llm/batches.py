@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -21,7 +23,8 @@ CHUNK_BYTES = 1 << 20
 # What a row costs besides its text. It bounds the rows of a chunk of tiny texts.
 ROW_BYTES = 64
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PACKAGE = Path(__file__).resolve().parents[1]
+_SHIPPING = Lock()
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -38,19 +41,19 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Make a session fit for sending texts to Python.
+    """Ship the package to the Python workers, once per application. No setting is changed.
 
-    Workers on this machine can then import the package even if it isn't installed. Unless the
-    session has a limit of its own, Arrow batches become smaller: each is held both by the JVM and
-    by Python, outside the heap, and is worked on in far smaller chunks anyway.
+    A package that was itself imported from an archive has been shipped with the application.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, 8 * CHUNK_BYTES)
-    environment = spark.sparkContext.environment
-    root = str(Path(__file__).resolve().parents[2])
-    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in known:
-        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+    archive = Path(SparkFiles.getRootDirectory(), _PACKAGE.name + "-source", _PACKAGE.name + ".zip")
+    with _SHIPPING:
+        if archive.exists() or not _PACKAGE.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "w") as modules:
+            for module in _PACKAGE.rglob("*.py"):
+                modules.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
 
 
 def with_text_columns(

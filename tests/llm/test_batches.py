@@ -1,9 +1,25 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow as pa
 
-from cabledger.llm.batches import CHUNK_BYTES, chunks, prepare_workers
-from tests.rows import settings
+import cabledger
+from cabledger.llm.batches import CHUNK_BYTES, chunks
+
+ELSEWHERE = f"""
+import sys
+sys.path.append({str(Path(cabledger.__file__).parents[1])!r})
+from pyspark.sql import SparkSession
+from cabledger.llm.simhash import with_fingerprints
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+spark = SparkSession.builder.master("local").config("spark.ui.enabled", False).getOrCreate()
+before = spark.conf.getAll, dict(spark.sparkContext.environment)
+for _ in range(2):
+    assert with_fingerprints(spark.sql("SELECT '' AS text")).first().fingerprint == 0
+assert (spark.conf.getAll, spark.sparkContext.environment) == before
+"""
 
 
 def test_chunks_are_bounded_and_cut_no_text():
@@ -14,10 +30,7 @@ def test_chunks_are_bounded_and_cut_no_text():
     assert found[-1] == [None, "tail"]
 
 
-def test_arrow_batches_shrink_unless_the_session_has_its_own_limit(spark):
-    with settings(spark, {BATCH_SETTING: "12345"}):
-        prepare_workers(spark)
-        assert spark.conf.get(BATCH_SETTING) == "12345"
-        spark.conf.unset(BATCH_SETTING)
-        prepare_workers(spark)
-        assert spark.conf.get(BATCH_SETTING) == str(8 * CHUNK_BYTES)
+def test_workers_get_the_package_and_the_session_keeps_its_settings(tmp_path):
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", ELSEWHERE]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
