@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Join by hashing rather than sorting whenever all partitions turn out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An Arrow batch is held twice outside the heap, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording the Python call site of every column costs more than many small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
