@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.llm import bpe_automaton, licences, quality_ledger
+from cabledger.llm import bpe_automaton, licences, mixing, quality_ledger
 from cabledger.llm.batches import prepare_workers
 from cabledger.llm.decontamination import find_leaks
 from cabledger.llm.language import fit_languages, predict_languages
@@ -133,3 +133,9 @@ def declared_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     notices = licences.find_notices(docs, licences.fit_licences(docs))
     return licences.licences_per_document(docs, notices)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix takes of each document, if the sources weigh 1, 2 and 3 in turn."""
+    census = mixing.take_census(load_documents(spark, data_dir))
+    return mixing.plan_mix(census, mixing.weights_in_turn(census, (1, 2, 3))).ledger()

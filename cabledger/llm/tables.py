@@ -1,10 +1,11 @@
 """The corpus tables of a data folder.
 
-=============  ==========================================================
-``documents``  ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
-``labels``     ``doc_id``, ``quality``, ``toxic``, for some documents
-``benchmark``  ``item_id``, ``text``: test items that must stay unseen
-=============  ==========================================================
+=================  ==========================================================
+``documents``      ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+``labels``         ``doc_id``, ``quality``, ``toxic``, for some documents
+``benchmark``      ``item_id``, ``text``: test items that must stay unseen
+``conversations``  ``conv_id``, ``turn``, ``role``, ``text``: a row per turn
+=================  ==========================================================
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def load_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
 def load_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test items. Of several sentences the last is the ``answer``, the rest ``question``."""
     items = spark.read.parquet(table_path(data_dir, "benchmark"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import xxhash
@@ -60,3 +60,52 @@ def smallest_reachable(fingerprints: dict[int, int], radius: int = 3) -> dict[in
         for a, b in links:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     return lowest
+
+
+def water_fill(sizes: dict, weights: dict, budget: float, max_epochs: float) -> dict:
+    """Each source's target: clamp what overflows and hand the excess on, until nothing does."""
+    targets, still_open = dict.fromkeys(sizes, 0.0), {s for s in sizes if weights.get(s)}
+    while still_open and budget > 0:
+        weight = sum(weights[source] for source in still_open)
+        for source in still_open:
+            targets[source] += budget * weights[source] / weight
+        full = {source for source in still_open if targets[source] > max_epochs * sizes[source]}
+        budget = sum(targets[source] - max_epochs * sizes[source] for source in full)
+        targets |= {source: max_epochs * sizes[source] for source in full}
+        still_open -= full
+    return targets
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> dict[tuple[int, int], tuple]:
+    """By smallest member and depth: parent, members, children, leaves, saved tokens, who ends."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+            children[tuple(turns[:depth])].update(turns[depth : depth + 1])
+    totals, nodes = {}, {}
+    for prefix in sorted(members, key=len, reverse=True):
+        own, under = members[prefix], [totals[(*prefix, turn)] for turn in children[prefix]]
+        saved = (len(own) - 1) * len(prefix[-1][1]) if prefix else 0
+        totals[prefix] = sum(n for n, _ in under) or 1, saved + sum(n for _, n in under)
+        ends = [conv_id for conv_id in own if len(conversations[conv_id]) == len(prefix)]
+        parent = members[prefix[:-1]][0] if prefix else None
+        nodes[own[0], len(prefix)] = (parent, len(own), len(under), *totals[prefix], ends)
+    return nodes
+
+
+def spelling_groups(counts: dict[str, int], dominance: float = 5) -> set[tuple]:
+    """Word, form, root, count, near words and the form's count, from trying every single edit."""
+    letters = {"", *"".join(counts)}
+    near, forms = {}, {}
+    for word in counts:
+        cuts = [(word[:at], word[at + skip :]) for at in range(len(word) + 1) for skip in (0, 1)]
+        edits = {head + letter + tail for head, tail in cuts for letter in letters}
+        near[word] = (edits & counts.keys()) - {word}
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= dominance * counts[word] else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return {(w, f, root(w), counts[w], len(near[w]), counts.get(f)) for w, f in forms.items()}
