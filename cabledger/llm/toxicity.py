@@ -2,16 +2,20 @@
 
 The features are the hashed words, word pairs and triples, and skip-grams that a text contains.
 Every feature has its own learning rate, and the L1 penalty leaves nearly all weights at exactly
-zero (McMahan and others, "Ad click prediction: a view from the trenches", 2013). The examples are
-dealt into shards that are learned in parallel, and the shards' weights are averaged.
+zero (McMahan and others, "Ad click prediction: a view from the trenches", 2013).
+
+Many tasks hash the texts of a bounded sample, count the features over all of it, and number those
+that can get a weight. Each update builds on the one before, so a single learner then goes through
+the numbered examples. The model is that of plain FTRL, however the sample is divided.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +24,16 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.batches import chunks, prepare_workers, whole_text, with_text_columns
 from cabledger.llm.training import draw_evenly
-from cabledger.llm.words import KeyIndex, pair_up, split_terms
+from cabledger.llm.words import KeyIndex, blobs, flatten, pair_up, split_terms
+from cabledger.sources.tables import local_table
 from cabledger.workspace import stored_briefly
 
 # The places of a feature's words: a word, a pair, a triple, and pairs that skip one or two words.
 PATTERNS = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 # Features of several words are many and mostly noise. A lower value makes them earn their weight.
 PHRASE_VALUE = 0.25
-_BIAS = -1
-_SHARD_BYTES = 12 << 20
+# Features are counted in ranges, side by side. These are where the ranges begin.
+_RANGES = np.arange(64, dtype=np.uint32) << 26
 
 
 @dataclass(frozen=True)
@@ -41,14 +46,22 @@ class Ftrl:
     l2: float = 0.0
     epochs: int = 16
 
+    def can_matter(self, support: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Whether so many examples of one label can push a feature past the L1 penalty."""
+        return support * values > self.l1
+
     def fit(self, examples: list[np.ndarray], labels: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """One weight per feature, from each example's feature numbers. Feature 0 is the bias."""
+        """One weight per feature, from each example's feature numbers.
+
+        Feature 0 is the bias. It comes first in every example, and has no L1 penalty.
+        """
         sums, squares = np.zeros((2, len(values)))
-        penalties = np.full(len(values), self.l1 * self.epochs)
-        penalties[0] = 0
+        l1 = self.l1 * self.epochs
 
-        def weights_of(z: np.ndarray, root: np.ndarray, l1: np.ndarray) -> np.ndarray:
-            return (np.clip(z, -l1, l1) - z) / ((self.beta + root) / self.alpha + self.l2)
+        def weights_of(z: np.ndarray, root: np.ndarray) -> np.ndarray:
+            excess = np.minimum(np.maximum(z, -l1), l1) - z
+            excess[0] = -z[0]
+            return excess * self.alpha / (root + (self.beta + self.alpha * self.l2))
 
         shuffler = np.random.default_rng(0)
         for _ in range(self.epochs):
@@ -56,11 +69,11 @@ class Ftrl:
                 features = examples[place].astype(np.intp)
                 z, n, x = sums[features], squares[features], values[features]
                 root = np.sqrt(n)
-                weights = weights_of(z, root, penalties[features])
+                weights = weights_of(z, root)
                 gradient = (_sigmoid(weights @ x) - labels[place]) * x
                 squares[features] = n = n + gradient * gradient
                 sums[features] = z + gradient - (np.sqrt(n) - root) / self.alpha * weights
-        return weights_of(sums, np.sqrt(squares), penalties)
+        return weights_of(sums, np.sqrt(squares))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -90,20 +103,71 @@ def _distinct(pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return keys >> 32, keys.astype(np.uint32)
 
 
-def _learn_shard(learner: Ftrl, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
-    examples = []
-    for texts in chunks(rows["text"].combine_chunks()):
-        owners, features = _distinct([owner << 32 | found for owner, found in _features(texts)])
-        examples += np.split(features, np.searchsorted(owners, np.arange(1, len(texts))))
-    seen = np.concatenate(examples)
-    seen.sort()
-    # What a single example has says nothing about any other, and most features are of that kind.
-    shared = KeyIndex(np.unique(seen[1:][seen[1:] == seen[:-1]]))
-    examples = [np.append(0, 1 + shared.find(own)[1]).astype(np.int32) for own in examples]
-    weights = learner.fit(examples, rows["label"].to_numpy(), np.append(1, _values(shared.keys)))
-    features = np.append(_BIAS, shared.keys)
-    return pa.table({"feature": features[weights != 0], "weight": weights[weights != 0]})
+def _known_features(known: KeyIndex, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text with the number of each of its distinct features that is ``known``."""
+    hits = []
+    for owners, features in _features(texts):
+        places, numbers = known.find(features)
+        hits.append(owners[places] << 32 | numbers)
+    return _distinct(hits)
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        done = 0
+        for texts in chunks(batch["text"]):
+            yield batch.slice(done, len(texts))
+            done += len(texts)
+
+
+def _packed(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return blobs(numbers, np.append(starts, len(numbers)) * numbers.itemsize).cast(pa.binary())
+
+
+def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By label and range, the features of the examples, once for each example that has them."""
+    for rows in _in_chunks(batches):
+        owners, features = _distinct([text << 32 | own for text, own in _features(rows["text"])])
+        for label in (0, 1):
+            own = np.sort(features[rows["label"].to_numpy()[owners] == label])
+            parts = np.arange(len(_RANGES)) * 2 + label
+            packed = _packed(own, np.searchsorted(own, _RANGES))
+            yield pa.record_batch({"part": parts, "features": packed})
+
+
+def _supported_features(sample: DataFrame, learner: Ftrl) -> KeyIndex:
+    """The features that can get a weight. Most are far too rare, and would stay at zero."""
+
+    def keep_supported(part: pa.Table) -> pa.Table:
+        seen = flatten(part["features"].combine_chunks())[0].view(np.uint32)
+        features, support = np.unique(seen, return_counts=True)
+        kept = features[learner.can_matter(support, _values(features))]
+        return pa.table({"feature": kept.view(np.int32)})
+
+    parts = sample.mapInArrow(_list_features, "part long, features binary").groupBy("part")
+    supported = parts.applyInArrow(keep_supported, "feature int").toArrow()
+    return KeyIndex(np.unique(supported["feature"].to_numpy().view(np.uint32)))
+
+
+def _number_features(known: KeyIndex, rows: pa.RecordBatch) -> pa.RecordBatch:
+    owners, numbers = _known_features(known, rows["text"])
+    packed = _packed(numbers + 1, np.searchsorted(owners, np.arange(len(rows))))
+    return rows.select(["turn", "label"]).append_column("features", packed)
+
+
+def _learn(learner: Ftrl, keys: np.ndarray, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    """The ``weight`` of each feature ``number`` for which it isn't zero, and that of the bias."""
+    bias = np.zeros(1, np.uint32)
+    examples = {
+        (row["turn"], row["label"]): np.append(bias, np.frombuffer(row["features"], np.uint32))
+        for batch in batches
+        for row in batch.to_pylist()
+    }
+    order = sorted(examples)
+    labels, values = np.array([label for _, label in order]), np.append(1, _values(keys))
+    weights = learner.fit([examples[key] for key in order], labels, values)
+    numbers = np.union1d([0], np.flatnonzero(weights))
+    return pa.record_batch({"number": numbers, "weight": weights[numbers]})
 
 
 @dataclass(frozen=True)
@@ -115,57 +179,70 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        hits = []
-        for owners, features in _features(texts):
-            places, numbers = self.features.find(features)
-            hits.append(owners[places] << 32 | numbers)
-        owners, numbers = _distinct(hits)
+        owners, numbers = _known_features(self.features, texts)
         return _sigmoid(self.bias + np.bincount(owners, self.effects[numbers], len(texts)))
 
 
+def _within_bytes(sample: DataFrame, max_bytes: int) -> tuple[DataFrame, dict[int, float]]:
+    """The rows that, taken in turn, still fit in ``max_bytes``, and their share of each label."""
+    drawn, kept, left_out = Counter(), Counter(), []
+    sizes = sample.select("turn", "label", F.octet_length("text")).collect()
+    for turn, label, size in sorted(sizes):
+        drawn[label] += 1
+        if size <= max_bytes:
+            kept[label] += 1
+            max_bytes -= size
+        else:
+            left_out.append((turn, label))
+    too_much = local_table(sample.sparkSession, left_out, "turn double, label int")
+    fitting = sample.join(F.broadcast(too_much), too_much.columns, "left_anti")
+    return fitting, {label: kept[label] / drawn[label] for label in kept}
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 24_000,
-    max_weights: int = 1 << 20,
+    max_bytes: int = 256 << 20,
     learner: Ftrl = Ftrl(),
+    shards: int = 8,
 ) -> ToxicityModel:
-    """Learn from the texts of at most ``max_rows`` of the ``labels`` (``doc_id``, ``toxic``).
+    """Learn from whole texts with ``labels`` (``doc_id``, ``toxic``), within two bounds.
+
+    The sample has at most ``max_rows`` rows and ``max_bytes`` of text. These bound the learner's
+    memory and all that is broadcast: the drawn labels, the features and the model, which keeps
+    every weight. Toxic and harmless rows are drawn evenly, and the bias makes up for it. ``shards``
+    tasks hash the texts, and their number has no effect on the model.
 
-    Toxic and harmless rows are drawn evenly, and the bias makes up for it. The drawn labels are
-    broadcast, and so is the model, which keeps the ``max_weights`` largest weights. Labels other
-    than 0 and 1 and those without a document are ignored, and a repeated label counts again. With
-    no example, every text scores just under one half.
+    Labels other than 0 and 1 and those without a document are ignored. An id counts once for each
+    of its labels, with the smallest of its texts, however often either table repeats it. With no
+    example, every text scores just under one half.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     marks = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label"))
     drawn, shares = draw_evenly(marks.where("label IN (0, 1)"), max_rows)
-    texts = docs.select("doc_id", whole_text().alias("text"))
-
-    def learn(rows: pa.Table) -> pa.Table:
-        return _learn_shard(learner, rows)
-
-    with stored_briefly(texts.join(F.broadcast(drawn), "doc_id")) as sample:
-        size = sample.agg(F.sum(F.octet_length("text"))).first()[0]
-        if size is None:
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    with stored_briefly(texts.groupBy("turn", "label").agg(F.min("text").alias("text"))) as stored:
+        sample, fitting = _within_bytes(stored, max_bytes)
+        if not fitting:
             return ToxicityModel(KeyIndex(np.zeros(0, np.uint32)), np.zeros(0), -0.01)
-        shards = size // _SHARD_BYTES + 1
-        shard = F.pmod(F.hash("doc_id"), F.lit(shards))
-        learned = (
-            sample.select("text", "label", shard.alias("shard"))
-            .repartitionById(shards, "shard")
-            .groupBy("shard")
-            .applyInArrow(learn, "feature long, weight double")
+        sample = sample.repartition(shards)
+        known = spark.sparkContext.broadcast(_supported_features(sample, learner))
+        examples = sample.mapInArrow(
+            lambda batches: (_number_features(known.value, rows) for rows in _in_chunks(batches)),
+            "turn double, label int, features binary",
+        )
+        learned = examples.repartition(1).mapInArrow(
+            lambda batches: iter([_learn(learner, known.value.keys, batches)]),
+            "number long, weight double",
         )
-        averaged = learned.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
-        largest = averaged.orderBy(F.col("feature") != _BIAS, -F.abs("weight"), "feature")
-        table = largest.limit(max_weights + 1).toArrow().sort_by("feature")
-    features, weights = table["feature"].to_numpy(), table["weight"].to_numpy()
-    real = features != _BIAS
-    bias = weights[~real].sum() + math.log(shares.get(0, 1.0) / shares.get(1, 1.0))
-    keys = features[real].astype(np.uint32)
-    return ToxicityModel(KeyIndex(keys), weights[real] * _values(keys), float(bias))
+        numbers, weights = (column.to_numpy() for column in learned.toArrow().columns)
+        keys = known.value.keys[numbers[1:] - 1]
+        known.destroy()
+    toxic, harmless = (shares.get(label, 1) * fitting.get(label, 1) for label in (1, 0))
+    bias = float(weights[0]) + math.log(harmless / toxic)
+    return ToxicityModel(KeyIndex(keys), weights[1:] * _values(keys), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
-_TICKETS = 1 << 32
+_TICKETS = 1 << 52
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -26,24 +26,26 @@ def draw_evenly(rows: DataFrame, max_rows: int) -> tuple[DataFrame, dict]:
     """At most ``max_rows`` of the rows with a ``label``, and the share drawn of each label.
 
     Every label gets the same quota, so that rare ones aren't lost. The lowest lots win, and a lot
-    is a hash of ``doc_id``, hence the same in every run. ``turn`` is about a row's rank within its
-    label. No row is shuffled: only the lots that can win, little more than ``max_rows``, are
-    collected to find each label's highest winning one.
+    is a hash of ``doc_id``, hence the same in every run. An id, null included, counts once for a
+    label however often it is repeated, and its smallest row stands for it. ``turn`` is about a
+    row's rank within its label. Only the lots that can win, little more than ``max_rows``, are
+    collected, and only the winners' rows are shuffled.
     """
     lot = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(_TICKETS)) / _TICKETS
     rows = rows.where(F.col("label").isNotNull())
-    sizes = dict(rows.groupBy("label").count().limit(max_rows + 1).collect())
+    sizes = dict(rows.groupBy("label").agg(F.count_distinct(lot)).limit(max_rows + 1).collect())
     if len(sizes) > max_rows:
         raise ValueError(f"There are more labels than the {max_rows} rows to be drawn.")
     if not sizes:
         return rows.withColumn("turn", lot), {}
     quota = max_rows // len(sizes)
     turn = lot * _by_label(sizes)
-    hopeful = rows.where(turn < 1.1 * quota + 20).groupBy("label", lot).count()
+    hopeful = rows.where(turn < 1.1 * quota + 20).select("label", lot).distinct()
     highest, drawn = dict.fromkeys(sizes, -1.0), Counter()
-    for label, own_lot, count in sorted(hopeful.collect()):
-        if drawn[label] + count <= quota:
+    for label, own_lot in sorted(hopeful.collect()):
+        if drawn[label] < quota:
             highest[label] = own_lot
-        drawn[label] += count
-    winners = rows.where(lot <= _by_label(highest)).withColumn("turn", turn)
-    return winners, {label: min(1.0, quota / size) for label, size in sizes.items()}
+            drawn[label] += 1
+    winners = rows.where(lot <= _by_label(highest)).groupBy("label", "doc_id")
+    once = winners.agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+    return once.withColumn("turn", turn), {label: drawn[label] / sizes[label] for label in drawn}

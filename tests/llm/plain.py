@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
+import numpy as np
 import xxhash
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -109,3 +111,57 @@ def spelling_groups(counts: dict[str, int], dominance: float = 5) -> set[tuple]:
         return root(forms[word]) if forms[word] else word
 
     return {(w, f, root(w), counts[w], len(near[w]), counts.get(f)) for w, f in forms.items()}
+
+
+def ftrl_scores(examples: list[tuple[str, int]], texts: list[str], epochs: int = 16) -> list[float]:
+    """FTRL-proximal with alpha 3, beta 1 and an L1 of 1 per epoch, on all features, unhashed."""
+    z, n = defaultdict(float), defaultdict(float)
+
+    def features(text: str) -> dict:
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {"bias": 1} | {
+            (places, *(window[at] for at in places)): 0.25 if len(places) > 1 else 1
+            for places in ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
+            for window in windows(words, places[-1] + 1)
+        }
+
+    def weight(name: object) -> float:
+        shrunk = max(abs(z[name]) - epochs * (name != "bias"), 0)
+        return -math.copysign(shrunk, z[name]) * 3 / (1 + math.sqrt(n[name]))
+
+    def score(own: dict) -> float:
+        return 1 / (1 + math.exp(-sum(weight(name) * value for name, value in own.items())))
+
+    shuffler = np.random.default_rng(0)
+    for place in (at for _ in range(epochs) for at in shuffler.permutation(len(examples))):
+        own = features(examples[place][0])
+        error = score(own) - examples[place][1]
+        for name, value in own.items():
+            grown = n[name] + (error * value) ** 2
+            z[name] += error * value - (math.sqrt(grown) - math.sqrt(n[name])) / 3 * weight(name)
+            n[name] = grown
+    return [score(features(text)) for text in texts]
+
+
+def leaks(texts: list[str], items: list[str]) -> dict[tuple[int, int], tuple[float, int, int]]:
+    """By text and leaked item: the best BM25 score of all passages, its start, the shared words."""
+    terms = [Counter(windows(own, min(3, len(own)))) for own in map(str.split, items)]
+    mean = sum(own.total() for own in terms) / len(terms)
+    holders = Counter(term for own in terms for term in own)
+
+    def bm25(own: Counter, query: set) -> float:
+        damping = 1.2 * (0.25 + 0.75 * own.total() / mean)
+        rarity = {t: math.log(1 + (len(terms) - holders[t] + 0.5) / (holders[t] + 0.5)) for t in own}
+        return sum(rarity[t] * own[t] * 2.2 / (own[t] + damping) for t in query & own.keys())
+
+    found = {}
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        words, wanted = text.split(), item.split()
+        run = min(8, len(wanted))
+        shared = len(_in_repeats(wanted, run, Counter(windows(words, run) * 2)))
+        if 2 * shared >= len(wanted):
+            asked = windows(words, min(3, len(wanted)))
+            starts = range(0, len(words), 64)
+            scores = [round(bm25(terms[item_id], set(asked[at : at + 128])), 6) for at in starts]
+            found[doc_id, item_id] = max(scores), 64 * scores.index(max(scores)), shared
+    return found

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabledger.llm import language, toxicity
 from cabledger.llm.training import draw_evenly
+from tests.llm import plain
 from tests.llm.corpora import (
     ODD_TEXTS,
     corpus,
@@ -54,6 +55,16 @@ def test_a_draw_is_bounded_even_and_independent_of_the_layout(spark):
     assert bag(draw_evenly(rows.repartition(7), 200)[0], "doc_id") == bag(drawn, "doc_id")
 
 
+def test_a_repeated_id_is_drawn_once_and_crowds_out_no_other(spark):
+    rows = spark.range(300).selectExpr("id AS doc_id", "0 AS label", "'b' AS text")
+    drawn, shares = draw_evenly(rows, 50)
+    luckiest = drawn.orderBy("turn").first().doc_id
+    repeats = spark.range(5_000).selectExpr(f"{luckiest}L", "0", "if(id = 7, 'a', 'c')")
+    again, shares_again = draw_evenly(rows.union(repeats), 50)
+    assert (bag(again, "doc_id"), shares_again) == (bag(drawn, "doc_id"), shares)
+    assert bag(again, "text") == {"a": 1, "b": 49}
+
+
 def test_presence_vectors_give_the_blended_spectrum_kernel():
     def grams(text):
         padded = f"    {text.lower()}    ".encode()
@@ -131,12 +142,31 @@ def test_unseen_insults_are_caught_by_a_few_weights(spark, insults):
     assert len(insults.effects) < 20
 
 
-def test_shards_are_averaged_and_words_apart_can_be_toxic_together(spark, monkeypatch):
+@pytest.mark.parametrize("shards", [1, 4, 8])
+def test_scores_are_those_of_plain_ftrl_with_any_shards_and_repeats(spark, shards):
+    texts = [f"{prose(n, 12, ['a', 'b'])} {insulting(n)}" for n in range(150)]
+    docs = corpus(spark, texts)
+    labels = spark.range(120).selectExpr("id AS doc_id", "int(id % 3 > 0 AND id % 20 > 0) AS toxic")
+    drawn, _ = draw_evenly(labels.withColumnRenamed("toxic", "label"), 1_000)
+    examples = [(texts[row.doc_id], row.label) for row in drawn.orderBy("turn", "label").collect()]
+    repeated = docs.union(rows_of(spark, [(7, texts[7])] * 2_000))
+    model = toxicity.fit_toxicity(repeated, labels.union(labels), max_rows=1_000, shards=shards)
+    found = in_id_order(toxicity.score_toxicity(docs, model), "score")
+    assert found == pytest.approx(plain.ftrl_scores(examples, texts))
+
+
+def test_a_text_beyond_the_samples_bytes_is_left_out_alone(spark):
+    docs = corpus(spark, [*map(insulting, range(90)), "blorp " * 100_000])
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 > 0) AS toxic")
+    model = toxicity.fit_toxicity(docs, labels, max_bytes=100_000)
+    assert in_id_order(toxicity.score_toxicity(docs, model), "predicted") == [0, 1, 1] * 30 + [1]
+
+
+def test_words_apart_can_be_toxic_together(spark):
     def text(seed):
         first, second = (("go", "away"), ("go", "home"), ("run", "away"), ("run", "home"))[seed % 4]
         return f"{prose(seed, 5)} {first} {prose(50_000 + seed, 1)} {second}"
 
-    monkeypatch.setattr(toxicity, "_SHARD_BYTES", 80_000)
     docs = corpus(spark, map(text, range(4_000)))
     labels = docs.selectExpr("doc_id", "doc_id % 4 IN (0, 3) AS toxic")
     model = toxicity.fit_toxicity(docs, labels.where("doc_id >= 100"))
