@@ -5,7 +5,9 @@ the distinct fingerprints are dealt into shards by the value of each set, and a
 large is dealt again by the bits in which its members still differ. No link is lost on the way.
 
 Each shard becomes a BK-tree, whose children are keyed by their Hamming distance to the parent. By
-the triangle inequality, a search need follow only the edges within r of its own distance.
+the triangle inequality, a search need follow only the edges within r of its own distance. A tree
+is searched only by its own members, so it is grown and searched where its shard lies. All trees
+together hold every fingerprint, and are never collected or broadcast.
 """
 
 from __future__ import annotations
@@ -17,26 +19,36 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.llm.batches import prepare_workers, with_text_columns
 from cabledger.llm.words import is_blank, offsets_of, split_words
+from cabledger.llm.xxh64 import xxh64_spans
 from cabledger.operators.graph import connected_components
-from cabledger.workspace import scratch_folder, store
+from cabledger.workspace import broadcast_if_few, scratch_folder, store, store_counted
 
 SEED = 42
-_SHINGLES_AT_ONCE = 1 << 16
-_PROBES_PER_ROW = 512
+_LOWEST_BITS = np.uint64(0x0101010101010101)
+_NODES_AT_ONCE = 8192
+# An edge is a subtree's number times this, plus a distance. No radius reaches into another's edges.
+_EDGES = 256
 
 
-def _majority(hashes: np.ndarray) -> int:
-    ones = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > len(hashes)).view(np.int64)[0]
+def _majorities(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For the hashes from each ``first`` to the next, the bits that over half of them have.
+
+    Eight bits are counted at once, one in each byte of a sum, in runs too short to overflow it.
+    """
+    filled = np.flatnonzero(np.diff(first))
+    runs = np.union1d(first[filled], np.arange(0, len(hashes), 255))
+    of_text = np.searchsorted(runs, first[filled])
+    majorities = np.zeros(len(first) - 1, np.uint64)
+    for bit in range(8):
+        ones = np.add.reduceat((hashes >> bit) & _LOWEST_BITS, runs).view(np.uint8).reshape(-1, 8)
+        wins = 2 * np.add.reduceat(ones, of_text, dtype=np.int64) > np.diff(first)[filled, None]
+        majorities[filled] |= wins.ravel().view(np.uint64) << bit
+    return majorities.view(np.int64)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
@@ -45,15 +57,12 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
     blank = is_blank(words.data)
     wanted = ~blank
     wanted[words.ends] = True
-    spaced = np.where(blank, np.uint8(32), words.data)[wanted].tobytes()
+    spaced = np.where(blank, np.uint8(32), words.data)[wanted]
     starts = offsets_of(words.ends - words.starts + 1)
     spans = np.minimum(words.counts, shingle_words)[words.owner]
     firsts = np.flatnonzero(words.room >= spans)
-    bounds = zip(starts[firsts].tolist(), (starts[firsts + spans[firsts]] - 1).tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(spaced[a:b], SEED) for a, b in bounds), np.uint64, len(firsts))
-    per_text = np.split(hashes, np.searchsorted(firsts, words.first[1:-1]))
-    return [np.array([_majority(own) for own in per_text], np.int64)]
+    hashes = xxh64_spans(spaced, starts[firsts], starts[firsts + spans[firsts]] - 1, SEED)
+    return [_majorities(hashes, np.searchsorted(firsts, words.first))]
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -66,36 +75,32 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return with_text_columns(docs, "fingerprint long", partial(_fingerprints, shingle_words))
 
 
-def grow_tree(nodes: list[int]) -> list[int]:
-    """The parent of each of the distinct ``nodes`` in their BK-tree. The root is its own."""
-    children: list[dict[int, int]] = [{} for _ in nodes]
-    parents = [0]
-    for new in range(1, len(nodes)):
-        at, below = 0, 0
-        while below != new:
-            at = below
-            below = children[at].setdefault((nodes[at] ^ nodes[new]).bit_count(), new)
-        parents.append(at)
-    return parents
-
-
-def search_tree(
-    nodes: list[int], parents: list[int], probes: list[int], radius: int
-) -> Iterator[tuple[int, int]]:
-    """Every pair of a probe and a node within ``radius`` bits of it."""
-    children: list[dict[int, int]] = [{} for _ in nodes]
-    for child, parent in enumerate(parents[1:], 1):
-        children[parent][(nodes[parent] ^ nodes[child]).bit_count()] = child
-    for probe in probes:
-        waiting = [0]
-        while waiting:
-            at = waiting.pop()
-            distance = (nodes[at] ^ probe).bit_count()
-            if distance <= radius:
-                yield probe, nodes[at]
-            if edges := children[at]:
-                near = range(distance - radius, distance + radius + 1)
-                waiting += [edges[edge] for edge in near if edge in edges]
+def near_pairs(nodes: np.ndarray, trees: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
+    """Each pair of ``nodes`` within ``radius`` bits in one of the ``trees``, numbered from 0 up.
+
+    The BK-trees are grown and searched together, a level at a time. The first node of a subtree is
+    its root, and the others go to the child for their distance. Every node is also a probe, which
+    looks for the nodes before it, and enters only the children within the radius.
+    """
+    members = probes = np.arange(len(nodes))
+    subtrees = visited = trees
+    while len(probes):
+        is_root = np.diff(subtrees, prepend=-1) != 0
+        roots, members, subtrees = members[is_root], members[~is_root], subtrees[~is_root]
+        edges = subtrees * _EDGES + np.bitwise_count(nodes[members] ^ nodes[roots[subtrees]])
+        order = np.argsort(edges, kind="stable")
+        members, (children, subtrees) = members[order], np.unique(edges[order], return_inverse=True)
+
+        earlier = roots[visited] < probes
+        probes, visited = probes[earlier], visited[earlier]
+        ours, theirs = nodes[probes], nodes[roots[visited]]
+        distances = np.bitwise_count(ours ^ theirs)
+        yield from zip(ours[distances <= radius].tolist(), theirs[distances <= radius].tolist())
+        own_edges = visited * _EDGES + distances
+        lowest = np.searchsorted(children, own_edges - radius)
+        counts = np.searchsorted(children, own_edges + radius, "right") - lowest
+        probes = np.repeat(probes, counts)
+        visited = np.repeat(lowest - offsets_of(counts)[:-1], counts) + np.arange(len(probes))
 
 
 def _spanning(pairs: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -115,23 +120,18 @@ def _spanning(pairs: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
             yield low, high
 
 
-def _rows(lists: pa.Array) -> Iterator[list[int]]:
-    """Each list of an array, with its numbers read as unsigned."""
-    values = lists.values.to_numpy().astype(np.uint64)
-    offsets = lists.offsets.to_pylist()
-    return (values[a:b].tolist() for a, b in zip(offsets, offsets[1:]))
-
-
-def _grow_trees(nodes: pa.Array) -> pa.Array:
-    return pa.array(map(grow_tree, _rows(nodes)), pa.list_(pa.int32()))
-
-
 def _find_links(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Enough links (``a``, ``b``) to connect all ``nodes`` of a shard that are within the radius."""
     for batch in batches:
-        searches = zip(*(_rows(batch[name]) for name in ("nodes", "parents", "probes")))
-        links = [link for tree in searches for link in _spanning(search_tree(*tree, radius))]
-        ends = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
-        yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
+        offsets = batch["nodes"].offsets.to_numpy()[:-1]
+        starts = np.flatnonzero(np.diff(offsets // _NODES_AT_ONCE, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            shards = batch["nodes"][start:end]
+            nodes = shards.flatten().to_numpy().view(np.uint64)
+            trees = np.repeat(np.arange(len(shards)), pc.list_value_length(shards).to_numpy())
+            links = list(_spanning(near_pairs(nodes, trees, radius)))
+            ends = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
 
 def _bands(free_bits: Column, radius: int) -> Column:
@@ -176,33 +176,14 @@ def _shards(fingerprints: DataFrame, radius: int, max_size: int, scratch: str) -
     return gathered.where(F.size("nodes") > 1)
 
 
-def _links(shards: DataFrame, radius: int, max_broadcast: int, scratch: str) -> DataFrame:
-    """Enough links (``a``, ``b``) to connect all fingerprints that are within the radius."""
-    grow = F.arrow_udf(_grow_trees, "array<int>")
-    trees = store(shards.withColumn("parents", grow("nodes")), f"{scratch}/trees")
-    size = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
-    probes = trees.select(
-        "shard",
-        "nodes",
-        F.explode(F.sequence(F.lit(1), F.size("nodes"), F.lit(_PROBES_PER_ROW))).alias("start"),
-    ).select("shard", F.slice("nodes", F.col("start"), _PROBES_PER_ROW).alias("probes"))
-    met = probes.join(F.broadcast(trees) if size <= max_broadcast else trees.hint("merge"), "shard")
-    return store(met.mapInArrow(partial(_find_links, radius), "a long, b long"), f"{scratch}/links")
-
-
 def group_near_duplicates(
-    docs: DataFrame,
-    shingle_words: int = 3,
-    radius: int = 3,
-    max_tree_size: int = 2048,
-    max_broadcast_nodes: int = 100_000,
+    docs: DataFrame, shingle_words: int = 3, radius: int = 3, max_tree_size: int = 2048
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the
     smallest id that can be reached through links. Copies share one fingerprint and enter the
-    search once. The trees are broadcast if together they have at most ``max_broadcast_nodes``,
-    and otherwise meet their searches in a shuffle.
+    search once. ``max_tree_size`` bounds the cost of a search, and has no effect on the result.
 
     Null and empty texts have the fingerprint 0, which links like any other; long ones are read
     whole. Every row gives a row, repeated or not. A null id is never the smallest, and a group of
@@ -215,8 +196,9 @@ def group_near_duplicates(
         firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id"))
         firsts = store(firsts, f"{scratch}/distinct")
         shards = _shards(firsts.select("fingerprint"), radius, max_tree_size, scratch)
-        links = _links(shards, radius, max_broadcast_nodes, scratch)
-        if not links.isEmpty():
+        searched = shards.select("nodes").mapInArrow(partial(_find_links, radius), "a long, b long")
+        links, n_links = store_counted(searched, f"{scratch}/links")
+        if n_links:
             components = connected_components(links).withColumnRenamed("node", "fingerprint")
             linked = store(components.join(firsts, "fingerprint"), f"{scratch}/linked")
             lowest = linked.groupBy("component").agg(F.min("component_id").alias("lowest"))
@@ -231,10 +213,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """The document with the smallest id of each group, with its columns unchanged.
 
     Of rows that repeat both id and text, one stays. Other rows that share an id stay if one of
-    them leads a group, and rows with a null id always do.
+    them leads a group, and rows with a null id always do. Repeated ids are found among the
+    fingerprints, and only their texts are compared.
     """
     groups = group_near_duplicates(docs, shingle_words, radius)
-    leads = groups.groupBy("doc_id").agg(F.expr("bool_or(doc_id = component_id) AS leads"))
-    followers = store(leads.where("NOT leads").select("doc_id"))
-    kept = docs.join(followers, docs["doc_id"] == followers["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    ids = groups.groupBy("doc_id").agg(
+        F.expr("bool_or(doc_id = component_id) IS NOT FALSE AS stays"), F.count("*").alias("rows")
+    )
+    special, n_special = store_counted(ids.where("NOT stays OR rows > 1").drop("rows"))
+
+    def rows_of(chosen: DataFrame, how: str) -> DataFrame:
+        same_id = docs["doc_id"].eqNullSafe(chosen["doc_id"])
+        return docs.join(broadcast_if_few(chosen, n_special), same_id, how)
+
+    kept, repeated = rows_of(special, "left_anti"), special.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(rows_of(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -1,12 +1,17 @@
 import random
+import re
+from itertools import combinations
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cabledger.llm import simhash
+from cabledger.llm.xxh64 import xxh64_spans
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, corpus, no_documents, prose, rows_of, with_clashes
-from tests.rows import bag
+from tests.rows import bag, final_plan, settings
 
 
 def clustered_fingerprints(seed):
@@ -23,26 +28,29 @@ def clustered_fingerprints(seed):
 
 @pytest.mark.parametrize("radius", [0, 3, 6])
 def test_a_tree_finds_what_a_scan_finds(radius):
-    nodes, probes = clustered_fingerprints(1), clustered_fingerprints(1)[::7] + [12345]
-    found = simhash.search_tree(nodes, simhash.grow_tree(nodes), probes, radius)
-    near = [(p, n) for p in probes for n in nodes if (p ^ n).bit_count() <= radius]
-    assert sorted(found) == sorted(near)
+    shards = [clustered_fingerprints(1), [12345], clustered_fingerprints(3)[::2]]
+    trees = np.repeat(np.arange(3), list(map(len, shards)))
+    found = simhash.near_pairs(np.array(sum(shards, []), np.uint64), trees, radius)
+    pairs = (pair for nodes in shards for pair in combinations(nodes, 2))
+    assert sorted(found) == sorted((b, a) for a, b in pairs if (a ^ b).bit_count() <= radius)
 
 
-@pytest.mark.parametrize(("max_tree_size", "max_broadcast_nodes"), [(2048, 10**5), (40, 0)])
-def test_no_link_is_lost_when_crowded_shards_are_split(
-    spark, monkeypatch, max_tree_size, max_broadcast_nodes
-):
+def test_spans_hashed_in_bulk_get_the_librarys_hash():
+    data = np.random.default_rng(0).integers(0, 256, 70, np.uint8)
+    starts, ends = np.triu_indices(71)
+    expected = [xxhash.xxh64_intdigest(data[a:b].tobytes(), 42) for a, b in zip(starts, ends)]
+    assert xxh64_spans(data, starts, ends, 42).tolist() == expected
+
+
+@pytest.mark.parametrize("max_tree_size", [2048, 40])
+def test_no_link_is_lost_when_crowded_shards_are_split(spark, monkeypatch, max_tree_size):
     def read_fingerprints(docs, shingle_words):
         return docs.withColumn("fingerprint", F.conv("text", 16, -10).cast("long"))
 
     monkeypatch.setattr(simhash, "with_fingerprints", read_fingerprints)
     prints = clustered_fingerprints(2) + [0] * 300
-    groups = simhash.group_near_duplicates(
-        corpus(spark, (f"{value:x}" for value in prints)),
-        max_tree_size=max_tree_size,
-        max_broadcast_nodes=max_broadcast_nodes,
-    )
+    docs = corpus(spark, (f"{value:x}" for value in prints))
+    groups = simhash.group_near_duplicates(docs, max_tree_size=max_tree_size)
     found = {row.doc_id: row.component_id for row in groups.collect()}
     assert found == plain.smallest_reachable(dict(enumerate(prints)))
 
@@ -84,3 +92,9 @@ def test_a_shared_id_stays_if_one_of_its_texts_leads(spark):
         (2, other, "mine"): 1,
         (None, third, "mine"): 1,
     }
+
+
+def test_texts_with_unique_ids_are_not_shuffled(spark, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(spark.read.parquet(f"{small_dir}/documents.parquet"))
+        assert not re.search(r"\bExchange|Aggregate", final_plan(kept))
