@@ -5,9 +5,10 @@ repeats among all short windows, and each further level looks only at the window
 length whose parts were all repeated, until the wanted length is reached or no candidate is left.
 
 The texts are shuffled once, into blocks of a few megabytes, and every level reads that shuffle
-again. A block sends the fingerprint of each of its distinct candidates to a bucket, and gets back
-whether another block sent it too. A passage in a third of all documents thus costs one entry per
-block. Positions never travel, as a block can work out again which window it sent in which place.
+again. A block sends the fingerprint of each of its distinct candidates to a bucket, as ``relay``
+describes, and gets back whether another block sent it too. A passage in a third of all documents
+thus costs one entry per block. Positions never travel, as a block can work out again which window
+it sent in which place.
 """
 
 from __future__ import annotations
@@ -24,28 +25,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabledger.llm.batches import ROW_BYTES, prepare_workers, whole_text
+from cabledger.llm.relay import ANSWER_SCHEMA, PARCEL_SCHEMA, Routing, read_answers
 from cabledger.llm.words import (
     Words,
     blobs,
     covered,
-    flatten,
     hash_windows,
     mix,
-    occurs_twice,
     offsets_of,
     split_words,
     sum_between,
 )
 from cabledger.sources.tables import local_table
 
-_MAIL_SCHEMA = "block long, length long, bucket long, entry_bytes long, entries binary"
 _ADDED = {
     "text": "string",
     "n_words": "long",
     "n_removed": "long",
     "removed": "array<struct<start: long, end: long>>",
 }
-_BLOCKS_PER_BUCKET = 4
 _BLOCKS_PER_TASK = 64
 
 
@@ -57,7 +55,7 @@ def window_lengths(first: int, last: int) -> list[int]:
 @dataclass(frozen=True)
 class _Levels:
     lengths: Sequence[int]
-    buckets: int
+    routing: Routing
 
     def entry_bytes(self, length: int) -> int:
         """False alarms cost nothing but a look at the next level, so early entries are short."""
@@ -71,7 +69,7 @@ class _Block:
         self._levels = levels
         self.words = split_words(rows["text"].combine_chunks())
         self.candidates = self.words.room >= levels.lengths[-1]
-        self._answers = answers.sort_by("bucket")
+        self._answers = answers
         self._hashes, self._length = self.words.hashes, 1
 
     def _parts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,14 +82,13 @@ class _Block:
         """Drop the candidates with a part of ``length`` words that occurs only once."""
         places, hashes = self._parts(length)
         _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        answers = self._answers.filter(pc.field("length") == length)["entries"].combine_chunks()
-        repeated = flatten(answers)[0].view(bool) | (counts > 1)
+        repeated = read_answers(self._answers.filter(pc.field("length") == length)) | (counts > 1)
         single = np.zeros(len(self.candidates), bool)
         single[places] = ~repeated[which]
         self.candidates &= ~covered(single[::-1], self._levels.lengths[-1] - length + 1)[::-1]
 
-    def questions(self, length: int) -> tuple[np.ndarray, pa.Array]:
-        """Buckets, and for each the entries of the distinct parts in the order of their hashes."""
+    def questions(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket and the entry of each distinct part, in the order of their hashes."""
         places, hashes = self._parts(length)
         if length == self._levels.lengths[-1]:
             names, which = np.unique(hashes, return_inverse=True)
@@ -102,9 +99,8 @@ class _Block:
             names = np.sort(hashes)
             names = names[np.append(True, names[1:] != names[:-1])]
             entries = names.astype(np.uint32)
-        bucket = ((names >> np.uint64(32)).astype(np.int64) * self._levels.buckets) >> 32
-        firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        return bucket[firsts], blobs(entries, np.append(firsts, len(names)) * entries.itemsize)
+        high_bits = (names >> np.uint64(32)).astype(np.int64)
+        return high_bits * self._levels.routing.buckets >> 32, entries
 
 
 def _replay(levels: _Levels, done: Sequence[int], rows: pa.Table, answers: pa.Table) -> _Block:
@@ -118,24 +114,8 @@ def _replay(levels: _Levels, done: Sequence[int], rows: pa.Table, answers: pa.Ta
 
 def _ask(levels: _Levels, length: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
     block = _replay(levels, [done for done in levels.lengths if done < length], rows, answers)
-    buckets, entries = block.questions(length) if block.candidates.any() else ([], [])
-    return pa.table(
-        {
-            "block": pa.repeat(rows["block"][0], len(buckets)),
-            "length": np.full(len(buckets), length, np.int64),
-            "bucket": pa.array(buckets, pa.int64()),
-            "entry_bytes": np.full(len(buckets), levels.entry_bytes(length), np.int64),
-            "entries": pa.array(entries, pa.binary()),
-        }
-    )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Replace each entry of a bucket by one byte: whether another entry equals it."""
-    data, offsets = flatten(questions["entries"].combine_chunks())
-    entries = data.view(f"u{questions['entry_bytes'][0]}")
-    answers = blobs(occurs_twice(entries).view(np.uint8), offsets // entries.itemsize)
-    return questions.drop_columns("entries").append_column("entries", answers.cast(pa.binary()))
+    questions = block.questions(length) if block.candidates.any() else np.zeros((2, 0), np.int64)
+    return levels.routing.pack(rows["block"][0].as_py(), *questions)
 
 
 def _cut_out(words: Words, removed: np.ndarray) -> list[pa.Array]:
@@ -169,7 +149,11 @@ def _finish(levels: _Levels, rows: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, first_length: int = 9, block_bytes: int = 3 << 20
+    docs: DataFrame,
+    window: int = 35,
+    first_length: int = 9,
+    block_bytes: int = 3 << 20,
+    max_fan_out: int = 4096,
 ) -> DataFrame:
     """Cut from ``text`` every word that lies in a repeated window of ``window`` words.
 
@@ -182,13 +166,16 @@ def remove_repeated_passages(
     searched whole. Ids may be null or tie: every row is a document, so repeated rows repeat each
     other. An empty table stays empty. Other columns pass through unless they bear an added name.
     Windows are compared by hashes; the chance that one is taken for another is below 1e-12.
+
+    A block sends at most ``max_fan_out`` rows a level. By default that takes one hop for up to 50 GB
+    of text, and two for up to 200 TB. The result is the same either way.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     size = docs.agg(F.sum(F.octet_length(whole_text()).cast("long") + ROW_BYTES)).first()[0] or 0
     blocks = max(size // block_bytes + 1, 2 * spark.sparkContext.defaultParallelism)
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks // _BLOCKS_PER_TASK)
-    levels = _Levels(window_lengths(first_length, window), -(-blocks // _BLOCKS_PER_BUCKET))
+    levels = _Levels(window_lengths(first_length, window), Routing.among(blocks, max_fan_out))
 
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
@@ -197,16 +184,15 @@ def remove_repeated_passages(
     )
     by_block = rows.repartition(tasks, "block").groupBy("block")
 
-    answers = local_table(spark, [], _MAIL_SCHEMA)
+    answers = local_table(spark, [], f"{ANSWER_SCHEMA}, length int")
     for length in levels.lengths:
         ask = partial(_ask, levels, length)
-        questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask, _MAIL_SCHEMA)
-        by_bucket = questions.repartition(tasks, "bucket").groupBy("bucket")
-        answered = by_bucket.applyInArrow(_answer, _MAIL_SCHEMA).repartition(tasks, "block")
-        answers = answers.union(answered)
+        questions = by_block.cogroup(answers.groupBy("sender")).applyInArrow(ask, PARCEL_SCHEMA)
+        answered = levels.routing.answer(questions, tasks)
+        answers = answers.union(answered.withColumn("length", F.lit(length)))
 
     added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _ADDED.items()))
-    cut = by_block.cogroup(answers.groupBy("block")).applyInArrow(
+    cut = by_block.cogroup(answers.groupBy("sender")).applyInArrow(
         partial(_finish, levels), StructType([rows.schema["others"], *added])
     )
     return cut.select("others.*", *_ADDED)

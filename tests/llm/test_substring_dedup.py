@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from cabledger.llm.relay import Routing
 from cabledger.llm.substring_dedup import remove_repeated_passages, window_lengths
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, corpus, no_documents, prose, rows_of, with_clashes
@@ -32,6 +34,24 @@ def test_texts_full_of_chance_repeats(spark, window, first_length):
     assert_as_by_brute_force(spark, texts, window, first_length=first_length, block_bytes=400)
 
 
+@pytest.mark.parametrize("max_fan_out", [7, 4])
+def test_relays_change_no_result(spark, max_fan_out):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abc", k=draw.randrange(60))) for _ in range(120)]
+    options = {"first_length": 4, "block_bytes": 100, "max_fan_out": max_fan_out}
+    assert_as_by_brute_force(spark, texts, 8, **options)
+
+
+@pytest.mark.parametrize("blocks", [277, 27_700, 2_770_000, 33_000_000])
+def test_a_block_sends_few_rows_however_many_blocks_there_are(blocks):
+    routing = Routing.among(blocks, 4096)
+    draw = np.random.default_rng(0)
+    routes = np.sort(draw.integers(0, routing.buckets, 500_000))
+    parcels = routing.pack(blocks - 1, routes, draw.integers(0, 2**32, 500_000, np.uint32))
+    assert routing.hops <= 2 and 4 * routing.buckets >= blocks
+    assert parcels.num_rows <= 4096 and parcels.nbytes < 3_200_000
+
+
 def test_borders_of_the_window_and_odd_texts(spark):
     just_short, just_enough, inside = prose(1, 34), prose(2, 35), prose(3, 40)
     halves = prose(4, 36).split()
