@@ -1,18 +1,21 @@
 """Finding the documents that contain items of a benchmark.
 
 The items are put in a BM25 inverted index. Every passage of every document is a query to it, and
-block-max WAND returns all items that score above a threshold. Each hit is then verified by how
-much of the item's question and answer the document repeats. Case and punctuation play no part.
+block-max WAND returns all items that reach their threshold. Each hit is then verified by how much
+of the item's question and answer the document repeats. Case and punctuation play no part.
 
-Terms are runs of ``TERM_WORDS`` words. Single words would let every passage match every item a
-little, and leave the score bounds nothing to prune.
+Terms are runs of ``TERM_WORDS`` words, and a shorter item is a term itself. Single words would let
+every passage match every item a little, and leave the score bounds nothing to prune. An item's
+threshold is a score that some passage of a leaking document is sure to reach, so none is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,196 +24,308 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.llm import wand
-from cabledger.llm.batches import with_text_columns
-from cabledger.llm.words import KeyIndex, covered, hash_windows, offsets_of, split_terms
-from cabledger.workspace import store, stored_briefly
+from cabledger.llm.batches import whole_text, with_text_columns
+from cabledger.llm.words import KeyIndex, covered, hash_windows, offsets_of, split_by_script
+from cabledger.operators.skew import skew_join
+from cabledger.workspace import broadcast_if_few, scratch_folder, store, store_counted
 
 TERM_WORDS = 3
 # A passage is two strides long and one begins at every stride, so no stride of text is ever cut.
 STRIDE = 64
 # BM25's usual saturation of repeated terms, and its usual correction for length.
 K1, B = 1.2, 0.75
-# A score of 1 is that of an item against itself or, if it is longer, against so many of its terms.
-FULL_MATCH_TERMS = 32
 
-_LEAKS_TYPE = """array<struct<item_id: string, score: double, passage_start: long,
-    shared_words: long, question_overlap: double, answer_overlap: double>>"""
+# Sums depend a little on their order. That must decide neither a hit nor the best passage.
+_REACHED = 1 - 1e-6
+_SCORE_DIGITS = 6
+_WORDS_AT_ONCE = 1 << 18
+_HITS_TYPE = """array<struct<item_id: string, score: double, passage: long,
+    sizes: array<long>, shared: array<long>>>"""
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What is retrieved, and which overlap confirms it.
+    """How much of an item makes a leak.
 
-    An item's word is shared if it lies in a run of ``run_words`` that the document has too. It
-    takes ``enough_words`` of them, or else ``enough_share`` of the item, or of its question if that
-    has at least ``least_question_words``.
+    An item's word is shared if it lies in a run of ``run_words`` that the document has too, or in
+    the whole item if that is shorter. Question and answer together must have ``enough_share`` of
+    their words shared, or else ``enough_words``, which catches excerpts of long items.
     """
 
-    min_score: float = 0.2
-    run_words: int = 5
-    enough_words: int = 13
-    enough_share: float = 0.8
-    least_question_words: int = 8
+    run_words: int = 8
+    enough_share: float = 0.5
+    enough_words: float = math.inf
 
-    def shared_words(self, part: np.ndarray, document: np.ndarray) -> int:
-        run = min(self.run_words, len(part))
-        if not 0 < run <= len(document):
-            return 0
-        wanted, there = (hash_windows(own, run)[: len(own) - run + 1] for own in (part, document))
-        found = np.append(np.isin(wanted, there), np.zeros(run - 1, bool))
-        return int(covered(found, run).sum())
+    def __post_init__(self) -> None:
+        if not (TERM_WORDS <= self.run_words <= STRIDE and 0 < self.enough_share <= 1):
+            raise ValueError(f"A run has {TERM_WORDS} to {STRIDE} words, and a share is in (0, 1].")
 
-    def confirms(self, shared: list[int], sizes: list[int]) -> bool:
-        """``shared`` and ``sizes`` count the words of the question, then those of the answer."""
-        whole = sum(shared) >= min(self.enough_words, self.enough_share * sum(sizes))
-        asked = sizes[0] >= self.least_question_words and shared[0] >= self.enough_share * sizes[0]
-        return whole or asked
+    def needed(self, words: int) -> int:
+        """The shared words that it takes of an item with so many."""
+        return math.ceil(min(self.enough_share * words, self.enough_words))
 
+    def threshold(self, words: int, terms: list[int], weights: dict[int, float]) -> float:
+        """A score that the best passage of a leaking document has at least.
 
-def _terms(texts: pa.Array) -> list[pa.Array]:
-    words = split_terms(texts)
-    terms = hash_windows(words.hashes, TERM_WORDS)[words.room >= TERM_WORDS].view(np.int64)
-    offsets = offsets_of(np.maximum(words.counts - TERM_WORDS + 1, 0))
-    return [pa.ListArray.from_arrays(offsets.astype(np.int32), terms)]
+        Each shared word lies in a shared run, and some passage scores that run's terms. The leak
+        that scores lowest is made of the words whose cheapest run is worth least.
+        """
+        run = min(self.run_words, words)
+        starts, span = range(words - run + 1), run - (words - len(terms))
+        worth = [sum(map(weights.get, set(terms[start : start + span]))) for start in starts]
+        cheapest = sorted(min(worth[max(0, word - run + 1) : word + 1]) for word in range(words))
+        return cheapest[self.needed(words) - 1]
+
+    def shared(self, item: np.ndarray, asked: int, runs: Callable[[int], np.ndarray]) -> list[int]:
+        """The shared words of the question, which are the first ``asked``, and of the answer."""
+        run = min(self.run_words, len(item))
+        found = np.append(np.isin(_runs(item, run), runs(run)), np.zeros(run - 1, bool))
+        return [int(part.sum()) for part in np.split(covered(found, run), [asked])]
+
+
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    return hash_windows(words, length)[: max(0, len(words) - length + 1)]
+
+
+def _unlisted(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lists in a row, and where each list begins."""
+    first = offsets_of(pc.list_value_length(lists).to_numpy())
+    return lists.flatten().to_numpy().view(np.uint64), first
+
+
+def _each(lists: pa.Array) -> list[np.ndarray]:
+    hashes, first = _unlisted(lists)
+    return np.split(hashes, first[1:-1])
+
+
+def _words(texts: pa.Array) -> list[pa.Array]:
+    words = split_by_script(texts)
+    return [pa.ListArray.from_arrays(words.first.astype(np.int32), words.hashes.view(np.int64))]
+
+
+def _terms(words: pa.Array) -> pa.Array:
+    terms = [_runs(own, min(len(own), TERM_WORDS)).view(np.int64) for own in _each(words)]
+    return pa.array(terms, pa.list_(pa.int64()))
 
 
 def _analysed(items: DataFrame) -> DataFrame:
-    """Each distinct item that has ``terms``, under a key of its own."""
+    """Each distinct ``item`` with words: those, its ``terms``, and the ``sizes`` of its parts."""
     parts = items.select(F.col("item_id").cast("string"), "question", "answer").distinct()
-    keyed = parts.withColumn("item", F.xxhash64(F.to_json(F.struct("*"))))
-    text = F.concat_ws(" ", "question", "answer")
-    return with_text_columns(keyed, "terms array<long>", _terms, text).where(F.size("terms") > 0)
+    asked = with_text_columns(parts, "asked array<long>", _words, "question")
+    whole = F.concat_ws(" ", "question", "answer")
+    worded = with_text_columns(asked, "words array<long>", _words, whole).where("size(words) > 0")
+    return worded.select(
+        F.xxhash64(F.to_json(F.struct(*parts.columns))).alias("item"),
+        "item_id",
+        "words",
+        F.arrow_udf(_terms, "array<long>")("words").alias("terms"),
+        F.expr("array(size(asked), size(words) - size(asked))").cast("array<long>").alias("sizes"),
+    )
+
+
+def _weighed(items: DataFrame, count: int, mean_length: float, rule: LeakRule) -> DataFrame:
+    """Each item with its ``postings``, the terms and their BM25 weights, and its ``threshold``."""
 
+    def thresholds(words: pa.Array, terms: pa.Array, postings: pa.Array) -> pa.Array:
+        weights = ({at["term"]: at["weight"] for at in own.as_py()} for own in postings)
+        found = map(rule.threshold, words.to_pylist(), (own.as_py() for own in terms), weights)
+        return pa.array(found, pa.float64())
 
-def _postings(items: DataFrame, count: int, mean_length: float) -> DataFrame:
-    """For each item, its terms with their BM25 weights, scaled as ``FULL_MATCH_TERMS`` says."""
     occurrences = items.selectExpr("item", "size(terms) AS length", "explode(terms) AS term")
     counts = occurrences.groupBy("item", "length", "term").agg(F.count("*").alias("repeats"))
     spread = counts.groupBy("term").agg(F.count("*").alias("holders"))
     rarity = F.log1p((count - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     damping = K1 * (1 - B + B * F.col("length") / mean_length)
     weight = rarity * F.col("repeats") * (K1 + 1) / (F.col("repeats") + damping)
-    weighed = counts.join(spread, "term").groupBy("item").agg(
-        F.collect_list(F.struct("term", weight.alias("weight"))).alias("postings"),
-        (F.sum(weight) * F.least(F.lit(1), FULL_MATCH_TERMS / F.count("*"))).alias("full_score"),
-    )
-    return items.drop("terms").join(weighed, "item")
+    listed = F.collect_list(F.struct("term", weight.alias("weight"))).alias("postings")
+    postings = counts.join(spread, "term").groupBy("item").agg(listed)
+    threshold = F.arrow_udf(thresholds, "double")(F.size("words"), "terms", "postings")
+    return items.join(postings, "item").withColumn("threshold", threshold).drop("terms")
+
+
+def _queries(
+    hashes: np.ndarray, first: np.ndarray, lengths: Sequence[int], find: Callable
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each passage, as ``text << 32 | number``, with each distinct term that ``find`` knows."""
+    pairs = [np.zeros((2, 0), np.int64)]
+    for length in lengths:
+        places, terms = find(hash_windows(hashes, length))
+        texts = np.searchsorted(first, places, "right") - 1
+        strides = (places - first[texts]) // STRIDE
+        for passages in (strides, strides - 1):
+            inside = (passages >= 0) & (places + length <= first[texts + 1])
+            pairs.append(np.stack([terms, texts << 32 | passages])[:, inside])
+    pairs = np.concatenate(pairs, axis=1)
+    pairs = pairs[:, np.lexsort(pairs)]
+    terms, passages = pairs[:, np.diff(pairs, prepend=-1).any(axis=0)]
+    return passages, terms
 
 
 class ItemIndex:
-    """The inverted index of some items, and their words."""
+    """The inverted index of the items, whose terms have so many words as ``lengths`` says."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
-        self._rule = rule
-        self._ids = items["item_id"].to_pylist()
-        parts = (split_terms(items[name].combine_chunks()) for name in ("question", "answer"))
-        self._parts = [(words.hashes, words.first) for words in parts]
+    def __init__(self, items: pa.Table, lengths: Sequence[int], rule: LeakRule):
+        self._rule, self._lengths = rule, lengths
+        self._ids, self._sizes = items["item_id"].to_pylist(), items["sizes"].to_pylist()
+        self._words, self._first_word = _unlisted(items["words"].combine_chunks())
+        self._thresholds = items["threshold"].to_numpy()
         postings = items["postings"].combine_chunks()
-        holders = pc.list_parent_indices(postings).to_numpy()
+        holders = pc.list_parent_indices(postings).to_numpy().astype(np.int32)
         terms, weights = (column.to_numpy() for column in postings.flatten().flatten())
         order = np.argsort(terms.view(np.uint64), kind="stable")
         self._holders = holders[order]
-        self._impacts = (weights / items["full_score"].to_numpy()[holders])[order]
+        # In units of each item's threshold, so that one search serves them all.
+        self._impacts = (weights / self._thresholds[holders])[order]
         keys, firsts = np.unique(terms.view(np.uint64)[order], return_index=True)
         self._terms, self._firsts = KeyIndex(keys), np.append(firsts, len(order))
         self._bests = np.maximum.reduceat(self._impacts, firsts)
-        self._opened: dict[int, wand.Postings] = {}
 
     def _postings_of(self, term: int) -> wand.Postings:
-        if term not in self._opened:
-            span = slice(self._firsts[term], self._firsts[term + 1])
-            holders, impacts = self._holders[span].tolist(), self._impacts[span].tolist()
-            self._opened[term] = wand.Postings.of(holders, impacts)
-        return self._opened[term]
-
-    def _retrieve(self, places: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Passage, item and score of every hit, from the known ``terms`` at ``places``."""
-        passages = np.concatenate([places // STRIDE, places // STRIDE - 1])
-        pairs = np.unique(passages << 32 | np.tile(terms, 2))
-        passages, terms = pairs >> 32, pairs & 0xFFFFFFFF
+        span = slice(self._firsts[term], self._firsts[term + 1])
+        return wand.Postings.of(self._holders[span].tolist(), self._impacts[span].tolist())
+
+    def _retrieve(self, passages: np.ndarray, terms: np.ndarray) -> Iterator[tuple]:
+        """Text, passage, item and score of every hit, in the order of the passages."""
+        opened = cache(self._postings_of)
         bounds = np.flatnonzero(np.diff(passages, prepend=-1, append=-1))
         # WAND's first step, for all passages at once: most don't even have a pivot.
-        best_cases = np.diff(np.append(0, np.cumsum(self._bests[terms]))[bounds])
-        for at in np.flatnonzero(best_cases >= self._rule.min_score - 1e-6):
-            lists = map(self._postings_of, terms[bounds[at] : bounds[at + 1]].tolist())
-            for item, score in wand.search(lists, self._rule.min_score):
-                yield int(passages[bounds[at]]), item, score
-
-    def _verify(self, item: int, document: np.ndarray) -> tuple | None:
-        parts = [hashes[first[item] : first[item + 1]] for hashes, first in self._parts]
-        shared = [self._rule.shared_words(part, document) for part in parts]
-        sizes = [len(part) for part in parts]
-        overlaps = (count / size if size else None for count, size in zip(shared, sizes))
-        return (sum(shared), *overlaps) if self._rule.confirms(shared, sizes) else None
-
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the confirmed items, each with its best passage."""
-        words = split_terms(texts)
-        places, terms = self._terms.find(hash_windows(words.hashes, TERM_WORDS))
-        inside = words.room[places] >= TERM_WORDS
-        places, terms = places[inside], terms[inside]
-        # The texts are laid out in strides, with an empty one before each, so no passage has two.
-        first_stride = offsets_of(words.counts // STRIDE + 2) + 1
-        owners = words.owner[places]
-        laid_out = places - words.first[owners] + first_stride[owners] * STRIDE
-
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for passage, item, score in self._retrieve(laid_out, terms):
-            owner = int(np.searchsorted(first_stride, passage + 1, "right")) - 1
-            if score > best.get((owner, item), (0,))[0]:
-                best[owner, item] = score, max(0, int(passage - first_stride[owner])) * STRIDE
+        for at in np.flatnonzero(np.add.reduceat(self._bests[terms], bounds[:-1]) >= _REACHED):
+            lists = map(opened, terms[bounds[at] : bounds[at + 1]].tolist())
+            for item, impact in wand.search(lists, _REACHED):
+                score = round(float(impact * self._thresholds[item]), _SCORE_DIGITS)
+                yield *divmod(int(passages[bounds[at]]), 1 << 32), item, score
+
+    def hits(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, the items retrieved, each with its best passage and shared words."""
+        words = split_by_script(texts)
+        queries = _queries(words.hashes, words.first, self._lengths, self._terms.find)
         found = [[] for _ in range(len(texts))]
-        for (owner, item), hit in best.items():
-            document = words.hashes[words.first[owner] : words.first[owner + 1]]
-            if overlap := self._verify(item, document):
-                found[owner].append((self._ids[item], *hit, *overlap))
+        for text, hits in groupby(self._retrieve(*queries), lambda hit: hit[0]):
+            best: dict[int, tuple[float, int]] = {}
+            for _, passage, item, score in hits:
+                if item not in best or score > best[item][0]:
+                    best[item] = score, passage
+            runs = cache(partial(_runs, words.hashes[words.first[text] : words.first[text + 1]]))
+            for item, hit in best.items():
+                own = self._words[self._first_word[item] : self._first_word[item + 1]]
+                shared = self._rule.shared(own, self._sizes[item][0], runs)
+                found[text].append((self._ids[item], *hit, self._sizes[item], shared))
         return found
 
 
-def _indexes(items: DataFrame, rule: LeakRule, max_terms: int) -> Iterator[ItemIndex]:
-    count, terms = items.agg(F.count("*"), F.sum(F.size("terms"))).first()
-    if not count:
-        return
-    parts = -(-terms // max_terms)
-    with stored_briefly(_postings(items, count, terms / count)) as postings:
-        for part in range(parts):
-            own = postings.where(F.pmod("item", F.lit(parts)) == part).toArrow()
-            if own.num_rows:
-                yield ItemIndex(own.sort_by("item"), rule)
+def _search_broadcast(
+    docs: DataFrame, items: DataFrame, lengths: Sequence[int], rule: LeakRule
+) -> DataFrame:
+    """The hits of one pass over the documents, each task with the whole index."""
+    index = docs.sparkSession.sparkContext.broadcast(ItemIndex(items.toArrow(), lengths, rule))
+    found = with_text_columns(docs, f"hits {_HITS_TYPE}", lambda texts: [index.value.hits(texts)])
+    return found.select("doc_id", F.inline("hits"))
+
 
+def _all_queries(lengths: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator:
+    def everything(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(len(hashes)), hashes.view(np.int64)
 
-def _search(docs: DataFrame, index: ItemIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    searched = with_text_columns(
-        docs, f"leaks {_LEAKS_TYPE}", lambda texts: [shared.value.leaks(texts)]
+    for batch in batches:
+        _, first = _unlisted(batch["document"])
+        starts = np.flatnonzero(np.diff(first[:-1] // _WORDS_AT_ONCE, prepend=-1)).tolist()
+        for some in (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)])):
+            passages, terms = _queries(*_unlisted(some["document"]), lengths, everything)
+            columns = [some["key"].take(passages >> 32), passages & 0xFFFFFFFF, terms]
+            yield pa.record_batch(columns, ["key", "passage", "term"])
+
+
+def _search_by_join(
+    docs: DataFrame, items: DataFrame, lengths: Sequence[int], rule: LeakRule, scratch: str
+) -> DataFrame:
+    """The same hits, with the index left in Spark: passages meet the postings of their terms."""
+
+    def shared_words(words: pa.Array, asked: pa.Array, documents: pa.Array) -> pa.Array:
+        runs = (partial(_runs, document) for document in _each(documents))
+        shared = map(rule.shared, _each(words), asked.to_pylist(), runs)
+        return pa.array(shared, pa.list_(pa.int64()))
+
+    keyed = docs.withColumn("key", F.unhex(F.sha2(whole_text(), 256)))
+    worded = with_text_columns(keyed, "document array<long>", _words).drop("text")
+    worded = store(worded, f"{scratch}/documents")
+    texts = store(worded.drop("doc_id").dropDuplicates(["key"]), f"{scratch}/texts")
+    queries = texts.mapInArrow(partial(_all_queries, lengths), "key binary, passage long, term long")
+    postings = items.select("item", "threshold", F.inline("postings"))
+    best = (
+        skew_join(store(queries, f"{scratch}/queries"), postings, ["term"])
+        .groupBy("key", "item", "threshold", "passage")
+        .agg(F.sum("weight").alias("score"))
+        .where(F.col("score") >= F.col("threshold") * _REACHED)
+        .groupBy("key", "item")
+        .agg(F.expr(f"min(struct(-round(score, {_SCORE_DIGITS}) AS rank, passage)) AS best"))
     )
-    return searched.select("doc_id", F.inline("leaks"))
+    shared = F.arrow_udf(shared_words, "array<long>")("words", F.get("sizes", 0), "document")
+    hits = best.join(items, "item").join(texts, "key").withColumn("shared", shared)
+    hits = hits.selectExpr("key", "item_id", "-best.rank score", "best.passage", "sizes", "shared")
+    return store(worded.drop("document").join(store(hits, f"{scratch}/hits"), "key"))
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), max_index_terms: int = 2_000_000
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), max_index_terms: int = 4_000_000
 ) -> DataFrame:
     """A row for each document and each of ``items`` (``item_id``, ``question``, ``answer``) in it.
 
-    It has ``doc_id``, ``item_id``, the ``score`` and ``passage_start`` (a word number) of the best
-    passage, the first of equals, ``shared_words``, and the shared share of each part as
-    ``question_overlap`` and ``answer_overlap``, null for a part without words.
+    It has ``doc_id``, ``item_id``, the BM25 ``score`` and ``passage_start`` (a word number) of the
+    best passage, the first of equals, ``shared_words``, and the shared share of each part as
+    ``question_overlap`` and ``answer_overlap``, null for a part without words. Words are those of
+    ``split_by_script``, and every item that has one can be found.
 
     Null and empty texts contain nothing, and long ones are searched whole. Repeated documents are
-    each reported, and null ids as they are. Repeated items count once, and those of fewer than
-    ``TERM_WORDS`` words are never found. Other columns are ignored, and an empty table on either
-    side gives no row. The index is built in parts of about ``max_index_terms``; each part is
-    broadcast for a pass of its own over the documents, which are never shuffled.
+    each reported, and null ids as they are. Repeated items count once. Other columns are ignored,
+    and an empty table on either side gives no row.
+
+    The documents are read once. An index of up to ``max_index_terms``, at about 45 bytes each, is
+    broadcast, and nothing else is shuffled. A larger one is joined by term, with the same result.
     """
     docs = docs.select("doc_id", "text")
-    with stored_briefly(_analysed(items)) as analysed:
-        passes = [_search(docs, index) for index in _indexes(analysed, rule, max_index_terms)]
-    nothing = docs.limit(0).select("doc_id", F.inline(F.lit(None).cast(_LEAKS_TYPE)))
-    leaks = reduce(DataFrame.union, passes or [nothing])
-    return leaks.withColumn("item_id", F.col("item_id").cast(items.schema["item_id"].dataType))
+    with scratch_folder(docs.sparkSession, "leaks") as scratch:
+        analysed = store(_analysed(items), f"{scratch}/items")
+        count, terms, lengths = analysed.selectExpr(
+            "count(*)", "sum(size(terms))", f"collect_set(least(size(words), {TERM_WORDS}))"
+        ).first()
+        if not count:
+            hits = docs.limit(0).select("doc_id", F.inline(F.lit(None).cast(_HITS_TYPE)))
+        elif terms <= max_index_terms:
+            weighed = _weighed(analysed, count, terms / count, rule)
+            hits = _search_broadcast(docs, weighed, lengths, rule)
+        else:
+            weighed = store(_weighed(analysed, count, terms / count, rule), f"{scratch}/postings")
+            hits = _search_by_join(docs, weighed, lengths, rule, scratch)
+    shared, size = F.expr("shared[0] + shared[1]"), F.expr("sizes[0] + sizes[1]")
+    return hits.where(shared >= F.least(size * rule.enough_share, F.lit(rule.enough_words))).select(
+        "doc_id",
+        F.col("item_id").cast(items.schema["item_id"].dataType),
+        "score",
+        (F.col("passage") * STRIDE).alias("passage_start"),
+        shared.alias("shared_words"),
+        F.expr("try_divide(shared[0], sizes[0]) AS question_overlap"),
+        F.expr("try_divide(shared[1], sizes[1]) AS answer_overlap"),
+    )
+
+
+def leaks_per_document(docs: DataFrame, leaks: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, whether it is ``contaminated``, ``n_items`` and ``first_item_id``.
+
+    Items count once per distinct id, null included, however often they are found. Rows that share a
+    ``doc_id``, null included, share their leaks, as in ``drop_contaminated``.
+    """
+    distinct = leaks.selectExpr("doc_id AS leaky", "item_id").distinct()
+    found = distinct.groupBy("leaky").agg(F.count("*").alias("n"), F.min("item_id").alias("first"))
+    return docs.select("doc_id").join(found, F.expr("doc_id <=> leaky"), "left").selectExpr(
+        "doc_id",
+        "n IS NOT NULL AS contaminated",
+        "coalesce(n, 0) AS n_items",
+        "first AS first_item_id",
+    )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows without a leak, unchanged. Rows that share an id, null included, go together."""
-    leaky = store(find_leaks(docs, items, rule).select("doc_id").distinct())
+    ids = find_leaks(docs, items, rule).select("doc_id").distinct()
+    leaky = broadcast_if_few(*store_counted(ids))
     return docs.join(leaky, docs["doc_id"].eqNullSafe(leaky["doc_id"]), "left_anti")

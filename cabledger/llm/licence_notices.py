@@ -1,112 +1,279 @@
-"""How licences are named and worded: the examples and templates of the licence scan."""
+"""The examples from which the licence classifier learns.
 
-NO_LICENCE = "none"
-UNKNOWN = "unknown"
+The sentences here are made up or are standard headers, with ``{}`` for the name of a licence. The
+folder ``licence_texts`` holds whole public licences by family, unchanged. They are examples only,
+and none of them is the licence of this library.
+"""
 
-# Sentences in which a notice names its licence.
+from __future__ import annotations
+
+import random
+from collections.abc import Iterator, Sequence
+from importlib import resources
+
+from cabledger.llm.licence_templates import NO_LICENCE, PROPRIETARY, UNKNOWN, WORDINGS
+
+# Usual names of each family. The last of UNKNOWN are invented, and stand for all unheard of.
+NAMES = {
+    "mit": ("MIT License", "MIT", "MIT-style license"),
+    "apache": ("Apache License, Version 2.0", "Apache License", "Apache-2.0"),
+    "bsd": ("BSD License", "BSD-3-Clause", "BSD-style license"),
+    "gpl": ("GNU General Public License", "GNU General Public License, version 3", "GPL-2.0"),
+    "lgpl": ("GNU Lesser General Public License", "LGPL", "LGPL-2.1-or-later"),
+    "agpl": ("GNU Affero General Public License", "AGPLv3", "AGPL-3.0-only"),
+    "mpl": ("Mozilla Public License", "MPL 2.0 license", "MPL-2.0"),
+    "cc-by": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC-BY"),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC BY-SA"),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial License", "CC BY-NC 4.0", "CC BY-NC"),
+    "public-domain": ("CC0 1.0 Universal", "CC0 license", "Unlicense"),
+    UNKNOWN: ("Eclipse Public License 2.0", "CC BY-ND 4.0", "Quux License", "Wibble Open License"),
+}
+
+# Sentences that declare the licence that they name.
 PHRASINGS = (
-    "{}",
     "Licensed under {}.",
     "Licensed under the {}.",
     "Released under the {}.",
-    "This work is licensed under a {}.",
-    "This file is licensed under the {}; see the file COPYING for details.",
+    "Released under {}.",
+    "Published under a {}.",
+    "Provided under the {}.",
+    "Available under the {}.",
     "Distributed under the terms of the {}.",
-    "The text is available under {}, and further terms may apply.",
     "License: {}",
+    "Licence - {}",
+    '"license": "{}",',
+    "@license {}",
     "SPDX-License-Identifier: {}",
+    "{} Copyright (c) 2021 Jane Roe",
+    "{}\nCopyright 2009-2015 The Authors",
+    "Copyright 2019 Acme, {}",
+    "(c) Jane Roe | {}",
+    "Image by Jane Roe, {}",
+    "Photo: John Doe / {}",
+    "This work is licensed under a {}.",
+    "This project is licensed under the {} - see the LICENSE file for details.",
+    "This file is distributed under the {}; see the file COPYING.",
+    "This software is made available under the terms and conditions of the {}.",
+    "This code is covered by the {}.",
+    "Covered by the {}.",
+    "Covered by version 2 of the {} or any later one.",
+    "Licensed under version 3 of the {}.",
+    "This package is {} licensed.",
+    "This repository uses the {}.",
+    "The license of this project is {}.",
+    "The text is available under the {}; additional terms may apply.",
+    "The source code is open source under the {}.",
+    "The contents of this file are subject to the {}; you may not use this file otherwise.",
+    "All content on this site is shared under {}, unless otherwise noted.",
+    "Except where otherwise noted, the data are offered under a {}.",
+    "I release this program under the {}.",
+    "We license our documentation to you under the {}.",
+    "You may use, copy and modify this library under the {}.",
+    "Feel free to reuse it under the {}.",
+    "Use of this source code is governed by a {} that can be found in the LICENSE file.",
+    "This Source Code Form is subject to the terms of the {}.",
+    "This is an open access article distributed under the terms of the {}, which permits "
+    "unrestricted use, distribution, and reproduction in any medium, provided the original work is "
+    "properly cited.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the {} as published by the Free Software Foundation, either version 3 of the License, or (at "
+    "your option) any later version.",
+    'Licensed under the {} (the "License"); you may not use this file except in compliance with '
+    "the License.",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the "
+    "{} or any later version.",
 )
 
-# The usual names of each family. Those of UNKNOWN stand for all licences without a family here.
-NAMES = {
-    "mit": ("MIT License", "MIT licence", "Expat License", "MIT"),
-    "apache": ("Apache License, Version 2.0", "Apache License", "Apache licence", "Apache-2.0"),
-    "bsd": ("BSD License", "BSD-3-Clause", "BSD-2-Clause", "BSD-style license"),
-    "gpl": (
-        "GNU General Public License",
-        "GNU General Public License, version 2 or later",
-        "GNU General Public License, version 3",
-        "GNU GPL",
-        "GPL-3.0",
-        "GPL-2.0",
-        "GPLv3",
-        "GPLv2",
-    ),
-    "lgpl": ("GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
-    "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"),
-    "mpl": ("Mozilla Public License, v. 2.0", "Mozilla Public License", "MPL-2.0"),
-    "cc-by": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"),
-    "cc-by-sa": ("Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC BY-SA"),
-    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives License", "CC BY-ND 4.0", "CC BY-ND"),
-    "cc-by-nc": (
-        "Creative Commons Attribution-NonCommercial License",
-        "Creative Commons Attribution-NonCommercial-ShareAlike License",
-        "CC BY-NC 4.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 3.0",
-        "CC BY-NC",
-    ),
-    "public-domain": ("CC0 1.0 Universal", "CC0-1.0", "Unlicense", "Public Domain Dedication"),
-    UNKNOWN: (
-        "Eclipse Public License",
-        "Artistic License 2.0",
-        "Boost Software License, Version 1.0",
-        "Open Government Licence",
-        "European Union Public Licence",
-        "GNU Free Documentation License",
-    ),
-}
+# Sentences that declare two licences.
+DUAL_PHRASINGS = (
+    "Licensed under the {} and the {}.",
+    "Dual-licensed under {} or {}, at your option.",
+    "You may use this work under the terms of either the {} or the {}.",
+    "The code is released under the {}, and the text under {}.",
+    "SPDX-License-Identifier: {} OR {}",
+)
 
-# Characteristic sentences of the licences' own texts and standard headers.
-WORDINGS = {
-    "mit": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files",
-    ),
-    "apache": (
-        "You may not use this file except in compliance with the License. You may obtain a copy "
-        "of the License at",
-    ),
-    "bsd": (
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    "gpl": (
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation",
-    ),
-    "lgpl": (
-        "This library is free software; you can redistribute it and/or modify it under the terms "
-        "of the GNU Lesser General Public License as published by the Free Software Foundation",
-    ),
-    "agpl": (
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU Affero General Public License as published by the Free Software Foundation",
-    ),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
+# Notices that only one family has.
+NOTICES = {
     "public-domain": (
-        "This is free and unencumbered software released into the public domain",
-        "This work has been dedicated to the public domain",
+        "This is free and unencumbered software released into the public domain.",
+        "This work has been dedicated to the public domain.",
+        "We dedicate our rights in the pictures to the public domain.",
+        "Its maker has given it to the public domain.",
+        "Released to the public domain.",
+        "This file is in the public domain.",
+        "This work is in the public domain.",
+        "I hereby place this code in the public domain.",
+        "Placed in the public domain by its author.",
+        "Public domain.",
+    ),
+    UNKNOWN: (
+        "Permission is granted to copy and share this text for any purpose.",
+        "Licensed under a custom agreement with the author.",
+        "Quux Public License, Version 1.1",
+        "The Wibble Software License, Version 2.0",
     ),
-    "proprietary": (
-        "All rights reserved",
-        "Proprietary and confidential",
-        "No part of this publication may be reproduced without prior written permission",
+    PROPRIETARY: (
+        "Copyright (c) 2020 Acme Corporation, All Rights Reserved.",
+        "All rights reserved by the author and the publisher.",
     ),
 }
 
-# Made-up prose that has words of the notices and grants nothing.
+# Sentences that name a licence and declare nothing. The last are how one licence cites another.
+MENTIONS = (
+    "We run {} on the server.",
+    "They upgraded to {} last week.",
+    "Install {} and restart the machine.",
+    "The {} is a popular choice among developers.",
+    "The {} was written by lawyers.",
+    "The {} requires that changes be documented.",
+    "The {} allows commercial use.",
+    "{} has been criticised for its length.",
+    "{} is not compatible with every other license.",
+    "What is the {}?",
+    "What does the {} say about patents?",
+    "Should I choose the {} for my project?",
+    "Can I sell software that is licensed under the {}?",
+    "If a library is released under the {}, you must keep its notice.",
+    "Many projects are released under the {}, according to a survey.",
+    "She gave a talk about the history of the {}.",
+    "The article compares the {} with other licenses.",
+    "The difference between the {} and the others is small.",
+    "Unlike the {}, ours is short.",
+    "He read the {} twice and did not understand it.",
+    "The court ruled that the {} is enforceable.",
+    "The company was sued for violating the {}.",
+    "Our lawyers discussed the {} at the meeting.",
+    "Some people prefer the {}.",
+    "Examples include the {} and many more.",
+    "This work is not licensed under the {}.",
+    "It is no longer available under the {}.",
+    "We considered the {} but decided against it.",
+    "A guide to understanding the {}",
+    "That doesn't mean that we're distributing it under the {}.",
+    "It is possible to combine it with other software that is released under the {}.",
+    "Remote Network Interaction; Use with the {}.",
+    "The {} permits making a modified version and letting the public access it on a server.",
+    "This Corresponding Source shall include the Corresponding Source for any work covered by "
+    "version 3 of the {} that is incorporated pursuant to the following paragraph.",
+    "The terms of this License will continue to apply to the part which is the covered work, but "
+    "the work with which it is combined will remain governed by version 3 of the {}.",
+    "The text of the Creative Commons public licenses is dedicated to the public domain under the "
+    "{} Public Domain Dedication.",
+)
+
+# Prose that has words of the notices and grants nothing.
 LOOKALIKES = (
     "The driver lost a licence for speeding.",
+    "Her driver's license expired in 2019.",
     "You need a license to fish in this lake, and permission from the owner.",
     "Only licensed cabs may wait under the bridge.",
-    "The general public is free to visit the library.",
-    "Two students from MIT released version 2.0 of the program.",
-    "Er kommt mit dem Zug, und wir gehen mit.",
+    "The pub is licensed under the Licensing Act 2003.",
+    "The bar operates under a liquor license.",
+    "The car was built under license in Spain.",
+    "The prisoner was released under the new law.",
+    "The album was released under the name of the band.",
+    "The papers were made available under the Freedom of Information Act.",
+    "Food was distributed under the terms of the treaty.",
+    "The damage is covered by the insurance under the contract.",
+    "The film takes some artistic license with the facts.",
+    "License plate: 123 ABC",
+    "License number 4711",
+    "License",
+    "See the LICENSE file for details.",
+    "Permission was granted to build a new school.",
+    "No part of it may be reproduced without prior written permission.",
+    "Two students from MIT released version 2.0 of the program under a pseudonym.",
     "An Apache helicopter flew over the commons.",
     "The table by the window is reserved, and all of us have rights.",
-    "This work is creative, and it is available in the public library.",
-    "The terms of the treaty were published by the foundation.",
-    "A gnu is a lesser known antelope.",
-    "See the file for details, or send a copy in cc to any person in charge.",
+    "All seats are reserved.",
+    'The phrase "all rights reserved" has no legal effect today.',
+    "The novel entered the public domain long ago.",
+    "The minister said that the information was already in the public domain.",
+    "Old books fall into the public domain when their copyright expires.",
+    "The redistribution of wealth is under debate.",
+    "The above copyright notice and this permission notice shall be included in all copies or "
+    "substantial portions of the Software.",
+    "The server runs BSD.",
 )
+
+# What may stand before or after a sentence with no full stop in between.
+SURROUNDINGS = (
+    "import os from pathlib import Path def main(): return 0 if path is not None else 1",
+    "#include <stdio.h> int main(void) { for (int i = 0; i < n; i++) use(i); }",
+    "Home | About us | Contact | Terms of use | Privacy | What is new",
+    "It was the first of many days on which they had to be at the river by noon",
+    "A small tool that we wrote for this work, and you can run it with or without a server",
+    "Some of them are as old as the town, but he has not been there, and she was in an old house",
+    "the of and to in is it that was for with as on by at are be this a",
+    "Table of contents 1 Introduction 2 Install 3 Examples 4 History 5 Other projects",
+)
+
+# Wordings that the classifier never learns from, on which its probabilities are calibrated.
+UNSEEN_PHRASINGS = (
+    "Everything in this folder comes under the {}.",
+    "The author has put these notes under the {}.",
+    "This dataset may be redistributed under the {}.",
+    "Licensing: {}",
+    "Drawing by A. Nobody ({})",
+    "Our slides are published under the terms of the {}, so please credit us.",
+)
+UNSEEN_MENTIONS = (
+    "A student asked why the {} exists.",
+    "The {} turned thirty this year.",
+    "Nobody on the team had heard of the {} before.",
+    "Is the {} right for a small business?",
+    "The lecture covered the {} in some detail.",
+    "Their old product was never released under the {}.",
+)
+
+_NAMED = [(family, name) for family, names in NAMES.items() for name in names]
+_NAMES_PER_MENTION = 12
+_DUALS_PER_PHRASING = 24
+_COPIES = 6
+
+
+def _filled(
+    phrasings: Sequence[str], mentions: Sequence[str], draw: random.Random
+) -> Iterator[tuple[str, str]]:
+    for phrasing in phrasings:
+        yield from ((family, phrasing.format(name)) for family, name in _NAMED)
+    for mention in mentions:
+        names = draw.sample(_NAMED, _NAMES_PER_MENTION)
+        yield from ((NO_LICENCE, mention.format(name)) for _, name in names)
+
+
+def _alone_and_surrounded(
+    examples: Sequence[tuple[str, str]], draw: random.Random
+) -> Iterator[tuple[str, str]]:
+    for family, text in examples:
+        before, after = draw.sample(["", "", "", *SURROUNDINGS], 2)
+        yield family, text
+        yield family, f"{before} {text} {after}"
+
+
+def training_examples() -> list[tuple[str, str]]:
+    """Class and text of each example. A notice of two licences is an example of either."""
+    draw = random.Random(0)
+    examples = list(_filled(PHRASINGS, MENTIONS, draw))
+    for phrasing in DUAL_PHRASINGS * _DUALS_PER_PHRASING:
+        families, names = zip(*draw.sample(_NAMED, 2))
+        examples += [(family, phrasing.format(*names)) for family in families]
+    for source in (WORDINGS, NOTICES, {NO_LICENCE: LOOKALIKES}):
+        examples += [(family, text) for family, own in source.items() for text in own] * _COPIES
+    titles = [(family, name) for family, name in _NAMED if family != UNKNOWN and name != "MIT"]
+    return [*_alone_and_surrounded(examples, draw), *titles * 2]
+
+
+def calibration_examples() -> list[tuple[str, str]]:
+    draw = random.Random(1)
+    return list(_alone_and_surrounded([*_filled(UNSEEN_PHRASINGS, UNSEEN_MENTIONS * 3, draw)], draw))
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Family and text of each bundled licence."""
+    return sorted(
+        (family.name, file.read_text(encoding="utf-8"))
+        for family in resources.files(__package__).joinpath("licence_texts").iterdir()
+        for file in family.iterdir()
+    )

@@ -1,294 +1,329 @@
 """Which licences the documents declare.
 
-A sparse logistic regression over the words and word pairs of a paragraph picks a licence family,
-"unknown" for a notice of some other licence, or "none". Its probabilities are calibrated on
-examples that it hasn't seen. A family counts only if it is likely enough and the paragraph also
-contains most of one of that family's templates; otherwise the notice is reported as unknown.
-
-The scan uses Spark's built-in functions only, and the model is part of its expressions.
+A sparse logistic regression over the word n-grams of a paragraph weighs each licence family, and
+"unknown" for any other licence, against "none". It learns from notices, from mere mentions, and
+from whole licence texts, whose clauses cite other licences without declaring them. Its
+probabilities are calibrated on wordings that it hasn't seen. A family that is likely counts once a
+template confirms it: the paragraph has one of its names, or most of one of its granting sentences.
+
+Line breaks don't survive the extraction of text, so a paragraph is taken to end with each sentence,
+and neither case nor white space matters. The scan uses Spark's built-in functions only, and the
+model is part of its expressions.
 """
 
 from __future__ import annotations
 
 import json
+import operator
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.llm.licence_notices import (
-    LOOKALIKES,
-    NAMES,
+from cabledger.llm.licence_notices import calibration_examples, training_examples, whole_texts
+from cabledger.llm.licence_templates import (
+    CUES,
+    NAME_PATTERNS,
     NO_LICENCE,
-    PHRASINGS,
+    PROPRIETARY,
     UNKNOWN,
     WORDINGS,
 )
-from cabledger.llm.training import draw_evenly
 from cabledger.workspace import stored_briefly
 
-CLASSES = (NO_LICENCE, *sorted({*NAMES, *WORDINGS}))
-# A paragraph ends at a blank line, or at a line break that follows the end of a sentence.
-_PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|\s*\n)"
-_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_MIGHT_BE_A_NOTICE = r"(?i)licen[cs]|copyright|rights|permission|public domain|proprietary"
-_VARIANTS = 4
-_TEMPERATURES = (0.5, 0.7, 0.85, 1.0, 1.2, 1.4, 2.0)
+FAMILIES = tuple(sorted({*dict(NAME_PATTERNS), *WORDINGS}))
+CLASSES = (NO_LICENCE, *FAMILIES)
+# A long paragraph is scored in windows of two strides, so that other text can't drown a notice.
+STRIDE = 40
+
+_PARAGRAPH_BREAK = r"""[.!?]["')\]]?\s+"""
+_VERSION = r"(?:version |v ?)?\d[\d ]*"
+_TEMPERATURES = (0.5, 0.7, 0.85, 1.0, 1.2, 1.4, 2.0, 3.0)
+_WEIGHT_BUCKETS = 256
+
+Templates = Mapping[str, Sequence[Sequence[str]]]
 
 
 def _constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value worked out once however often it is needed."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+def _worked_out(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns. Exploding a single value keeps the optimiser from copying it to every use."""
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
 
 
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    parts = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
-    return docs.select("doc_id", parts)
+def _with_cue(rows: DataFrame) -> DataFrame:
+    lower = F.col("lower")
+    found = (lower.contains(cue) if cue.isalpha() else lower.rlike(cue) for cue in CUES)
+    return _worked_out(rows, lower=F.lower("text")).where(reduce(operator.or_, found)).drop("lower")
 
 
-def _words(text: Column | str) -> Column:
-    return F.split(F.lower(text), _BETWEEN_WORDS)
+def _paragraphs(docs: DataFrame, owner: str) -> DataFrame:
+    """The numbered paragraphs that may be notices, each with the ``owner`` of its document."""
+    parts = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
+    return _with_cue(_with_cue(docs.select(owner, "text")).select(owner, parts))
+
 
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Add the ``words`` of ``text``, with "@" and the family for a name, and "#" for a version."""
+    spaced = F.regexp_replace(F.expr("concat(' ', lower(text), ' ')"), r"[^\p{L}\p{N}]+", " ")
+    spaced = F.replace(spaced, F.lit("licenc"), F.lit("licens"))
+    for word, pattern in [*((f"@{family}", own) for family, own in NAME_PATTERNS), ("#", _VERSION)]:
+        spaced = F.regexp_replace(spaced, f"(?<= )(?:{pattern})(?= )", word)
+    return _worked_out(rows, words=F.array_remove(F.split(spaced, " "), ""))
 
-def _pairs(words: Column) -> Column:
-    following = F.slice(words, 2, F.size(words))
-    return F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
 
+def _runs(words: str, length: int) -> str:
+    """SQL for the runs of ``length`` consecutive words."""
+    starts = f"slice({words}, 1, greatest(size({words}) - {length - 1}, 0))"
+    return f"transform({starts}, (word, at) -> array_join(slice({words}, at + 1, {length}), ' '))"
 
-def _grams(text: Column | str) -> Column:
-    """The distinct words and word pairs of a text."""
-    words = F.array_remove(_words(text), "")
-    return _once(words, lambda bound: F.array_union(bound, _pairs(bound)))
 
+def _with_grams(rows: DataFrame) -> DataFrame:
+    """Add the distinct ``grams`` of each window of ``words``.
 
-def _softmax(margins: Column) -> Column:
-    def normalised(powers: Column) -> Column:
-        total = F.aggregate(powers, F.lit(0.0), lambda a, b: a + b)
-        return _once(total, lambda whole: F.transform(powers, lambda power: power / whole))
+    They are the names, and the runs of up to three words between "^" and "$" with every name as a
+    bare "@". What is learned of a phrasing thus holds for all families.
+    """
+    starts = f"sequence(1, greatest(size(words) - {STRIDE}, 1), {STRIDE})"
+    ended = "concat(array('^'), words, array('$'))"
+    runs = ", ".join(_runs("own", length) for length in (2, 3))
+    return _worked_out(
+        rows,
+        ended=F.expr(ended),
+        windows=F.expr(f"transform({starts}, start -> slice(ended, start, {2 * STRIDE + 2}))"),
+        masked=F.expr("transform(windows, own -> transform(own, w -> if(w LIKE '@%', '@', w)))"),
+        grams=F.expr(
+            f"zip_with(windows, masked, (named, own) -> array_distinct(concat(named, own, {runs})))"
+        ),
+    ).drop("ended", "windows", "masked")
+
+
+def _template_match(templates: Templates, family: Column) -> Column:
+    """1 if ``words`` name the family, else the largest share of a wording's pairs in ``pairs``."""
+    shares = F.transform(
+        F.try_element_at(_constant(templates, "map<string, array<array<string>>>"), family),
+        lambda template: F.size(F.array_intersect(template, "pairs")) / F.size(template),
+    )
+    named = F.array_contains("words", F.concat(F.lit("@"), family))
+    return F.when(named, 1.0).otherwise(F.coalesce(F.array_max(shares), F.lit(0.0)))
 
-    def powers_of(values: Column) -> Column:
-        return _once(F.array_max(values), lambda top: F.transform(values, lambda v: F.exp(v - top)))
 
-    return _once(_once(margins, powers_of), normalised)
+def _with_pairs(rows: DataFrame) -> DataFrame:
+    return _worked_out(rows, pairs=F.array_distinct(F.expr(_runs("words", 2))))
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Calibrated margins over ``CLASSES``: those of an empty paragraph, and what n-grams add.
+    """The calibrated log-odds of ``FAMILIES`` against "none": at the outset, and what n-grams add.
 
-    ``commonness`` says in how many paragraphs of prose the n-grams' words were seen.
+    ``templates`` has the word pairs of each family's granting sentences.
     """
 
     intercepts: Sequence[float]
     weights: Mapping[str, Sequence[float]]
-    templates: Mapping[str, Sequence[Sequence[str]]]
-    commonness: Mapping[str, int]
+    templates: Templates
 
-    def cue_words(self) -> list[str]:
-        """Words of which a paragraph must have one, or else "none" is sure to be its likeliest.
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as JSON to a new folder."""
+        spark.range(0, 1, 1, 1).select(F.lit(json.dumps(asdict(self)))).write.text(path)
 
-        What an n-gram can gain on "none" is charged to its rarest word. The commonest words are
-        then let off, as long as all their gains together can't make up the lead of "none".
-        """
-        seen = defaultdict(int, self.commonness)
-        gains: dict[str, float] = defaultdict(float)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LicenceModel:
+        return cls(**json.loads(spark.read.text(path).first().value))
+
+    def log_odds(self, grams: Column) -> Column:
+        """For each family, its highest log-odds in any window."""
+        # Spark searches a map from one end, so the weights are dealt into many small ones.
+        buckets = [{} for _ in range(_WEIGHT_BUCKETS)]
         for gram, weights in self.weights.items():
-            gains[min(gram.split(), key=seen.__getitem__)] += max(weights) - weights[0]
-        lead = self.intercepts[0] - max(self.intercepts[1:])
-        cues = []
-        for word in sorted(gains, key=lambda word: (-seen[word], gains[word])):
-            if gains[word] < lead:
-                lead -= gains[word]
-            else:
-                cues.append(word)
-        return cues
-
-    def probabilities(self, grams: Column) -> Column:
-        table = _constant(self.weights, "map<string, array<double>>")
-        margins = F.aggregate(
-            F.filter(grams, lambda gram: gram.isin(list(self.weights))),
-            _constant(self.intercepts, "array<double>"),
-            lambda sums, gram: F.zip_with(sums, table[gram], lambda a, b: a + b),
-        )
-        return _softmax(margins)
-
-    def template_match(self, family: Column, grams: Column) -> Column:
-        """The largest share of the n-grams of one of the family's templates that are present."""
-        templates = _constant(self.templates, "map<string, array<array<string>>>")
-        shares = F.transform(
-            F.try_element_at(templates, family),
-            lambda template: F.size(F.array_intersect(template, grams)) / F.size(template),
+            buckets[zlib.crc32(gram.encode()) % _WEIGHT_BUCKETS][gram] = weights
+        table = _constant(buckets, "array<map<string, array<double>>>")
+
+        def weights_of(gram: Column) -> Column:
+            return F.get(table, (F.crc32(gram) % _WEIGHT_BUCKETS).cast("int"))[gram]
+
+        def in_window(own: Column) -> Column:
+            return F.aggregate(
+                F.array_compact(F.transform(own, weights_of)),
+                _constant(self.intercepts, "array<double>"),
+                lambda sums, weights: F.zip_with(sums, weights, lambda a, b: a + b),
+            )
+
+        return F.aggregate(
+            grams,
+            _constant([], "array<double>"),
+            lambda best, own: F.zip_with(best, in_window(own), lambda a, b: F.greatest(a, b)),
         )
-        return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 
-def _listed(spark: SparkSession, examples: list[tuple[str, str]]) -> DataFrame:
-    rows = [dict(zip(("number", "family", "text"), (i, *row))) for i, row in enumerate(examples)]
-    return spark.range(0, 1, 1, 1).select(
-        F.inline(_constant(rows, "array<struct<number: long, family: string, text: string>>"))
-    )
+def _listed(spark: SparkSession, examples: Sequence[tuple[str, str]]) -> DataFrame:
+    rows = spark.range(0, 1, 1, 1).select(F.explode(_constant(examples, "array<array<string>>")))
+    return rows.selectExpr("col[0] AS family", "col[1] AS text")
+
+
+def _templates(spark: SparkSession) -> Templates:
+    wordings = _listed(spark, [(name, text) for name, own in WORDINGS.items() for text in own])
+    templates = defaultdict(list)
+    for row in _with_pairs(_with_words(wordings)).collect():
+        templates[row.family].append(row.pairs)
+    return dict(templates)
 
 
-def _background(docs: DataFrame, max_rows: int) -> DataFrame:
-    """A numbered paragraph from each of at most ``max_rows`` documents, as examples of prose."""
-    drawn, _ = draw_evenly(docs.select("doc_id", "text", F.lit(0).alias("label")), max_rows)
-    prose = _paragraphs(drawn).where(~F.col("text").rlike(_MIGHT_BE_A_NOTICE))
-    chosen = prose.groupBy("doc_id").agg(F.expr("min_by(text, xxhash64(text)) AS prose"))
-    return chosen.select("prose", (F.row_number().over(Window.orderBy("doc_id")) - 1).alias("slot"))
-
-
-def _examples(background: DataFrame) -> DataFrame:
-    """Every notice alone and amid prose, notices of invented licences, and the prose itself."""
-    notices = [
-        (family, phrasing.format(name))
-        for family, names in NAMES.items()
-        for name in names
-        for phrasing in PHRASINGS
-        if phrasing != "{}" or " " in name or "-" in name
-    ]
-    notices += [(family, text) for family, texts in WORDINGS.items() for text in texts] * 8
-    notices += [(UNKNOWN, phrasing.format("@ License")) for phrasing in PHRASINGS[1:]] * 6
-    notices += [(NO_LICENCE, text) for text in (*LOOKALIKES, "")] * 8
-    varied = _listed(background.sparkSession, notices).withColumn(
-        "variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1)))
+def _clauses(spark: SparkSession, templates: Templates) -> DataFrame:
+    """The paragraphs of the whole licence texts as examples, with their ``words``.
+
+    The title and the granting sentence declare the family. The others declare nothing, least of all
+    a licence that they cite, and those count more. Where a text speaks of its own family, either
+    answer is right, so that is no example.
+    """
+    family, own_name = F.col("family"), F.concat(F.lit("@"), "family")
+    cites = F.exists("words", lambda word: word.startswith("@") & (word != own_name))
+    named = F.array_contains("words", own_name)
+    grants, reserves = (_template_match(templates, own) == 1 for own in (family, F.lit(PROPRIETARY)))
+    declares = F.when(named, F.col("paragraph") == 0).otherwise(grants)
+    clauses = _with_pairs(_with_words(_paragraphs(_listed(spark, whole_texts()), "family")))
+    copies = F.explode(F.sequence(F.lit(1), F.when(declares | cites, 8).otherwise(1)))
+    usable = clauses.where(declares | cites | ~(named | reserves)).withColumn("copy", copies)
+    return usable.select("words", F.when(declares, family).otherwise(NO_LICENCE).alias("family"))
+
+
+def _examples(spark: SparkSession, templates: Templates, more: DataFrame | None) -> DataFrame:
+    """The ``label`` and ``grams`` of each example's first window, and if it is ``calibrating``."""
+    training = _listed(spark, training_examples())
+    if more is not None:
+        training = training.union(more.select("family", "text").dropna())
+    sentences = training.withColumn("calibrating", F.lit(False)).union(
+        _listed(spark, calibration_examples()).withColumn("calibrating", F.lit(True))
     )
-    lot = F.xxhash64("number", "variant")
-    slotted = varied.withColumn("slot", F.pmod(lot, F.lit(max(background.count(), 1))))
-    text = F.replace("text", F.lit("@"), F.hex(lot))
-    amid_prose = F.concat_ws(" ", F.when(F.col("variant") % 2 == 1, F.col("prose")), text)
-    examples = slotted.join(F.broadcast(background), "slot", "left").select(
-        "family", amid_prose.alias("text"), lot.alias("lot")
+    clauses = _clauses(spark, templates).selectExpr("family", "false AS calibrating", "words")
+    examples = _with_grams(_with_words(sentences).select(*clauses.columns).union(clauses)).select(
+        (F.array_position(F.lit(list(CLASSES)), F.col("family")) - 1).alias("label"),
+        "calibrating",
+        F.posexplode("grams").alias("window", "grams"),
     )
-    prose = background.select(F.lit(NO_LICENCE), "prose", F.xxhash64("slot"))
-    # A fifth is kept back to calibrate on. It loses some words, as notices in the wild do.
-    calibrating = F.pmod("lot", F.lit(5)) == 0
-    worn = F.filter(F.split("text", " "), lambda _, place: F.xxhash64("lot", place) % 8 != 0)
-    seen = F.when(calibrating, F.array_join(worn, " ")).otherwise(F.col("text"))
     # The examples are few, and one fixed order makes every fit come out the same.
-    ordered = examples.union(prose).repartition(1).sortWithinPartitions("lot")
-    return ordered.select(
-        (F.array_position(F.array(*map(F.lit, CLASSES)), F.col("family")) - 1).alias("label"),
-        _grams(seen).alias("grams"),
-        calibrating.alias("calibrating"),
-    )
+    usable = examples.where("label = 0 OR label > 0 AND window = 0").drop("window")
+    return usable.repartition(1).sortWithinPartitions(F.xxhash64(*usable.columns))
 
 
 def _best_temperature(predictions: DataFrame) -> float:
     """The divisor of the margins under which the true classes are likeliest."""
-    margins = vector_to_array("rawPrediction")
-    losses = (
-        F.avg(-F.log(F.get(_softmax(F.transform(margins, lambda m: m / t)), "label") + 1e-12))
-        for t in _TEMPERATURES
-    )
-    return min(zip(predictions.agg(*losses).first(), _TEMPERATURES))[1]
-
-
-def _templates(spark: SparkSession) -> dict[str, list[list[str]]]:
-    wordings = [
-        (family, text)
-        for source in (NAMES, WORDINGS)
-        for family, texts in source.items()
-        for text in texts
-        if family != UNKNOWN
-    ]
-    templates = defaultdict(list)
-    for family, grams in _listed(spark, wordings).select("family", _grams("text")).collect():
-        templates[family].append(grams)
-    return dict(templates)
+    margins = predictions.select("label", vector_to_array("rawPrediction").alias("margins"))
+    loss = "avg(ln(aggregate(margins, 0D, (sum, m) -> sum + exp((m - margins[label]) / {}))))"
+    losses = margins.selectExpr(*map(loss.format, _TEMPERATURES)).first()
+    return min(zip(losses, _TEMPERATURES))[1]
 
 
 def fit_licences(
-    docs: DataFrame, max_background_rows: int = 2000, max_grams: int = 4096, penalty: float = 2e-4
+    spark: SparkSession, more_examples: DataFrame | None = None, penalty: float = 1e-4
 ) -> LicenceModel:
-    """Learn from the bundled notices, set against prose from ``max_background_rows`` documents.
+    """Learn from the bundled examples, and from any of your own (``family``, ``text``).
 
-    The model has weights for at most ``max_grams`` n-grams, and the ``penalty`` leaves far fewer.
+    Those are sentences labelled by hand with one of ``CLASSES``; rows with another label or a null
+    are ignored. Every n-gram that several examples have is a feature, and ``penalty`` leaves most of
+    them without a weight. No corpus is involved, so one saved model serves for all.
     """
-    with (
-        stored_briefly(_background(docs, max_background_rows)) as background,
-        stored_briefly(_examples(background)) as examples,
-    ):
+    templates = _templates(spark)
+    with stored_briefly(_examples(spark, templates, more_examples)) as examples:
+        training = examples.where("NOT calibrating")
         counter = CountVectorizer(
-            inputCol="grams", outputCol="features", vocabSize=max_grams, minDF=4, binary=True
-        ).fit(examples)
-        vectors = counter.transform(examples)
-        learner = LogisticRegression(
-            regParam=penalty, elasticNetParam=0.9, standardization=False, maxIter=60, tol=1e-5
-        )
-        fitted = learner.fit(vectors.where("NOT calibrating"))
-        temperature = _best_temperature(fitted.transform(vectors.where("calibrating")))
-        columns = zip(counter.vocabulary, fitted.coefficientMatrix.toArray().T / temperature)
-        weights = {gram: column.tolist() for gram, column in sorted(columns) if column.any()}
-        used = sorted({word for gram in weights for word in gram.split()})
-        words = background.select(F.explode(F.array_distinct(_words("prose"))).alias("word"))
-        commonness = dict(words.where(F.col("word").isin(used)).groupBy("word").count().collect())
-    intercepts = (fitted.interceptVector.toArray() / temperature).tolist()
-    return LicenceModel(intercepts, weights, _templates(docs.sparkSession), commonness)
+            inputCol="grams", outputCol="features", vocabSize=2**31 - 1, minDF=6, binary=True
+        ).fit(training)
+        fitted = LogisticRegression(
+            regParam=penalty, elasticNetParam=0.5, standardization=False, maxIter=80, tol=1e-5
+        ).fit(counter.transform(training))
+        unseen = counter.transform(examples.where("calibrating"))
+        temperature = _best_temperature(fitted.transform(unseen))
+
+    def against_none(margins: Sequence[float]) -> list[float]:
+        return [round(float(margin - margins[0]) / temperature, 5) for margin in margins[1:]]
+
+    columns = zip(counter.vocabulary, map(against_none, fitted.coefficientMatrix.toArray().T))
+    weights = {gram: column for gram, column in sorted(columns) if any(column)}
+    return LicenceModel(against_none(fitted.interceptVector.toArray()), weights, templates)
 
 
 def find_notices(
     docs: DataFrame, model: LicenceModel, min_confidence: float = 0.5, min_match: float = 0.75
 ) -> DataFrame:
-    """A row for each paragraph that is a licence notice.
+    """A row for each licence that a paragraph declares.
 
-    It has ``doc_id``, the number of the ``paragraph`` from 0, its ``text``, the ``predicted`` class
-    with its ``confidence`` and ``template_match``, and the ``licence``: the predicted family if it
-    reaches both minimums, otherwise "unknown". Of classes that tie, the first in ``CLASSES`` wins.
+    It has ``doc_id``, the number of the ``paragraph`` from 0, its ``text``, and the ``predicted``
+    family with its ``confidence`` and ``template_match``. If these reach both minimums the row is
+    ``confirmed``, and the family is its ``licence``. A paragraph that is more likely a notice than
+    not, but has no such family, gives one row for its likeliest, the first in the alphabet among
+    equals, with the licence "unknown".
 
     Null and empty texts have no notice, and long ones are scanned whole. Repeated rows and null
     ids are reported as they are. An empty table gives no row, and other columns are ignored.
     Nothing is shuffled.
     """
-    paragraphs = _paragraphs(docs)
-    if model.intercepts[0] > max(model.intercepts[1:]):
-        cues = model.cue_words()
-        paragraphs = paragraphs.where(F.exists(_words("text"), lambda word: word.isin(cues)))
-    # Exploding a single value keeps the optimiser from copying its expression to every use.
-    scored = paragraphs.withColumn("grams", F.explode(F.array(_grams("text")))).withColumn(
-        "chances", F.explode(F.array(model.probabilities(F.col("grams"))))
+    paragraphs = _with_grams(_with_words(_paragraphs(docs, "doc_id")))
+    scored = _worked_out(paragraphs, odds=model.log_odds(F.col("grams")))
+    least = min(min_confidence, 0.5)
+    likely = scored.where(1 / (1 + F.exp(-F.array_max("odds"))) >= least)
+
+    def judged(family: Column, odds: Column) -> Column:
+        confidence = (1 / (1 + F.exp(-odds))).alias("confidence")
+        match = _template_match(model.templates, family).alias("template_match")
+        return F.struct((-odds).alias("rank"), family.alias("predicted"), confidence, match)
+
+    def holds(verdict: Column) -> Column:
+        return (verdict.confidence >= min_confidence) & (verdict.template_match >= min_match)
+
+    verdicts = F.zip_with(F.lit(list(FAMILIES)), "odds", judged)
+    reported = F.when(F.exists("verdicts", holds), F.filter("verdicts", holds))
+    notices = _worked_out(_with_pairs(likely), verdicts=verdicts).withColumn(
+        "verdict", F.explode(reported.otherwise(F.array(F.array_min("verdicts"))))
     )
-    confidence = F.array_max("chances")
-    predicted = F.element_at(
-        F.array(*map(F.lit, CLASSES)), F.array_position("chances", confidence).cast("int")
-    )
-    notices = scored.where(predicted != NO_LICENCE).select(
+    confirmed = holds(F.col("verdict"))
+    return notices.where(confirmed | (F.col("verdict.confidence") >= 0.5)).select(
         "doc_id",
         "paragraph",
         "text",
-        predicted.alias("predicted"),
-        confidence.alias("confidence"),
-        model.template_match(predicted, F.col("grams")).alias("template_match"),
+        *(F.col("verdict")[name].alias(name) for name in ("predicted", "confidence")),
+        F.col("verdict.template_match"),
+        confirmed.alias("confirmed"),
+        F.when(confirmed, F.col("verdict.predicted")).otherwise(UNKNOWN).alias("licence"),
     )
-    confirmed = (F.col("confidence") >= min_confidence) & (F.col("template_match") >= min_match)
-    return notices.withColumn("licence", F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN))
 
 
 def licences_per_document(docs: DataFrame, notices: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, ``licence``, ``confidence``, ``n_notices`` and all its ``licences``.
+    """Each row's ``doc_id``, its ``licence`` and all its ``families``, sorted, from all notices.
 
-    ``licence`` is that of the most confident notice, the earliest of equals, and a known family
-    goes before "unknown". Without a notice it is "none", with a null confidence. Rows that share
+    The families are those that are confirmed and grant something. Failing that, they are "unknown"
+    for an unconfirmed grant, or else "proprietary" if all rights are reserved. ``licence`` is the
+    only family, "multiple" or "none". Repeating a notice or a row changes nothing. Rows that share
     an id, null included, share their notices.
     """
-    rank = F.struct(F.col("licence") != UNKNOWN, "confidence", -F.col("paragraph"), "licence")
+    reserving = f"predicted = '{PROPRIETARY}'"
     found = notices.groupBy(F.col("doc_id").alias("owner")).agg(
-        F.max(rank).alias("best"),
-        F.count("*").alias("n_notices"),
-        F.sort_array(F.collect_set("licence")).alias("licences"),
+        F.expr(f"collect_set(licence) FILTER (WHERE confirmed AND NOT {reserving}) AS granted"),
+        F.expr(f"bool_or(NOT {reserving}) AS grants"),
+        F.expr(f"bool_or(confirmed AND {reserving}) AS reserves"),
     )
-    return docs.select("doc_id").join(found, F.expr("doc_id <=> owner"), "left").selectExpr(
-        "doc_id",
-        f"coalesce(best.licence, '{NO_LICENCE}') AS licence",
-        "best.confidence",
-        "coalesce(n_notices, 0) AS n_notices",
-        "coalesce(licences, array()) AS licences",
+    families = (
+        F.when(F.size("granted") > 0, F.sort_array("granted"))
+        .when(F.col("grants"), F.lit([UNKNOWN]))
+        .when(F.col("reserves"), F.lit([PROPRIETARY]))
+        .otherwise(F.array())
+    )
+    only = F.coalesce(F.get("families", 0), F.lit(NO_LICENCE))
+    return (
+        docs.select("doc_id")
+        .join(found, F.expr("doc_id <=> owner"), "left")
+        .withColumn("families", families)
+        .withColumn("licence", F.when(F.size("families") > 1, "multiple").otherwise(only))
+        .select("doc_id", "licence", "families")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabledger.llm import bpe_automaton, licences, mixing, quality_ledger
 from cabledger.llm.batches import prepare_workers
-from cabledger.llm.decontamination import find_leaks
+from cabledger.llm.decontamination import find_leaks, leaks_per_document
 from cabledger.llm.language import fit_languages, predict_languages
 from cabledger.llm.simhash import group_near_duplicates
 from cabledger.llm.substring_dedup import remove_repeated_passages
@@ -77,21 +77,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items: how many, and the one it has most of."""
+    """Whether each document has half or more of a benchmark item, of how many, and the first."""
     docs = _texts(spark, data_dir)
-    leaks = find_leaks(docs, load_benchmark(spark, data_dir))
-    worst = F.struct("shared_words", "question_overlap", "answer_overlap", "score", "item_id")
-    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max(worst).alias("worst"))
-    return docs.join(found, "doc_id", "left").selectExpr(
-        "doc_id",
-        "n_items IS NOT NULL AS contaminated",
-        "coalesce(n_items, 0) AS n_items",
-        "coalesce(worst.shared_words, 0) AS shared_words",
-        "worst.question_overlap",
-        "worst.answer_overlap",
-        "worst.score",
-        "worst.item_id",
-    )
+    return leaks_per_document(docs, find_leaks(docs, load_benchmark(spark, data_dir)))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +116,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def declared_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence that each document declares, if any."""
+def declared_licences(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """The licence families that each document declares, by a saved model or a newly fitted one."""
+    saved = model_path and licences.LicenceModel.load(spark, model_path)
     docs = _texts(spark, data_dir)
-    notices = licences.find_notices(docs, licences.fit_licences(docs))
-    return licences.licences_per_document(docs, notices)
+    notices = licences.find_notices(docs, saved or licences.fit_licences(spark))
+    declared = licences.licences_per_document(docs, notices)
+    return declared.withColumn("families", F.array_join("families", ","))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SHORT_SPAN = 32
 _NOT_ALPHANUMERIC = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+_WITHOUT_SPACES = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
 
 def flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,6 +171,37 @@ def split_terms(texts: pa.Array) -> Words:
     return _between(data, offsets, gaps)
 
 
+@cache
+def _characters(pattern: str, end: int) -> np.ndarray:
+    """Which of the code points below ``end`` match."""
+    characters = pa.array(chr(code).encode(errors="replace").decode() for code in range(end))
+    return pc.match_substring_regex(characters, pattern).to_numpy(zero_copy_only=False)
+
+
+def split_by_script(texts: pa.Array) -> Words:
+    """The runs of letters, marks and digits of any script, in lower case.
+
+    Han, Hiragana, Katakana and Thai are written without spaces, so each character is a word.
+    """
+    data, offsets = _terminated(pc.utf8_lower(texts))
+    gaps = _NOT_ALPHANUMERIC.take(data)
+    leads = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    codes = np.frombuffer(data[data >= 0x80].tobytes().decode().encode("utf-32-le"), "<u4")
+    end = min(1 << int(codes.max(initial=1)).bit_length(), sys.maxunicode + 1)
+    alone = _characters(_WITHOUT_SPACES, end)[codes]
+    separates = ~(alone | _characters(_WORD_CHARACTER, end)[codes])
+    for byte in range(4):
+        gaps[leads[separates & (sizes > byte)] + byte] = True
+    breaks = np.diff(gaps, prepend=True)
+    breaks[leads[alone]] = breaks[(leads + sizes)[alone]] = True
+    edges = np.flatnonzero(breaks)
+    # Every text ends in a gap, so a word ends at the edge after that which begins it.
+    begins = np.flatnonzero(~gaps[edges])
+    starts = edges[begins]
+    return Words(data, offsets, starts, edges[begins + 1], np.searchsorted(starts, offsets))
+
+
 class KeyIndex:
     """Finds the few hashes of a large array that are among some known, ascending ``keys``."""
 

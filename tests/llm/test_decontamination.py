@@ -1,11 +1,18 @@
+import math
 import random
 
 import pytest
 
 from cabledger.llm import wand
-from cabledger.llm.decontamination import drop_contaminated, find_leaks
+from cabledger.llm.decontamination import (
+    LeakRule,
+    drop_contaminated,
+    find_leaks,
+    leaks_per_document,
+)
+from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, corpus, no_documents, prose, rows_of, with_clashes
-from tests.rows import bag
+from tests.rows import bag, final_plan
 
 QUESTIONS = [prose(100 + n, 20) for n in range(30)]
 ANSWERS = [prose(200 + n, 6) for n in range(30)]
@@ -47,10 +54,50 @@ def test_an_item_is_found_wherever_it_stands(spark, items, max_index_terms):
     assert sorted(row[:2] for row in found) == [(doc_id, at % 30) for doc_id, at in starts.items()]
     for row in found:
         assert (row.question_overlap, row.answer_overlap, row.shared_words) == (1, 1, 26)
-        assert row.score == pytest.approx(1)
+        assert row.score == pytest.approx(24 * math.log(1 + 29.5 / 1.5))
         assert row.passage_start <= starts[row.doc_id] < row.passage_start + 128
 
 
+@pytest.mark.parametrize("max_index_terms", [10**6, 0])
+def test_partial_leaks_and_scores_equal_plain_bm25_over_all_pairs(spark, max_index_terms):
+    draw = random.Random(0)
+
+    def some_words(count):
+        return draw.choices("abcdefghijkl", k=count)
+
+    opening = some_words(9)
+    items = [some_words(size) for size in (1, 2, 2, 3, 5, 8, 9, 15, 16, 40, 300)] + [["z"] * 12]
+    items += [opening + some_words(size) for size in range(5, 15)]
+    texts = list(map(" ".join, items))
+    for _ in range(80):
+        words = some_words(draw.randrange(150))
+        for item in draw.sample(items, 3) * 2:
+            start = draw.randrange(len(item) // 2 + 1)
+            words += item[start : start + draw.randint(1, len(item))] + some_words(draw.randrange(90))
+        texts.append(" ".join(words))
+    parts = [(n, " ".join(own[:-3]), " ".join(own[-3:])) for n, own in enumerate(items)]
+    found = find_leaks(corpus(spark, texts), items_of(spark, *parts), LeakRule(), max_index_terms)
+    expected = plain.leaks(texts, list(map(" ".join, items)))
+    assert {item for _, item in expected} == set(range(len(items)))
+    assert {row[:2]: pytest.approx(row[2:5], abs=2e-6) for row in found.collect()} == expected
+
+
+def test_items_of_one_word_and_in_scripts_without_spaces(spark):
+    odd = [(0, "日本の首都はどこですか。", "東京です"), (1, "Zürich", None), (2, "สวัสดี", "")]
+    texts = ["クイズ:日本の首都はどこですか?東京です!", "«ZÜRICH»😀", "zurich zürichs", "xสวัสดีครับ", "日本の首都"]
+    found = find_leaks(corpus(spark, texts), items_of(spark, *odd))
+    assert bag(found, "doc_id", "item_id", "shared_words") == {
+        (0, 0, 15): 1,
+        (1, 1, 1): 1,
+        (3, 2, 6): 1,
+    }
+
+
+def test_the_documents_are_scanned_once_and_not_shuffled(spark, small_dir, items):
+    plan = final_plan(find_leaks(spark.read.parquet(f"{small_dir}/documents.parquet"), items))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
+
+
 def test_altered_and_partial_items_count_but_scraps_do_not(spark, items):
     words = [question.split() for question in QUESTIONS]
     texts = [
@@ -76,8 +123,9 @@ def test_null_short_long_and_repeated_items(spark):
     long_one = prose(1, 2_000)
     odd = [(1, None, None), (2, "two words", ""), (None, QUESTIONS[0], None), (4, long_one, "x")]
     texts = ["two words", QUESTIONS[0], " ".join(long_one.split()[500:540])]
-    found = find_leaks(corpus(spark, texts), items_of(spark, *odd, *odd))
+    found = find_leaks(corpus(spark, texts), items_of(spark, *odd, *odd), LeakRule(enough_words=13))
     assert bag(found, "doc_id", "item_id", "shared_words", "answer_overlap") == {
+        (0, 2, 2, None): 1,
         (1, None, 20, None): 1,
         (2, 4, 40, 0.0): 1,
     }
@@ -86,7 +134,14 @@ def test_null_short_long_and_repeated_items(spark):
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, items):
     rows = [(1, QUESTIONS[0]), (1, QUESTIONS[0]), (None, QUESTIONS[1]), (2, "clean"), (2, "clean")]
     docs = with_clashes(rows_of(spark, rows), "item_id", "leaks", "score")
-    assert bag(find_leaks(docs, items), "doc_id", "item_id") == {(1, 0): 2, (None, 1): 1}
+    leaks = find_leaks(docs, items)
+    assert bag(leaks, "doc_id", "item_id") == {(1, 0): 2, (None, 1): 1}
+    verdicts = leaks_per_document(docs, leaks)
+    assert bag(verdicts, *verdicts.columns) == {
+        (1, True, 1, 0): 2,
+        (None, True, 1, 1): 1,
+        (2, False, 0, None): 2,
+    }
     assert bag(drop_contaminated(docs, items), "doc_id", "score") == {(2, "mine"): 2}
     assert drop_contaminated(docs, items.limit(0)).count() == 5
     assert find_leaks(no_documents(spark), items).isEmpty()

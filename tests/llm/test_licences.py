@@ -1,10 +1,13 @@
 """The notices, their owners and the unknown licences here are made up for the tests."""
 
+import math
 import re
+from pathlib import Path
 
 import pytest
 
-from cabledger.llm import licences
+from cabledger.llm import licence_notices, licences
+from cabledger.llm.licence_templates import CUES, NAME_PATTERNS, NO_LICENCE, WORDINGS
 from tests.llm.corpora import (
     ODD_TEXTS,
     corpus,
@@ -25,27 +28,90 @@ UNSEEN = {
     "Covered by the GNU Lesser General Public License.": "lgpl",
     "Photo by Nobody, CC BY-NC-SA 2.0": "cc-by-nc",
     "Photo by Nobody, CC BY-SA 3.0": "cc-by-sa",
+    "// SPDX-License-Identifier: AGPL-3.0-or-later": "agpl",
+    "SPDX-License-Identifier: Zorb-1.0": "unknown",
+    "The author dedicates these notes to the public domain.": "public-domain",
     "Copyright 2031 Zorb Ltd, all rights reserved": "proprietary",
+    "Copyright 2031 Zorb Ltd. All rights reserved. Released under the BSD licence.": "bsd",
     "Licensed under the Frobnitz Community License.": "unknown",
-    "She renewed her licence at the town hall.": "none",
-    "Wir fahren mit dem Bus.": "none",
-    "The public was told that the general had resigned.": "none",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "without fee is hereby granted, provided that the above copyright notice appear.": "unknown",
+    "Zorb is available under the MIT License and the Apache License.": "apache,mit",
+    "SPDX-License-Identifier: MPL-2.0 OR LGPL-3.0-only": "lgpl,mpl",
+    "Released under MIT. Parts are licensed under the Frobnitz License.": "mit,unknown",
+    "She renewed her licence at the town hall.": "",
+    "He showed his driver's license.": "",
+    "We run Apache 2.0 on the server.": "",
+    "Their blog has a long post about the GPL.": "",
+    "Wir fahren mit dem Bus.": "",
+    "The public was told that the general had resigned.": "",
 }
+# Versions that aren't among the bundled texts, as many systems keep them.
+SYSTEM_TEXTS = {"GPL-1": "gpl", "LGPL-2": "lgpl", "MPL-1.1": "mpl", "GFDL-1.2": "unknown"}
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return licences.fit_licences(corpus(spark, (prose(n, 40) for n in range(300))))
+    return licences.fit_licences(spark)
 
 
 def scan(docs, model, **options):
     return licences.licences_per_document(docs, licences.find_notices(docs, model, **options))
 
 
+def families(spark, model, texts):
+    return list(map(",".join, in_id_order(scan(corpus(spark, texts), model), "families")))
+
+
+def plain_confidences(model, paragraph):
+    spaced = re.sub(r"[\W_]+", " ", f" {paragraph.lower()} ").replace("licenc", "licens")
+    for family, pattern in NAME_PATTERNS:
+        spaced = pytest.importorskip("regex").sub(f"(?<= )(?:{pattern})(?= )", f"@{family}", spaced)
+    words = re.sub(r"(?<= )(version |v ?)?\d[\d ]*(?= )", "#", spaced).split()
+    windows = []
+    for start in range(0, max(len(words) - licences.STRIDE, 1), licences.STRIDE):
+        own = ["^", *words, "$"][start : start + 2 * licences.STRIDE + 2]
+        masked = ["@" if word[0] == "@" else word for word in own]
+        runs = {" ".join(masked[at : at + n]) for n in (1, 2, 3) for at in range(len(own))}
+        known = (model.weights[gram] for gram in {*own, *runs} & model.weights.keys())
+        windows.append(list(map(sum, zip(model.intercepts, *known))))
+    return {f: 1 / (1 + math.exp(-max(own))) for f, own in zip(licences.FAMILIES, zip(*windows))}
+
+
 def test_notices_in_unseen_wordings_get_their_family(spark, model):
     texts = [f"{prose(n, 30)}.\n{text}\n\n{prose(500 + n, 30)}" for n, text in enumerate(UNSEEN)]
-    assert dict(zip(UNSEEN, in_id_order(scan(corpus(spark, texts), model), "licence"))) == UNSEEN
-    assert len(model.weights) < 600
+    assert dict(zip(UNSEEN, families(spark, model, texts))) == UNSEEN
+
+
+def test_a_whole_text_declares_its_own_family_whatever_its_case_and_spacing(spark, model):
+    expected, texts = map(list, zip(*licence_notices.whole_texts()))
+    ordinary = next(text for text in texts if "Use with the GNU Affero" in text)
+    swap = {True: "General", False: "Affero General"}
+    texts += [re.sub(r"(?i)(affero )?general(?= public)", lambda m: swap[bool(m[1])], ordinary)]
+    texts += [f"{ordinary}\nThe icons are licensed under the GNU Lesser General Public License."]
+    expected += ["agpl", "gpl,lgpl"]
+    variants = [
+        *texts,
+        *(" ".join(text.upper().split()) for text in texts),
+        *(re.sub(r"\s+", " \n\n", f"{text} {text}") for text in texts),
+    ]
+    assert families(spark, model, variants) == expected * 3
+
+
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="this system keeps no licence texts")
+def test_unseen_versions_of_whole_texts(spark, model):
+    texts = [(SYSTEM_FOLDER / name).read_text() for name in SYSTEM_TEXTS]
+    assert dict(zip(SYSTEM_TEXTS, families(spark, model, texts))) == SYSTEM_TEXTS
+
+
+def test_confidences_are_those_of_a_plain_scorer(spark, model):
+    texts = [*UNSEEN, *(f"{prose(n, 7 * n)} {text} {prose(n, 50)}" for n, text in enumerate(UNSEEN))]
+    notices = licences.find_notices(corpus(spark, texts), model, min_confidence=0, min_match=0)
+    rows = notices.collect()
+    assert len(rows) > 40 * len(licences.FAMILIES)
+    for row in rows:
+        assert row.confidence == pytest.approx(plain_confidences(model, row.text)[row.predicted])
 
 
 def test_a_family_must_be_likely_and_confirmed_by_a_template(spark, model):
@@ -58,32 +124,30 @@ def test_a_family_must_be_likely_and_confirmed_by_a_template(spark, model):
         assert bag(doubted, "predicted", "licence") == {("mit", "unknown"): 1}
 
 
-def test_skipping_paragraphs_without_a_cue_word_loses_no_notice(spark, model):
-    cues = set(model.cue_words())
-    harmless = [gram for gram in model.weights if not cues.intersection(gram.split())]
-    for family in range(1, len(licences.CLASSES)):
-        gains = (model.weights[gram][family] - model.weights[gram][0] for gram in harmless)
-        assert model.intercepts[family] + sum(max(gain, 0) for gain in gains) < model.intercepts[0]
+def test_every_granting_sentence_has_a_cue():
+    sources = (WORDINGS, licence_notices.NOTICES)
+    texts = [text for source in sources for own in source.values() for text in own]
+    assert all(re.search("|".join(CUES), text.lower()) for text in texts)
 
 
-def test_odd_rows(spark, model):
-    two = "All rights reserved.\nReleased under the MIT License.\nAll rights reserved."
+def test_odd_rows_and_no_rows(spark, model):
+    two = "Licensed under CC BY 4.0.\nReleased under the MIT License.\nAll rights reserved."
     late = prose(1, 100_000) + " Licensed under the Apache License, Version 2.0."
     rows = [*enumerate(ODD_TEXTS, 10), (1, two), (2, late), (2, late), (None, "GNU GPL")]
-    docs = with_clashes(rows_of(spark, rows), "licence", "paragraph", "grams", "owner")
-    found = scan(docs, model).selectExpr("least(doc_id, 10) AS id", "n_notices", "string(licences)")
+    docs = with_clashes(rows_of(spark, rows), "licence", "paragraph", "grams", "owner", "lower")
+    found = scan(docs, model).selectExpr("least(doc_id, 10) AS id", "licence", "string(families)")
     assert bag(found, *found.columns) == {
-        (1, 3, "[mit, proprietary]"): 1,
-        (2, 2, "[apache]"): 2,
-        (10, 1, "[gpl]"): 1,
-        (10, 0, "[]"): len(ODD_TEXTS),
+        (1, "multiple", "[cc-by, mit]"): 1,
+        (2, "apache", "[apache]"): 2,
+        (10, "gpl", "[gpl]"): 1,
+        (10, NO_LICENCE, "[]"): len(ODD_TEXTS),
     }
+    assert scan(no_documents(spark), model).isEmpty()
 
 
-def test_an_empty_corpus_still_gives_a_model(spark):
-    model = licences.fit_licences(no_documents(spark))
-    assert scan(no_documents(spark), model).isEmpty()
-    assert bag(scan(corpus(spark, ["License: BSD-3-Clause"]), model), "licence") == {"bsd": 1}
+def test_a_saved_model_is_the_same_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    assert licences.LicenceModel.load(spark, str(tmp_path / "model")) == model
 
 
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark, small_dir, model):

@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cabledger import workspace
 from cabledger.llm.queries import WORD_TOKENIZER
 from cabledger.llm.tables import tokenizer_file
 from cabledger.workspace import store
@@ -79,3 +80,16 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, data_dir, place):
         assert found.dtypes == docs.dtypes
         assert set(bag(found, "row", "score", "n_words", "note")) == {(*["mine"] * 3, None)}
     assert stage(spark, no_documents(spark), data_dir).isEmpty()
+
+
+def test_at_most_two_stage_tables_exist_at_once(spark, data_dir, tmp_path, monkeypatch):
+    def counting(spark, docs, data_dir):
+        stored.append(len(list(tmp_path.iterdir())))
+        return docs
+
+    stored = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("same", counting)] * 5)
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path))
+    assert corpus_pipeline.run(spark, data_dir).count() == len(CLEAN | TOXIC | PLANTED)
+    assert stored == [0, 1, 1, 1, 1]
+    assert len(list(tmp_path.iterdir())) == 1

@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 
 from cabledger.llm import queries
 from cabledger.llm.tables import tokenizer_file
+from cabledger.sql import definition_of
+from tests.compare import assert_same_rows, run_sql
 from tests.llm import plain
 
 
@@ -96,6 +98,13 @@ def test_benchmark_leaks(spark, small_dir, texts):
     assert found == [(count > 0, count) for count in counts]
 
 
+def test_benchmark_leaks_match_their_statement(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    expected = run_sql(definition_of(queries.benchmark_leaks), data_dir)
+    assert any(expected["contaminated"].to_pylist())
+    assert_same_rows(queries.benchmark_leaks(spark, data_dir), expected)
+
+
 def test_declared_licences(spark, small_dir, texts):
     signs = {
         "mit license": "mit",
@@ -104,9 +113,11 @@ def test_declared_licences(spark, small_dir, texts):
         "cc by-nc": "cc-by-nc",
         "all rights reserved": "proprietary",
     }
-    assert result(queries.declared_licences, spark, small_dir, "licences") == [
-        (sorted(name for sign, name in signs.items() if sign in text.lower()),) for text in texts
-    ]
+    found = result(queries.declared_licences, spark, small_dir, "licence", "families")
+    for (licence, families), text in zip(found, texts, strict=True):
+        signed = {name for sign, name in signs.items() if sign in text.lower()}
+        assert families == ",".join(sorted(signed - {"proprietary"} or signed))
+        assert licence == ("multiple" if "," in families else families or "none")
 
 
 def test_held_out_languages(spark, small_dir):
@@ -125,4 +136,4 @@ def test_held_out_toxicity(spark, large_dir):
         for label in (0, 1)
     ]
     assert flagged[0] <= 0.01
-    assert flagged[1] >= 0.8
+    assert flagged[1] >= 0.85
