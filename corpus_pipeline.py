@@ -3,10 +3,16 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the data
 folder with the labels and the benchmark. All but the last return the columns that they were
 given. A null text counts as empty, long texts are read whole, and an empty table stays empty.
+
+Columns beyond ``doc_id`` and ``text`` may hold nulls and have any name. Even if it is one that an
+operator uses itself, such as ``score`` or ``fingerprint``, the first four stages pass such a column
+on unchanged, and the last leaves it out.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +23,7 @@ from cabledger.llm.simhash import drop_near_duplicates
 from cabledger.llm.substring_dedup import remove_repeated_passages
 from cabledger.llm.tables import load_benchmark, load_documents, tokenizer_file
 from cabledger.llm.toxicity import drop_toxic
-from cabledger.workspace import scratch_folder, store
+from cabledger.workspace import store, stored_briefly
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a test item, with all rows that share their id."""
+    """Drop the documents with half or more of a test item, with all rows that share their id."""
     return drop_contaminated(docs, load_benchmark(spark, sf_dir))
 
 
@@ -67,10 +73,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each through a table in the shared folder."""
+    """Apply all stages to the folder's documents, each through a table in the shared folder.
+
+    A stage's table is removed as soon as the next is written, so there are never more than two.
+    """
     docs = load_documents(spark, sf_dir)
     *cleaning, (_, last_stage) = STAGES
-    with scratch_folder(spark, "corpus") as scratch:
-        for name, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir), f"{scratch}/{name}")
+    with ExitStack() as being_read:
+        for _, stage in cleaning:
+            with being_read.pop_all():
+                docs = being_read.enter_context(stored_briefly(stage(spark, docs, sf_dir)))
         return store(last_stage(spark, docs, sf_dir))
