@@ -18,6 +18,9 @@ HALF_LIFE_WEEKS = 52
 # A slot counts as no more than this multiple of its median, plus some trips for quiet slots.
 EVENT_FACTOR = 2.0
 EVENT_TRIPS = 5.0
+# A week with trips in fewer slots than this share of the fullest week's is a gap in the feed, or
+# holds only stray dates. It says nothing about demand.
+MIN_COVERAGE = 0.25
 
 # A slot's own history is blended with this many weeks of the shape that all days share.
 _PRIOR_WEEKS = 4
@@ -26,19 +29,41 @@ _WEEK = 7 * SLOTS_PER_DAY
 _SLOT = SLOT_MINUTES * MINUTE
 
 
-def _series(counts: DataFrame, start: int, stop: int) -> DataFrame:
-    """The slots from ``start`` to before ``stop``, quiet ones too, and their place in the week."""
-    slots = counts.sparkSession.range(start, stop).withColumnRenamed("id", "slot")
+def _series(counts: DataFrame, slots: DataFrame) -> DataFrame:
+    """The ``trips`` of the given slots, quiet ones too, and their place in the week."""
     return slots.join(counts, "slot", "left").selectExpr(
-        "slot", f"pmod(slot, {_WEEK}) AS slot_of_week", "coalesce(trips, 0) AS trips"
+        *slots.columns, f"pmod(slot, {_WEEK}) AS slot_of_week", "coalesce(trips, 0) AS trips"
+    )
+
+
+def _reported_slots(counts: DataFrame, start: int, min_coverage: float) -> DataFrame:
+    """Each ``slot`` of the weeks before ``start`` that the feed covers, from its first trip on.
+
+    Their ``age`` is in weeks before the latest of them.
+    """
+    weeks = (
+        counts.where(F.col("slot") < start)
+        .groupBy(F.expr(f"({start} - 1 - slot) div {_WEEK}").alias("week"))
+        .agg(F.count("*").alias("filled"), F.min("slot").alias("first"))
+    )
+    # These windows hold one row per week.
+    return (
+        weeks.withColumn("fullest", F.expr("max(filled) OVER ()"))
+        .where(F.col("filled") >= min_coverage * F.col("fullest"))
+        .selectExpr(
+            "week - min(week) OVER () AS age",
+            f"greatest({start} - (week + 1) * {_WEEK}, min(first) OVER ()) AS first",
+            f"{start} - week * {_WEEK} - 1 AS last",
+        )
+        .selectExpr("explode(sequence(first, last)) AS slot", "age")
     )
 
 
 def _expected_week(
-    history: DataFrame, start: int, half_life_weeks: float, event_factor: float, event_trips: float
+    history: DataFrame, half_life_weeks: float, event_factor: float, event_trips: float
 ) -> DataFrame:
-    """The ``forecast`` for each ``slot_of_week`` that the history before slot ``start`` has."""
-    age = F.expr(f"({start} - 1 - slot) div {_WEEK}")
+    """The ``forecast`` for each ``slot_of_week`` that the history has."""
+    age = F.col("age")
     alike = Window.partitionBy("slot_of_week")
     in_upper_half = 2 * F.sum("weight").over(alike.orderBy("trips")) >= F.sum("weight").over(alike)
     median = F.min(F.when(F.col("in_upper_half"), F.col("trips"))).over(alike)
@@ -69,10 +94,12 @@ def backtest_forecast(
     half_life_weeks: float = HALF_LIFE_WEEKS,
     event_factor: float = EVENT_FACTOR,
     event_trips: float = EVENT_TRIPS,
+    min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
     """The ``trips`` of each slot of the last ``days`` dates, beside a ``forecast`` for it.
 
-    The forecast knows only the slots before these dates, and is 0 where they tell nothing.
+    The forecast knows only the slots before these dates, and is 0 where they tell nothing. Weeks
+    below ``min_coverage`` have no weight, so neither an outage nor a wrong clock lowers it.
     """
     slot_number = F.call_function("div", to_micros(slot_start("pickup_datetime")), F.lit(_SLOT))
     counts = cut_lineage(
@@ -80,16 +107,16 @@ def backtest_forecast(
         .groupBy(slot_number.alias("slot"))
         .agg(F.count("*").alias("trips"), F.max("pickup_datetime").alias("latest"))
     )
-    first_slot, last_day = counts.agg(F.min("slot"), F.unix_date(date_of(F.max("latest")))).first()
+    last_day = counts.agg(F.unix_date(date_of(F.max("latest")))).first()[0]
     if last_day is None:
-        first_slot = start = stop = 0
+        start = stop = 0
     else:
         stop = (last_day + 1) * SLOTS_PER_DAY
         start = stop - days * SLOTS_PER_DAY
-    history = _series(counts, first_slot, start)
-    expected = _expected_week(history, start, half_life_weeks, event_factor, event_trips)
+    history = _series(counts, _reported_slots(counts, start, min_coverage))
+    expected = _expected_week(history, half_life_weeks, event_factor, event_trips)
     return (
-        _series(counts, start, stop)
+        _series(counts, trips.sparkSession.range(start, stop).toDF("slot"))
         .join(expected, "slot_of_week", "left")
         .select(
             from_micros(F.col("slot") * _SLOT).alias("slot_start"),

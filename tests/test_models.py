@@ -172,6 +172,16 @@ def test_history_older_than_a_year_still_counts(spark):
     assert noon_forecast(6) > noon_forecast(2) + 0.05
 
 
+def test_neither_a_stray_old_date_nor_an_outage_changes_the_forecast(spark):
+    slots = spark.range(364 * 96).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    stray = trips_of(spark, trip(pickup_datetime=datetime(1970, 1, 1)))
+    start = "TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL '15' MINUTE"
+    year = slots.crossJoin(stray).withColumn("pickup_datetime", F.expr(start))
+    for history in (year, year.where("id div 672 NOT BETWEEN 10 AND 44")):
+        found = forecast.backtest_forecast(history.select(*stray.columns).union(stray))
+        assert [row.forecast for row in found.collect()] == pytest.approx([50] * 2688)
+
+
 def test_a_forecast_without_history_is_zero(spark):
     assert bag(forecast.backtest_forecast(trips_of(spark, trip())), "forecast") == {0.0: 2688}
 
