@@ -17,7 +17,7 @@ from cabledger.functions.clock import date_of
 from cabledger.operators.cleaning import complete_rows
 from cabledger.sources.monthly import in_months, months_in, read_months, write_months
 from cabledger.streaming.tables import DELETED, KeyedTable
-from cabledger.workspace import scratch_folder, store
+from cabledger.workspace import scratch_folder, store, store_counted
 
 _DRIVER = "hack_license"
 _PICKUP_SCHEMA = "hack_license string, pickup_datetime timestamp_ntz, medallion string, month int"
@@ -62,9 +62,16 @@ def cab_periods(pickups: DataFrame) -> DataFrame:
     return runs.where(~at_edge).select(*_PERIOD).union(joined.select(*_PERIOD))
 
 
+def _first_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each driver with a pickup that only one side has, and the earliest of them as ``news``."""
+    sides = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    pickups = sides.groupBy(*_PICKUP).agg(F.expr("min(is_new) = max(is_new) AS one_sided"))
+    return pickups.where("one_sided").groupBy(_DRIVER).agg(F.min("pickup_datetime").alias("news"))
+
+
 @dataclass(frozen=True)
 class CabHistory:
-    """The stored history. Files are added in ascending order, and adding one again is harmless."""
+    """The stored history. Files may come in any order, and adding one again changes nothing."""
 
     path: str
 
@@ -75,21 +82,23 @@ class CabHistory:
     def add_files(self, trips: DataFrame) -> None:
         """Close, split and add periods for the trips of one or more files.
 
-        Only the drivers of these trips are worked on, each from the last period that began before
-        their earliest new pickup.
+        A file that is already stored is replaced. Only the drivers whose pickups change are worked
+        on, each from the last period that began before the earliest change, and with the pickups of
+        all files. These are stored last, so a stopped update is completed by running it again.
         """
         spark = trips.sparkSession
         months = months_in(trips)
-        if not months:
-            return
         table = f"{self.path}/pickups"
-        arrived = complete_rows(trips, TRIPS)
-        write_months(arrived.select(*_PICKUP), table, months)
-        pickups = read_months(spark, table, _PICKUP_SCHEMA).where(F.col("month") <= months[-1])
-        earliest = F.min("pickup_datetime").alias("news")
-        news = in_months(pickups, months).groupBy(_DRIVER).agg(earliest)
+        arrived = complete_rows(trips, TRIPS).select(*_PICKUP)
+        stored = read_months(spark, table, _PICKUP_SCHEMA)
+        pickups = stored.where(~F.col("month").isin(months)).union(arrived)
         with scratch_folder(spark, "cab-history") as scratch:
-            before = store(self._periods.read(spark, before=months[0]), f"{scratch}/before")
+            changed = _first_changes(in_months(stored, months), arrived)
+            news, drivers = store_counted(changed, f"{scratch}/news")
+            if not drivers:
+                return
+            periods = self._periods.read(spark).join(news, _DRIVER, "left_semi")
+            before = store(periods, f"{scratch}/before")
             untouched = F.when(F.col("valid_from") < F.col("news"), F.col("valid_from"))
             reopened = news.join(before, _DRIVER, "left").groupBy(_DRIVER).agg(
                 F.coalesce(F.max(untouched), F.min("news")).alias("since")
@@ -102,7 +111,9 @@ class CabHistory:
             versions = new.withColumn(DELETED, F.lit(False)).union(gone)
             latest = F.min(F.struct(DELETED, "medallion", "valid_to", "pickups")).alias("latest")
             changes = versions.groupBy(_DRIVER, "valid_from").agg(latest)
-            self._periods.apply(changes.select(_DRIVER, "valid_from", "latest.*"), months[-1])
+            update = self._periods.next_batch(spark)
+            self._periods.apply(changes.select(_DRIVER, "valid_from", "latest.*"), update)
+        write_months(arrived, table, months)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per period; ``valid_to`` is null for a driver's last."""

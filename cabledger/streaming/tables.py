@@ -133,6 +133,10 @@ class KeyedTable:
         whole = [n for n in snapshots if exists(spark, f"{self._snapshots}/{BATCH}={n}/_SUCCESS")]
         return whole[-1:], [n for n in changes if n > max(whole, default=-1)]
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """The number for new changes, where no stream numbers them."""
+        return max(partition_numbers(spark, self._changes, BATCH), default=-1) + 1
+
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or update one row per key; a true column ``deleted`` removes the key instead."""
         spark = changes.sparkSession

@@ -10,7 +10,7 @@ from cabledger.plans.cab_history import CabHistory
 from cabledger.plans.layout import Output
 from cabledger.plans.open_data import release_rides
 from cabledger.plans.repair import publish_repaired, read_repair_log
-from tests.rows import at, bag, fare, fares_of, trip, trips_of
+from tests.rows import at, bag, fare, fares_of, files_under, trip, trips_of
 
 
 def test_only_values_that_follow_from_delivered_ones_are_filled(spark, tmp_path):
@@ -67,7 +67,12 @@ def test_rides_are_coarsened_until_five_drivers_share_them(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).columns == release.columns
 
 
-def test_updates_with_late_trips_give_the_history_of_all_files(spark, tmp_path):
+@pytest.mark.parametrize(
+    "loads",
+    [[[1], [2], [2], [3], [2]], [range(1, 11), [10], [5], [11], [10]], [[3], [1], [2, 3]]],
+    ids=["ascending", "part of a load again", "out of order"],
+)
+def test_updates_with_late_trips_give_the_history_of_all_files(spark, tmp_path, loads):
     draw = random.Random(0)
     rows = [
         trip(
@@ -76,12 +81,15 @@ def test_updates_with_late_trips_give_the_history_of_all_files(spark, tmp_path):
             pickup_datetime=at(hours=5 * draw.randrange(20 * month)),
             month=month,
         )
-        for month in (1, 2, 3)
+        for month in sorted({month for load in loads for month in load})
         for _ in range(45)
     ]
-    history = CabHistory(str(tmp_path))
-    for month in (1, 2, 2, 3, 2):
-        history.add_files(trips_of(spark, *(row for row in rows if row["month"] == month)))
+    history, added = CabHistory(str(tmp_path)), set()
+    for load in loads:
+        before = files_under(tmp_path)
+        history.add_files(trips_of(spark, *(row for row in rows if row["month"] in load)))
+        assert (files_under(tmp_path) == before) == added.issuperset(load)
+        added.update(load)
 
     expected = []
     for driver in ("ANA", "BO", "CY"):
@@ -92,3 +100,13 @@ def test_updates_with_late_trips_give_the_history_of_all_files(spark, tmp_path):
         expected += [(driver, run[0][1], run[0][0], end, len(run)) for run, end in zip(runs, ends)]
     found = history.read(spark).orderBy("hack_license", "valid_from")
     assert list(map(tuple, found.collect())) == expected
+
+
+def test_a_corrected_file_takes_back_the_periods_of_the_wrong_one(spark, tmp_path):
+    history = CabHistory(str(tmp_path))
+    wrong = [trip(medallion="Y", pickup_datetime=at(hours=1), month=2)]
+    wrong += [trip(hack_license="BO", month=2)]
+    history.add_files(trips_of(spark, trip(), trip(pickup_datetime=at(hours=2)), *wrong))
+    assert history.read(spark).count() == 4
+    history.add_files(trips_of(spark, trip(pickup_datetime=at(hours=3), month=2)))
+    assert history.read(spark).collect() == [("ANA", "CAB", at(), None, 3)]
