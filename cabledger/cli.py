@@ -16,13 +16,13 @@ from cabledger.plans.layout import Output
 from cabledger.plans.monthly_job import run_monthly_job
 from cabledger.plans.publish import LossError, month_status
 from cabledger.session import build_session
-from cabledger.sources.csv_feed import watch_feed
+from cabledger.sources.csv_feed import watch_feed, watch_files
 from cabledger.sources.landing import LandingError
 from cabledger.streaming import cleaning, matching, sessions, totals
 
 # Each streaming job, and the feeds that it takes.
 STREAMS = {
-    "clean-trips": (cleaning.start_clean_trips, [TRIPS]),
+    "clean-trips": (cleaning.start_clean_trip_files, [TRIPS]),
     "distinct-fares": (cleaning.start_distinct_fares, [FARES]),
     "audit": (totals.start_live_audit, FEEDS),
     "slot-demand": (totals.start_slot_demand, [TRIPS]),
@@ -81,8 +81,9 @@ def _query(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     start, feeds = STREAMS[options.job]
     spark = _session(options)
+    watch = watch_files if start is cleaning.start_clean_trip_files else watch_feed
     streams = (
-        watch_feed(spark, f"{options.input_dir}/{feed.name}", feed, options.files_per_batch)
+        watch(spark, f"{options.input_dir}/{feed.name}", feed, options.files_per_batch)
         for feed in feeds
     )
     start(*streams, options.output_dir, options.interval).awaitTermination()

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cabledger.feeds import Feed
 from cabledger.sources.files import file_openings
@@ -30,9 +31,9 @@ NOT_BLANK = r"[^\x00-\x20]"
 _BLANK_FIRST_LINE = re.compile(rb"(?:\xef\xbb\xbf)?[\x00-\x20]*?[\r\n]")
 
 
-def _month(feed: Feed) -> Column:
+def _month(feed: Feed, path: str = "_metadata.file_path") -> Column:
     pattern = rf"/{feed.name}{MONTH_SUFFIX}(?:/[^/]+)?\z"
-    return F.regexp_extract("_metadata.file_path", pattern, 1).try_cast("int").alias("month")
+    return F.regexp_extract(path, pattern, 1).try_cast("int").alias("month")
 
 
 def read_feed(
@@ -41,6 +42,11 @@ def read_feed(
     """All columns of the given deliveries, and their ``month``; ``months`` picks some."""
     chosen = deliveries if months is None else months
     paths = [delivery.path for month in chosen for delivery in deliveries.get(month, ())]
+    return read_files(spark, paths, feed)
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
+    """The same, for the paths of deliveries or of their parts."""
     # Spark takes the first line that isn't blank for the header, even if that is a row.
     by_header = defaultdict(list)
     for path, opening in file_openings(spark, paths):
@@ -54,6 +60,27 @@ def read_feed(
     return reduce(DataFrame.union, (scan.select("*", _month(feed)) for scan in scans))
 
 
+def _arrivals(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark overlooks a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_files_per_batch:
+        return reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
+def watch_files(
+    spark: SparkSession, folder: str, feed: Feed, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream with the ``path`` of each of the feed's files that arrives in ``folder``.
+
+    No file is opened. Each is named once, so it must be complete when it appears under its name.
+    """
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    reader = _arrivals(spark, max_files_per_batch).format("binaryFile").schema(listing)
+    files = reader.load(f"{folder}/{feed.name}_*.csv").select("path")
+    return files.where(_month(feed, "path").isNotNull())
+
+
 def _after_line_one(lines: DataFrame) -> DataFrame:
     """Drop the first line of each ``opened`` file, which is null in the later splits of a file.
 
@@ -75,12 +102,10 @@ def watch_feed(
 ) -> DataFrame:
     """The rows of ``read_feed`` as a stream of the deliveries that arrive in ``folder``.
 
-    Each file is read once, so it must be complete when it appears under its name.
+    It serves the jobs that need rows rather than file names. Each file is read once, so it must be
+    complete when it appears under its name.
     """
-    # By default Spark overlooks a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = _arrivals(spark, max_files_per_batch)
     opened = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), NULL)")
     lines = reader.text(f"{folder}/{feed.name}_*.csv").select(
         "value", _month(feed), opened.alias("opened")

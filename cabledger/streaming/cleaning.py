@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabledger.feeds import CLEAN_TRIP_SCHEMA, FARES, TRIPS
 from cabledger.operators.cleaning import clean_trips, complete_rows
 from cabledger.plans.layout import Output
+from cabledger.sources.csv_feed import read_files
 from cabledger.streaming.runner import start
 from cabledger.streaming.tables import BATCH, AppendTable
 from cabledger.workspace import stored_briefly
@@ -18,19 +19,36 @@ from cabledger.workspace import stored_briefly
 _FARE_IDENTITY = ("pickup_datetime", "medallion", "hack_license", "vendor_id", *FARES.measures)
 
 
+def _clean_trips(output_dir: str) -> AppendTable:
+    return AppendTable(Output(output_dir).clean(TRIPS), CLEAN_TRIP_SCHEMA)
+
+
+def append_clean_trips(output_dir: str, trips: DataFrame, batch_id: int) -> None:
+    _clean_trips(output_dir).append(clean_trips(trips), batch_id)
+
+
 def start_clean_trips(
     trips: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the complete trips, with their slots, to a table stored by month.
+    """Append the complete trips, with their slots, to a table stored by month."""
+    writer = trips.writeStream.foreachBatch(partial(append_clean_trips, output_dir))
+    return start(writer, output_dir, interval)
+
+
+def start_clean_trip_files(
+    files: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    """The same for the file names of ``watch_files``. Their lines never leave the JVM."""
 
-    Spark's file sink logs the files of each finished batch, and readers see only those.
-    """
-    writer = clean_trips(trips).writeStream.format("parquet").partitionBy("month")
-    return start(writer.option("path", Output(output_dir).clean(TRIPS)), output_dir, interval)
+    def read_and_append(batch: DataFrame, batch_id: int) -> None:
+        if paths := [row.path for row in batch.collect()]:
+            append_clean_trips(output_dir, read_files(batch.sparkSession, paths, TRIPS), batch_id)
+
+    return start(files.writeStream.foreachBatch(read_and_append), output_dir, interval)
 
 
 def read_clean_trips(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(CLEAN_TRIP_SCHEMA).parquet(Output(output_dir).clean(TRIPS))
+    return _clean_trips(output_dir).read(spark).drop(BATCH)
 
 
 def _distinct_fares(output_dir: str) -> AppendTable:

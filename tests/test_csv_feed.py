@@ -8,7 +8,7 @@ import pytest
 
 from cabledger.feeds import FARES, TRIPS
 from cabledger.plans.ingest import import_tables, ingest_feed
-from cabledger.sources.csv_feed import read_feed, watch_feed
+from cabledger.sources.csv_feed import read_feed, read_files, watch_feed, watch_files
 from cabledger.sources.files import list_files
 from cabledger.sources.landing import LandingError, find_deliveries, months_due
 from cabledger.sources.manifest import check_month_range, feed_manifest, fold_parts
@@ -58,7 +58,13 @@ def stream_trips(spark, input_dir):
     return spark.read.parquet(f"{input_dir}/rows")
 
 
-READERS = pytest.mark.parametrize("read", [read_trips, stream_trips])
+def stream_trip_files(spark, input_dir):
+    writer = watch_files(spark, f"{input_dir}/trip_data", TRIPS).writeStream
+    start(writer.option("path", f"{input_dir}/names"), f"{input_dir}/job", None).awaitTermination()
+    return read_files(spark, list(bag(spark.read.parquet(f"{input_dir}/names"), "path")), TRIPS)
+
+
+READERS = pytest.mark.parametrize("read", [read_trips, stream_trips, stream_trip_files])
 
 
 @READERS

@@ -1,5 +1,6 @@
 """Streams are fed in several deliveries, stopped after each, and made to repeat a batch."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from cabledger.operators.audit import audit_delivered
 from cabledger.operators.cleaning import clean_fares, clean_trips
 from cabledger.operators.merge import merge_rides
 from cabledger.operators.tally import tally_keys
-from cabledger.sources.csv_feed import watch_feed
+from cabledger.sources.csv_feed import read_files, watch_files
 from cabledger.sources.tables import local_table
 from cabledger.streaming import cleaning, matching, sessions, totals
 from cabledger.streaming.tables import AppendTable, KeyedTable
@@ -163,16 +164,19 @@ def test_a_fare_settles_trips_before_and_after_it(spark, play):
 
 def test_arriving_csv_files_are_cleaned_once(spark, tmp_path):
     def catch_up():
-        trips = watch_feed(spark, f"{tmp_path}/trip_data", TRIPS, max_files_per_batch=1)
-        cleaning.start_clean_trips(trips, f"{tmp_path}/out").awaitTermination()
+        files = watch_files(spark, f"{tmp_path}/trip_data", TRIPS, max_files_per_batch=1)
+        cleaning.start_clean_trip_files(files, f"{tmp_path}/out").awaitTermination()
         return bag(cleaning.read_clean_trips(spark, f"{tmp_path}/out"), "month", "pickup_time")
 
     deliver(tmp_path, TRIPS, 2, [trip(), trip(), trip(vendor_id=None)])
     deliver(tmp_path, TRIPS, "draft", [trip()])
     assert catch_up() == {(2, "12:00"): 2}
-    deliver(tmp_path, TRIPS, 1, [trip(pickup_datetime=at(minutes=21))])
+    forget_last_commit(tmp_path / "out")
+    late = deliver(tmp_path, TRIPS, 1, [trip(pickup_datetime=at(minutes=21))])
     assert catch_up() == catch_up() == {(2, "12:00"): 2, (1, "12:30"): 1}
     assert (tmp_path / "out" / "trip_data" / "month=1").is_dir()
+    plan = final_plan(clean_trips(read_files(spark, [str(late)], TRIPS)))
+    assert not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_a_batch_is_read_back_from_its_own_files(spark, tmp_path):
