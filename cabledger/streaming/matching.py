@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cabledger.feeds import FARES, RIDE_KEY, RIDE_SCHEMA, SHUFFLE_KEY, TRIP_KEY, TRIPS
 from cabledger.functions.clock import from_micros, to_micros
 from cabledger.operators.cleaning import complete_rows, prune
-from cabledger.operators.merge import merge_rides
+from cabledger.operators.merge import project_merged
+from cabledger.operators.skew import skew_join
 from cabledger.operators.stacking import side_by_side
 from cabledger.plans.layout import Output
 from cabledger.streaming.runner import start
@@ -49,6 +50,19 @@ def stored_partners(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.where(in_range).join(wanted, wanted.columns, "left_semi")
 
 
+def _new_rides(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """New trips with all their fares, and stored trips with their new ones, in one join."""
+
+    def meeting(new_trips: DataFrame, stored_trips: DataFrame) -> DataFrame:
+        marked = new_trips.withColumn("trip_is_new", F.lit(True))
+        return marked.unionByName(stored_trips.withColumn("trip_is_new", F.lit(False)))
+
+    key = [*SHUFFLE_KEY, "trip_is_new"]
+    trips = meeting(new, stored).where("is_trip").select(*key, *TRIPS.measures)
+    fares = meeting(new.unionByName(stored), new).where("NOT is_trip").select(*key, *FARES.measures)
+    return project_merged(skew_join(trips, fares, key))
+
+
 def append_new_rides(output_dir: str, arrived: DataFrame, batch_id: int) -> None:
     """Append the rides whose trip or fare, whichever came later, is in this batch."""
     schema = f"{TRIPS.schema_of(TRIPS.required)}, {FARES.schema_of(FARES.measures)}"
@@ -57,15 +71,12 @@ def append_new_rides(output_dir: str, arrived: DataFrame, batch_id: int) -> None
     if not months:
         return
     new = received.read_batch(arrived.sparkSession, months, batch_id)
-    new_trips, new_fares = new.where("is_trip"), new.where("NOT is_trip")
     if not batch_id:
-        _rides(output_dir).append(merge_rides(new_trips, new_fares), batch_id)
+        _rides(output_dir).append(_new_rides(new, new.limit(0)), batch_id)
         return
     earlier = received.read(arrived.sparkSession, months).where(f"{BATCH} < {batch_id}")
     with stored_briefly(stored_partners(earlier, new)) as partners:
-        fares = new_fares.unionByName(partners.where("NOT is_trip"))
-        late_paid = merge_rides(partners.where("is_trip"), new_fares)
-        _rides(output_dir).append(merge_rides(new_trips, fares).union(late_paid), batch_id)
+        _rides(output_dir).append(_new_rides(new, partners), batch_id)
 
 
 def start_live_merge(
