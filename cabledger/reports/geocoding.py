@@ -1,74 +1,84 @@
-"""Naming pickup points after the nearest place in a gazetteer, with no call to a service."""
+"""Naming pickup points after the nearest centre in a gazetteer, with no call to a service.
+
+The city is cut into ever smaller squares, and each keeps only the places that can be the nearest to
+one of its points. A ride looks up its square and compares the few places left, exactly. Positions
+are whole millionths of a degree from the city's south-west corner.
+"""
 
 from __future__ import annotations
 
-import csv
-from importlib import resources
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.grid import BLOCK_GRID, LONGITUDE_SCALE, cell_of, is_valid_point
-from cabledger.sources.tables import local_table
-from cabledger.workspace import store
-
-GAZETTEER_SCHEMA = "place string, borough string, longitude double, latitude double"
-
-MAX_KM = 3.0
-KM_PER_DEGREE = 111.2
-
-
-def neighbourhoods(spark: SparkSession) -> DataFrame:
-    """The bundled gazetteer: rough centres of the city's neighbourhoods, not their borders."""
-    with resources.files(__package__).joinpath("neighbourhoods.csv").open(encoding="utf-8") as file:
-        _, *rows = csv.reader(file)
-    places = [(place, borough, float(x), float(y)) for place, borough, x, y in rows]
-    return local_table(spark, places, GAZETTEER_SCHEMA)
-
-
-def _km(longitude: str, latitude: str, place: str = "") -> str:
-    east = f"({longitude} - {place}longitude) * {LONGITUDE_SCALE}D"
-    return f"hypot({east}, {latitude} - {place}latitude) * {KM_PER_DEGREE}D"
-
-
-def _index_by_cell(gazetteer: DataFrame, max_km: float) -> DataFrame:
-    """For each grid cell, the few places that can be the nearest to one of its points."""
-
-    def cells_around(coordinate: str, degrees: float) -> str:
-        first, last = (f"int(floor(({coordinate} {s} {degrees}D) * {BLOCK_GRID}))" for s in "-+")
-        return f"explode(sequence({first}, {last}))"
-
-    reach = max_km / KM_PER_DEGREE
-    to_centre = _km(f"(cell_x + 0.5D) / {BLOCK_GRID}", f"(cell_y + 0.5D) / {BLOCK_GRID}")
-    diagonal = KM_PER_DEGREE * (1 + LONGITUDE_SCALE**2) ** 0.5 / BLOCK_GRID
-    return (
-        gazetteer.selectExpr("*", f"{cells_around('longitude', reach / LONGITUDE_SCALE)} AS cell_x")
-        .selectExpr("*", f"{cells_around('latitude', reach)} AS cell_y")
-        .withColumn("km", F.expr(to_centre))
-        .withColumn("least_km", F.expr("min(km) OVER (PARTITION BY cell_x, cell_y)"))
-        .where(f"km <= least_km + {diagonal}D")
-        .groupBy("cell_x", "cell_y")
-        .agg(F.collect_list(F.struct("place", "borough", "longitude", "latitude")).alias("nearby"))
-    )
-
-
-def name_pickups(rides: DataFrame, gazetteer: DataFrame, max_km: float = MAX_KM) -> DataFrame:
-    """Add the ``place`` nearest to each pickup, its ``borough`` and its ``distance_km``.
-
-    They are null for a point that is invalid or farther than ``max_km`` from every place. The
-    gazetteer has the columns of ``GAZETTEER_SCHEMA`` and may be as fine as street addresses, given
-    a ``max_km`` to match. Each ride looks up one grid cell, and no ride is added or lost.
+from cabledger.functions.grid import LONGITUDE_SCALE, micro_degrees
+from cabledger.workspace import broadcast_if_few, store_counted
+
+# The bounds of the city, in millionths of a degree.
+WEST, EAST, SOUTH, NORTH = -74_300_000, -73_600_000, 40_400_000, 41_000_000
+MILES_PER_DEGREE = 69
+
+# One square of the first side covers the city, and one of the last is about 400 metres wide.
+_SIDES = (1 << 20, 1 << 18, 1 << 16, 1 << 14, 1 << 12)
+# A step east and one north, as whole numbers in the ratio of their lengths.
+_EAST_STEP, _NORTH_STEP = Fraction(str(LONGITUDE_SCALE)).as_integer_ratio()
+_NAMES = ("place_id", "place", "borough")
+
+
+def _position(prefix: str = "") -> tuple[Column, Column]:
+    return micro_degrees(f"{prefix}longitude") - WEST, micro_degrees(f"{prefix}latitude") - SOUTH
+
+
+def _candidates(places: DataFrame) -> DataFrame:
+    """Each smallest square (``_column``, ``_row``) with each place that may be nearest in it."""
+    x, y = _position()
+    located = places.select(*_NAMES, x.alias("x"), y.alias("y")).dropna(subset=["x", "y"])
+    candidates = located.selectExpr("struct(*) AS centre", "0L AS _column", "0L AS _row")
+    for larger, side in zip(_SIDES, _SIDES[1:]):
+        parts = larger // side
+        for name in ("_column", "_row"):
+            inner = f"explode(sequence({name} * {parts}, ({name} + 1) * {parts} - 1))"
+            candidates = candidates.withColumn(name, F.expr(inner))
+        east = f"((_column + 0.5D) * {side} - centre.x) * {LONGITUDE_SCALE}D"
+        away = f"hypot({east}, (_row + 0.5D) * {side} - centre.y)"
+        # Within a square, one place can gain less than the diagonal on another.
+        candidates = (
+            candidates.where(f"_column * {side} <= {EAST - WEST} AND _row * {side} <= {NORTH - SOUTH}")
+            .selectExpr("*", f"{away} - min({away}) OVER (PARTITION BY _column, _row) AS behind")
+            .where(f"behind <= 1.5 * {side}")
+            .drop("behind")
+        )
+    return candidates
+
+
+def name_pickups(rides: DataFrame, places: DataFrame) -> DataFrame:
+    """Add ``place_id``, ``place`` and ``borough`` of the nearest centre, and ``centre_miles`` to it.
+
+    ``places`` has these columns and the centre's ``longitude`` and ``latitude``. Every pickup in the
+    city gets one, however far, and the lowest id wins a tie. All four are null for a pickup outside
+    the city, and if there is no place. No ride is added or lost.
     """
-    index = store(_index_by_cell(gazetteer, max_km))
-    km = _km("double(pickup_longitude)", "double(pickup_latitude)", "p.")
-    nearest = F.expr(
-        f"array_min(transform(nearby, p -> struct({km} AS distance_km, p.place, p.borough)))"
-    )
-    found = is_valid_point("pickup") & (F.col("nearest.distance_km") <= max_km)
+    candidates, count = store_counted(_candidates(places))
+    index = candidates.groupBy("_column", "_row").agg(F.collect_list("centre").alias("_nearby"))
+    x, y = _position("pickup_")
+    placed = rides.withColumns({"_x": x, "_y": y})
+    x, y = F.col("_x"), F.col("_y")
+    in_city = x.between(0, EAST - WEST) & y.between(0, NORTH - SOUTH)
+    column, row = (F.when(in_city, F.floor(position / _SIDES[-1])) for position in (x, y))
+
+    def measured(centre: Column) -> Column:
+        legs = (centre.x - x) * _EAST_STEP, (centre.y - y) * _NORTH_STEP
+        east, north = (leg.cast("decimal(12)") for leg in legs)
+        squared = (east * east + north * north).alias("squared")
+        return F.struct(squared, *(centre[name].alias(name) for name in _NAMES))
+
+    nearest = F.col("_nearest")
+    miles = F.sqrt(nearest.squared) * (MILES_PER_DEGREE / (_NORTH_STEP * 1e6))
     return (
-        rides.withColumns(cell_of("pickup", BLOCK_GRID))
-        .join(index, ["cell_x", "cell_y"], "left")
-        .withColumn("nearest", nearest)
-        .withColumn("nearest", F.when(found, F.col("nearest")))
-        .select(*rides.columns, "nearest.place", "nearest.borough", "nearest.distance_km")
+        placed.withColumns({"_column": column, "_row": row})
+        .join(broadcast_if_few(index, count), ["_column", "_row"], "left")
+        .withColumn("_nearest", F.array_min(F.transform("_nearby", measured)))
+        .withColumns({**{name: nearest[name] for name in _NAMES}, "centre_miles": miles})
+        .select(*rides.columns, *_NAMES, "centre_miles")
     )

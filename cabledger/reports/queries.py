@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabledger.feeds import RIDE_KEY
 from cabledger.operators.merge import distinct_rides, merge_rides
 from cabledger.operators.sampling import sample_counted
 from cabledger.plans.layout import Output
@@ -118,9 +119,10 @@ def wait_after_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reverse_geocode_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each ride with the neighbourhood whose centre is nearest to its pickup."""
+    """Label each ride with the place of the gazetteer whose centre is nearest to its pickup."""
     rides = merge_rides(*load_both(spark, data_dir))
-    return geocoding.name_pickups(rides, geocoding.neighbourhoods(spark))
+    pickups = rides.select(*RIDE_KEY, "pickup_longitude", "pickup_latitude")
+    return geocoding.name_pickups(pickups, load_places(spark, data_dir))
 
 
 def pickup_places(spark: SparkSession, data_dir: str) -> DataFrame:

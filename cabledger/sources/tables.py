@@ -5,7 +5,8 @@
 ``trip_resent``, ``fare_resent``  second deliveries of whole files, in the same form
 ``trip_csv``, ``fare_csv``        raw lines: ``file_name``, ``line_no``, ``line_text``
 ``feed_files``                    a listing: ``file_path``, ``size_bytes``, ``modified_at``
-``places``                        a gazetteer: ``place_id``, ``place``, ``borough``, ``border``
+``places``                        a gazetteer: ``place_id``, ``place``, ``borough``, ``border``,
+                                  and the ``longitude`` and ``latitude`` of the centre
 ================================  ==============================================================
 """
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -40,6 +41,9 @@ LONGITUDES = [-73.98] * 8 + [-73.97, -73.969999, -73.975, -73.990001, -73.982, 0
 LATITUDES = [40.75] * 8 + [40.76, 40.760001, 40.755, 40.739999, 40.752, 0, -90, 407.5]
 PAYMENTS = ["CARD", "CARD", " card ", "CASH", "", "  ", "unknown"]
 
+# Two centres coincide, two more are equally far from a common pickup, and one is far outside.
+CENTRES = [(-73.97, 40.76), (-73.97, 40.76), (-73.9825, 40.75), (-73.98, 40.7519), (999.5, -999.5)]
+
 BAD_CELLS = ["n/a", "$12", "600.5", '""', "2024-01-01 10:00:00+02:00", '"a,b"']
 
 
@@ -184,6 +188,24 @@ def _listing() -> pa.Table:
     )
 
 
+def places_at(centres: list[tuple[float, float]]) -> pa.Table:
+    """A gazetteer without borders, whose ids descend and whose names repeat or are missing."""
+    longitudes, latitudes = (
+        pa.array([Decimal(f"{degrees:.6f}") for degrees in own], pa.decimal128(9, 6))
+        for own in zip(*centres)
+    )
+    ids = range(len(centres), 0, -1)
+    return pa.table(
+        {
+            "place_id": ids,
+            "place": [f"Quay {n % 3}" for n in ids],
+            "borough": [None if n % 2 else "Östra" for n in ids],
+            "longitude": longitudes,
+            "latitude": latitudes,
+        }
+    )
+
+
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     chance = random.Random(seed)
     trips, fares = awkward_feeds(seed)
@@ -205,6 +227,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     tables["trip_csv"] = _lines(chance, trips, TRIPS)
     tables["fare_csv"] = _lines(chance, fares, FARES)
     tables["feed_files"] = _listing()
+    tables["places"] = places_at(CENTRES)
     for name, table in tables.items():
         # Statistics leave NaN out, and DuckDB would conclude from them that there is none.
         pq.write_table(table, folder / f"{name}.parquet", write_statistics=False)

@@ -3,45 +3,40 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from cabledger.functions.grid import LONGITUDE_SCALE
 from cabledger.reports import geocoding
 from cabledger.reports.borders import place_pickups
-from cabledger.reports.queries import pickup_places, reverse_geocode_pickups
+from cabledger.reports.queries import pickup_places
 from cabledger.sources.tables import load_places, local_table
 from cabledger.sql import with_shared_views
+from tests.awkward import places_at
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import bag, trip, trips_of
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_every_ride_gets_the_nearest_of_all_places(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    named = reverse_geocode_pickups(spark, data_dir).toArrow()
-    rides = run_sql(with_shared_views("FROM merged_table"), data_dir)
-    assert_same_rows(named.select(rides.column_names), rides)
-
-    places = geocoding.neighbourhoods(spark).toPandas()
-    for ride in named.to_pylist():
-        east = (places.longitude.values - float(ride["pickup_longitude"])) * LONGITUDE_SCALE
-        km = np.hypot(east, places.latitude.values - float(ride["pickup_latitude"])) * 111.2
-        if km.min() <= geocoding.MAX_KM:
-            assert ride["distance_km"] == pytest.approx(km.min())
-            assert ride["place"] in places.place.values[km <= km.min() + 1e-9]
-        else:
-            assert (ride["place"], ride["borough"], ride["distance_km"]) == (None, None, None)
+@pytest.mark.parametrize("spread", [0.4, 30])
+def test_every_pickup_in_the_city_gets_the_nearest_of_all_places(spark, spread):
+    # The places are made up for the test. With the larger spread, nearly all lie far outside.
+    draw = np.random.default_rng(0)
+    centres = (draw.uniform(-spread, spread, (600, 2)) + (-73.95, 40.7)).round(3)
+    corners = [(-74.3, 40.4), (-73.6, 41.0)]
+    points = np.vstack([draw.uniform(*corners, (3_000, 2)).round(3), corners])
+    trips = trips_of(spark, *(trip(pickup_longitude=x, pickup_latitude=y) for x, y in points))
+    named = geocoding.name_pickups(trips, spark.createDataFrame(places_at(centres))).collect()
+    assert len(named) == len(points)
+    for ride in named:
+        apart = centres[::-1] - (float(ride.pickup_longitude), float(ride.pickup_latitude))
+        squared = (((apart * 1e3).round().astype(int) * (76, 100)) ** 2).sum(axis=1)
+        assert ride.place_id == squared.argmin() + 1
+        assert ride.centre_miles == pytest.approx(69 * squared.min() ** 0.5 / 1e5)
 
 
-def test_another_gazetteer_and_radius(spark):
-    # The places are made up for the test.
-    gazetteer = local_table(
-        spark,
-        [("Pier", "East", 10.0, 50.0), ("Mill", "East", 10.001, 50.0), ("Buoy", "Sea", 0.0, 0.0)],
-        geocoding.GAZETTEER_SCHEMA,
-    )
-    points = [(9.9999, 50), (10.0006, 50), (10.01, 50), (0, 0), (None, None)]
+def test_pickups_outside_the_city_and_without_places_get_no_name(spark):
+    points = [(-73.6, 41), (-73.599999, 41), (-74, 40.399999), (40.75, -73.98), (0, 0), (None, None)]
     trips = trips_of(spark, *(trip(pickup_longitude=x, pickup_latitude=y) for x, y in points))
-    named = geocoding.name_pickups(trips, gazetteer, max_km=0.2)
-    assert bag(named, "place") == {"Pier": 1, "Mill": 1, None: 3}
+    places = spark.createDataFrame(places_at([(0, 0), (0, 0)]))
+    assert bag(geocoding.name_pickups(trips, places), "place_id") == {1: 1, None: 5}
+    nameless = geocoding.name_pickups(trips, places.limit(0))
+    assert bag(nameless, "place_id", "place", "borough", "centre_miles") == {(None,) * 4: 6}
 
 
 def encloses(ring, x, y):
