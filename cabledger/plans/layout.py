@@ -55,6 +55,14 @@ class Output:
     def cab_history(self) -> str:
         return f"{self.root}/cab_history"
 
+    @property
+    def warehouse(self) -> str:
+        return f"{self.root}/warehouse"
+
+    @property
+    def recent_history(self) -> str:
+        return f"{self.root}/rides_with_history"
+
     @property
     def activity_sketches(self) -> str:
         return f"{self.root}/activity_sketches"

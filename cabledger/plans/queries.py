@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cabledger.feeds import FARES, FEEDS, TRIPS
 from cabledger.operators.merge import merge_rides
 from cabledger.operators.stacking import stack
-from cabledger.plans import open_data, publish, repair, resend
+from cabledger.plans import open_data, publish, recent_history, repair, resend, retention
 from cabledger.plans.cab_history import CabHistory
 from cabledger.plans.layout import Output
+from cabledger.plans.warehouse import Warehouse
 from cabledger.sources.audit_log import read_audit, update_audit
 from cabledger.sources.monthly import in_months, months_in
 from cabledger.sources.tables import load_both, load_fares, load_feeds, load_resent, load_trips
@@ -123,3 +124,37 @@ def driver_cab_history(
     for month in months_in(trips.where(f"month > {LAST_INITIAL_MONTH}")):
         history.add_files(in_months(trips, [month]))
     return history.read(spark)
+
+
+def erase_departed_drivers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish all rides, then erase the ids of drivers who have none in the last six months."""
+    output = Output.at(spark, output_dir)
+    publish.publish_rides(*load_both(spark, data_dir), output)
+    retention.erase_departed(spark, output)
+    if missed := retention.erase_departed(spark, output):
+        raise RuntimeError(f"A second erasure still found departed drivers in months {missed}.")
+    return publish.read_rides(spark, output)
+
+
+def load_ride_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load a star schema with the first ten months, then each later one, and retry the last."""
+    warehouse = Warehouse(Output.at(spark, output_dir).warehouse)
+    feeds = load_both(spark, data_dir)
+    months = months_in(*feeds)
+    loads = [[month for month in months if month <= LAST_INITIAL_MONTH]]
+    loads += [[month] for month in months if month > LAST_INITIAL_MONTH]
+    for load in filter(None, [*loads, loads[-1]]):
+        warehouse.load(merge_rides(*(in_months(feed, load) for feed in feeds)), load)
+    return warehouse.rides(spark)
+
+
+def ride_recent_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each ride with its driver's and its area's recent rides and fares, as of pickup."""
+    feeds, path = load_both(spark, data_dir), Output.at(spark, output_dir).recent_history
+    return recent_history.publish_with_history(merge_rides(*feeds), path, months_in(*feeds))
