@@ -39,6 +39,7 @@ K1, B = 1.2, 0.75
 _REACHED = 1 - 1e-6
 _SCORE_DIGITS = 6
 _WORDS_AT_ONCE = 1 << 18
+_QUERY_SCHEMA = "key binary, passage long, term long"
 _HITS_TYPE = """array<struct<item_id: string, score: double, passage: long,
     sizes: array<long>, shared: array<long>>>"""
 
@@ -249,7 +250,7 @@ def _search_by_join(
     worded = with_text_columns(keyed, "document array<long>", _words).drop("text")
     worded = store(worded, f"{scratch}/documents")
     texts = store(worded.drop("doc_id").dropDuplicates(["key"]), f"{scratch}/texts")
-    queries = texts.mapInArrow(partial(_all_queries, lengths), "key binary, passage long, term long")
+    queries = texts.mapInArrow(partial(_all_queries, lengths), _QUERY_SCHEMA)
     postings = items.select("item", "threshold", F.inline("postings"))
     best = (
         skew_join(store(queries, f"{scratch}/queries"), postings, ["term"])

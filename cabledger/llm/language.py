@@ -24,6 +24,7 @@ from cabledger.workspace import stored_briefly
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
+MAX_LANGUAGES = 1024
 _GRAM_BITS = 16
 _TEXTS_PER_PRODUCT = 32
 _MAX_TRAINING_TASKS = 16
@@ -124,6 +125,7 @@ def fit_languages(
     """Learn from ``text`` and ``lang`` of at most ``max_rows`` documents, evenly per language.
 
     Rows without a language or a letter are left out. With none left, the model knows only "und".
+    A repeated id counts once for its language. More than ``MAX_LANGUAGES`` are an error.
     """
     prepare_workers(docs.sparkSession)
     label = F.col("lang").cast("string").alias("label")
@@ -132,6 +134,8 @@ def fit_languages(
         languages = sorted(row.label for row in sample.select("label").distinct().collect())
         if not languages:
             return LanguageModel((UNDETERMINED,), np.zeros((1 << _GRAM_BITS, 1), np.float32))
+        if len(languages) > MAX_LANGUAGES:
+            raise ValueError(f"A model of over {MAX_LANGUAGES} languages can't be broadcast.")
         packed = _choose_landmarks(sample, landmarks)
         gram, moments = np.hsplit(_normal_equations(sample, packed, languages), [len(packed)])
     basis = _landmark_matrix(packed)

@@ -267,7 +267,8 @@ def training_examples() -> list[tuple[str, str]]:
 
 def calibration_examples() -> list[tuple[str, str]]:
     draw = random.Random(1)
-    return list(_alone_and_surrounded([*_filled(UNSEEN_PHRASINGS, UNSEEN_MENTIONS * 3, draw)], draw))
+    examples = list(_filled(UNSEEN_PHRASINGS, UNSEEN_MENTIONS * 3, draw))
+    return list(_alone_and_surrounded(examples, draw))
 
 
 def whole_texts() -> list[tuple[str, str]]:

@@ -22,6 +22,8 @@ CUES = (
 
 _CC = "(?:cc|creative commons|creativecommons org licenses)"
 _CC_BY = f"(?:{_CC} by|(?:{_CC} )?attribution)"
+_SA = "(?:sa|share ?alike)"
+_ND = r"(?:nd|no ?der\w*)"
 _NOT_IN_A_NAME = (
     "license|the|this|that|of|or|to|in|is|same|terms|following|above|original|applicable|full"
     "|separate|different|secondary|patent|copyright|contributor|attached|accompanying"
@@ -37,9 +39,9 @@ NAME_PATTERNS = (
     ("mpl", r"mozilla public|mpl(?:v?\d)?"),
     ("apache", r"apache(?= (?:software )?licens| v? ?\d| version| style)|(?<=under )apache"),
     ("bsd", r"(?:(?:\d clause|new|revised|modified|simplified) )?0?bsd(?: \d clause)?"),
-    ("cc-by-nc", rf"(?:{_CC_BY}|{_CC}) (?:nc|non ?commercial)(?: (?:sa|nd|share ?alike|no ?der\w*))?"),
-    ("cc-by-sa", f"{_CC_BY} (?:sa|share ?alike)"),
-    (UNKNOWN, rf"{_CC_BY} (?:nd|no ?der\w*)"),
+    ("cc-by-nc", f"(?:{_CC_BY}|{_CC}) (?:nc|non ?commercial)(?: {_SA}| {_ND})?"),
+    ("cc-by-sa", f"{_CC_BY} {_SA}"),
+    (UNKNOWN, f"{_CC_BY} {_ND}"),
     ("cc-by", rf"{_CC} (?:by|attribution)|attribution(?= \d \d (?:international|unported))"),
     ("public-domain", f"(?:{_CC} )?cc0|{_CC} zero|unlicense|public domain"),
     # The bare word is also German.
@@ -52,7 +54,8 @@ NAME_PATTERNS = (
         UNKNOWN,
         "isc|epl|eupl|cddl|wtfpl|odbl|sspl|(?:gnu )?(?:g?fdl|free documentation(?= license))"
         "|(?:artistic|zlib|boost software|python software foundation|open font|open government"
-        "|(?:eclipse|common|european union) public|common development and distribution)(?= license)",
+        "|(?:eclipse|common|european union) public|common development and distribution)"
+        "(?= license)",
     ),
     # Any other name, where only that of a licence can stand.
     (

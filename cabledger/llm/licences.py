@@ -190,7 +190,8 @@ def _clauses(spark: SparkSession, templates: Templates) -> DataFrame:
     family, own_name = F.col("family"), F.concat(F.lit("@"), "family")
     cites = F.exists("words", lambda word: word.startswith("@") & (word != own_name))
     named = F.array_contains("words", own_name)
-    grants, reserves = (_template_match(templates, own) == 1 for own in (family, F.lit(PROPRIETARY)))
+    grants = _template_match(templates, family) == 1
+    reserves = _template_match(templates, F.lit(PROPRIETARY)) == 1
     declares = F.when(named, F.col("paragraph") == 0).otherwise(grants)
     clauses = _with_pairs(_with_words(_paragraphs(_listed(spark, whole_texts()), "family")))
     copies = F.explode(F.sequence(F.lit(1), F.when(declares | cites, 8).otherwise(1)))
@@ -231,8 +232,8 @@ def fit_licences(
     """Learn from the bundled examples, and from any of your own (``family``, ``text``).
 
     Those are sentences labelled by hand with one of ``CLASSES``; rows with another label or a null
-    are ignored. Every n-gram that several examples have is a feature, and ``penalty`` leaves most of
-    them without a weight. No corpus is involved, so one saved model serves for all.
+    are ignored. Every n-gram that several examples have is a feature, and ``penalty`` leaves most
+    of them without a weight. No corpus is involved, so one saved model serves for all.
     """
     templates = _templates(spark)
     with stored_briefly(_examples(spark, templates, more_examples)) as examples:

@@ -121,7 +121,7 @@ def _spanning(pairs: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
 
 
 def _find_links(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Enough links (``a``, ``b``) to connect all ``nodes`` of a shard that are within the radius."""
+    """Enough links (``a``, ``b``) to connect all ``nodes`` of a shard within the radius."""
     for batch in batches:
         offsets = batch["nodes"].offsets.to_numpy()[:-1]
         starts = np.flatnonzero(np.diff(offsets // _NODES_AT_ONCE, prepend=-1)).tolist()

@@ -167,8 +167,8 @@ def remove_repeated_passages(
     other. An empty table stays empty. Other columns pass through unless they bear an added name.
     Windows are compared by hashes; the chance that one is taken for another is below 1e-12.
 
-    A block sends at most ``max_fan_out`` rows a level. By default that takes one hop for up to 50 GB
-    of text, and two for up to 200 TB. The result is the same either way.
+    A block sends at most ``max_fan_out`` rows a level. By default that takes one hop for up to
+    50 GB of text, and two for up to 200 TB. The result is the same either way.
     """
     spark = docs.sparkSession
     prepare_workers(spark)

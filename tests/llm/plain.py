@@ -148,10 +148,10 @@ def leaks(texts: list[str], items: list[str]) -> dict[tuple[int, int], tuple[flo
     terms = [Counter(windows(own, min(3, len(own)))) for own in map(str.split, items)]
     mean = sum(own.total() for own in terms) / len(terms)
     holders = Counter(term for own in terms for term in own)
+    rarity = {term: math.log(1 + (len(terms) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
 
     def bm25(own: Counter, query: set) -> float:
         damping = 1.2 * (0.25 + 0.75 * own.total() / mean)
-        rarity = {t: math.log(1 + (len(terms) - holders[t] + 0.5) / (holders[t] + 0.5)) for t in own}
         return sum(rarity[t] * own[t] * 2.2 / (own[t] + damping) for t in query & own.keys())
 
     found = {}

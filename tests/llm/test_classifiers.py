@@ -116,6 +116,12 @@ def test_languages_from_no_label_and_from_a_tie(spark):
     assert bag(language.predict_languages(docs, torn), "lang_pred", "score") == {("aa", 0.5): 2}
 
 
+def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="over 2 languages"):
+        language.fit_languages(spoken(spark, range(6)))
+
+
 def test_ftrl_follows_its_published_update():
     learner = toxicity.Ftrl(alpha=0.5, beta=1, l1=0.1, l2=0.2, epochs=3)
     values, z, n = [1, 1, 0.25], [0.0] * 3, [0.0] * 3

@@ -73,7 +73,8 @@ def test_partial_leaks_and_scores_equal_plain_bm25_over_all_pairs(spark, max_ind
         words = some_words(draw.randrange(150))
         for item in draw.sample(items, 3) * 2:
             start = draw.randrange(len(item) // 2 + 1)
-            words += item[start : start + draw.randint(1, len(item))] + some_words(draw.randrange(90))
+            words += item[start : start + draw.randint(1, len(item))]
+            words += some_words(draw.randrange(90))
         texts.append(" ".join(words))
     parts = [(n, " ".join(own[:-3]), " ".join(own[-3:])) for n, own in enumerate(items)]
     found = find_leaks(corpus(spark, texts), items_of(spark, *parts), LeakRule(), max_index_terms)

@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import pytest
+import regex
 
 from cabledger.llm import licence_notices, licences
 from cabledger.llm.licence_templates import CUES, NAME_PATTERNS, NO_LICENCE, WORDINGS
@@ -67,7 +68,7 @@ def families(spark, model, texts):
 def plain_confidences(model, paragraph):
     spaced = re.sub(r"[\W_]+", " ", f" {paragraph.lower()} ").replace("licenc", "licens")
     for family, pattern in NAME_PATTERNS:
-        spaced = pytest.importorskip("regex").sub(f"(?<= )(?:{pattern})(?= )", f"@{family}", spaced)
+        spaced = regex.sub(f"(?<= )(?:{pattern})(?= )", f"@{family}", spaced)
     words = re.sub(r"(?<= )(version |v ?)?\d[\d ]*(?= )", "#", spaced).split()
     windows = []
     for start in range(0, max(len(words) - licences.STRIDE, 1), licences.STRIDE):
@@ -106,7 +107,8 @@ def test_unseen_versions_of_whole_texts(spark, model):
 
 
 def test_confidences_are_those_of_a_plain_scorer(spark, model):
-    texts = [*UNSEEN, *(f"{prose(n, 7 * n)} {text} {prose(n, 50)}" for n, text in enumerate(UNSEEN))]
+    texts = [f"{prose(n, 7 * n)} {text} {prose(n, 50)}" for n, text in enumerate(UNSEEN)]
+    texts += UNSEEN
     notices = licences.find_notices(corpus(spark, texts), model, min_confidence=0, min_match=0)
     rows = notices.collect()
     assert len(rows) > 40 * len(licences.FAMILIES)

@@ -1,25 +1,23 @@
 import random
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cabledger import workspace
 from cabledger.llm import mixing, queries
+from cabledger.sources.tables import local_table
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, with_clashes
 from tests.rows import bag
 
 
 def sourced(spark, rows):
-    ids, sources, texts = zip(*rows)
-    columns = pa.array(ids, pa.int64()), pa.array(sources, pa.string()), pa.array(texts, pa.string())
-    return spark.createDataFrame(pa.table(columns, ["doc_id", "source", "text"])).repartition(3)
+    return local_table(spark, rows, "doc_id long, source string, text string").repartition(3)
 
 
 def weighing(spark, *rows):
-    return spark.createDataFrame(list(rows), "source string, weight double")
+    return local_table(spark, rows, "source string, weight double")
 
 
 def assert_follows_targets(ledger, rows, weights, budget=None, max_epochs=3):

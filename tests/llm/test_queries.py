@@ -11,7 +11,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from cabledger.llm import queries
-from cabledger.llm.tables import tokenizer_file
+from cabledger.llm.tables import load_documents, load_labels, tokenizer_file
+from cabledger.llm.toxicity import fit_toxicity
+from cabledger.llm.training import is_held_out
 from cabledger.sql import definition_of
 from tests.compare import assert_same_rows, run_sql
 from tests.llm import plain
@@ -137,3 +139,11 @@ def test_held_out_toxicity(spark, large_dir):
     ]
     assert flagged[0] <= 0.01
     assert flagged[1] >= 0.85
+
+
+@pytest.mark.parametrize("shards", [1, 4])
+def test_held_out_toxicity_with_fewer_shards(spark, large_dir, shards):
+    docs, labels = load_documents(spark, large_dir), load_labels(spark, large_dir)
+    model = fit_toxicity(docs, labels.where(~is_held_out()), shards=shards)
+    toxic = docs.join(labels.where(is_held_out()).where("toxic = 1"), "doc_id").toArrow()
+    assert np.mean(model.score(toxic["text"].combine_chunks()) >= 0.5) >= 0.85
