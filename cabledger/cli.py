@@ -14,7 +14,9 @@ from cabledger.feeds import FARES, FEEDS, TRIPS
 from cabledger.plans.ingest import import_tables
 from cabledger.plans.layout import Output
 from cabledger.plans.monthly_job import run_monthly_job
-from cabledger.plans.publish import LossError, month_status
+from cabledger.plans.publish import LossError, month_status, read_rides
+from cabledger.plans.retention import RETENTION_MONTHS, erase_departed
+from cabledger.plans.warehouse import Warehouse
 from cabledger.session import build_session
 from cabledger.sources.csv_feed import watch_feed, watch_files
 from cabledger.sources.landing import LandingError
@@ -58,6 +60,16 @@ def _status(options: argparse.Namespace) -> None:
     status.orderBy("month").show(status.count())
 
 
+def _erase(options: argparse.Namespace) -> None:
+    months = erase_departed(_session(options), Output(options.output_dir), options.retention_months)
+    print(f"Rewritten months: {', '.join(map(str, months))}" if months else "Nobody to erase.")
+
+
+def _warehouse(options: argparse.Namespace) -> None:
+    rides = read_rides(_session(options), Output(options.output_dir), options.months)
+    Warehouse(options.warehouse_dir).load(rides, options.months)
+
+
 def _import(options: argparse.Namespace) -> None:
     import_tables(_session(options), options.input_dir, options.data_dir)
 
@@ -107,6 +119,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--months-per-step", type=int, metavar="N", help="do at most N at once")
     run.set_defaults(handle=_run)
 
+    erase = commands.add_parser("erase", help="erase departed drivers' ids from the merged table")
+    erase.add_argument("output_dir")
+    erase.add_argument("--retention-months", type=int, default=RETENTION_MONTHS, metavar="N")
+    erase.set_defaults(handle=_erase)
+
+    star = commands.add_parser("warehouse", help="load published months into a star schema")
+    star.add_argument("output_dir")
+    star.add_argument("warehouse_dir")
+    star.add_argument("months", type=int, nargs="+")
+    star.set_defaults(handle=_warehouse)
+
     status = commands.add_parser("status", help="show the finished months and their sizes")
     status.add_argument("output_dir")
     status.set_defaults(handle=_status)

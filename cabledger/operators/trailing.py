@@ -1,8 +1,8 @@
 """Sums over the time just before each of many moments, for keys of any size.
 
 Time is cut into blocks. A window is the end of one block, some whole blocks, and the start of the
-moment's own. The two parts come from sorting one key's block, and the whole blocks from a table with
-a row per block, so no task sorts a key's whole history. Nothing is subtracted, so one huge value
+moment's own. The two parts come from sorting one key's block, and the whole blocks from a table
+with a row per block, so no task sorts a key's whole history. Nothing is subtracted, so a huge value
 spoils no window but those that it is in. Times are microseconds, as from ``to_micros``.
 """
 
@@ -36,12 +36,13 @@ def trailing_sums(
     """
     block = math.gcd(BLOCK, *(own.span for own in sums.values()))
     asked = probes.select(*by, "time", F.lit(True).alias("_asked"))
-    values = [own.value.alias(name) for name, own in sums.items()]
-    rows = happening = asked.unionByName(events.select(*by, "time", *values), True)
+    values = events.select(*by, "time", *(own.value.alias(name) for name, own in sums.items()))
+    rows = happening = asked.unionByName(values, allowMissingColumns=True)
     # Moved on by a span, the events at the far end of a window fall into the moment's own block.
     for span in {own.span for own in sums.values()}:
         old = [own.value.alias(f"_old_{name}") for name, own in sums.items() if own.span == span]
-        rows = rows.unionByName(events.select(*by, (F.col("time") + span).alias("time"), *old), True)
+        moved = events.select(*by, (F.col("time") + span).alias("time"), *old)
+        rows = rows.unionByName(moved, allowMissingColumns=True)
 
     def summed(rows: DataFrame, at: Column) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in rows.drop(*asked.columns).columns)

@@ -48,8 +48,8 @@ def publish_with_history(rides: DataFrame, path: str, months: Collection[int]) -
 
     ``driver_rides_30d`` and ``driver_avg_fare_30d`` cover the driver's last 30 days. For the rides
     picked up in the same district cell, ``cell_rides_1h`` covers an hour and ``cell_avg_fare_7d``
-    seven days. A window includes its start but not the pickup's own moment. An empty one has count 0
-    and a null mean, and both cell columns are null for an invalid point.
+    seven days. A window includes its start but not the pickup's own moment. An empty one has
+    count 0 and a null mean, and both cell columns are null for an invalid point.
 
     History is all given rides, of any month, that have a plausible duration and a finite fare.
     """
@@ -65,7 +65,8 @@ def publish_with_history(rides: DataFrame, path: str, months: Collection[int]) -
         # As tables of their own, so that Spark can split the joins where a stuck meter is hot.
         drivers = store(_driver_history(placed, history), f"{scratch}/drivers")
         cells = store(_cell_history(placed, history), f"{scratch}/cells")
-        joined = placed.join(drivers, ["hack_license", "time"]).join(cells, [*_CELL, "time"], "left")
+        joined = placed.join(drivers, ["hack_license", "time"])
+        joined = joined.join(cells, [*_CELL, "time"], "left")
         enriched = joined.select(*_KEPT, *drivers.columns[-2:], *cells.columns[-2:])
         write_months(enriched, path, months)
     return read_months(spark, path, enriched.schema.toNullable().toDDL()).select(*enriched.columns)

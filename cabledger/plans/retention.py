@@ -17,9 +17,11 @@ from cabledger.workspace import broadcast_if_few, scratch_folder, store_counted
 
 RETENTION_MONTHS = 6
 
+_IDS = ("medallion", "hack_license")
+
 
 def departed_drivers(rides: DataFrame, since: int) -> DataFrame:
-    """Each ``departed`` licence, with no ride from month ``since`` on, and the ``months`` it has."""
+    """Each ``departed`` licence, with no ride from month ``since`` on, and its ``months``."""
     drivers = rides.groupBy(F.col("hack_license").alias("departed"))
     seen = drivers.agg(F.collect_set("month").alias("months"))
     return seen.where(F.col("departed").isNotNull() & (F.array_max("months") < since))
@@ -28,7 +30,7 @@ def departed_drivers(rides: DataFrame, since: int) -> DataFrame:
 def without_ids(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     """The rides, with neither licence nor medallion in those of the ``departed`` drivers."""
     marked = rides.join(drivers, F.expr("hack_license = departed"), "left")
-    ids = {name: F.when(F.isnull("departed"), F.col(name)) for name in ("medallion", "hack_license")}
+    ids = {name: F.when(F.isnull("departed"), F.col(name)) for name in _IDS}
     return marked.withColumns(ids).select(*rides.columns)
 
 

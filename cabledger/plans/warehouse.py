@@ -55,7 +55,7 @@ class Dimension:
         spark = rides.sparkSession
         stored = self.read(spark)
         ids = rides.groupBy(self.id_column).agg(F.min("month").alias(self.first_month))
-        unseen = ids.join(stored, self.id_column, "left_anti")
+        unseen = ids.dropna().join(stored, self.id_column, "left_anti")
         load = max(partition_numbers(spark, self.path, "load"), default=0) + 1
         with scratch_folder(spark, "keys") as scratch:
             order = [self.first_month, self.id_column]
@@ -81,14 +81,15 @@ class Warehouse:
         """Make these merged rides the facts of ``months``, and leave all other months alone.
 
         Loads in ascending order give the same keys as one load of all months. A key and its first
-        month never change, not even if an earlier month comes late or loses the id's rides.
+        month never change, not even if an earlier month comes late or loses the id's rides. A ride whose
+        ids were erased is a fact with null keys.
         """
         spark = rides.sparkSession
         with stored_briefly(in_months(rides, months)) as facts:
             for dimension in (self.cabs, self.drivers):
                 dimension.extend(facts)
             for dimension in (self.cabs, self.drivers):
-                facts = facts.join(dimension.for_lookup(spark), dimension.id_column)
+                facts = facts.join(dimension.for_lookup(spark), dimension.id_column, "left")
             columns = self.cabs.key, self.drivers.key, *_TRIP_VALUES, *FARES.measures, "month"
             write_months(facts.select(*columns), f"{self.path}/facts", months)
 
@@ -100,6 +101,6 @@ class Warehouse:
         """Those facts, each with the row of its cab and that of its driver."""
         rides, added = self.facts(spark, months), []
         for dimension in (self.cabs, self.drivers):
-            rides = rides.join(dimension.for_lookup(spark), dimension.key)
+            rides = rides.join(dimension.for_lookup(spark), dimension.key, "left")
             added += [dimension.key, dimension.first_month]
         return rides.select(*RIDE_KEY, *TRIPS.measures, *FARES.measures, *added)

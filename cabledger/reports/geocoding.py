@@ -44,7 +44,8 @@ def _candidates(places: DataFrame) -> DataFrame:
         away = f"hypot({east}, (_row + 0.5D) * {side} - centre.y)"
         # Within a square, one place can gain less than the diagonal on another.
         candidates = (
-            candidates.where(f"_column * {side} <= {EAST - WEST} AND _row * {side} <= {NORTH - SOUTH}")
+            candidates.where(f"_column * {side} <= {EAST - WEST}")
+            .where(f"_row * {side} <= {NORTH - SOUTH}")
             .selectExpr("*", f"{away} - min({away}) OVER (PARTITION BY _column, _row) AS behind")
             .where(f"behind <= 1.5 * {side}")
             .drop("behind")
@@ -53,11 +54,11 @@ def _candidates(places: DataFrame) -> DataFrame:
 
 
 def name_pickups(rides: DataFrame, places: DataFrame) -> DataFrame:
-    """Add ``place_id``, ``place`` and ``borough`` of the nearest centre, and ``centre_miles`` to it.
+    """Add ``place_id``, ``place`` and ``borough`` of the nearest centre, and its ``centre_miles``.
 
-    ``places`` has these columns and the centre's ``longitude`` and ``latitude``. Every pickup in the
-    city gets one, however far, and the lowest id wins a tie. All four are null for a pickup outside
-    the city, and if there is no place. No ride is added or lost.
+    ``places`` has these columns and the centre's ``longitude`` and ``latitude``. Every pickup in
+    the city gets one, however far, and the lowest id wins a tie. All four are null for a pickup
+    outside the city, and if there is no place. No ride is added or lost.
     """
     candidates, count = store_counted(_candidates(places))
     index = candidates.groupBy("_column", "_row").agg(F.collect_list("centre").alias("_nearby"))

@@ -3,6 +3,7 @@ import pytest
 from cabledger.catalog import all_queries
 from cabledger.cli import main
 from cabledger.feeds import FARES, TRIPS
+from cabledger.plans.warehouse import Warehouse
 from cabledger.streaming.matching import read_live_merge
 from tests.rows import bag, deliver, fare, trip
 
@@ -27,6 +28,19 @@ def test_run_and_status(input_dir, tmp_path, capsys):
     assert "|1|2|1|1|1|" in printed.replace(" ", "")
 
 
+def test_warehouse_and_erase(spark, input_dir, tmp_path, capsys):
+    deliver(input_dir, TRIPS, 2, [trip(hack_license="BO")])
+    deliver(input_dir, FARES, 2, [fare(hack_license="BO")])
+    assert cabledger("run", input_dir, tmp_path / "out") == 0
+    assert cabledger("warehouse", tmp_path / "out", tmp_path / "star", 2) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/star/facts"), "month", "driver_key") == {(2, 1): 1}
+    assert cabledger("erase", tmp_path / "out", "--retention-months", 1) == 0
+    assert capsys.readouterr().out.endswith("Rewritten months: 1\n")
+    assert cabledger("warehouse", tmp_path / "out", tmp_path / "star", 1) == 0
+    rides = Warehouse(f"{tmp_path}/star").rides(spark)
+    assert bag(rides, "month", "hack_license", "cab_key") == {(1, None, None): 1, (2, "BO", 1): 1}
+
+
 def test_a_missing_file_is_reported_without_a_traceback(input_dir, tmp_path, capsys):
     deliver(input_dir, TRIPS, 2, [trip()])
     assert cabledger("run", input_dir, tmp_path / "out") == 1

@@ -31,7 +31,7 @@ def test_every_pickup_in_the_city_gets_the_nearest_of_all_places(spark, spread):
 
 
 def test_pickups_outside_the_city_and_without_places_get_no_name(spark):
-    points = [(-73.6, 41), (-73.599999, 41), (-74, 40.399999), (40.75, -73.98), (0, 0), (None, None)]
+    points = [(-73.6, 41), (-73.599999, 41), (-74, 40.399999), (40.75, -73.98), (0, 0), (None, 41)]
     trips = trips_of(spark, *(trip(pickup_longitude=x, pickup_latitude=y) for x, y in points))
     places = spark.createDataFrame(places_at([(0, 0), (0, 0)]))
     assert bag(geocoding.name_pickups(trips, places), "place_id") == {1: 1, None: 5}

@@ -33,8 +33,8 @@ def driven(*rides):
 
 def test_erasure_rewrites_only_the_months_of_departed_drivers(spark, tmp_path):
     output = Output(str(tmp_path))
-    rides = driven((1, "GONE", "X"), (1, "", "X"), (1, "ANA", "X"), (2, "BO", "Y"), (4, "GONE", "Y"))
-    rides += driven((7, "BO", "Y"), (30, "ANA", "X"))
+    rides = driven((1, "GONE", "X"), (1, "", "X"), (1, "ANA", "X"), (2, "BO", "Y"))
+    rides += driven((4, "GONE", "Y"), (7, "BO", "Y"), (30, "ANA", "X"))
     publish_rides(*feeds_of(spark, *rides, {"month": 31, "tip_amount": None}), output)
     assert erase_departed(spark, output) == []
     before = files_under(tmp_path)
@@ -76,9 +76,9 @@ def test_warehouse_keys_survive_stops_repeats_and_late_months(
     warehouse.load(rides, [1, 4])
 
     assert first.items() <= files_under(tmp_path).items()
-    drivers, cabs = (sorted(own.read(spark).collect()) for own in (warehouse.drivers, warehouse.cabs))
-    assert drivers == [(1, "b", 2), (2, "B", 3), (3, "a", 3), (4, "", 4)]
-    assert cabs == [(1, "X", 2), (2, "", 3), (3, "Y", 4), (4, "Z", 1)]
+    drivers, cabs = (own.read(spark).collect() for own in (warehouse.drivers, warehouse.cabs))
+    assert sorted(drivers) == [(1, "b", 2), (2, "B", 3), (3, "a", 3), (4, "", 4)]
+    assert sorted(cabs) == [(1, "X", 2), (2, "", 3), (3, "Y", 4), (4, "Z", 1)]
     facts = spark.read.parquet(f"{tmp_path}/facts")
     assert not {"medallion", "hack_license"} & set(facts.columns)
     named = "month", "hack_license", "medallion"

@@ -5,6 +5,8 @@ import random
 from datetime import datetime
 from itertools import groupby
 
+import pytest
+
 from cabledger.operators.merge import merge_rides
 from cabledger.plans.cab_history import CabHistory
 from cabledger.plans.layout import Output
