@@ -55,7 +55,8 @@ class Ftrl:
 
         Feature 0 is the bias. It comes first in every example, and has no L1 penalty.
         """
-        sums, squares = np.zeros((2, len(values)))
+        # FTRL's z and n are the two parts of one number, so that one memory access fetches both.
+        state, steps = np.zeros(len(values), complex), values.astype(np.float32)
         l1 = self.l1 * self.epochs
 
         def weights_of(z: np.ndarray, root: np.ndarray) -> np.ndarray:
@@ -67,13 +68,19 @@ class Ftrl:
         for _ in range(self.epochs):
             for place in shuffler.permutation(len(examples)):
                 features = examples[place].astype(np.intp)
-                z, n, x = sums[features], squares[features], values[features]
-                root = np.sqrt(n)
-                weights = weights_of(z, root)
-                gradient = (_sigmoid(weights @ x) - labels[place]) * x
-                squares[features] = n = n + gradient * gradient
-                sums[features] = z + gradient - (np.sqrt(n) - root) / self.alpha * weights
-        return weights_of(sums, np.sqrt(squares))
+                own, x = state.take(features), steps.take(features)
+                z, n = own.real, own.imag
+                weighty = np.abs(z) > l1
+                weighty[0] = True
+                few = weighty.nonzero()
+                root = np.sqrt(n[few])
+                weights = weights_of(z[few], root)
+                gradient = (_sigmoid(weights @ x[few]) - labels[place]) * x
+                z += gradient
+                n += gradient * gradient
+                z[few] -= (np.sqrt(n[few]) - root) / self.alpha * weights
+                state[features] = own
+        return weights_of(state.real, np.sqrt(state.imag))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
