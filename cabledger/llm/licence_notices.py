@@ -44,7 +44,10 @@ PHRASINGS = (
     '"license": "{}",',
     "@license {}",
     "SPDX-License-Identifier: {}",
+    "/* SPDX-License-Identifier: {} */",
+    "# SPDX-License-Identifier: {} WITH Classpath-exception-2.0",
     "{} Copyright (c) 2021 Jane Roe",
+    "The {0} ({0})",
     "{}\nCopyright 2009-2015 The Authors",
     "Copyright 2019 Acme, {}",
     "(c) Jane Roe | {}",
@@ -126,6 +129,10 @@ MENTIONS = (
     "Install {} and restart the machine.",
     "The {} is a popular choice among developers.",
     "The {} was written by lawyers.",
+    "The {} was published in 2007 after a long debate.",
+    "The {} first appeared in 1991.",
+    "{} was released in 2004.",
+    "Our company still uses {} for its web servers.",
     "The {} requires that changes be documented.",
     "The {} allows commercial use.",
     "{} has been criticised for its length.",
@@ -189,6 +196,7 @@ LOOKALIKES = (
     "All seats are reserved.",
     'The phrase "all rights reserved" has no legal effect today.',
     "The novel entered the public domain long ago.",
+    "Such tunes have been in the public domain for centuries.",
     "The minister said that the information was already in the public domain.",
     "Old books fall into the public domain when their copyright expires.",
     "The redistribution of wealth is under debate.",
@@ -205,10 +213,15 @@ SURROUNDINGS = (
     "It was the first of many days on which they had to be at the river by noon",
     "A small tool that we wrote for this work, and you can run it with or without a server",
     "Some of them are as old as the town, but he has not been there, and she was in an old house",
-    "the of and to in is it that was for with as on by at are be this a",
     "Table of contents 1 Introduction 2 Install 3 Examples 4 History 5 Other projects",
 )
 
+# Everyday words, from which more such text is drawn at random.
+EVERYDAY_WORDS = (
+    "the of and to in is it that was for with as on by at are be this a an or from has have had "
+    "been he she they we you but which their there when will all one 1"
+).split()
+
 # Wordings that the classifier never learns from, on which its probabilities are calibrated.
 UNSEEN_PHRASINGS = (
     "Everything in this folder comes under the {}.",
@@ -243,15 +256,33 @@ def _filled(
         yield from ((NO_LICENCE, mention.format(name)) for _, name in names)
 
 
+def _babble(draw: random.Random) -> str:
+    """Everyday words among others that the model has never seen, as in foreign or noisy text."""
+    known = draw.random()
+    return " ".join(
+        draw.choice(EVERYDAY_WORDS) if 2 * draw.random() < known else f"w{draw.getrandbits(24):x}"
+        for _ in range(draw.randint(3, 35))
+    )
+
+
 def _alone_and_surrounded(
     examples: Sequence[tuple[str, str]], draw: random.Random
 ) -> Iterator[tuple[str, str]]:
     for family, text in examples:
-        before, after = draw.sample(["", "", "", *SURROUNDINGS], 2)
+        fillers = ["", draw.choice(SURROUNDINGS), _babble(draw), _babble(draw)]
+        before, after = draw.sample(fillers, 2)
         yield family, text
         yield family, f"{before} {text} {after}"
 
 
+def _bare_names(draw: random.Random) -> Iterator[tuple[str, str]]:
+    """Short names amid other words. They are mentions, except those that credit a picture."""
+    for family, name in _NAMED * 2 * _COPIES:
+        before, after = draw.sample(["", _babble(draw), _babble(draw)], 2)
+        short = "" if "license" in name.lower() else name
+        yield family if short.startswith("CC") else NO_LICENCE, f"{before} {short} {after}"
+
+
 def training_examples() -> list[tuple[str, str]]:
     """Class and text of each example. A notice of two licences is an example of either."""
     draw = random.Random(0)
@@ -262,7 +293,7 @@ def training_examples() -> list[tuple[str, str]]:
     for source in (WORDINGS, NOTICES, {NO_LICENCE: LOOKALIKES}):
         examples += [(family, text) for family, own in source.items() for text in own] * _COPIES
     titles = [(family, name) for family, name in _NAMED if family != UNKNOWN and name != "MIT"]
-    return [*_alone_and_surrounded(examples, draw), *titles * 2]
+    return [*_alone_and_surrounded(examples, draw), *titles * _COPIES, *_bare_names(draw)]
 
 
 def calibration_examples() -> list[tuple[str, str]]:

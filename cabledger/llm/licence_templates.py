@@ -11,6 +11,7 @@ CUES = (
     "permission",
     "redistribut",
     "reserved",
+    "waived",
     "proprietary",
     "domain",
     "commons",
@@ -20,6 +21,9 @@ CUES = (
     r"cc[\W_0]",
 )
 
+# A notice that matches no template has at least one of these.
+GRANTING_WORDS = "(?i)licen[cs]|permission|redistribut"
+
 _CC = "(?:cc|creative commons|creativecommons org licenses)"
 _CC_BY = f"(?:{_CC} by|(?:{_CC} )?attribution)"
 _SA = "(?:sa|share ?alike)"
@@ -47,15 +51,16 @@ NAME_PATTERNS = (
     # The bare word is also German.
     (
         "mit",
-        "(?:mit|expat)(?=(?: style| open source| x11| expat)? licens| (?:or |and )?(?:the )?@)"
-        "|(?<=under | the |identifier |license |license is |either | or | and )mit",
+        "(?:mit|expat)(?=(?: style| open source| x11| expat)? licens(?!ed under))"
+        "|mit(?= (?:or |and )?(?:the )?@(?!cc))"
+        "|(?<=under |under the |identifier |license |license is |either | or | and )mit",
     ),
     (
         UNKNOWN,
         "isc|epl|eupl|cddl|wtfpl|odbl|sspl|(?:gnu )?(?:g?fdl|free documentation(?= license))"
         "|(?:artistic|zlib|boost software|python software foundation|open font|open government"
         "|(?:eclipse|common|european union) public|common development and distribution)"
-        "(?= license)",
+        "(?= license)|(?<= or | and )zlib",
     ),
     # Any other name, where only that of a licence can stand.
     (
@@ -85,5 +90,6 @@ WORDINGS = {
         "Permission is hereby granted, free of charge, to any person or organization obtaining a "
         "copy of the software and accompanying documentation covered by this license",
     ),
+    "public-domain": ("has waived all copyright and related or neighboring rights",),
     PROPRIETARY: ("All rights reserved", "All rights are reserved"),
 }

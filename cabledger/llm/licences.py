@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from cabledger.llm.licence_notices import calibration_examples, training_examples, whole_texts
 from cabledger.llm.licence_templates import (
     CUES,
+    GRANTING_WORDS,
     NAME_PATTERNS,
     NO_LICENCE,
     PROPRIETARY,
@@ -262,9 +263,9 @@ def find_notices(
 
     It has ``doc_id``, the number of the ``paragraph`` from 0, its ``text``, and the ``predicted``
     family with its ``confidence`` and ``template_match``. If these reach both minimums the row is
-    ``confirmed``, and the family is its ``licence``. A paragraph that is more likely a notice than
-    not, but has no such family, gives one row for its likeliest, the first in the alphabet among
-    equals, with the licence "unknown".
+    ``confirmed``, and the family is its ``licence``. A paragraph that speaks of a licence or
+    permission and is more likely a notice than not, but has no such family, gives one row for its
+    likeliest, the first in the alphabet among equals, with the licence "unknown".
 
     Null and empty texts have no notice, and long ones are scanned whole. Repeated rows and null
     ids are reported as they are. An empty table gives no row, and other columns are ignored.
@@ -289,7 +290,8 @@ def find_notices(
         "verdict", F.explode(reported.otherwise(F.array(F.array_min("verdicts"))))
     )
     confirmed = holds(F.col("verdict"))
-    return notices.where(confirmed | (F.col("verdict.confidence") >= 0.5)).select(
+    unheard_of = (F.col("verdict.confidence") >= 0.5) & F.col("text").rlike(GRANTING_WORDS)
+    return notices.where(confirmed | unheard_of).select(
         "doc_id",
         "paragraph",
         "text",

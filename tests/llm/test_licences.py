@@ -1,6 +1,7 @@
 """The notices, their owners and the unknown licences here are made up for the tests."""
 
 import math
+import random
 import re
 from pathlib import Path
 
@@ -85,6 +86,15 @@ def test_notices_in_unseen_wordings_get_their_family(spark, model):
     assert dict(zip(UNSEEN, families(spark, model, texts))) == UNSEEN
 
 
+def test_noise_neither_drowns_a_notice_nor_becomes_one(spark, model):
+    draw = random.Random(0)
+    words = [*"the a of from in is was mit der underheit".split(), *prose(0, 20).split()]
+    noise = ["$$$ ".join(draw.choices(words, k=size)) for size in range(1, 200, 3)]
+    notices = {"All rights reserved": "proprietary", "Licensed under CC BY 4.0": "cc-by", "": ""}
+    texts = [f"{text}\n{notice}\n{text}" for text in noise for notice in notices]
+    assert families(spark, model, texts) == list(notices.values()) * len(noise)
+
+
 def test_a_whole_text_declares_its_own_family_whatever_its_case_and_spacing(spark, model):
     expected, texts = map(list, zip(*licence_notices.whole_texts()))
     ordinary = next(text for text in texts if "Use with the GNU Affero" in text)
