@@ -81,8 +81,8 @@ class Warehouse:
         """Make these merged rides the facts of ``months``, and leave all other months alone.
 
         Loads in ascending order give the same keys as one load of all months. A key and its first
-        month never change, not even if an earlier month comes late or loses the id's rides. A ride whose
-        ids were erased is a fact with null keys.
+        month never change, not even if an earlier month comes late or loses the id's rides. A ride
+        whose ids were erased is a fact with null keys.
         """
         spark = rides.sparkSession
         with stored_briefly(in_months(rides, months)) as facts:

@@ -6,7 +6,7 @@ import pytest
 from cabledger.reports import geocoding
 from cabledger.reports.borders import place_pickups
 from cabledger.reports.queries import pickup_places
-from cabledger.sources.tables import load_places, local_table
+from cabledger.sources.tables import load_places
 from cabledger.sql import with_shared_views
 from tests.awkward import places_at
 from tests.compare import assert_same_rows, run_sql
