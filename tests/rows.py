@@ -10,6 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.feeds import FARES, TRIPS, Feed
@@ -115,6 +116,26 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """How many rows with ``column`` are shuffled, if nothing is broadcast unless asked for."""
+
+    def written(node: JavaObject) -> int:
+        children = node.children()
+        below = sum(written(children.apply(i)) for i in range(children.size()))
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    as_planned = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(rows.sparkSession, as_planned):
+        fresh = rows.select("*")
+        fresh.collect()
+        return written(fresh._jdf.queryExecution().executedPlan())
+
+
 def files_under(folder: Path | str) -> dict[str, int]:
     """The files' paths and times of change, to tell whether any was rewritten."""
     return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*") if p.is_file()}
