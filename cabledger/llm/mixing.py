@@ -8,8 +8,9 @@ A source with a target of 2.4 epochs then gives every document twice, and some a
 are drawn by a seeded lottery: the lowest lots win, for as long as that brings the words nearer to
 the target. Unlike a coin toss per document, this misses by at most half of one document.
 
-There may be millions of sources, and one may hold most documents. No table is collected, and no
-task sorts more than about the square root of a source's documents.
+There may be millions of sources, and one may hold most documents. No table is collected, the
+documents of a large source are never shuffled by their source, and no task sorts more than about
+the square root of them.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabledger.operators.lookup import look_up
 from cabledger.operators.numbering import number_rows
-from cabledger.workspace import broadcast_if_few, scratch_folder, store, store_counted
+from cabledger.workspace import scratch_folder, store
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _TICKETS = 1 << 52
@@ -32,23 +34,21 @@ def _lot(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_TICKETS)) / _TICKETS
 
 
-def _with_source(rows: DataFrame, sources: DataFrame, count: int) -> DataFrame:
-    """Give each row the columns of its source, null included, from a table of ``count`` rows."""
-    lookup = broadcast_if_few(sources.withColumnRenamed("source", "_source"), count)
-    return rows.join(lookup, F.expr("source <=> _source"), "left").drop("_source")
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Give each document the columns of its source, null included."""
+    return look_up(rows, sources, "source", uses="n_docs")
 
 
 @dataclass(frozen=True)
 class Census:
     """A corpus without its texts, from which any number of mixes can be planned.
 
-    ``documents`` has ``doc_id``, ``source``, ``size`` and ``lot``. ``sources`` has ``n_sources``
-    rows of ``source``, ``source_size`` and ``n_docs``.
+    ``documents`` has ``doc_id``, ``source``, ``size`` and ``lot``. ``sources`` has each ``source``
+    with its ``source_size`` and ``n_docs``.
     """
 
     documents: DataFrame
     sources: DataFrame
-    n_sources: int
     seed: int
 
 
@@ -64,7 +64,7 @@ def take_census(docs: DataFrame, seed: int = 0) -> Census:
     sources = documents.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
     )
-    return Census(documents, *store_counted(sources), seed)
+    return Census(documents, store(sources), seed)
 
 
 def weights_in_turn(census: Census, cycle: Sequence[float]) -> DataFrame:
@@ -93,14 +93,14 @@ def _water_level(sources: DataFrame, budget: float) -> float:
         level, clamped_before = max(level, (budget - held) / open_weight), clamped
 
 
-def _losing_lots(documents: DataFrame, targets: DataFrame, count: int, scratch: str) -> DataFrame:
+def _losing_lots(documents: DataFrame, targets: DataFrame, scratch: str) -> DataFrame:
     """For each source with a ``remainder`` of words to draw, the lowest lot that isn't drawn.
 
     The lots are summed in ranges, and only the range in which the remainder runs out is sorted.
     """
-    drawing = targets.selectExpr("source", "remainder", "ceil(sqrt(n_docs)) AS ranges")
+    drawing = targets.selectExpr("source", "n_docs", "remainder", "ceil(sqrt(n_docs)) AS ranges")
     lots = (
-        _with_source(documents, drawing, count)
+        _with_source(documents, drawing)
         .where("remainder > 0")
         .withColumn("range", F.floor(F.col("lot") * F.col("ranges")))
     )
@@ -110,13 +110,14 @@ def _losing_lots(documents: DataFrame, targets: DataFrame, count: int, scratch:
 
     borders = (
         lots.groupBy("source", "remainder", "range")
-        .agg(F.sum("size").alias("words"))
+        .agg(F.sum("size").alias("words"), F.count("*").alias("n_docs"))
+        .withColumn("n_docs", F.sum("n_docs").over(Window.partitionBy("source")))
         .withColumn("wanted", F.col("remainder") - words_before("range"))
         .where("wanted > 0 AND wanted <= words")
-        .selectExpr("source", "range AS border", "wanted")
+        .selectExpr("source", "n_docs", "range AS border", "wanted")
     )
     return (
-        _with_source(lots, store(borders, f"{scratch}/borders"), count)
+        _with_source(lots, store(borders, f"{scratch}/borders"))
         .where("range = border")
         .groupBy("source", "lot", "wanted", F.expr("(border + 1) / ranges").alias("range_end"))
         .agg(F.sum("size").alias("words"))
@@ -130,15 +131,15 @@ def _losing_lots(documents: DataFrame, targets: DataFrame, count: int, scratch:
 class Mix:
     """How often each document is taken.
 
-    ``sources`` has each ``source`` with its ``source_size``, ``weight`` and ``target``. All its
-    documents are taken ``epochs`` times, and once more if their lot is below ``losing_lot``.
+    ``sources`` has each ``source`` with its ``n_docs``, ``source_size``, ``weight`` and ``target``.
+    Its documents are taken ``epochs`` times, and once more if their lot is below ``losing_lot``.
     """
 
     census: Census
     sources: DataFrame
 
     def _with_repeats(self, rows: DataFrame) -> DataFrame:
-        planned = _with_source(rows, self.sources, self.census.n_sources)
+        planned = _with_source(rows, self.sources)
         return planned.withColumn("repeats", F.expr("epochs + int(lot < losing_lot)"))
 
     def ledger(self) -> DataFrame:
@@ -187,7 +188,7 @@ def plan_mix(
             .withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
             .withColumn("remainder", F.expr("target - epochs * source_size"))
         )
-        losing = _losing_lots(census.documents, targets, census.n_sources, scratch)
-        planned = _with_source(targets, losing, census.n_sources).fillna({"losing_lot": 0.0})
-        columns = "source", "source_size", "weight", "target", "epochs", "losing_lot"
+        losing = _losing_lots(census.documents, targets, scratch).toDF("drawn", "losing_lot")
+        planned = targets.join(losing, F.expr("source <=> drawn"), "left").fillna(0.0, "losing_lot")
+        columns = "source", "n_docs", "source_size", "weight", "target", "epochs", "losing_lot"
         return Mix(census, store(planned.select(*columns)))

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.llm.batches import whole_text
+from cabledger.operators.lookup import look_up
 from cabledger.operators.numbering import number_rows
 from cabledger.workspace import broadcast_if_few, scratch_folder, store, store_counted
 
@@ -227,14 +228,17 @@ def build_trie(
         nodes = store(
             visits.groupBy("node", "parent", "depth", "turn_digest", "size", "above")
             .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
-            .withColumn("saved", (F.col("n_convs") - 1) * F.col("size"))
+            .withColumn("saved", (F.col("n_convs") - 1) * F.col("size")),
+            f"{scratch}/nodes",
         )
-        under = store(_graft(nodes, visits, scratch).withColumnRenamed("saved", "saved_under"))
+        under = _graft(nodes, visits, scratch).withColumnRenamed("saved", "saved_under")
+        whole = store(nodes.drop("above").join(under, "node", "left"))
         ends = store(visits.where(F.size("below") == 0).select("conv_id", "node"))
-    # The root may have most nodes as children. As the last step, that join can be split by Spark.
-    parents = nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id")
-    whole = nodes.join(under, "node", "left").join(parents, "parent", "left")
-    totals = whole.selectExpr(
+    # The root, or a common first turn, may have most nodes as children.
+    parents = whole.where("n_children > 0").selectExpr(
+        "node AS parent", "conv_id AS parent_conv_id", "n_children"
+    )
+    totals = look_up(whole, parents, "parent", uses="n_children").selectExpr(
         "conv_id",
         "depth",
         "parent_conv_id",

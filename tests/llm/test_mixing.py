@@ -9,7 +9,7 @@ from cabledger.llm import mixing, queries
 from cabledger.sources.tables import local_table
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, with_clashes
-from tests.rows import bag
+from tests.rows import bag, shuffled_rows
 
 
 def sourced(spark, rows):
@@ -69,6 +69,16 @@ def test_many_sources_another_seed_and_a_fractional_cap(spark, monkeypatch):
     assert census.documents.join(unseeded.documents, ["doc_id", "lot"]).isEmpty()
 
 
+def test_a_hot_source_among_too_many_to_broadcast_is_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
+    rows = [(n, f"site{n % 50}" if n < 200 else None, "w " * (1 + n % 9)) for n in range(3_000)]
+    weights = {**{f"site{n}": 1.0 for n in range(50)}, None: 400.0}
+    docs = workspace.store(sourced(spark, rows))
+    mix = mixing.plan_mix(mixing.take_census(docs), weighing(spark, *weights.items()))
+    assert_follows_targets(mix.ledger().collect(), rows, weights)
+    assert shuffled_rows(mix.apply(docs), "lot") == 200
+
+
 def test_odd_rows_and_a_budget_beyond_all_caps(spark):
     rows = [(n, "odd", text) for n, text in enumerate([*ODD_TEXTS, "long " * 300_000])]
     rows += [(None, None, "no id"), (50, "twice", "a b"), (50, "twice", "a b"), (51, "void", None)]

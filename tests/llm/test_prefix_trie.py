@@ -7,12 +7,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cabledger import workspace
 from cabledger.llm.digests import digest_members
 from cabledger.llm.prefix_trie import build_trie
 from cabledger.sources.tables import local_table
 from tests.llm import plain
 from tests.llm.corpora import with_clashes
-from tests.rows import bag, settings
+from tests.rows import bag, settings, shuffled_rows
 
 COUNTS = "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
 
@@ -95,6 +96,14 @@ def test_turns_that_tie_have_one_order_and_tokens_can_be_counted_otherwise(spark
     assert bag(trie.nodes.where("depth = 0"), "saved_tokens") == {3: 1}
 
 
+def test_the_children_of_a_common_first_turn_are_not_shuffled_to_it(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
+    conversations = {n: [("s", "Be kind."), ("u", f"q{n}"), ("a", "yes")] for n in range(1_500)}
+    trie = build_trie(turns_of(spark, as_rows(conversations)))
+    assert described(trie) == plain.trie_nodes(conversations)
+    assert shuffled_rows(trie.nodes, "depth") == trie.nodes.count() - 1_500
+
+
 def test_no_conversation_gives_no_node(spark):
     assert described(build_trie(turns_of(spark, []))) == {}
 
