@@ -11,6 +11,7 @@ search for some documents skips stripes and row groups by their ranges and Bloom
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
@@ -26,8 +27,9 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cabledger.llm.batches import chunks, prepare_workers, whole_text
+from cabledger.llm.batches import ROW_BYTES, chunks, prepare_workers, whole_text
 from cabledger.llm.vocabulary import PieceMemo, append_id, id_lists, load_tokenizer
+from cabledger.workspace import MAX_BROADCAST_ROWS
 
 TOKEN_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _PIECES_PER_CALL = 256
@@ -93,7 +95,17 @@ class LibraryEncoder:
         return self._memo(texts)
 
 
-def _encode_in_order(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def _count_shards(docs: DataFrame, shard_bytes: int) -> int:
+    """Enough shards for ``shard_bytes`` of text in each, rounded up to keep all cores busy."""
+    spark = docs.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    at_once = min(spark.sparkContext.defaultParallelism, partitions)
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
+    size = docs.agg(F.sum(row_bytes)).first()[0] or 1
+    return min(math.ceil(size / shard_bytes / at_once) * at_once, MAX_BROADCAST_ROWS)
+
+
+def _encode_in_order(docs: DataFrame, tokenizer_path: str, end_id: int, shards: int) -> DataFrame:
     """Sort the texts into shards, then encode them: texts are the smaller thing to shuffle."""
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -122,7 +134,7 @@ def _encode_in_order(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
 
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
+        .repartitionByRange(shards, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .select("doc_id", whole_text().alias("text"), F.spark_partition_id().alias("shard"))
         .mapInArrow(encode_shard, TOKEN_SCHEMA)
@@ -136,6 +148,7 @@ def write_token_store(
     end_id: int,
     stripe_bytes: int = 16 << 20,
     rows_per_index_entry: int = 1000,
+    shard_bytes: int = 64 << 20,
 ) -> None:
     """Encode every text, append ``end_id``, and write a new store in ascending ``doc_id`` order.
 
@@ -143,8 +156,9 @@ def write_token_store(
     first. Rows with the same id are all kept, in the order of their texts. Other columns are
     ignored, and an empty table gives an empty store. An existing store is an error.
 
-    There are at most ``spark.sql.shuffle.partitions`` shards. Their list is written last, so a
-    store that was left unfinished can't be read.
+    Shards have about equally many rows, and on average at most ``shard_bytes`` of text. Their list
+    is broadcast to readers, so beyond ``MAX_BROADCAST_ROWS`` shards they grow instead. That list is
+    written last, so a store that was left unfinished can't be read.
     """
     settings = {
         "compression": "zstd",
@@ -154,7 +168,8 @@ def write_token_store(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    _encode_in_order(docs, tokenizer_path, end_id).write.options(**settings).orc(f"{path}/tokens")
+    encoded = _encode_in_order(docs, tokenizer_path, end_id, _count_shards(docs, shard_bytes))
+    encoded.write.options(**settings).orc(f"{path}/tokens")
     shards = _tokens(docs.sparkSession, path).groupBy("shard").agg(
         F.min("doc_id").alias("first_doc_id"),
         F.max("doc_id").alias("last_doc_id"),

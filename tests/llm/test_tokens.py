@@ -169,6 +169,17 @@ def test_the_store_holds_all_ids_in_the_order_of_the_documents(spark, tmp_path):
         write_token_store(docs, store, path, end_id=2)
 
 
+@pytest.mark.parametrize(("rows", "shards"), [(100, 1), (1_000, 10)])
+def test_the_number_of_shards_follows_the_size_of_the_texts(spark, tmp_path, rows, shards):
+    docs = spark.range(rows).selectExpr("id AS doc_id", "repeat('word ', 180) AS text")
+    path = tokenizer_file(BYTE_TOKENIZER)
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_token_store(docs, str(tmp_path), path, 2, shard_bytes=100_000)
+    assert len(list(Path(tmp_path, "tokens").glob("*.orc"))) == shards
+    stored = read_token_store(spark, str(tmp_path))
+    assert stored.where("start = doc_id * n_tokens").count() == rows
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     write_token_store(no_documents(spark), str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 2)
     assert read_token_store(spark, str(tmp_path)).isEmpty()
