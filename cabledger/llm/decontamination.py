@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from cabledger.llm import wand
 from cabledger.llm.batches import whole_text, with_text_columns
+from cabledger.llm.sieve import drop_listed
 from cabledger.llm.words import KeyIndex, covered, hash_windows, offsets_of, split_by_script
 from cabledger.operators.skew import skew_join
-from cabledger.workspace import broadcast_if_few, scratch_folder, store, store_counted
+from cabledger.workspace import scratch_folder, store, store_counted
 
 TERM_WORDS = 3
 # A passage is two strides long and one begins at every stride, so no stride of text is ever cut.
@@ -328,5 +329,4 @@ def leaks_per_document(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows without a leak, unchanged. Rows that share an id, null included, go together."""
     ids = find_leaks(docs, items, rule).select("doc_id").distinct()
-    leaky = broadcast_if_few(*store_counted(ids))
-    return docs.join(leaky, docs["doc_id"].eqNullSafe(leaky["doc_id"]), "left_anti")
+    return drop_listed(docs, *store_counted(ids))

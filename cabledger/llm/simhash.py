@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.llm.batches import prepare_workers, with_text_columns
+from cabledger.llm.sieve import drop_listed
 from cabledger.llm.words import is_blank, offsets_of, split_words
 from cabledger.llm.xxh64 import xxh64_spans
 from cabledger.operators.graph import connected_components
@@ -221,12 +222,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
         F.expr("bool_or(doc_id = component_id) IS NOT FALSE AS stays"), F.count("*").alias("rows")
     )
     special, n_special = store_counted(ids.where("NOT stays OR rows > 1").drop("rows"))
-
-    def rows_of(chosen: DataFrame, how: str) -> DataFrame:
-        same_id = docs["doc_id"].eqNullSafe(chosen["doc_id"])
-        return docs.join(broadcast_if_few(chosen, n_special), same_id, how)
-
-    kept, repeated = rows_of(special, "left_anti"), special.where("stays")
-    if repeated.isEmpty():
+    kept, repeated = drop_listed(docs, special, n_special), special.where("stays")
+    n_repeated = repeated.count()
+    if not n_repeated:
         return kept
-    return kept.union(rows_of(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    same_id = docs["doc_id"].eqNullSafe(repeated["doc_id"])
+    copies = docs.join(broadcast_if_few(repeated, n_repeated), same_id, "left_semi")
+    return kept.union(copies.dropDuplicates(["doc_id", "text"]))
