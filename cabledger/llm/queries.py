@@ -18,7 +18,7 @@ from cabledger.llm.substring_dedup import remove_repeated_passages
 from cabledger.llm.tables import load_benchmark, load_documents, load_labels, tokenizer_file
 from cabledger.llm.token_counts import count_tokens
 from cabledger.llm.token_store import read_token_store, write_token_store
-from cabledger.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from cabledger.llm.toxicity import ToxicityModel, compare_thresholds, fit_toxicity, score_toxicity
 from cabledger.llm.training import is_held_out
 from cabledger.workspace import new_folder
 
@@ -70,12 +70,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be toxic, learned from the labels of all but a fifth."""
-    scored = score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
+def toxicity_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """How likely each document is to be toxic, by a saved model or by all but a fifth's labels."""
+    model = ToxicityModel.load(spark, model_path) if model_path else toxicity_model(spark, data_dir)
+    scored = score_toxicity(_texts(spark, data_dir), model)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def toxicity_thresholds(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """How much of the corpus each threshold drops, and how well it does on the held-out labels."""
+    unseen = load_labels(spark, data_dir).where(is_held_out())
+    return compare_thresholds(toxicity_scores(spark, data_dir, model_path), unseen)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document has half or more of a benchmark item, of how many, and the first."""
     docs = _texts(spark, data_dir)
@@ -110,6 +119,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each rule of the current policy rejects, and what would come back without it."""
+    return quality_ledger.ablate(quality_ledger.write_ledger(_texts(spark, data_dir)))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = group_near_duplicates(_texts(spark, data_dir))

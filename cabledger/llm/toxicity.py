@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.llm.batches import chunks, prepare_workers, whole_text, with_text_columns
@@ -32,6 +32,7 @@ from cabledger.workspace import stored_briefly
 PATTERNS = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 # Features of several words are many and mostly noise. A lower value makes them earn their weight.
 PHRASE_VALUE = 0.25
+THRESHOLDS = tuple(step / 20 for step in range(1, 20))
 # Features are counted in ranges, side by side. These are where the ranges begin.
 _RANGES = np.arange(64, dtype=np.uint32) << 26
 
@@ -189,6 +190,18 @@ class ToxicityModel:
         owners, numbers = _known_features(self.features, texts)
         return _sigmoid(self.bias + np.bincount(owners, self.effects[numbers], len(texts)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write each ``feature`` and its ``effect`` to a new Parquet table. The bias is -1."""
+        features = np.append(-1, self.features.keys.astype(np.int64))
+        table = pa.table({"feature": features, "effect": np.append(self.bias, self.effects)})
+        spark.createDataFrame(table).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        table = spark.read.parquet(path).toArrow().sort_by("feature")
+        features, effects = table["feature"].to_numpy(), table["effect"].to_numpy()
+        return cls(KeyIndex(features[1:].astype(np.uint32)), effects[1:], float(effects[0]))
+
 
 def _within_bytes(sample: DataFrame, max_bytes: int) -> tuple[DataFrame, dict[int, float]]:
     """The rows that, taken in turn, still fit in ``max_bytes``, and their share of each label."""
@@ -268,3 +281,37 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     """The rows that score below ``threshold``, with their columns unchanged."""
     wrapped = docs.select(F.struct("*").alias("row"), "text")
     return score_toxicity(wrapped, model, threshold).where("predicted = 0").select("row.*")
+
+
+def compare_thresholds(
+    scored: DataFrame, labels: DataFrame, thresholds: Sequence[float] = THRESHOLDS
+) -> DataFrame:
+    """What each ``threshold`` would cost and catch, for choosing that of ``drop_toxic``.
+
+    ``dropped`` and ``dropped_share`` count all rows of ``scored`` at or above it. The others count
+    those with ``labels`` (``doc_id``, ``toxic``), which the model should not have seen: toxic rows
+    ``caught`` and ``missed``, harmless ``false_alarms``, and their ``precision`` and ``recall``,
+    which are null where there is nothing to divide by.
+
+    An id with both labels is toxic, other labels and null ids count as none, and a repeated row of
+    ``scored`` counts again. Other columns are ignored, and an empty table gives no row.
+    """
+    steps = F.lit(sorted(set(map(float, thresholds))))
+    marks = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label"))
+    known = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+    reached = F.size(F.filter(steps, lambda step: F.col("score") >= step)).alias("reached")
+    tally = scored.select("doc_id", reached).join(known, "doc_id", "left")
+    cases = tally.groupBy("reached", "label").agg(F.count("*").alias("n"))
+    return (
+        cases.select("*", F.posexplode(steps).alias("step", "threshold"))
+        .groupBy("threshold")
+        .agg(
+            F.expr("sum(if(step < reached, n, 0)) AS dropped"),
+            F.expr("sum(if(step < reached, n, 0)) / sum(n) AS dropped_share"),
+            F.expr("sum(if(step < reached AND label = 1, n, 0)) AS caught"),
+            F.expr("sum(if(step >= reached AND label = 1, n, 0)) AS missed"),
+            F.expr("sum(if(step < reached AND label = 0, n, 0)) AS false_alarms"),
+        )
+        .withColumn("precision", F.expr("try_divide(caught, caught + false_alarms)"))
+        .withColumn("recall", F.expr("try_divide(caught, caught + missed)"))
+    )

@@ -198,3 +198,26 @@ def test_nothing_is_toxic_without_a_toxic_example(spark, label):
     docs = corpus(spark, ODD_TEXTS)
     model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", f"{label} AS toxic"))
     assert bag(toxicity.score_toxicity(docs, model), "predicted") == {0: len(ODD_TEXTS)}
+
+
+def test_a_saved_model_gives_the_same_scores(spark, insults, tmp_path):
+    texts = pa.array(["", *map(insulting, range(30))])
+    nothing = no_documents(spark)
+    untaught = toxicity.fit_toxicity(nothing, nothing.selectExpr("doc_id", "1 AS toxic"))
+    for name, model in {"taught": insults, "untaught": untaught}.items():
+        model.save(spark, f"{tmp_path}/{name}")
+        loaded = toxicity.ToxicityModel.load(spark, f"{tmp_path}/{name}")
+        assert loaded.score(texts).tolist() == model.score(texts).tolist()
+
+
+def test_thresholds_with_ties_repeats_and_odd_labels(spark):
+    scores = "(1, 0.5D), (1, 0.5D), (2, 0.2D), (3, 0.7D), (4, 0.7D), (NULL, 0.7D), (5, 0D), (6, 0D)"
+    scored = with_clashes(spark.sql(f"FROM VALUES {scores} AS t(doc_id, score)"), "label", "n")
+    marks = "(1, 1), (1, 0), (2, 1), (2, 1), (3, 0), (4, 7), (NULL, 1), (5, NULL), (9, 1)"
+    labels = spark.sql(f"FROM VALUES {marks} AS t(doc_id, toxic)")
+    assert sorted(toxicity.compare_thresholds(scored, labels, [1, 0.5, 0.1, 0.5]).collect()) == [
+        (0.1, 6, 6 / 8, 3, 0, 1, 3 / 4, 1),
+        (0.5, 5, 5 / 8, 2, 1, 1, 2 / 3, 2 / 3),
+        (1.0, 0, 0, 0, 3, 0, None, 0),
+    ]
+    assert toxicity.compare_thresholds(scored.limit(0), labels).isEmpty()

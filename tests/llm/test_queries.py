@@ -3,14 +3,17 @@
 import hashlib
 import re
 import zlib
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from cabledger.llm import queries
+from cabledger.llm.quality_ledger import BITS, CURRENT_POLICY
 from cabledger.llm.tables import load_documents, load_labels, tokenizer_file
 from cabledger.llm.toxicity import fit_toxicity
 from cabledger.llm.training import is_held_out
@@ -147,3 +150,28 @@ def test_held_out_toxicity_with_fewer_shards(spark, large_dir, shards):
     model = fit_toxicity(docs, labels.where(~is_held_out()), shards=shards)
     toxic = docs.join(labels.where(is_held_out()).where("toxic = 1"), "doc_id").toArrow()
     assert np.mean(model.score(toxic["text"].combine_chunks()) >= 0.5) >= 0.85
+
+
+def test_toxicity_thresholds_are_those_counted_one_by_one(spark, small_dir, tmp_path, texts):
+    model = queries.toxicity_model(spark, small_dir)
+    model.save(spark, f"{tmp_path}/model")
+    ids = [row["doc_id"] for row in table(small_dir, "documents")]
+    scores = dict(zip(ids, model.score(pa.array(texts))))
+    labels = table(small_dir, "labels")
+    unseen = [row for row in labels if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0]
+    found = queries.toxicity_thresholds(spark, small_dir, f"{tmp_path}/model").collect()
+    assert len(found) == 19
+    for row in found:
+        cases = Counter((own["toxic"], scores[own["doc_id"]] >= row.threshold) for own in unseen)
+        assert row.dropped == sum(score >= row.threshold for score in scores.values())
+        assert (row.caught, row.missed, row.false_alarms) == (cases[1, 1], cases[1, 0], cases[0, 1])
+
+
+def test_quality_ablations_agree_with_the_verdicts(spark, small_dir):
+    verdicts = result(queries.quality_verdicts, spark, small_dir, "failures")
+    failures = [bits & CURRENT_POLICY.mask for (bits,) in verdicts]
+    found = queries.quality_ablations(spark, small_dir).collect()
+    assert {row.rule for row in found} == set(CURRENT_POLICY.rules)
+    for row in found:
+        assert row.failing == sum(bool(bits & BITS[row.rule]) for bits in failures)
+        assert row.kept_without == sum(not bits & ~BITS[row.rule] for bits in failures)
