@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.feeds import TRIPS
@@ -25,6 +25,9 @@ MIN_COVERAGE = 0.25
 # A slot's own history is blended with this many weeks of the shape that all days share.
 _PRIOR_WEEKS = 4
 
+# Added to a count before its root is taken, this makes chance about as large at every level.
+_ANSCOMBE = 3 / 8
+
 _WEEK = 7 * SLOTS_PER_DAY
 _SLOT = SLOT_MINUTES * MINUTE
 
@@ -88,35 +91,36 @@ def _expected_week(
     return week.selectExpr("slot_of_week", f"{level} * {blended} AS forecast")
 
 
-def backtest_forecast(
-    trips: DataFrame,
-    days: int = HORIZON_DAYS,
-    half_life_weeks: float = HALF_LIFE_WEEKS,
-    event_factor: float = EVENT_FACTOR,
-    event_trips: float = EVENT_TRIPS,
-    min_coverage: float = MIN_COVERAGE,
-) -> DataFrame:
-    """The ``trips`` of each slot of the last ``days`` dates, beside a ``forecast`` for it.
-
-    The forecast knows only the slots before these dates, and is 0 where they tell nothing. Weeks
-    below ``min_coverage`` have no weight, so neither an outage nor a wrong clock lowers it.
-    """
+def _slot_counts(trips: DataFrame) -> DataFrame:
+    """The complete ``trips`` of each numbered ``slot`` that has any, and the ``latest`` of them."""
     slot_number = F.call_function("div", to_micros(slot_start("pickup_datetime")), F.lit(_SLOT))
-    counts = cut_lineage(
+    return cut_lineage(
         complete_rows(trips, TRIPS)
         .groupBy(slot_number.alias("slot"))
         .agg(F.count("*").alias("trips"), F.max("pickup_datetime").alias("latest"))
     )
-    last_day = counts.agg(F.unix_date(date_of(F.max("latest")))).first()[0]
+
+
+def _slots_until(last_day: int | None, days: int) -> range:
+    """The slots of so many dates, counted from 1970; none if there is no last one."""
     if last_day is None:
-        start = stop = 0
-    else:
-        stop = (last_day + 1) * SLOTS_PER_DAY
-        start = stop - days * SLOTS_PER_DAY
-    history = _series(counts, _reported_slots(counts, start, min_coverage))
+        return range(0)
+    return range((last_day + 1 - days) * SLOTS_PER_DAY, (last_day + 1) * SLOTS_PER_DAY)
+
+
+def _forecast(
+    counts: DataFrame,
+    horizon: range,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
+    event_factor: float = EVENT_FACTOR,
+    event_trips: float = EVENT_TRIPS,
+    min_coverage: float = MIN_COVERAGE,
+) -> DataFrame:
+    """The ``trips`` of each slot of the horizon, and its ``forecast`` from the slots before."""
+    history = _series(counts, _reported_slots(counts, horizon.start, min_coverage))
     expected = _expected_week(history, half_life_weeks, event_factor, event_trips)
     return (
-        _series(counts, trips.sparkSession.range(start, stop).toDF("slot"))
+        _series(counts, counts.sparkSession.range(horizon.start, horizon.stop).toDF("slot"))
         .join(expected, "slot_of_week", "left")
         .select(
             from_micros(F.col("slot") * _SLOT).alias("slot_start"),
@@ -124,3 +128,58 @@ def backtest_forecast(
             F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
         )
     )
+
+
+def backtest_forecast(
+    trips: DataFrame,
+    days: int = HORIZON_DAYS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
+    event_factor: float = EVENT_FACTOR,
+    event_trips: float = EVENT_TRIPS,
+    min_coverage: float = MIN_COVERAGE,
+) -> DataFrame:
+    """The ``trips`` of each slot of the last ``days`` dates, beside a ``forecast`` for it.
+
+    The forecast knows only the slots before these dates, and is 0 where they tell nothing. Weeks
+    below ``min_coverage`` have no weight, so neither an outage nor a wrong clock lowers it.
+    """
+    counts = _slot_counts(trips)
+    horizon = _slots_until(counts.agg(F.unix_date(date_of(F.max("latest")))).first()[0], days)
+    return _forecast(counts, horizon, half_life_weeks, event_factor, event_trips, min_coverage)
+
+
+def _reported_days(counts: DataFrame) -> DataFrame:
+    """Each ``day`` that the feed covers, by the same measure as for weeks."""
+    days = counts.groupBy(F.floor(F.col("slot") / SLOTS_PER_DAY).alias("day")).count()
+    fullest = days.agg(F.max("count")).first()[0] or 0
+    return days.where(F.col("count") >= MIN_COVERAGE * fullest).select("day")
+
+
+def _root(trips: str) -> Column:
+    return F.sqrt(F.col(trips) + _ANSCOMBE)
+
+
+def forecast_ahead(trips: DataFrame, days: int = HORIZON_DAYS, chance: float = 0.9) -> DataFrame:
+    """A ``forecast`` for each ``slot_start`` of the ``days`` dates after the feed's last.
+
+    The trips should be from ``low`` to ``high`` with about the given ``chance``. That band comes
+    from the model's own errors, when it forecasts the last ``days`` dates from the time before.
+    They are measured between square roots, so it is wider for busy slots than for quiet ones.
+
+    Dates below ``MIN_COVERAGE`` are neither the feed's last nor a source of errors, so a meter with
+    a wrong clock changes nothing. A short history gives a wide band, and no trip gives no row.
+    """
+    if not 0 < chance < 1:
+        raise ValueError("chance must lie between 0 and 1.")
+    counts = _slot_counts(trips)
+    reported = _reported_days(counts)
+    past = _slots_until(reported.agg(F.max("day")).first()[0], days)
+    tried = _forecast(counts, past).withColumn("day", F.unix_date(date_of("slot_start")))
+    error = F.abs(_root("trips") - _root("forecast"))
+    margin = tried.join(reported, "day").agg(F.percentile(error, chance)).first()[0] or 0.0
+    low, high = (
+        F.round(F.greatest(_root("forecast") + change, F.lit(0.0)) ** 2 - _ANSCOMBE).cast("long")
+        for change in (-margin, margin)
+    )
+    coming = _forecast(counts, range(past.stop, past.stop + len(past)))
+    return coming.select("slot_start", "forecast", low.alias("low"), high.alias("high"))

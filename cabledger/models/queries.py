@@ -52,6 +52,11 @@ def slot_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest_forecast(load_trips(spark, data_dir))
 
 
+def slot_demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the coming four weeks' trips per slot, with a band for nine slots in ten."""
+    return forecast.forecast_ahead(load_trips(spark, data_dir))
+
+
 def pickup_stands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose twenty cab stands by clustering the pickups."""
     return stands.propose_stands(load_trips(spark, data_dir))

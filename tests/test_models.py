@@ -186,6 +186,24 @@ def test_a_forecast_without_history_is_zero(spark):
     assert bag(forecast.backtest_forecast(trips_of(spark, trip())), "forecast") == {0.0: 2688}
 
 
+def test_the_outlook_holds_for_unseen_weeks_and_ignores_wrong_clocks(spark, large_dir):
+    trips = load_trips(spark, large_dir).where("pickup_datetime < TIMESTAMP_NTZ '2024-10-29'")
+    happened = forecast.backtest_forecast(trips).toPandas().sort_values("slot_start")
+    strays = trips_of(spark, *(trip(pickup_datetime=datetime(year, 1, 1)) for year in (1970, 2099)))
+    known = trips.where("pickup_datetime < TIMESTAMP_NTZ '2024-10-01'").union(strays)
+    outlook = forecast.forecast_ahead(known).toPandas().sort_values("slot_start")
+    assert outlook.slot_start.tolist() == happened.slot_start.tolist()
+    assert outlook.forecast.values == pytest.approx(happened.forecast.values)
+    low, high, actual = outlook.low.values, outlook.high.values, happened.trips.values
+    assert (low >= 0).all() and outlook.forecast.round().between(low, high).all()
+    assert 0.85 < ((low <= actual) & (actual <= high)).mean() < 0.97
+
+
+def test_the_outlook_of_one_trip_and_of_none(spark):
+    assert forecast.forecast_ahead(trips_of(spark, trip()), days=2).count() == 192
+    assert forecast.forecast_ahead(trips_of(spark)).isEmpty()
+
+
 def assert_settled(found, points):
     centres = np.array([(row.longitude, row.latitude) for row in found])
     assert [row.stand for row in found] == list(range(1, len(found) + 1))
