@@ -84,17 +84,21 @@ def watch_files(
 def _after_line_one(lines: DataFrame) -> DataFrame:
     """Drop the first line of each ``opened`` file, which is null in the later splits of a file.
 
-    A stream has no row numbers, and its files can't be looked at beforehand.
+    A stream has no row numbers, and its files can't be looked at beforehand. So Python watches for
+    the file to change. It sees that one number of each line, whose text stays in the JVM.
     """
 
-    def drop_openers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def goes_on(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         previous = 0
-        for batch in batches:
-            files = np.append(previous, batch["opened"].fill_null(0).to_numpy())
+        for opened in batches:
+            files = np.append(previous, opened.fill_null(0).to_numpy())
             previous = files[-1]
-            yield batch.filter((files[1:] == 0) | (files[1:] == files[:-1]))
+            yield pa.array((files[1:] == 0) | (files[1:] == files[:-1]))
 
-    return lines.mapInArrow(drop_openers, lines.schema).drop("opened")
+    # Called nondeterministic so that no later filter takes lines away before it has seen them.
+    is_later = F.arrow_udf(goes_on, "boolean").asNondeterministic()
+    marked = lines.withColumn("is_later", is_later("opened"))
+    return marked.where("is_later").drop("opened", "is_later")
 
 
 def watch_feed(
