@@ -94,6 +94,8 @@ DUAL_PHRASINGS = (
     "You may use this work under the terms of either the {} or the {}.",
     "The code is released under the {}, and the text under {}.",
     "SPDX-License-Identifier: {} OR {}",
+    "This tool is dual licensed under the {} https://example.org/licenses/one and the {}.",
+    "The {} http://www.example.org/licenses/LICENSE-1.0 or the {} http://example.org/licenses",
 )
 
 # Notices that only one family has.
@@ -155,6 +157,8 @@ MENTIONS = (
     "Examples include the {} and many more.",
     "This work is not licensed under the {}.",
     "It is no longer available under the {}.",
+    "An older version was previously distributed under the {}.",
+    "Other rules hold for derivative works that incorporate material previously under the {}.",
     "We considered the {} but decided against it.",
     "A guide to understanding the {}",
     "That doesn't mean that we're distributing it under the {}.",
@@ -239,6 +243,13 @@ UNSEEN_MENTIONS = (
     "The lecture covered the {} in some detail.",
     "Their old product was never released under the {}.",
 )
+# Licences of families that no example has, so that "unknown" is calibrated on strangers.
+UNSEEN_FAMILIES = (
+    "European Union Public Licence",
+    "Open Database License",
+    "Boost Software License 1.0",
+    "Microsoft Reciprocal License",
+)
 
 _NAMED = [(family, name) for family, names in NAMES.items() for name in names]
 _NAMES_PER_MENTION = 12
@@ -299,6 +310,8 @@ def training_examples() -> list[tuple[str, str]]:
 def calibration_examples() -> list[tuple[str, str]]:
     draw = random.Random(1)
     examples = list(_filled(UNSEEN_PHRASINGS, UNSEEN_MENTIONS * 3, draw))
+    for family, sentences in ((UNKNOWN, UNSEEN_PHRASINGS), (NO_LICENCE, UNSEEN_MENTIONS)):
+        examples += [(family, text.format(name)) for text in sentences for name in UNSEEN_FAMILIES]
     return list(_alone_and_surrounded(examples, draw))
 
 

@@ -41,7 +41,10 @@ NAME_PATTERNS = (
     ("lgpl", r"(?:gnu )?(?:(?:lesser|library) (?:gnu )?(?:general public|gpl)|lgpl(?:v?\d)?)"),
     ("gpl", r"(?:gnu )?(?:(?:general|gnu) public(?= license)|gpl(?:v?\d)?)"),
     ("mpl", r"mozilla public|mpl(?:v?\d)?"),
-    ("apache", r"apache(?= (?:software )?licens| v? ?\d| version| style)|(?<=under )apache"),
+    (
+        "apache",
+        r"apache(?= (?:software )?licens| v? ?\d| version| style)|(?<=under |license )apache",
+    ),
     ("bsd", r"(?:(?:\d clause|new|revised|modified|simplified) )?0?bsd(?: \d clause)?"),
     ("cc-by-nc", f"(?:{_CC_BY}|{_CC}) (?:nc|non ?commercial)(?: {_SA}| {_ND})?"),
     ("cc-by-sa", f"{_CC_BY} {_SA}"),

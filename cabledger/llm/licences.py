@@ -3,7 +3,7 @@
 A sparse logistic regression over the word n-grams of a paragraph weighs each licence family, and
 "unknown" for any other licence, against "none". It learns from notices, from mere mentions, and
 from whole licence texts, whose clauses cite other licences without declaring them. Its
-probabilities are calibrated on wordings that it hasn't seen. A family that is likely counts once a
+probabilities are calibrated on unseen wordings and families. A family that is likely counts once a
 template confirms it: the paragraph has one of its names, or most of one of its granting sentences.
 
 Line breaks don't survive the extraction of text, so a paragraph is taken to end with each sentence,

@@ -41,6 +41,10 @@ UNSEEN = {
     "Zorb is available under the MIT License and the Apache License.": "apache,mit",
     "SPDX-License-Identifier: MPL-2.0 OR LGPL-3.0-only": "lgpl,mpl",
     "Released under MIT. Parts are licensed under the Frobnitz License.": "mit,unknown",
+    "License: Apache": "apache",
+    "Zorb is made available under the terms of LICENSE.APACHE or LICENSE.BSD.": "apache,bsd",
+    "The Apache 2.0 License http://www.apache.org/licenses/LICENSE-2.0 and 2.": "apache",
+    "Zorb's law applies to material that was previously distributed under the GPL.": "",
     "She renewed her licence at the town hall.": "",
     "He showed his driver's license.": "",
     "We run Apache 2.0 on the server.": "",
