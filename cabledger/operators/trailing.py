@@ -4,20 +4,27 @@ Time is cut into blocks. A window is the end of one block, some whole blocks, an
 moment's own. The two parts come from sorting one key's block, and the whole blocks from a table
 with a row per block, so no task sorts a key's whole history. Nothing is subtracted, so a huge value
 spoils no window but those that it is in. Times are microseconds, as from ``to_micros``.
+
+Rows are shuffled once, by key and *lane*: a few blocks that lie the longest span apart. An event
+thus mostly enters and leaves that window in one lane, and is only copied after the shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import floor_to
+from cabledger.operators.skew import find_hot_keys
 from cabledger.operators.timeline import BLOCK
 
+# A lane holds at most so many times ``BLOCK`` of a key's time, however long the spans are.
+_LANE_BLOCKS = 16
+
 
 class Trailing(NamedTuple):
     """The sum of the events' ``value`` from ``span`` before a moment up to just before it."""
@@ -26,41 +33,95 @@ class Trailing(NamedTuple):
     span: int
 
 
+def _lane_of(time: Column, sums: Mapping[str, Trailing]) -> Column:
+    longest = max(own.span for own in sums.values())
+    return floor_to(time, _LANE_BLOCKS * longest) + floor_to(F.pmod(time, F.lit(longest)), BLOCK)
+
+
+def _event_values(events: DataFrame, by: Sequence[str], sums: Mapping[str, Trailing]) -> DataFrame:
+    """What each event adds to each sum. The events of a hot moment are added up to one."""
+    values = events.select(*by, "time", *(own.value.alias(name) for name, own in sums.items()))
+    hot = find_hot_keys(values, values.limit(0), [*by, "time"])
+    if hot is None:
+        return values
+    totals = hot.within(values).groupBy(*hot.keys).agg(*(F.sum(name).alias(name) for name in sums))
+    return hot.without(values).unionByName(totals)
+
+
+def _moved_by(shift: int, name: str) -> Column:
+    return F.when(F.col("_shift") == shift, F.col(name))
+
+
+def _whole_blocks(rows: DataFrame, by: Sequence[str], sums: Mapping[str, Trailing]) -> DataFrame:
+    """Per lane, ``_wholes`` maps each block with a probe to the sums of whole blocks before it."""
+    blocks = rows.groupBy(*by, "_lane", "_block").agg(
+        F.bool_or(F.isnotnull("_probe")).alias("_asked"),
+        F.bool_or(F.col("_shift") == 0).alias("_occupied"),
+        *(F.sum(_moved_by(0, name)).alias(name) for name in sums),
+    )
+    in_order = Window.partitionBy(*by).orderBy("_block")
+    wholes = (
+        F.sum(name).over(in_order.rangeBetween(1 - own.span, -1)).alias(name)
+        for name, own in sums.items()
+    )
+    asked = blocks.where("_occupied").withColumn("_whole", F.struct(*wholes)).where("_asked")
+    return asked.groupBy(*by, "_lane").agg(
+        F.map_from_entries(F.collect_list(F.struct("_block", "_whole"))).alias("_wholes")
+    )
+
+
 def trailing_sums(
-    probes: DataFrame, events: DataFrame, by: Sequence[str], **sums: Trailing
+    probes: DataFrame,
+    events: DataFrame,
+    by: Sequence[str],
+    keep: Sequence[str] = (),
+    **sums: Trailing,
 ) -> DataFrame:
     """Each distinct key and ``time`` of the probes, with the ``sums`` over that key's events.
 
+    With further columns to ``keep``, every probe is returned instead, repeats included, which saves
+    joining the sums back. The probes of one key and time then meet in one task.
+
     An event counts at its own ``time``. An empty window gives 0. Spans should be whole hours, since
-    a block must divide them all. Both tables are read several times.
+    a block must divide them all. ``events`` is read several times.
     """
-    block = math.gcd(BLOCK, *(own.span for own in sums.values()))
-    asked = probes.select(*by, "time", F.lit(True).alias("_asked"))
-    values = events.select(*by, "time", *(own.value.alias(name) for name, own in sums.items()))
-    rows = happening = asked.unionByName(values, allowMissingColumns=True)
+    spans = sorted({own.span for own in sums.values()})
+    block = math.gcd(BLOCK, *spans)
+    shifts = [F.lit(shift).cast("long") for shift in (0, *spans)]
+    lanes = [_lane_of(F.col("time") + shift, sums) for shift in shifts]
+
+    asked = probes if keep else probes.select(*by, "time").distinct()
+    asked = asked.select(*by, "time", lanes[0].alias("_lane"), F.struct(*keep).alias("_probe"))
+    values = _event_values(events, by, sums)
+    values = values.withColumn("_lane", F.explode(F.array_distinct(F.array(*lanes))))
     # Moved on by a span, the events at the far end of a window fall into the moment's own block.
-    for span in {own.span for own in sums.values()}:
-        old = [own.value.alias(f"_old_{name}") for name, own in sums.items() if own.span == span]
-        moved = events.select(*by, (F.col("time") + span).alias("time"), *old)
-        rows = rows.unionByName(moved, allowMissingColumns=True)
-
-    def summed(rows: DataFrame, at: Column) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in rows.drop(*asked.columns).columns)
-        return rows.groupBy(*by, at).agg(F.bool_or("_asked").alias("_asked"), *totals)
-
-    in_block = Window.partitionBy(*by, "_block")
-    before = in_block.orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
-    from_now = in_block.orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
-    parts, wholes = [], []
+    # The two uses of these rows share the shuffle as long as both read all its rows and columns.
+    rows = (
+        asked.unionByName(values, allowMissingColumns=True)
+        .repartition(*by, "_lane")
+        .withColumn("_shift", F.explode(F.array(*shifts)))
+        .where("_shift = 0 OR _probe IS NULL")
+        .withColumn("time", F.col("time") + F.col("_shift"))
+        .where(_lane_of(F.col("time"), sums) == F.col("_lane"))
+        .withColumn("_block", floor_to("time", block))
+    )
+
+    # A probe comes before the events of its own moment.
+    order = [F.col("time"), F.col("_is_event")]
+    in_block = Window.partitionBy(*by, "_lane", "_block").rowsBetween(Window.unboundedPreceding, 0)
+    before, from_now = in_block.orderBy(*order), in_block.orderBy(*map(F.desc, order))
+    parts, totals = [], []
     for name, own in sums.items():
-        near, far = F.sum(name).over(before), F.sum(f"_old_{name}").over(from_now)
+        near = F.sum(_moved_by(0, name)).over(before)
+        far = F.sum(_moved_by(own.span, name)).over(from_now)
         parts.append((F.zeroifnull(near) + F.zeroifnull(far)).alias(name))
-        between = Window.partitionBy(*by).orderBy("_block").rangeBetween(1 - own.span, -1)
-        wholes.append(F.zeroifnull(F.sum(name).over(between)).alias(f"_whole_{name}"))
-
-    own_block = floor_to("time", block).alias("_block")
-    moments = summed(rows, F.col("time")).select("*", own_block)
-    moments = moments.select(*by, "time", "_block", "_asked", *parts).where("_asked")
-    blocks = summed(happening, own_block).select(*by, "_block", "_asked", *wholes).where("_asked")
-    totals = ((F.col(name) + F.col(f"_whole_{name}")).alias(name) for name in sums)
-    return moments.join(blocks, [*by, "_block"]).select(*by, "time", *totals)
+        whole = F.col("_wholes")[F.col("_block")][name]
+        totals.append((F.col(name) + F.zeroifnull(whole)).alias(name))
+
+    moments = (
+        rows.withColumn("_is_event", F.isnull("_probe"))
+        .select(*by, "time", "_lane", "_block", "_probe", *parts)
+        .where("_probe IS NOT NULL")
+    )
+    blocks = _whole_blocks(rows, by, sums)
+    return moments.join(blocks, [*by, "_lane"]).select(*by, "time", "_probe.*", *totals)

@@ -12,35 +12,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.feeds import RIDE_KEY
-from cabledger.functions.clock import DAY, HOUR, SECOND, to_micros
+from cabledger.functions.clock import DAY, HOUR, SECOND, from_micros, to_micros
 from cabledger.functions.grid import DISTRICT_GRID, cell_of, is_valid_point
 from cabledger.functions.values import has_plausible_duration, is_finite
+from cabledger.operators.skew import find_hot_keys
 from cabledger.operators.trailing import Trailing, trailing_sums
 from cabledger.sources.monthly import read_months, write_months
-from cabledger.workspace import scratch_folder, store
+from cabledger.workspace import broadcast_if_few, scratch_folder, store
 
 _KEPT = (*RIDE_KEY, "pickup_longitude", "pickup_latitude", "fare_amount")
 _CELL = ("cell_x", "cell_y")
+_DRIVER_HISTORY = ("driver_rides_30d", "driver_avg_fare_30d")
+_CELL_HISTORY = ("cell_rides_1h", "cell_avg_fare_7d")
 
+# What a ride takes through the shuffles beside its driver and its ``time``.
+_CARRIED = tuple(name for name in _KEPT if name not in ("hack_license", "pickup_datetime"))
 
-def _driver_history(rides: DataFrame, history: DataFrame) -> DataFrame:
-    count, fares = Trailing(F.lit(1), 30 * DAY), Trailing(F.col("fare_amount"), 30 * DAY)
-    return trailing_sums(rides, history, ["hack_license"], rides=count, fares=fares).selectExpr(
-        "hack_license",
-        "time",
-        "rides AS driver_rides_30d",
-        "try_divide(fares, rides) AS driver_avg_fare_30d",
+
+def _with_cell(rides: DataFrame) -> DataFrame:
+    """Invalid points get cell 0, 0, so that their rides are kept. Its history isn't theirs."""
+    cell = cell_of("pickup", DISTRICT_GRID)
+    return rides.withColumns(
+        {name: F.when(is_valid_point("pickup"), value).otherwise(0) for name, value in cell.items()}
     )
 
 
+def _driver_history(rides: DataFrame, history: DataFrame) -> DataFrame:
+    return trailing_sums(
+        rides,
+        history,
+        ["hack_license"],
+        keep=[*_CARRIED, *_CELL_HISTORY],
+        driver_rides_30d=Trailing(F.lit(1), 30 * DAY),
+        fares=Trailing(F.col("fare_amount"), 30 * DAY),
+    ).withColumn("driver_avg_fare_30d", F.try_divide("fares", "driver_rides_30d"))
+
+
 def _cell_history(rides: DataFrame, history: DataFrame) -> DataFrame:
     return trailing_sums(
-        *(table.where(is_valid_point("pickup")) for table in (rides, history)),
+        rides,
+        history.where(is_valid_point("pickup")),
         _CELL,
+        keep=[*_CARRIED, "hack_license"],
         cell_rides_1h=Trailing(F.lit(1), HOUR),
         rides=Trailing(F.lit(1), 7 * DAY),
         fares=Trailing(F.col("fare_amount"), 7 * DAY),
-    ).selectExpr(*_CELL, "time", "cell_rides_1h", "try_divide(fares, rides) AS cell_avg_fare_7d")
+    ).withColumn("cell_avg_fare_7d", F.try_divide("fares", "rides"))
+
+
+def _with_history(rides: DataFrame, history: DataFrame, scratch: str) -> DataFrame:
+    """Each ride with both histories. One ride stands in for the many of a stuck meter's pickup."""
+    columns = [*_KEPT, *_DRIVER_HISTORY, *_CELL_HISTORY]
+
+    def enrich(rides: DataFrame) -> DataFrame:
+        enriched = _driver_history(_cell_history(rides, history), history)
+        return enriched.withColumn("pickup_datetime", from_micros("time")).select(*columns)
+
+    hot = find_hot_keys(rides, rides.limit(0), ["hack_license", "pickup_datetime", *_CELL])
+    if hot is None:
+        return enrich(rides)
+    # Stored, since Spark would otherwise choose them anew for each use, and share no later shuffle.
+    chosen = hot.within(rides).select(*rides.columns).dropDuplicates(hot.keys)
+    stand_ins = store(chosen, f"{scratch}/stand-ins")
+    known = _with_cell(store(enrich(hot.without(rides).unionByName(stand_ins)), f"{scratch}/known"))
+    shared = hot.within(known).select(*hot.keys, *_DRIVER_HISTORY, *_CELL_HISTORY)
+    stuck = rides.join(broadcast_if_few(shared, hot.count), hot.keys)
+    return hot.without(known).select(*columns).union(stuck.select(*columns))
 
 
 def publish_with_history(rides: DataFrame, path: str, months: Collection[int]) -> DataFrame:
@@ -54,19 +91,13 @@ def publish_with_history(rides: DataFrame, path: str, months: Collection[int]) -
     History is all given rides, of any month, that have a plausible duration and a finite fare.
     """
     spark = rides.sparkSession
-    cell = cell_of("pickup", DISTRICT_GRID)
-    valid_cell = {name: F.when(is_valid_point("pickup"), value) for name, value in cell.items()}
+    valid_only = {name: F.when(is_valid_point("pickup"), F.col(name)) for name in _CELL_HISTORY}
     with scratch_folder(spark, "recent-history") as scratch:
         stored = store(rides.select(*_KEPT, "trip_time_in_secs"), f"{scratch}/rides")
-        placed = stored.withColumns({"time": to_micros("pickup_datetime"), **valid_cell})
+        placed = _with_cell(stored).withColumn("time", to_micros("pickup_datetime"))
         end = F.col("time") + F.col("trip_time_in_secs").cast("long") * SECOND
         history = placed.where(has_plausible_duration() & is_finite("fare_amount"))
         history = history.withColumn("time", end)
-        # As tables of their own, so that Spark can split the joins where a stuck meter is hot.
-        drivers = store(_driver_history(placed, history), f"{scratch}/drivers")
-        cells = store(_cell_history(placed, history), f"{scratch}/cells")
-        joined = placed.join(drivers, ["hack_license", "time"])
-        joined = joined.join(cells, [*_CELL, "time"], "left")
-        enriched = joined.select(*_KEPT, *drivers.columns[-2:], *cells.columns[-2:])
+        enriched = _with_history(placed, history, scratch).withColumns(valid_only)
         write_months(enriched, path, months)
     return read_months(spark, path, enriched.schema.toNullable().toDDL()).select(*enriched.columns)

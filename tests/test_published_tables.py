@@ -12,13 +12,14 @@ from cabledger import workspace
 from cabledger.functions.clock import DAY, HOUR
 from cabledger.operators.merge import merge_rides
 from cabledger.operators.trailing import Trailing, trailing_sums
+from cabledger.plans import recent_history
 from cabledger.plans import warehouse as star
 from cabledger.plans.layout import Output
 from cabledger.plans.publish import publish_rides, read_rides
 from cabledger.plans.recent_history import publish_with_history
 from cabledger.plans.retention import erase_departed
 from cabledger.sources.tables import local_table
-from tests.rows import at, bag, fare, fares_of, files_under, trip, trips_of
+from tests.rows import at, bag, fare, fares_of, files_under, shuffled_rows, trip, trips_of
 
 
 def feeds_of(spark, *rides):
@@ -136,3 +137,59 @@ def test_a_ride_is_history_from_its_end_until_its_window_has_passed(spark, tmp_p
         "no fix": (4, 10, None, None),
         "next cell": (4, 10, 0, None),
     }
+
+
+def test_kept_probes_get_their_sums_across_lanes_and_from_a_hot_moment(spark):
+    draw = random.Random(1)
+
+    def moment():
+        return draw.choice("aab"), draw.randrange(-600, 600) * HOUR + draw.choice([0, 0, -1, 1])
+
+    events = [(*moment(), draw.randint(1, 9)) for _ in range(2_000)] + [("a", 0, 1)] * 5_000
+    probes = [(*probe, n) for n, probe in enumerate([moment() for _ in range(300)] * 2)]
+    spans = {"hour": HOUR, "long_day": 25 * HOUR}
+    found = trailing_sums(
+        local_table(spark, probes, "key string, time long, n long"),
+        local_table(spark, events, "key string, time long, value long"),
+        ["key"],
+        keep=["n"],
+        **{name: Trailing(F.col("value"), span) for name, span in spans.items()},
+    ).collect()
+    assert sorted(row[:3] for row in found) == sorted(probes)
+    for key, time, _, *totals in found:
+        ages = [(time - t, value) for own, t, value in events if own == key]
+        assert totals == [sum(v for age, v in ages if 0 < age <= span) for span in spans.values()]
+
+
+def test_each_history_shuffles_a_ride_and_its_end_about_once(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def count(rows, *_):
+        shuffled.append(shuffled_rows(rows, "time"))
+
+    def store(rows, path):
+        count(rows)
+        return workspace.store(rows, path)
+
+    monkeypatch.setattr(recent_history, "write_months", count)
+    monkeypatch.setattr(recent_history, "store", store)
+    pickups = [{"pickup_datetime": at(minutes=97 * n)} for n in range(500)]
+    publish_with_history(merge_rides(*feeds_of(spark, *pickups)), str(tmp_path), [1])
+    assert 0 < sum(shuffled) < 4.5 * len(pickups)
+
+
+def test_all_rides_of_a_stuck_meter_keep_their_values_and_share_a_history(spark, tmp_path):
+    stuck, later = {"pickup_datetime": at(minutes=20)}, {"pickup_datetime": at(minutes=40)}
+    no_fix = {**stuck, "pickup_latitude": 0}
+    trips = [trip(), trip(**later), *[trip(**stuck)] * 50, *[trip(**no_fix)] * 50]
+    fares = [fare(), fare(**later), *[fare(**stuck, fare_amount=n) for n in (5.0, 15.0)] * 50]
+    rides = merge_rides(trips_of(spark, *trips), fares_of(spark, *fares))
+    published = publish_with_history(rides, str(tmp_path), [1])
+    assert bag(published, "pickup_datetime", *published.columns[-6:]) == {
+        (at(), 40.75, 10, 0, None, 0, None): 1,
+        (at(minutes=20), 40.75, 5, 1, 10, 1, 10): 2_500,
+        (at(minutes=20), 40.75, 15, 1, 10, 1, 10): 2_500,
+        (at(minutes=20), 0, 5, 1, 10, None, None): 2_500,
+        (at(minutes=20), 0, 15, 1, 10, None, None): 2_500,
+        (at(minutes=40), 40.75, 10, 10_001, 10, 5_001, 10): 1,
+    }
