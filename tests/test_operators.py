@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cabledger import workspace
 from cabledger.functions.clock import HOUR
 from cabledger.operators import proximity
 from cabledger.operators.copies import expand_copies
@@ -19,7 +20,7 @@ from cabledger.operators.timeline import (
     with_session_start,
 )
 from cabledger.sources.tables import local_table
-from tests.rows import bag
+from tests.rows import bag, shuffled_rows
 
 
 @pytest.fixture
@@ -150,3 +151,22 @@ def test_neighbours_in_a_hot_cell(spark):
         "far": {(51, 189)},
         "crowd": {(99, y) for y in range(90)} | {(x, 89) for x in range(100)},
     }
+
+
+def test_cells_with_a_neighbour_in_their_own_block_are_not_copied(spark, chance, monkeypatch):
+    copies = []
+
+    def store(rows):
+        copies.append(shuffled_rows(rows, "x_min"))
+        return workspace.store(rows)
+
+    monkeypatch.setattr(proximity, "store", store)
+    reach = dict.fromkeys("vwxyz", 9)
+    points = [(n, *(chance.randint(-20, 19) for _ in reach)) for n in range(1500)]
+    places = np.array([point[1:] for point in points])
+    has_neighbour = (abs(places[:, None] - places) <= 9).all(axis=2).sum(axis=1) > 1
+
+    table = local_table(spark, points, ", ".join(f"{name} bigint" for name in ("owner", *reach)))
+    found = proximity.points_with_neighbour(table, reach, "owner")
+    assert bag(found, "owner") == Counter(np.flatnonzero(has_neighbour).tolist())
+    assert 0 < sum(copies) < len(points)
